@@ -1,0 +1,172 @@
+"""Iterative graph algorithms as joins and aggregations.
+
+No step gathers a node's neighbours in one place, so hubs cost no more than their edges.
+Between iterations the state is written to shared storage, which keeps plans short and lets a
+job outlive its executors.
+"""
+
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from filingworks.functions.expressions import derive, named
+from filingworks.operators.keyed import first_per_key, lookup
+from filingworks.scratch import materialize, materialize_measured
+
+_STEPS_PER_CYCLE = 7
+
+
+def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
+    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", *carried)
+
+
+def _with_lowest_neighbour(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
+    return lookup(edges, neighbours.groupBy("a").agg(*named(lowest="min(b)")), ["a"], "left")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` of the undirected edges ``a``, ``b`` to the lowest node of its ``component``.
+
+    The lowest nodes themselves are left out. The method alternates large-star and small-star
+    steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), so a long
+    chain needs about as many iterations as the logarithm of its length.
+    """
+    fingerprint = {"n_edges": "count(*)", "digest": "bit_xor(xxhash64(a, b))"}
+    downward = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    downward, state = materialize_measured(downward, **fingerprint)
+    while True:
+        upward = downward.selectExpr("b AS a", "a AS b")
+        large = _with_lowest_neighbour(upward, downward).selectExpr("b AS a", "coalesce(lowest, a) AS b")
+        small = _with_lowest_neighbour(large, large).selectExpr("IF(b = lowest, a, b) AS a", "lowest AS b")
+        previous = state
+        downward, state = materialize_measured(small.distinct(), **fingerprint)
+        if state == previous:
+            return downward.selectExpr("a AS node", "b AS component")
+
+
+def hops_from(sources: DataFrame, links: DataFrame) -> DataFrame:
+    """Breadth-first search from the ``node`` values of ``sources`` over links of ``node`` and ``hub``.
+
+    Nodes that share a hub are one hop apart. Each reachable node gets its fewest ``hops`` and
+    the lowest source at that distance, ``nearest``. The search passes through the hubs and so
+    never pairs their nodes. ``links`` is read in every iteration and should be materialized.
+    """
+    levels = []
+    frontier = sources.selectExpr("node", "node AS nearest")
+    while True:
+        frontier, size = materialize_measured(derive(frontier, hops=str(len(levels))), n_nodes="count(*)")
+        levels.append(frontier)
+        if not size["n_nodes"]:
+            return reduce(DataFrame.unionByName, levels)
+        hubs = lookup(links, frontier, ["node"]).groupBy("hub").agg(*named(nearest="min(nearest)"))
+        reached = lookup(links, hubs, ["hub"]).groupBy("node").agg(*named(nearest="min(nearest)"))
+        # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
+        frontier = reached.join(reduce(DataFrame.unionByName, levels[-2:]), "node", "left_anti")
+
+
+def bipartite_page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """PageRank, scaled to average 1, of distinct undirected links of ``node`` and ``hub``.
+
+    Returns ``is_hub``, ``id``, ``n_links`` and ``score``. The nodes' equations are substituted
+    into the hubs', which leaves a system whose eigenvalues lie between ``1 - damping ** 2`` and 1.
+    Chebyshev step sizes solve it in a third of the joins that power iteration needs, and nodes
+    with one link drop out of the loop altogether. ``links`` should be materialized.
+    """
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie strictly between 0 and 1")
+    base, echo = 1 - damping, damping**2
+    node_links = materialize(lookup(links, links.groupBy("node").agg(*named(node_degree="count(*)")), ["node"]))
+    hubs = node_links.groupBy("hub").agg(
+        *named(
+            hub_degree="count(*)",
+            inflow=f"{base}D * (1 + {damping}D * sum(1 / node_degree))",
+            own_share=f"{echo}D * count_if(node_degree = 1) / count(*)",
+        )
+    )
+    # A hub's score travels through each shared node, and through a route of its own that only it uses.
+    shared = lookup(node_links.where("node_degree > 1"), hubs, ["hub"]).selectExpr(
+        "hub", "false AS own", "node AS via", "1 / hub_degree AS sent", f"{echo}D / node_degree AS received", "0D AS inflow"
+    )
+    own = hubs.selectExpr("hub", "true AS own", "hub AS via", "1D AS sent", "own_share AS received", "inflow")
+    routes = materialize(shared.unionByName(own))
+
+    scores = routes.where("own").selectExpr("hub", f"inflow / {1 - echo}D AS score")
+    steps, shrinkage = _chebyshev_cycle(1 - echo)
+    while True:
+        improved = reduce(lambda current, step: _relax(current, routes, step), steps, scores)
+        compared = improved.join(scores.selectExpr("hub", "score AS before"), "hub")
+        scores, cycle = materialize_measured(compared, change="coalesce(max(abs(score / before - 1)), 0)")
+        if cycle["change"] * shrinkage <= tolerance * (1 - shrinkage):
+            break
+
+    hub_scores = scores.join(hubs, "hub")
+    node_scores = (
+        lookup(links, hub_scores, ["hub"])
+        .groupBy("node")
+        .agg(*named(n_links="count(*)", score=f"{base}D + {damping}D * sum(score / hub_degree)"))
+    )
+    return hub_scores.selectExpr("true AS is_hub", "hub AS id", "hub_degree AS n_links", "score").unionByName(
+        node_scores.selectExpr("false AS is_hub", "node AS id", "n_links", "score")
+    )
+
+
+def _chebyshev_cycle(lowest: float) -> tuple[list[float], float]:
+    """Step sizes for eigenvalues from ``lowest`` to 1, and the factor by which one cycle of them shrinks the error."""
+    centre, radius = (1 + lowest) / 2, (1 - lowest) / 2
+    roots = (centre + radius * math.cos(math.pi * (k + 0.5) / _STEPS_PER_CYCLE) for k in range(_STEPS_PER_CYCLE))
+    return [1 / root for root in roots], 1 / math.cosh(_STEPS_PER_CYCLE * math.acosh(centre / radius))
+
+
+def _relax(scores: DataFrame, routes: DataFrame, step: float) -> DataFrame:
+    """Move each hub's score by ``step`` times its residual. ``scores`` is used once, so steps chain into a flat plan."""
+    in_transit = lookup(routes, scores, ["hub"]).groupBy("own", "via").agg(*named(amount="sum(score * sent)"))
+    moved = f"sum({step}D * (amount * received + inflow) + IF(own, {1 - step}D * amount, 0))"
+    return lookup(routes, in_transit, ["own", "via"]).groupBy("hub").agg(*named(score=moved))
+
+
+def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    targets = merges.selectExpr(f"a AS {column}", "target")
+    return derive(lookup(rows, targets, [column], "left"), **{column: f"coalesce(target, {column})"}).drop("target")
+
+
+def modularity_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
+    """Map each ``node`` of the undirected edges ``a``, ``b``, ``weight`` to the ``community`` named after one member.
+
+    Communities grow by parallel greedy merging. Each picks the neighbour with which it gains
+    most modularity; two that pick each other merge, together with all that picked either. The
+    graph is then contracted, so every iteration is cheaper than the last. Merging stops when
+    modularity improves by less than ``min_gain``. The result is deterministic.
+    """
+    graph, size = materialize_measured(_contract(_both_ways(edges, "weight")), total="coalesce(sum(weight), 1)")
+    membership = graph.selectExpr("a AS node", "a AS community").distinct()
+    total = f"{size['total']}D"
+    accepted, best = membership, -math.inf
+    while True:
+        volumes, quality = materialize_measured(
+            graph.groupBy("a").agg(*named(share=f"sum(weight) / {total}", inside=f"sum(IF(a = b, weight, 0)) / {total}")),
+            modularity="coalesce(sum(inside - share * share), 0)",
+        )
+        gain = quality["modularity"] - best
+        if gain < min_gain:
+            return membership if gain > 0 else accepted
+        accepted, best = membership, quality["modularity"]
+        merges = materialize(_best_merges(graph, volumes, total))
+        membership = _relabel(membership, "community", merges)
+        graph = materialize(_contract(_relabel(_relabel(graph, "a", merges), "b", merges)))
+
+
+def _contract(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("a", "b").agg(*named(weight="sum(weight)"))
+
+
+def _best_merges(graph: DataFrame, volumes: DataFrame, total: str) -> DataFrame:
+    """The ``target`` of each community ``a`` whose best neighbour is one of a pair that chose each other."""
+    between = lookup(graph.where("a <> b"), volumes.select("a", "share"), ["a"])
+    gains = lookup(between, volumes.selectExpr("a AS b", "share AS other_share"), ["b"]).selectExpr(
+        "a", "b", f"weight / {total} - share * other_share AS gain"
+    )
+    # Breaking ties by a hash of the pair keeps a chain of equal gains from merging one pair at a time.
+    choices = first_per_key(gains.where("gain > 0"), ["a"], ["gain DESC", "xxhash64(least(a, b), greatest(a, b))", "b"])
+    mutual = choices.groupBy(*named(target="least(a, b)", other="greatest(a, b)")).count().where("count = 2")
+    return lookup(choices, mutual.selectExpr("explode(array(target, other)) AS b", "target"), ["b"]).select("a", "target")
