@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.days import weekdays_between
 from filingworks.functions.expressions import derive, named
 from filingworks.plans.ledger import ledger_from, open_market_trades
@@ -59,11 +60,13 @@ def repeated_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+@job
 def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every Form 4 against the deadline of two business days after the trade."""
     return filing_delays(ledger_from(spark, data_dir))
 
 
+@job
 def duplicate_trade_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find one trade reported in several filings, and the dollars counted too often."""
     return repeated_trades(open_market_trades(ledger_from(spark, data_dir)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.analytics.prices import BY_DAY, TRADE_DAY, closes_from
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.operators.keyed import lookup
 from filingworks.plans.ledger import ledger_from
@@ -47,6 +48,7 @@ def abnormal_returns(
     return derive(means, cumulative_abnormal="sum(mean_abnormal) OVER (PARTITION BY trans_code ORDER BY step_no)")
 
 
+@job
 def abnormal_return_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how prices move against the market in the trading days around purchases and sales."""
     return abnormal_returns(ledger_from(spark, data_dir), closes_from(spark, data_dir))

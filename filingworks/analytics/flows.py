@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.days import day_literal, within_days
 from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.functions.fields import owner_roles
@@ -112,26 +113,31 @@ def active_owners_by_day(trades: DataFrame, first_day: str, last_day: str, windo
     return derive(days, buy_sell_ratio="try_divide(n_buyers, n_sellers)")
 
 
+@job
 def filing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum all trades of each filing instead of keeping one."""
     return totals_per_filing(ledger_from(spark, data_dir))
 
 
+@job
 def issuer_monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly open-market buying and selling per issuer, with trailing three-month sentiment."""
     return monthly_flows(open_market_trades(ledger_from(spark, data_dir)))
 
 
+@job
 def role_code_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades and dollars by quarter, owner role and transaction code, with every subtotal."""
     return cube_by_role(ledger_from(spark, data_dir))
 
 
+@job
 def top_owners_per_issuer(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The biggest buyers and the biggest sellers of each issuer."""
     return biggest_traders(open_market_trades(ledger_from(spark, data_dir)), k)
 
 
+@job
 def market_buy_sell_ratio(
     spark: SparkSession, data_dir: str, first_day: str = "2024-01-01", last_day: str = "2025-12-31"
 ) -> DataFrame:

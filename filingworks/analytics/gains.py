@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
 from filingworks.operators.keyed import lookup
 from filingworks.operators.ordered import OrderedGroups
@@ -96,11 +97,13 @@ def match_oldest_first(trades: DataFrame) -> DataFrame:
     )
 
 
+@job
 def short_swing_sales(spark: SparkSession, data_dir: str, window_days: int = 182) -> DataFrame:
     """Find sales made within six months of a cheaper purchase by the same owner in the same issuer."""
     return short_swings(open_market_trades(ledger_from(spark, data_dir)), window_days)
 
 
+@job
 def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what each owner gained on sales, by matching them with earlier purchases, oldest first."""
     return match_oldest_first(open_market_trades(ledger_from(spark, data_dir)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.analytics.prices import closes_from, last_known_closes
+from filingworks.catalog import job
 from filingworks.functions.days import day_literal
 from filingworks.functions.expressions import derive, empty_for_null, named, non_blank
 from filingworks.functions.fields import with_typed_fields
@@ -89,11 +90,13 @@ def value_holdings(holdings: DataFrame, closes: DataFrame, first_day: str, last_
     )
 
 
+@job
 def holdings_continuity(spark: SparkSession, data_dir: str, tolerance: float = 1.5) -> DataFrame:
     """Find holdings that don't follow from the previous holding and the shares traded."""
     return holding_breaks(holding_lines(RawTables(spark, data_dir).lines), tolerance)
 
 
+@job
 def holdings_market_value(
     spark: SparkSession, data_dir: str, first_day: str = "2024-03-31", last_day: str = "2025-12-31"
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.analytics.network import links_from
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.operators.keyed import lookup
 from filingworks.operators.pairs import member_pairs
@@ -43,6 +44,7 @@ def similar_owners(names: DataFrame, links: DataFrame) -> DataFrame:
     return equal.unionByName(one_edit).groupBy(*equal.columns).agg(*named(n_shared_issuers="count(*)"))
 
 
+@job
 def owner_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest pairs of owner numbers that may be one person: nearly the same name at the same issuer."""
     return similar_owners(match_names(RawTables(spark, data_dir).owners), links_from(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.analytics.screens import owner_track_record
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.functions.fields import owner_roles
 from filingworks.operators.graph import bipartite_page_rank, connected_components, hops_from, modularity_communities
@@ -104,28 +105,33 @@ def circles(links: DataFrame) -> DataFrame:
     return lookup(nodes, summaries, ["community"]).drop("community")
 
 
+@job
 def board_interlocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of issuers that share directors."""
     tables = RawTables(spark, data_dir)
     return shared_directors(tables.submissions, tables.owners)
 
 
+@job
 def joint_filer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover fund families and other groups from chains of joint filings, which the one-owner report hides."""
     return filing_groups(RawTables(spark, data_dir).owners)
 
 
+@job
 def ownership_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank owners and issuers by how central they are in the network of who files for whom."""
     return centrality(links_from(spark, data_dir))
 
 
+@job
 def watchlist_distance(spark: SparkSession, data_dir: str, min_z_score: float = 2.0) -> DataFrame:
     """Trace how closely every owner is connected, through shared issuers, to the owners with the best-timed trades."""
     records = owner_track_record(spark, data_dir)
     return distance_from(records.where(records.z_score >= min_z_score), links_from(spark, data_dir))
 
 
+@job
 def issuer_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the network of issuers and owners into closely knit circles, for examining related companies together."""
     return circles(links_from(spark, data_dir))

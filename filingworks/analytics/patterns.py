@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.operators.keyed import lookup, top_per_key
 from filingworks.operators.ordered import OrderedGroups
@@ -134,21 +135,25 @@ def owners_in_step(trades: DataFrame, min_shared: int = 3) -> DataFrame:
     return with_overlap(pairs, moves, "owner").select("owner_a", "owner_b", "n_shared", "first_date", "last_date", "overlap")
 
 
+@job
 def cluster_buying(spark: SparkSession, data_dir: str, window_days: int = 14, min_buyers: int = 3) -> DataFrame:
     """Find days on which several different owners of one issuer have bought within two weeks."""
     return buying_clusters(open_market_trades(ledger_from(spark, data_dir)), window_days, min_buyers)
 
 
+@job
 def trading_episodes(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
     """Merge closely spaced purchases or sales into episodes, so that programmes split over many filings show up."""
     return episodes(open_market_trades(ledger_from(spark, data_dir)), max_gap_days)
 
 
+@job
 def unusual_trade_size(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
     """Find filings that are far larger than the same owner's recent ones."""
     return outsized_filings(report_rows(RawTables(spark, data_dir).lines), factor=factor)
 
 
+@job
 def co_trading_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
     """Find pairs of owners who repeatedly buy or sell the same issuer on the same day."""
     return owners_in_step(open_market_trades(ledger_from(spark, data_dir)), min_shared)

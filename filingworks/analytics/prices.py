@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingworks.catalog import job
 from filingworks.functions.days import day_literal, parse_day, within_days
 from filingworks.functions.expressions import derive, is_finite, named, non_blank
 from filingworks.operators.keyed import lookup
@@ -129,6 +130,7 @@ def load_prices(downloads: DataFrame, table_location: str, ticker: str | None =
     return table
 
 
+@job
 def price_history_load(
     spark: SparkSession, data_dir: str, table_location: str | None = None, ticker: str | None = None
 ) -> DataFrame:
@@ -136,11 +138,13 @@ def price_history_load(
     return load_prices(RawTables(spark, data_dir).prices, table_location or scratch_path(spark, "prices"), ticker).read()
 
 
+@job
 def price_series_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history without repeated downloads, computed without storing it."""
     return price_history(RawTables(spark, data_dir).prices)
 
 
+@job
 def select_days(
     spark: SparkSession,
     data_dir: str,
@@ -152,6 +156,7 @@ def select_days(
     return prices_between(price_series_dedup(spark, data_dir), first_day, last_day, ticker)
 
 
+@job
 def select_n_days(
     spark: SparkSession, data_dir: str, start: str = "2024-12-12", n_days: int = 7, ticker: str | None = None
 ) -> DataFrame:
@@ -159,11 +164,13 @@ def select_n_days(
     return prices_after(price_series_dedup(spark, data_dir), start, n_days, ticker)
 
 
+@job
 def price_window_join(spark: SparkSession, data_dir: str, n_days: int = 7) -> DataFrame:
     """Attach to every trade its ticker's prices for the following days."""
     return following_prices(ledger_from(spark, data_dir), price_series_dedup(spark, data_dir), n_days)
 
 
+@job
 def reported_price_check(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """Catch mistyped prices that would distort the dollar ranking, by comparing them with the last known close."""
     return mispriced_trades(ledger_from(spark, data_dir), closes_from(spark, data_dir), factor)

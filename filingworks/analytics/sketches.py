@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, empty_for_null, named, non_blank
 from filingworks.plans.cleaning import valued_trades
 from filingworks.scratch import scratch_path
@@ -83,6 +84,7 @@ def heavy_filers(transactions: DataFrame, min_share: float = 0.01) -> DataFrame:
     return rows.where(f"approx_lines >= {cut}D * quarter_lines")
 
 
+@job
 def approx_active_owners(spark: SparkSession, data_dir: str, table_location: str | None = None) -> DataFrame:
     """Count distinct owners and filings over any run of quarters from small stored summaries."""
     table = sketch_table(spark, table_location or scratch_path(spark, "sketches"))
@@ -90,11 +92,13 @@ def approx_active_owners(spark: SparkSession, data_dir: str, table_location: str
     return distinct_over_ranges(table.read())
 
 
+@job
 def approx_dollar_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme trade sizes per quarter and transaction code, to set what counts as large."""
     return dollar_quantiles(valued_trades(RawTables(spark, data_dir).transactions))
 
 
+@job
 def approx_heavy_filers(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Spot the filings and filing agents that flood a quarter with transaction lines."""
     return heavy_filers(RawTables(spark, data_dir).transactions, min_share)

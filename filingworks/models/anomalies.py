@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.analytics.prices import TRADE_DAY, closes_from, last_known_closes
 from filingworks.analytics.screens import Screen
+from filingworks.catalog import job
 from filingworks.functions.days import weekdays_between
 from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.operators.keyed import lookup
@@ -58,6 +59,7 @@ def score_anomalies(ledger: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
+@job
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trade by how unusual its size, timing, price and filing delay are together."""
     return score_anomalies(ledger_from(spark, data_dir), closes_from(spark, data_dir))

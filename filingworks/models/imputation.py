@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, is_blank, named, non_blank
 from filingworks.functions.fields import as_date
 from filingworks.operators.keyed import lookup
@@ -91,11 +92,13 @@ def estimate_prices(lines: DataFrame) -> DataFrame:
     return lookup(stored.where("known_price IS NULL"), estimates, day)
 
 
+@job
 def trans_code_model(spark: SparkSession, data_dir: str, score_from: str = "2025q3") -> DataFrame:
     """Infer the transaction code from the rest of a line, to fill blank codes and question odd ones."""
     return predict_codes(RawTables(spark, data_dir).transactions, score_from)
 
 
+@job
 def missing_price_model(spark: SparkSession, data_dir: str, held_out_ending: str = "0") -> DataFrame:
     """Estimate the prices of purchases and sales filed without one, from other filings alone.
 

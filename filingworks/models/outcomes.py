@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from filingworks.analytics.compliance import DEADLINE_WEEKDAYS, filing_delays
 from filingworks.analytics.prices import closes_from, last_offset
 from filingworks.analytics.screens import OCCASION, Screen, screened_occasions
+from filingworks.catalog import job
 from filingworks.functions.days import day_literal, parse_day, weekdays_between
 from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.functions.fields import owner_roles
@@ -114,11 +115,13 @@ def predict_late_filings(ledger: DataFrame, score_from: str) -> DataFrame:
     return score_outcomes(cases, ["accession_number"], records, features).select("accession_number", "is_late", "score")
 
 
+@job
 def price_move_model(spark: SparkSession, data_dir: str, score_from: str = "2025-07-01") -> DataFrame:
     """Learn from past trades which new ones will be followed by a sharp move in their favour."""
     return predict_price_moves(ledger_from(spark, data_dir), closes_from(spark, data_dir), score_from)
 
 
+@job
 def late_filing_model(spark: SparkSession, data_dir: str, score_from: str = "2025-07-01") -> DataFrame:
     """Predict which filings will miss the two-day deadline, from the owner's record, role and trades."""
     return predict_late_filings(ledger_from(spark, data_dir), score_from)

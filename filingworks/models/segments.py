@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.plans.ledger import ledger_from
 from filingworks.scratch import materialize_measured
@@ -31,18 +32,20 @@ def owner_profiles(ledger: DataFrame) -> DataFrame:
 def segment_owners(profiles: DataFrame, n_segments: int = 5, seed: int = 0) -> DataFrame:
     """Add ``segment_no`` by k-means over the profiles, each measure scaled to mean 0 and variance 1."""
     moments = ", ".join(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)
-    stored, overall = materialize_measured(profiles, n="count(*)", moments=f"array({moments})")
-    if not overall["n"]:
-        return derive(stored, segment_no="0")
+    stored, overall = materialize_measured(profiles, moments=f"array({moments})")
     scaled = [
-        (F.expr(axis) - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        (F.expr(axis) - mean) / spread
         for axis, (mean, spread) in zip(_AXES, overall["moments"])
+        if spread is not None and spread > 1e-12
     ]
+    if not scaled:
+        return derive(stored, segment_no="0")
     points = stored.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=n_segments, predictionCol="segment_no", maxIter=100, tol=5e-3, seed=seed).fit(points)
     return model.transform(points).drop("features")
 
 
+@job
 def owner_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
     """Cluster owners by trading behaviour, to compare each with their peers."""
     return segment_owners(owner_profiles(ledger_from(spark, data_dir)), n_segments)

@@ -3,8 +3,8 @@
 A plain window sends every row of a key to one task. Here the rows are cut into blocks, ranges
 of about equal size over the key and the order together, so that a large key spans many blocks.
 Each block is windowed alone and then corrected by what the earlier blocks carry into it. Only
-the key that straddles a boundary has anything to carry, so the carries number fewer than the
-blocks, whatever the size of the data, and are safe to broadcast.
+the rows at a boundary have anything to carry, so there are just a few carries per block, whatever
+the size of the data, and they are safe to broadcast.
 """
 
 from collections.abc import Sequence
@@ -68,35 +68,40 @@ class OrderedGroups:
 
     def preceding(self, name: str, value: str, n: int) -> Self:
         """Add an array of a non-null ``value`` in the up to ``n`` rows before each row, oldest first."""
-        frame = f"ROWS BETWEEN {n:d} PRECEDING AND 1 PRECEDING"
+
+        def last_n(array: str) -> str:
+            return f"reverse(slice(reverse({array}), 1, {n:d}))"
+
         backwards = [f"{column} DESC" for column in (*self.key, *self.order)]
         tails = (
             top_per_key(self.blocks, ["_block"], backwards, n, "_from_end")
             .groupBy("_block", *self.key)
             .agg(*named(_tail=f"sort_array(collect_list(struct(_from_end, {value} AS value)), false).value"))
         )
-        carried = self._with_carries(tails, _carried=f"flatten(collect_list(_tail) {self._over_blocks(frame)})")
-        own = derive(carried, **{name: f"collect_list({value}) {self._over_rows(frame)}"})
-        both = f"concat(_carried, {name})"
-        last_n = f"IF(_carried IS NULL, {name}, slice({both}, greatest(size({both}) - {n - 1:d}, 1), {n:d}))"
-        return replace(self, blocks=derive(own, **{name: last_n}).drop("_carried"))
+        # Every cut is a sampled row, so no block before the last is empty and a key's blocks are consecutive.
+        so_far = f"flatten(collect_list(_tail) {self._over_blocks(f'ROWS {n:d} PRECEDING')})"
+        carries = tails.selectExpr("_block + 1 AS _block", *self.key, f"{last_n(so_far)} AS _carried")
+        in_block = f"collect_list({value}) {self._over_rows(f'ROWS BETWEEN {n:d} PRECEDING AND 1 PRECEDING')}"
+        whole = f"IF(_carried IS NULL, _own, {last_n('concat(_carried, _own)')})"
+        blocks = derive(derive(self._with_carries(carries), _own=in_block), **{name: whole})
+        return replace(self, blocks=blocks.drop("_carried", "_own"))
 
     def _running(self, values: dict[str, str], running: str, per_block: str, merge: str) -> Self:
         summaries = self.blocks.groupBy("_block", *self.key).agg(
             *named(**{name: per_block.format(value=value) for name, value in values.items()})
         )
-        carries = {f"_{name}": f"{running.format(value=name)} {self._over_blocks(_ALL_EARLIER)}" for name in values}
-        merged = {
+        earlier = {f"_{name}": f"{running.format(value=name)} {self._over_blocks(_ALL_EARLIER)}" for name in values}
+        carries = derive(summaries, _continues=f"row_number() {self._over_blocks()} > 1", **earlier).where("_continues")
+        whole = {
             name: merge.format(own=f"{running.format(value=value)} {self._over_rows(_SO_FAR)}", carried=f"_{name}")
             for name, value in values.items()
         }
-        return replace(self, blocks=derive(self._with_carries(summaries, **carries), **merged).drop(*carries))
+        blocks = derive(self._with_carries(carries.select("_block", *self.key, *earlier)), **whole)
+        return replace(self, blocks=blocks.drop(*earlier))
 
-    def _with_carries(self, summaries: DataFrame, **carries: str) -> DataFrame:
-        continued = derive(summaries, _continues=f"row_number() {self._over_blocks()} > 1", **carries)
-        straddling = continued.where("_continues").select("_block", *self.key, *carries)
-        joined = self.blocks.join(F.broadcast(straddling), ["_block", *self.key], "left")
-        return joined.selectExpr(*self.blocks.columns, *carries)
+    def _with_carries(self, carries: DataFrame) -> DataFrame:
+        joined = self.blocks.join(F.broadcast(carries), ["_block", *self.key], "left")
+        return joined.selectExpr(*dict.fromkeys([*self.blocks.columns, *carries.columns]))
 
     def _over_rows(self, frame: str) -> str:
         key = ", ".join(self.key)

@@ -9,6 +9,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.functions.fields import is_amendment
 from filingworks.operators.keyed import lookup
@@ -77,6 +78,7 @@ class CurrentTrades:
         self.filings.upsert(changed)
 
 
+@job
 def amendment_merge(
     spark: SparkSession, data_dir: str, merge_from: str = "2025q1", location: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ keep the first trade they meet of each filing. That need not be its first or its
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
 from filingworks.operators.keyed import first_per_key, lookup
 from filingworks.operators.ordered import OrderedGroups
@@ -72,11 +73,13 @@ def compare_keep_rules(trades: DataFrame) -> DataFrame:
     return earliest.selectExpr("accession_number", "src_quarter", "n_trades", *choices)
 
 
+@job
 def group_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each quarter's trades by exact dollar amount, in the order in which amounts first appear."""
     return amount_groups(valued_trades(RawTables(spark, data_dir).transactions))
 
 
+@job
 def one_per_filing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three rules for keeping one trade per filing, to see which report rows a change would alter."""
     return compare_keep_rules(valued_trades(RawTables(spark, data_dir).transactions))

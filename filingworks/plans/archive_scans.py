@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
 from filingworks.functions.fields import with_typed_fields
 from filingworks.operators.keyed import lookup
@@ -81,22 +82,26 @@ def column_layouts(archives: DataFrame) -> DataFrame:
     return described.where("column_name IS NOT NULL")
 
 
+@job
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every downloaded archive before loading, and spot second downloads."""
     return validate_archives(read_archive_folder(spark, archive_folder_from(spark, data_dir)))
 
 
+@job
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how member layouts vary between archives: added, missing and moved columns."""
     return column_layouts(RawTables(spark, data_dir).archives)
 
 
+@job
 def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the three members of every sound archive into numbered lines of raw text."""
     lines = scan_lines(RawTables(spark, data_dir).archives)
     return lines.select("archive_id", "src_quarter", "member_name", "line_no", "line_text")
 
 
+@job
 def tsv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty field of every full-width line under its header's name, also in columns that loads ignore."""
     lines = scan_lines(RawTables(spark, data_dir).archives).where(f"NOT ({IS_SHORT})")
@@ -106,11 +111,13 @@ def tsv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.where("field_text <> ''")
 
 
+@job
 def reject_short_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that loads skip for having fewer fields than their header, with their full text."""
     return short_lines(scan_lines(RawTables(spark, data_dir).archives))
 
 
+@job
 def ragged_line_audit(spark: SparkSession, data_dir: str, rejects_location: str | None = None) -> DataFrame:
     """List the lines whose width differs from their header, and store the short ones as rejects."""
     ragged = checkpoint(scan_lines(RawTables(spark, data_dir).archives).where("size(fields) <> size(names)"))
@@ -126,6 +133,7 @@ def ragged_line_audit(spark: SparkSession, data_dir: str, rejects_location: str
     )
 
 
+@job
 def transactions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the transaction member of every zip file as typed, valued trades."""
     archives = read_archive_folder(spark, archive_folder_from(spark, data_dir))
@@ -133,11 +141,13 @@ def transactions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.selectExpr(*_LINE_ID, *TRANSACTION_FIELDS, "transdollars")
 
 
+@job
 def submissions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the submission member of every archive as typed filing lines."""
     return with_typed_fields(scan_member(RawTables(spark, data_dir).archives, SUBMISSION_MEMBER))
 
 
+@job
 def owners_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the owner member of every archive, keeping every joint filer."""
     return scan_member(RawTables(spark, data_dir).archives, OWNER_MEMBER)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.functions.fields import with_typed_fields
 from filingworks.operators.keyed import lookup
@@ -90,16 +91,19 @@ def compare_publications(transactions: DataFrame) -> DataFrame:
     )
 
 
+@job
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every trade that lacks its submission or its owner, before a strict load would fail on it."""
     return orphan_trades(RawTables(spark, data_dir).lines)
 
 
+@job
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each quarter, and show the dollars lost by keeping one trade per filing."""
     return reconcile_quarters(RawTables(spark, data_dir).lines)
 
 
+@job
 def republished_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what changed in filings published again in a later quarter, which the report table ignores."""
     return compare_publications(RawTables(spark, data_dir).transactions)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from filingworks.catalog import job
 from filingworks.functions.days import within_days
 from filingworks.functions.expressions import derive, is_blank, is_finite, non_blank
 from filingworks.functions.fields import as_date, as_number, legacy_date_text, with_typed_fields
@@ -88,6 +89,7 @@ def rejected_lines_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, raw_line_schema([*RAW_TRANSACTION_FIELDS, "reason"]), ["src_pos"])
 
 
+@job
 def trade_rejects(spark: SparkSession, data_dir: str, table_location: str | None = None) -> DataFrame:
     """Quarantine the transaction lines that cannot be valued, each with its reason."""
     table = rejected_lines_table(spark, table_location or scratch_path(spark, "rejects"))
@@ -95,6 +97,7 @@ def trade_rejects(spark: SparkSession, data_dir: str, table_location: str | None
     return table.read().select(*_LINE_ID, "trans_shares", "trans_pricepershare", "reason")
 
 
+@job
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every date field of the raw tables to a real date and to the legacy export text."""
     tables = RawTables(spark, data_dir)
@@ -102,17 +105,20 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_transactions.unionByName(date_fields(tables.submissions).selectExpr("'submissions' AS table_name", "*"))
 
 
+@job
 def drop_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction line without its columns of footnote marks."""
     return without_footnotes(RawTables(spark, data_dir).transactions)
 
 
+@job
 def require_shares_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction lines that state both shares and a price, readable or not."""
     amounts = ("trans_shares", "trans_pricepershare")
     return RawTables(spark, data_dir).transactions.where(non_blank(*amounts)).select(*_LINE_ID, *amounts)
 
 
+@job
 def transaction_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares times price for every transaction line; null where that is not a finite number."""
     return with_amounts(RawTables(spark, data_dir).transactions).selectExpr(
@@ -123,11 +129,13 @@ def transaction_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def drop_zero_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trades: what is left of the transaction lines once those worth nothing are gone."""
     return valued_trades(RawTables(spark, data_dir).transactions)
 
 
+@job
 def security_title_filter(
     spark: SparkSession, data_dir: str, prefixes: Sequence[str] = STOCK_TITLE_PREFIXES
 ) -> DataFrame:
@@ -136,6 +144,7 @@ def security_title_filter(
     return trades.select(*_LINE_ID, "security_title", "trans_date", "transdollars")
 
 
+@job
 def trade_date_filter(
     spark: SparkSession, data_dir: str, first_day: str | None = "2025-04-01", last_day: str | None = "2025-06-15"
 ) -> DataFrame:
@@ -144,6 +153,7 @@ def trade_date_filter(
     return trades.select(*_LINE_ID, "trans_date", "transdollars")
 
 
+@job
 def quarter_select(spark: SparkSession, data_dir: str, quarter: str | None = None) -> DataFrame:
     """The trades published in one quarter, such as ``2025Q2``; by default the latest in the table."""
     lines = RawTables(spark, data_dir).transactions

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.functions.fields import with_typed_fields
 from filingworks.operators.keyed import first_per_key
@@ -106,11 +107,13 @@ def issuer_versions(submissions: DataFrame) -> DataFrame:
     )
 
 
+@job
 def issuer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each issuer's history of names and ticker symbols, with periods of validity."""
     return issuer_versions(RawTables(spark, data_dir).submissions)
 
 
+@job
 def owner_directory_upsert(
     spark: SparkSession,
     data_dir: str,

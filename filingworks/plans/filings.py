@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.functions.fields import with_typed_fields
 from filingworks.operators.keyed import KEY_HASH, first_per_key, lookup, with_key_hash
@@ -118,16 +119,19 @@ def resolve_owners(owners: DataFrame) -> DataFrame:
     )
 
 
+@job
 def last_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve repeated submission lines to the last per filing, and show where they disagreed."""
     return resolve_submissions(RawTables(spark, data_dir).submissions)
 
 
+@job
 def last_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each filing's last-listed owner, and list the joint filers whom that choice hides."""
     return resolve_owners(RawTables(spark, data_dir).owners)
 
 
+@job
 def join_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trade that has a submission its filing date, document type and issuer."""
     tables = RawTables(spark, data_dir)
@@ -135,6 +139,7 @@ def join_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("src_pos", *FILING_KEY, "transdollars", *ISSUER_FIELDS)
 
 
+@job
 def join_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trade whose filing lists an owner the last one listed."""
     tables = RawTables(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import non_blank
 from filingworks.plans.cleaning import valued_trades
 from filingworks.plans.filings import attach_filings
@@ -41,6 +42,7 @@ def ledger_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, LEDGER, ["src_pos"], partition_by=["src_quarter"])
 
 
+@job
 def trade_ledger(spark: SparkSession, data_dir: str, table_location: str | None = None) -> DataFrame:
     """Build the stored table of every valued trade with its issuer and owner."""
     table = ledger_table(spark, table_location or scratch_path(spark, "ledger"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
 from filingworks.functions.links import first_link
 from filingworks.sources.archives import ARCHIVE_SUFFIX
@@ -54,11 +55,13 @@ def fetch_plan(pages: DataFrame, archives: DataFrame) -> DataFrame:
     return derive(counted, next_step="CASE WHEN n_unsound > 0 THEN 'refetch' WHEN n_sound > 0 THEN 'skip' ELSE 'fetch' END")
 
 
+@job
 def archive_links(spark: SparkSession, data_dir: str, site_root: str = "https://filings.example") -> DataFrame:
     """Find the link to the newest archive on every fetched listing page."""
     return newest_links(RawTables(spark, data_dir).pages, site_root).select("page_id", "href", "archive_url", "file_name")
 
 
+@job
 def archives_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare announced archives with those on hand, to fetch only what is missing or broken."""
     tables = RawTables(spark, data_dir)

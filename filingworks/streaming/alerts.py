@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from filingworks.analytics.prices import TRADE_DAY, by_trade_day, last_offset, load_prices, usable_closes
 from filingworks.analytics.screens import HAS_DIRECTION, Screen, moves_in_favour
+from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.operators.keyed import lookup
 from filingworks.plans.cleaning import valued_trades
@@ -85,6 +86,7 @@ def price_move_job(prices: DataFrame, ledger: DataFrame, location: str, screen:
     return StreamJob(prices, table, screen_again)
 
 
+@job
 def stream_large_trade_alerts(spark: SparkSession, data_dir: str, min_dollars: float = 1e6) -> DataFrame:
     """Replay transaction lines and raise one alert for each very large trade, never the same alert twice."""
     tables = RawTables(spark, data_dir)
@@ -93,6 +95,7 @@ def stream_large_trade_alerts(spark: SparkSession, data_dir: str, min_dollars: f
     return replay(large_trade_job(feed.stream, tables.submissions, scratch_path(spark, "alerts"), min_dollars), feed)
 
 
+@job
 def stream_price_move_alerts(
     spark: SparkSession, data_dir: str, threshold_pct: int = 10, interval_days: int = 7
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filingworks.analytics.holdings import ACCOUNT, KNOWN_PARTIES, stated_holdings
+from filingworks.catalog import job
 from filingworks.functions.days import monday_of
 from filingworks.functions.expressions import named, non_blank
 from filingworks.functions.fields import is_amendment, with_typed_fields
@@ -104,6 +105,7 @@ def latest_holdings_job(transactions: DataFrame, filings: DataFrame, table_locat
     return StreamJob(holdings, table, update_accounts)
 
 
+@job
 def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay trade, submission and owner lines as three streams that keep the report current."""
     tables = RawTables(spark, data_dir)
@@ -116,18 +118,21 @@ def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(report_upsert_job(lines, scratch_path(spark, "live-report")), *feeds)
 
 
+@job
 def stream_top_filings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Replay transaction lines into a live leaderboard of each quarter's largest filings."""
     feed = ReplayedFeed.of(RawTables(spark, data_dir).transactions, [*_LINE, *_AMOUNTS])
     return replay(leaderboard_job(feed.stream, scratch_path(spark, "leaderboard"), k), feed)
 
 
+@job
 def stream_issuer_filing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay submissions to track bursts of filings per issuer in overlapping four-week periods."""
     feed = ReplayedFeed.of(RawTables(spark, data_dir).submissions, [*_LINE, "issuercik", "filing_date", "document_type"])
     return replay(filing_counts_job(feed.stream, scratch_path(spark, "filing-counts")), feed)
 
 
+@job
 def stream_latest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay transaction lines to keep each owner's current holding per issuer and security up to date."""
     tables = RawTables(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filingworks.catalog import job
 from filingworks.functions.expressions import named
 from filingworks.plans.archive_loads import load_archives, rejects_beside, report_table
 from filingworks.plans.listings import announcements
@@ -49,17 +50,19 @@ def listing_watch_job(pages: DataFrame, table_location: str) -> StreamJob:
     return StreamJob(sightings, table, table.upsert)
 
 
+@job
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archives into a landing folder in order of arrival, loading each once across restarts."""
     landing = make_folder(spark, scratch_path(spark, "landing"))
     # The files of one delivery are written in parallel, so only a batch of all of them keeps their order of arrival.
-    job = ingest_job(spark, landing, scratch_path(spark, "report"), files_per_batch=None)
+    ingest = ingest_job(spark, landing, scratch_path(spark, "report"), files_per_batch=None)
     for archives in deliveries(RawTables(spark, data_dir).archives, "landed_at"):
         write_archive_folder(archives, landing)
-        job.catch_up()
-    return job.table.read().selectExpr("archive_id", "* EXCEPT (archive_id, line_no)")
+        ingest.catch_up()
+    return ingest.table.read().selectExpr("archive_id", "* EXCEPT (archive_id, line_no)")
 
 
+@job
 def stream_listing_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fetched listing pages and record when each site first offers a new archive."""
     feed = ReplayedFeed.of(RawTables(spark, data_dir).pages, PAGES.names, arrival="page_id")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from filingworks.scratch import scratch_path
 from filingworks.sources.folders import make_folder
 from filingworks.sources.stored import StoredTable
+from filingworks.sources.tables import RawTables
 
 FILES_PER_BATCH = 10_000
 DELIVERIES = 3
@@ -49,6 +50,13 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
+class RawFeeds(RawTables):
+    """The raw tables as streams: each is a folder that receives Parquet files."""
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return read_feed(self.spark, f"{self.data_dir}/{name}.parquet", schema)
+
+
 def deliveries(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> Iterator[DataFrame]:
     """Cut ``rows`` into ``n`` consecutive parts of about equal size by the non-null column ``arrival``."""
     fractions = [part / n for part in range(1, n)]
