@@ -6,6 +6,7 @@ from filingworks.analytics.prices import BY_DAY, TRADE_DAY, closes_from
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.operators.keyed import lookup
+from filingworks.plans.cleaning import IS_OPEN_MARKET
 from filingworks.plans.ledger import ledger_from
 from filingworks.scratch import materialize
 
@@ -28,22 +29,25 @@ def abnormal_returns(
             f"greatest(date_sub(price_date, {max_wait_days:d}), date_add(lag(price_date) {BY_DAY}, 1)) AS next_from",
         )
     )
-    events = ledger.where(f"trans_code IN ('P', 'S') AND {non_blank('issuertradingsymbol')}")
-    next_closes = series.selectExpr("issuertradingsymbol", "explode(sequence(next_from, price_date)) AS trans_date", "close_no")
-    steps = (
+    market = series.groupBy("price_date").agg(*named(market_change="avg(change)"))
+    # One array per symbol, no longer than the calendar, lets events be expanded to steps without a shuffle.
+    histories = (
+        lookup(series, market, ["price_date"])
+        .groupBy("issuertradingsymbol")
+        .agg(*named(history="sort_array(collect_list(struct(close_no, change - market_change AS value))).value"))
+    )
+    next_closes = derive(series, trans_date="explode(sequence(next_from, price_date))")
+    events = ledger.where(f"{IS_OPEN_MARKET} AND {non_blank('issuertradingsymbol')}")
+    means = (
         events.select(*TRADE_DAY, "trans_code")
         .distinct()
         .join(next_closes, list(TRADE_DAY))
+        .join(histories, "issuertradingsymbol")
         .selectExpr("*", f"explode(sequence({-steps_before:d}, {steps_after:d})) AS step_no")
-        .selectExpr("issuertradingsymbol", "close_no + step_no AS close_no", "trans_code", "step_no")
-    )
-
-    changes = series.where("change IS NOT NULL")
-    market = changes.groupBy("price_date").agg(*named(market_change="avg(change)"))
-    means = (
-        steps.join(lookup(changes, market, ["price_date"]), ["issuertradingsymbol", "close_no"])
+        .selectExpr("trans_code", "step_no", "get(history, close_no - 1 + step_no) AS abnormal")
+        .where("abnormal IS NOT NULL")
         .groupBy("trans_code", "step_no")
-        .agg(*named(n_events="count(*)", mean_abnormal="avg(change - market_change)"))
+        .agg(*named(n_events="count(*)", mean_abnormal="avg(abnormal)"))
     )
     return derive(means, cumulative_abnormal="sum(mean_abnormal) OVER (PARTITION BY trans_code ORDER BY step_no)")
 

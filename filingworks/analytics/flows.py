@@ -17,7 +17,9 @@ def totals_per_filing(ledger: DataFrame) -> DataFrame:
     for side, code in (("acquired", "A"), ("disposed", "D")):
         shares = f"sum(IF(trans_acquired_disp_cd = '{code}', trans_shares, 0))"
         dollars = f"sum(IF(trans_acquired_disp_cd = '{code}', transdollars, 0))"
-        totals |= {f"shares_{side}": shares, f"dollars_{side}": dollars, f"price_{side}": f"try_divide({dollars}, {shares})"}
+        totals[f"shares_{side}"] = shares
+        totals[f"dollars_{side}"] = dollars
+        totals[f"price_{side}"] = f"try_divide({dollars}, {shares})"
     positive = ledger.where("trans_shares > 0 AND trans_pricepershare > 0")
     return positive.groupBy("accession_number", "issuercik", "rptownercik").agg(*named(**totals))
 
@@ -52,15 +54,12 @@ def cube_by_role(ledger: DataFrame) -> DataFrame:
         .groupBy("accession_number", *origin, "trans_code")
         .agg(*named(n_trades="count(*)", dollars="sum(transdollars)"))
     )
-    counted = (
-        per_code.groupingSets([[*origin, "trans_code"], origin], *origin, "trans_code")
-        .agg(
-            *named(
-                code_bit="int(grouping(trans_code))",
-                n_trades="sum(n_trades)",
-                n_filings="count(DISTINCT accession_number)",
-                dollars="sum(dollars)",
-            )
+    counted = per_code.groupingSets([[*origin, "trans_code"], origin], *origin, "trans_code").agg(
+        *named(
+            code_bit="int(grouping(trans_code))",
+            n_trades="sum(n_trades)",
+            n_filings="count(DISTINCT accession_number)",
+            dollars="sum(dollars)",
         )
     )
     with_roles = derive(counted, roles=owner_roles("rptowner_relationship"))
@@ -81,7 +80,9 @@ def cube_by_role(ledger: DataFrame) -> DataFrame:
 def biggest_traders(trades: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` owners with the most dollars per issuer and code, with their share of all owners' dollars."""
     side = ["issuercik", "trans_code"]
-    owners = checkpoint(trades.groupBy(*side, "rptownercik").agg(*named(n_trades="count(*)", dollars="sum(transdollars)")))
+    owners = checkpoint(
+        trades.groupBy(*side, "rptownercik").agg(*named(n_trades="count(*)", dollars="sum(transdollars)"))
+    )
     totals = owners.groupBy(*side).agg(*named(all_dollars="sum(dollars)"))
     return (
         top_per_key(owners, side, ["dollars DESC", "rptownercik"], k, "owner_rank")
@@ -103,9 +104,10 @@ def active_owners_by_day(trades: DataFrame, first_day: str, last_day: str, windo
         .groupBy("trans_code", "trans_date", "until")
         .count()
     )
-    calendar = trades.sparkSession.sql(f"SELECT {day_literal(first_day)} AS trans_date, {day_literal(last_day)} AS until")
+    # One stretch without owners over the whole period gives the days without trades their rows.
+    period = trades.sparkSession.sql(f"SELECT {day_literal(first_day)} AS trans_date, {day_literal(last_day)} AS until")
     days = (
-        derive(stretches.unionByName(calendar, allowMissingColumns=True), as_of="explode(sequence(trans_date, until))")
+        derive(stretches.unionByName(period, allowMissingColumns=True), as_of="explode(sequence(trans_date, until))")
         .where(within_days("as_of", first_day, last_day))
         .groupBy("as_of")
         .agg(*named(n_buyers="sum(IF(trans_code = 'P', count, 0))", n_sellers="sum(IF(trans_code = 'S', count, 0))"))

@@ -1,4 +1,4 @@
-"""Matching an owner's sales with their purchases in the same issuer."""
+"""Matching an owner's sales with their purchases and option exercises in the same issuer."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
 from filingworks.operators.keyed import lookup
 from filingworks.operators.ordered import OrderedGroups
-from filingworks.plans.ledger import ledger_from, open_market_trades
+from filingworks.plans.ledger import attributable_trades, ledger_from, open_market_trades
 from filingworks.scratch import materialize
 
 _POSITION = ("issuercik", "rptownercik")
@@ -97,6 +97,35 @@ def match_oldest_first(trades: DataFrame) -> DataFrame:
     )
 
 
+def exercise_days(trades: DataFrame) -> DataFrame:
+    """Per owner, issuer and day with an option exercise (``M``): the shares sold (``S``) and withheld for tax (``F``).
+
+    ``realized_gain`` is the average sale price over the average strike, on the exercised shares sold.
+    """
+
+    def total(column: str, code: str) -> str:
+        return f"sum(IF(trans_code = '{code}', {column}, 0))"
+
+    days = (
+        trades.where("trans_code IN ('M', 'S', 'F')")
+        .groupBy(*_POSITION, "trans_date")
+        .agg(
+            *named(
+                shares_exercised=total("trans_shares", "M"),
+                strike_price=f"try_divide({total('transdollars', 'M')}, {total('trans_shares', 'M')})",
+                shares_sold=total("trans_shares", "S"),
+                sale_price=f"try_divide({total('transdollars', 'S')}, {total('trans_shares', 'S')})",
+                shares_withheld=total("trans_shares", "F"),
+            )
+        )
+    )
+    return derive(
+        days.where("shares_exercised > 0"),
+        share_kept="greatest(1 - (shares_sold + shares_withheld) / shares_exercised, 0)",
+        realized_gain="least(shares_sold, shares_exercised) * coalesce(sale_price - strike_price, 0)",
+    )
+
+
 @job
 def short_swing_sales(spark: SparkSession, data_dir: str, window_days: int = 182) -> DataFrame:
     """Find sales made within six months of a cheaper purchase by the same owner in the same issuer."""
@@ -107,3 +136,9 @@ def short_swing_sales(spark: SparkSession, data_dir: str, window_days: int = 182
 def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what each owner gained on sales, by matching them with earlier purchases, oldest first."""
     return match_oldest_first(open_market_trades(ledger_from(spark, data_dir)))
+
+
+@job
+def exercise_and_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell option exercises that were cashed out on the same day from those whose shares were kept."""
+    return exercise_days(attributable_trades(ledger_from(spark, data_dir)))

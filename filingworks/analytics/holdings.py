@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingworks.analytics.prices import closes_from, last_known_closes
 from filingworks.catalog import job
 from filingworks.functions.days import day_literal
-from filingworks.functions.expressions import derive, empty_for_null, named, non_blank
+from filingworks.functions.expressions import derive, empty_for_null, named, non_blank, once
 from filingworks.functions.fields import with_typed_fields
 from filingworks.operators.keyed import first_per_key, lookup
 from filingworks.operators.ordered import OrderedGroups
@@ -19,7 +19,8 @@ KNOWN_PARTIES = non_blank("issuercik", "rptownercik")
 
 def stated_holdings(transactions: DataFrame) -> DataFrame:
     """The typed transaction lines that have a date and a number of shares held afterwards."""
-    stated = with_typed_fields(transactions).where("trans_date IS NOT NULL AND shrs_ownd_folwng_trans IS NOT NULL")
+    needed = ["trans_date", "shrs_ownd_folwng_trans"]
+    stated = derive(with_typed_fields(transactions), **{name: once(name) for name in needed}).dropna(subset=needed)
     return derive(stated, **empty_for_null("security_title", "direct_indirect_ownership"))
 
 
@@ -49,6 +50,18 @@ def holding_breaks(holdings: DataFrame, tolerance: float = 1.5) -> DataFrame:
     return compared.where(f"abs(reported_shares - expected_shares) > {tolerance}D")
 
 
+def monthly_sell_downs(holdings: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The months in which an account sold ``min_share`` or more of the shares it would otherwise hold at their end."""
+    months = holdings.groupBy(*ACCOUNT, *named(month_start="trunc(trans_date, 'MONTH')")).agg(
+        *named(
+            shares_sold="sum(trans_shares) FILTER (WHERE trans_code = 'S' AND trans_shares > 0)",
+            shares_left="max_by(shrs_ownd_folwng_trans, struct(trans_date, src_pos))",
+        )
+    )
+    sold = derive(months.where("shares_left >= 0"), share_sold="try_divide(shares_sold, shares_sold + shares_left)")
+    return sold.where(sold.share_sold >= min_share)
+
+
 def _quarter_number(day: str) -> str:
     return f"(year({day}) * 4 + quarter({day}) - 1)"
 
@@ -103,3 +116,9 @@ def holdings_market_value(
     """Value the reported holdings of each issuer's owners at every quarter end."""
     holdings = holding_lines(RawTables(spark, data_dir).lines)
     return value_holdings(holdings, closes_from(spark, data_dir), first_day, last_day)
+
+
+@job
+def stake_reductions(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Find owners who sold much of a holding within a month, which a ranking by dollars alone misses."""
+    return monthly_sell_downs(holding_lines(RawTables(spark, data_dir).lines), min_share)

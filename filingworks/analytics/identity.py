@@ -37,7 +37,9 @@ def similar_owners(names: DataFrame, links: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         holders = listed.selectExpr("issuercik", f"name AS member_{side}", f"rptownercik AS cik_{side}")
         spellings = lookup(holders, spellings, ["issuercik", f"member_{side}"])
-    one_edit = spellings.selectExpr("least(cik_a, cik_b) AS owner_a", "greatest(cik_a, cik_b) AS owner_b", "1 AS edit_distance")
+    one_edit = spellings.selectExpr(
+        "least(cik_a, cik_b) AS owner_a", "greatest(cik_a, cik_b) AS owner_b", "1 AS edit_distance"
+    )
     equal = member_pairs(listed, ["issuercik", "name"], "rptownercik").selectExpr(
         "member_a AS owner_a", "member_b AS owner_b", "0 AS edit_distance"
     )

@@ -9,7 +9,7 @@ from filingworks.functions.fields import owner_roles
 from filingworks.operators.graph import bipartite_page_rank, connected_components, hops_from, modularity_communities
 from filingworks.operators.keyed import first_per_key, lookup
 from filingworks.operators.pairs import member_pairs, with_overlap
-from filingworks.plans.filings import last_submissions
+from filingworks.plans.filings import with_submission
 from filingworks.schemas import FILING_KEY
 from filingworks.scratch import materialize
 from filingworks.sources.tables import RawTables
@@ -17,8 +17,7 @@ from filingworks.sources.tables import RawTables
 
 def ownership_links(submissions: DataFrame, owners: DataFrame) -> DataFrame:
     """The distinct pairs of ``rptownercik`` and ``issuercik`` named on one filing, materialized for repeated use."""
-    issuers = last_submissions(submissions).where(non_blank("issuercik"))
-    listed = lookup(owners.where(non_blank("rptownercik")), issuers, FILING_KEY)
+    listed = with_submission(owners, submissions).where(non_blank("rptownercik", "issuercik"))
     return materialize(listed.select("rptownercik", "issuercik").distinct())
 
 
@@ -34,14 +33,14 @@ def _as_graph(links: DataFrame) -> DataFrame:
 
 def shared_directors(submissions: DataFrame, owners: DataFrame) -> DataFrame:
     """Pairs of issuers with a director in common. Every pair that is formed is part of the result."""
-    seats = ownership_links(submissions, owners.where(f"array_contains({owner_roles('rptowner_relationship')}, 'Director')"))
-    boards = seats.withColumnRenamed("issuercik", "issuer")
+    directors = owners.where(f"array_contains({owner_roles('rptowner_relationship')}, 'Director')")
+    boards = ownership_links(submissions, directors).withColumnRenamed("issuercik", "issuer")
     pairs = (
         member_pairs(boards, ["rptownercik"], "issuer")
         .groupBy(*named(issuer_a="member_a", issuer_b="member_b"))
         .agg(*named(n_shared="count(*)"))
     )
-    return with_overlap(pairs, boards, "issuer").select("issuer_a", "issuer_b", "n_shared", "overlap")
+    return with_overlap(pairs, boards, "issuer")
 
 
 def filing_groups(owners: DataFrame) -> DataFrame:
@@ -55,7 +54,8 @@ def filing_groups(owners: DataFrame) -> DataFrame:
         .agg(*named(lowest="min(rptownercik)", highest="max(rptownercik)"))
         .where("lowest < highest")
     )
-    components = connected_components(lookup(listed, joint, FILING_KEY).selectExpr("rptownercik AS a", "lowest AS b"))
+    ties = lookup(listed, joint, FILING_KEY, may_broadcast=False)
+    components = connected_components(ties.selectExpr("rptownercik AS a", "lowest AS b"))
 
     def with_group(rows: DataFrame) -> DataFrame:
         found = lookup(rows, components.withColumnRenamed("node", "rptownercik"), ["rptownercik"], "left")

@@ -7,12 +7,14 @@ from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.operators.keyed import lookup, top_per_key
 from filingworks.operators.ordered import OrderedGroups
 from filingworks.operators.pairs import member_pairs, with_overlap
+from filingworks.operators.runs import with_run_start
 from filingworks.plans.ledger import ledger_from, open_market_trades
 from filingworks.plans.report import report_rows
 from filingworks.scratch import materialize
 from filingworks.sources.tables import RawTables
 
 _MOVE = ("issuercik", "trans_date", "trans_code")
+_PAIR = ("member_a", "member_b")
 
 
 def buying_clusters(trades: DataFrame, window_days: int = 14, min_buyers: int = 3) -> DataFrame:
@@ -56,16 +58,14 @@ def episodes(trades: DataFrame, max_gap_days: int = 7) -> DataFrame:
     filing_days = trades.groupBy("accession_number", *series, "trans_date").agg(
         *named(n_trades="count(*)", dollars="sum(transdollars)", shares="sum(trans_shares)")
     )
-    in_filing = f"OVER (PARTITION BY xxhash64(accession_number), accession_number, {', '.join(series)} ORDER BY trans_date)"
+    in_filing = "OVER (PARTITION BY xxhash64(accession_number), accession_number, trans_code ORDER BY trans_date)"
     days = (
         derive(filing_days, seen_on=f"lag(trans_date) {in_filing}")
         .groupBy(*series, "trans_date", "seen_on")
         .agg(*named(n_filings="count(*)", n_trades="sum(n_trades)", dollars="sum(dollars)", shares="sum(shares)"))
     )
-    by_day = f"OVER (PARTITION BY {', '.join(series)} ORDER BY trans_date)"
-    starts = derive(days, start=f"IF(datediff(trans_date, lag(trans_date) {by_day}) <= {max_gap_days:d}, NULL, trans_date)")
     return (
-        derive(starts, first_date=f"max(start) {by_day}")
+        with_run_start(days, series, "trans_date", max_gap_days, "first_date")
         .groupBy(*series, "first_date")
         .agg(
             *named(
@@ -97,6 +97,23 @@ def outsized_filings(report: DataFrame, history: int = 20, min_history: int = 5,
     return compared.where(f"largest_dollars > {factor}D * median_dollars").drop("sizes")
 
 
+def _mark_most_crowded(moves: DataFrame, n: int) -> DataFrame:
+    """The moves that have several owners, with ``set_aside`` on the ``n`` most crowded of each owner."""
+    crowds = moves.groupBy(*_MOVE).agg(*named(crowd="count(*)")).where("crowd > 1")
+    shared = lookup(moves, crowds, _MOVE)
+    most_crowded = top_per_key(shared, ["owner"], ["crowd DESC", *_MOVE], n, "place")
+    marked = shared.join(most_crowded, ["owner", *_MOVE], "left")
+    return marked.selectExpr("owner", *_MOVE, "place IS NOT NULL AS set_aside")
+
+
+def _shared_moves_set_aside(pairs: DataFrame, marked: DataFrame) -> DataFrame:
+    """One row per pair and move that both of its owners have and at least one has set aside."""
+    either_way = pairs.selectExpr(*_PAIR, "stack(2, member_a, member_b, member_b, member_a) AS (owner, partner)")
+    to_check = derive(lookup(either_way, marked.where("set_aside"), ["owner"]), owner="partner")
+    confirmed = lookup(to_check, marked.withColumnRenamed("set_aside", "by_both"), ["owner", *_MOVE])
+    return confirmed.where("NOT by_both OR owner = member_a")
+
+
 def owners_in_step(trades: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of owners with ``min_shared`` or more moves in common, a move being an issuer, a day and a code.
 
@@ -106,33 +123,21 @@ def owners_in_step(trades: DataFrame, min_shared: int = 3) -> DataFrame:
     checked only for the pairs found.
     """
     moves = materialize(trades.selectExpr("rptownercik AS owner", *_MOVE).distinct())
-    crowds = moves.groupBy(*_MOVE).agg(*named(crowd="count(*)")).where("crowd > 1")
-    shared = lookup(moves, crowds, _MOVE)
-    most_crowded = top_per_key(shared, ["owner"], ["crowd DESC", *_MOVE], min_shared - 1, "place")
-    marked = materialize(
-        shared.join(most_crowded, ["owner", *_MOVE], "left").selectExpr("owner", *_MOVE, "place IS NOT NULL AS set_aside")
-    )
-
-    pair = ["member_a", "member_b"]
+    marked = materialize(_mark_most_crowded(moves, min_shared - 1))
     found = materialize(
         member_pairs(marked.where("NOT set_aside"), _MOVE, "owner")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(*named(n_shared="count(*)", first_date="min(trans_date)", last_date="max(trans_date)"))
     )
-    either_way = found.selectExpr(*pair, "stack(2, member_a, member_b, member_b, member_a) AS (owner, partner)")
-    to_check = derive(lookup(either_way, marked.where("set_aside"), ["owner"]), owner="partner")
-    confirmed = (
-        lookup(to_check, marked.withColumnRenamed("set_aside", "by_both"), ["owner", *_MOVE])
-        .where("NOT by_both OR owner = member_a")
-        .selectExpr(*pair, "1L AS n_shared", "trans_date AS first_date", "trans_date AS last_date")
+    further = _shared_moves_set_aside(found, marked).selectExpr(
+        *_PAIR, "1L AS n_shared", "trans_date AS first_date", "trans_date AS last_date"
     )
     pairs = (
-        found.unionByName(confirmed)
+        found.unionByName(further)
         .groupBy(*named(owner_a="member_a", owner_b="member_b"))
         .agg(*named(n_shared="sum(n_shared)", first_date="min(first_date)", last_date="max(last_date)"))
-        .where(f"n_shared >= {min_shared:d}")
     )
-    return with_overlap(pairs, moves, "owner").select("owner_a", "owner_b", "n_shared", "first_date", "last_date", "overlap")
+    return with_overlap(pairs.where(f"n_shared >= {min_shared:d}"), moves, "owner")
 
 
 @job

@@ -2,7 +2,7 @@
 
 Once repeated downloads are removed, a symbol has at most one row per calendar day. A window
 over one symbol is therefore small at any scale, and every range or as-of join here becomes an
-equi-join on symbol and day, prepared on the price side so that trades are never multiplied.
+equi-join, prepared on the price side so that trades are shuffled only once.
 """
 
 from datetime import date, timedelta
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from filingworks.catalog import job
 from filingworks.functions.days import day_literal, parse_day, within_days
 from filingworks.functions.expressions import derive, is_finite, named, non_blank
-from filingworks.operators.keyed import lookup
+from filingworks.operators.keyed import lookup, spread
+from filingworks.plans.cleaning import IS_OPEN_MARKET
 from filingworks.plans.ledger import ledger_from
 from filingworks.schemas import PRICES
 from filingworks.scratch import scratch_path
@@ -23,6 +24,7 @@ from filingworks.sources.tables import RawTables
 # The ledger columns by which a trade finds its prices.
 TRADE_DAY = ("issuertradingsymbol", "trans_date")
 
+IS_USABLE_CLOSE = f"close_price > 0 AND {is_finite('close_price')}"
 BY_DAY = "OVER (PARTITION BY symbol ORDER BY price_date)"
 
 
@@ -42,7 +44,7 @@ def price_history(downloads: DataFrame) -> DataFrame:
 
 def usable_closes(history: DataFrame) -> DataFrame:
     """The days of a history that have a finite, positive close."""
-    return history.where(f"close_price > 0 AND {is_finite('close_price')}").drop("src_pos")
+    return history.where(IS_USABLE_CLOSE).drop("src_pos")
 
 
 def closes_from(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +67,13 @@ def prices_after(history: DataFrame, start: date | str, n_days: int, ticker: str
 
 
 def by_trade_day(prices: DataFrame, n_days: int) -> DataFrame:
-    """Each price once per ``TRADE_DAY`` whose lookup of ``n_days`` covers it, with its ``day_offset``.
+    """Each price once per ``TRADE_DAY`` whose lookup of ``n_days`` covers it.
 
     The copies are made after partitioning by symbol, so grouping them again shuffles nothing.
     """
     rows = prices.where(non_blank("symbol")).selectExpr("symbol AS issuertradingsymbol", "price_date", "close_price")
-    copies = derive(rows.repartition("issuertradingsymbol"), day_offset=f"explode(sequence(0, {last_offset(n_days):d}))")
+    covered_days = f"explode(sequence(0, {last_offset(n_days):d}))"
+    copies = derive(spread(rows, ["issuertradingsymbol"]), day_offset=covered_days)
     return derive(copies, trans_date="date_sub(price_date, day_offset)")
 
 
@@ -85,23 +88,27 @@ def last_known_closes(closes: DataFrame, max_age_days: int = 7) -> DataFrame:
     )
 
 
-def following_prices(ledger: DataFrame, history: DataFrame, n_days: int) -> DataFrame:
-    """One row per trade and stored price of its symbol in the lookup of ``n_days`` from the trade's date."""
-    windows = (
-        by_trade_day(history, n_days)
-        .groupBy(*TRADE_DAY)
-        .agg(*named(prices="collect_list(struct(price_date, day_offset, close_price))"))
-    )
-    return (
-        lookup(ledger, windows, TRADE_DAY)
-        .selectExpr("*", "issuertradingsymbol AS symbol", "inline(prices)")
-        .select("src_pos", "price_date", "accession_number", "trans_date", "symbol", "day_offset", "close_price")
+def following_prices(trades: DataFrame, prices: DataFrame, n_days: int) -> DataFrame:
+    """One row per trade and price of its symbol in the lookup of ``n_days`` from its date, with the ``day_offset``.
+
+    The calendar is cut into periods as long as a lookup. A trade meets only the prices of its
+    own period and the next, not the symbol's whole history.
+    """
+    length = last_offset(n_days) + 1
+    offered = prices.where(non_blank("symbol")).selectExpr(
+        "symbol AS issuertradingsymbol", "price_date", "close_price", "explode(array(0, 1)) AS periods_back"
     )
+    near = lookup(
+        derive(trades, period=f"floor(unix_date(trans_date) / {length:d})"),
+        derive(offered, period=f"floor(unix_date(price_date) / {length:d}) - periods_back"),
+        ["issuertradingsymbol", "period"],
+    ).drop("period", "periods_back")
+    return derive(near, day_offset="datediff(price_date, trans_date)").where(f"day_offset BETWEEN 0 AND {length - 1:d}")
 
 
 def mispriced_trades(ledger: DataFrame, closes: DataFrame, factor: float = 2.0) -> DataFrame:
     """Purchases and sales priced more than ``factor`` times above or below the last known close."""
-    trades = ledger.where("trans_code IN ('P', 'S') AND trans_pricepershare > 0")
+    trades = ledger.where(f"{IS_OPEN_MARKET} AND trans_pricepershare > 0")
     price, close = F.col("trans_pricepershare"), F.col("close_price")
     return (
         lookup(trades, last_known_closes(closes), TRADE_DAY)
@@ -135,7 +142,8 @@ def price_history_load(
     spark: SparkSession, data_dir: str, table_location: str | None = None, ticker: str | None = None
 ) -> DataFrame:
     """Maintain the price table from overlapping downloads, keeping the first row per symbol and day."""
-    return load_prices(RawTables(spark, data_dir).prices, table_location or scratch_path(spark, "prices"), ticker).read()
+    downloads = RawTables(spark, data_dir).prices
+    return load_prices(downloads, table_location or scratch_path(spark, "prices"), ticker).read()
 
 
 @job
@@ -167,7 +175,16 @@ def select_n_days(
 @job
 def price_window_join(spark: SparkSession, data_dir: str, n_days: int = 7) -> DataFrame:
     """Attach to every trade its ticker's prices for the following days."""
-    return following_prices(ledger_from(spark, data_dir), price_series_dedup(spark, data_dir), n_days)
+    joined = following_prices(ledger_from(spark, data_dir), price_series_dedup(spark, data_dir), n_days)
+    return joined.selectExpr(
+        "src_pos",
+        "price_date",
+        "accession_number",
+        "trans_date",
+        "issuertradingsymbol AS symbol",
+        "day_offset",
+        "close_price",
+    )
 
 
 @job

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingworks.analytics.prices import TRADE_DAY, by_trade_day, closes_from, last_offset
+from filingworks.analytics.prices import TRADE_DAY, by_trade_day, closes_from, following_prices, last_offset
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.operators.keyed import lookup
+from filingworks.operators.runs import with_run_start
+from filingworks.plans.cleaning import IS_OPEN_MARKET
 from filingworks.plans.ledger import ledger_from
 
 MAX_THRESHOLD_PCT = 50
@@ -26,7 +28,7 @@ _NO_SYMBOL = ("NONE", "N/A")
 
 
 def moves_in_favour(high: str, low: str, threshold_pct: int | str) -> str:
-    """Condition that ``high`` beats ``base_close`` by the threshold after an acquisition, or ``low`` after a disposal."""
+    """Condition that ``high`` after an acquisition, or ``low`` after a disposal, is far enough from ``base_close``."""
     return f"""
         CASE trans_acquired_disp_cd
              WHEN 'A' THEN {high} * 100 > base_close * (100 + {threshold_pct})
@@ -76,7 +78,7 @@ def screened_occasions(ledger: DataFrame, closes: DataFrame, screen: Screen = Sc
     occasions = (
         ledger.where(f"{non_blank('rptownercik')} AND {HAS_DIRECTION}")
         .groupBy(*OCCASION)
-        .agg(*named(open_market="bool_or(trans_code IN ('P', 'S')) IS TRUE"))
+        .agg(*named(open_market=f"bool_or({IS_OPEN_MARKET}) IS TRUE"))
     )
     return screen.apply(occasions, closes, "inner")
 
@@ -109,13 +111,14 @@ def sweep_screens(ledger: DataFrame, closes: DataFrame) -> DataFrame:
         f" min(IF(day_offset <= {last_offset(days)}, close_price, NULL)) AS low)"
         for days in intervals
     )
-    spans = (
-        by_trade_day(closes, MAX_INTERVAL_DAYS)
-        .groupBy(*TRADE_DAY)
+    trade_days = ledger.where(HAS_DIRECTION).groupBy(*TRADE_DAY, "trans_acquired_disp_cd").agg(*named(n="count(*)"))
+    moves = (
+        following_prices(trade_days, closes, MAX_INTERVAL_DAYS)
+        .groupBy(*trade_days.columns)
         .agg(*named(base_close="min_by(close_price, price_date)", extremes=f"array({extremes})"))
+        .selectExpr("*", "inline(extremes)")
+        .where("high IS NOT NULL")
     )
-    trade_days = ledger.where(HAS_DIRECTION).groupBy(*TRADE_DAY, "trans_acquired_disp_cd").agg(*named(n="count(*)"))
-    moves = trade_days.join(spans, list(TRADE_DAY)).selectExpr("*", "inline(extremes)").where("high IS NOT NULL")
 
     # Only the threshold nearest to the move is in doubt; the screen's own rule settles it.
     ratio = "IF(trans_acquired_disp_cd = 'A', high / base_close, base_close / low)"
@@ -125,7 +128,10 @@ def sweep_screens(ledger: DataFrame, closes: DataFrame) -> DataFrame:
         .groupBy("interval_days", "trans_acquired_disp_cd", "n_passed")
         .agg(*named(n="sum(n)"))
     )
-    every_interval = ledger.sparkSession.sql(f"SELECT explode(sequence(1, {MAX_INTERVAL_DAYS})) AS interval_days, 0L AS n")
+    # An empty bar for each interval gives every setting its row, even if nothing is screened.
+    every_interval = ledger.sparkSession.sql(
+        f"SELECT explode(sequence(1, {MAX_INTERVAL_DAYS})) AS interval_days, 0L AS n"
+    )
     return (
         histogram.unionByName(every_interval, allowMissingColumns=True)
         .selectExpr("*", f"explode(sequence(0, {MAX_THRESHOLD_PCT})) AS threshold_pct")
@@ -150,10 +156,8 @@ def missing_price_ranges(ledger: DataFrame, closes: DataFrame, screen: Screen =
         .join(screen.spans(closes), list(TRADE_DAY), "left_anti")
         .withColumnRenamed("issuertradingsymbol", "symbol")
     )
-    by_day = "OVER (PARTITION BY symbol ORDER BY trans_date)"
-    starts = derive(trade_days, start=f"IF(datediff(trans_date, lag(trans_date) {by_day}) <= {reach + 1}, NULL, trans_date)")
     return (
-        derive(starts, first_day=f"max(start) {by_day}")
+        with_run_start(trade_days, ["symbol"], "trans_date", reach + 1, "first_day")
         .groupBy("symbol", "first_day")
         .agg(
             *named(

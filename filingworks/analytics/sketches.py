@@ -16,6 +16,8 @@ _HLL_BITS = 16
 _QUANTILE_ACCURACY = 2000
 # Counts of frequent values are off by less than 3.5 parts in this many of a quarter's lines.
 _VALUES_TRACKED = 6000
+# The smallest share for which that error stays under a tenth.
+_FINEST_SHARE = 10 * 3.5 / _VALUES_TRACKED
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -55,10 +57,11 @@ def distinct_over_ranges(sketches: DataFrame) -> DataFrame:
 def dollar_quantiles(trades: DataFrame) -> DataFrame:
     """Estimated ``PERCENTILES`` of the dollar amount per quarter and transaction code."""
     fractions = ", ".join(f"{pct / 100}D" for pct in PERCENTILES)
+    amounts = f"percentile_approx(transdollars, array({fractions}), {_QUANTILE_ACCURACY})"
     groups = (
         derive(trades, **empty_for_null("trans_code"))
         .groupBy("src_quarter", "trans_code")
-        .agg(*named(n_trades="count(*)", amounts=f"percentile_approx(transdollars, array({fractions}), {_QUANTILE_ACCURACY})"))
+        .agg(*named(n_trades="count(*)", amounts=amounts))
     )
     rows = groups.selectExpr("*", f"inline(arrays_zip(array{PERCENTILES}, amounts)) AS (pct, approx_dollars)")
     return rows.select("src_quarter", "trans_code", "pct", "n_trades", "approx_dollars")
@@ -70,8 +73,8 @@ def heavy_filers(transactions: DataFrame, min_share: float = 0.01) -> DataFrame:
     An agent is the part of the accession number before the first hyphen. The cut lies a tenth
     below ``min_share``, more than the sketch can be off, so that no heavy filer is missed.
     """
-    if not 35 / _VALUES_TRACKED <= min_share <= 1:
-        raise ValueError(f"min_share must lie from {35 / _VALUES_TRACKED:.4f} to 1")
+    if not _FINEST_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must lie from {_FINEST_SHARE:.4f} to 1")
     cut = 0.9 * min_share
     keys = transactions.selectExpr(
         "src_quarter",

@@ -10,7 +10,8 @@ WITH intervals AS (
     JOIN usable_closes ON symbol = issuertradingsymbol AND price_date BETWEEN trans_date AND trans_date + 15
     WHERE side IN ('A', 'D') AND symbol <> ''
 ), spans AS (
-    SELECT interval_days, side, arg_min(close_price, day_offset) AS base, max(close_price) AS high, min(close_price) AS low
+    SELECT interval_days, side, arg_min(close_price, day_offset) AS base,
+           max(close_price) AS high, min(close_price) AS low
     FROM following JOIN intervals ON day_offset <= interval_days + 1
     GROUP BY src_pos, interval_days, side
 )

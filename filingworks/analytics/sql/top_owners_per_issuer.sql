@@ -5,7 +5,8 @@ WITH owners AS (
     FROM open_market_trades
     GROUP BY ALL
 )
-SELECT issuercik, trans_code, CAST(row_number() OVER (side ORDER BY dollars DESC, rptownercik) AS INTEGER) AS owner_rank,
+SELECT issuercik, trans_code,
+       CAST(row_number() OVER (side ORDER BY dollars DESC, rptownercik) AS INTEGER) AS owner_rank,
        rptownercik, n_trades, dollars, dollars / sum(dollars) OVER side AS dollar_share
 FROM owners
 WINDOW side AS (PARTITION BY issuercik, trans_code)

@@ -71,14 +71,23 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     """Report each filing's largest trade of one quarter, by default the latest."""
     pages = spark.read.schema(schemas.PAGES).parquet(args.pages) if args.pages else None
     run = archive_loads.run_quarter_report(
-        spark, args.archives, args.csv, args.quarter, args.first_day, args.last_day, args.table, pages, args.title_prefix
+        spark,
+        args.archives,
+        args.csv,
+        quarter=args.quarter,
+        first_day=args.first_day,
+        last_day=args.last_day,
+        table_location=args.table,
+        pages=pages,
+        title_prefixes=args.title_prefix or (),
     )
     _name_failed_archives(run.rejects)
 
 
 def _legacy_report(spark: SparkSession, args: Namespace) -> None:
     """Load strictly and report with the legacy choice of trades, row order and date text."""
-    _name_failed_archives(archive_loads.run_legacy_report(spark, args.archives, args.csv, args.table, args.quarter).rejects)
+    run = archive_loads.run_legacy_report(spark, args.archives, args.csv, args.table, args.quarter)
+    _name_failed_archives(run.rejects)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +111,8 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 
 def _load_prices(spark: SparkSession, args: Namespace) -> None:
     """Add downloaded prices to the price table; stored days never change."""
-    _maybe_compact(load_prices(spark.read.schema(schemas.PRICES).parquet(args.downloads), args.table, args.ticker), args)
+    downloads = spark.read.schema(schemas.PRICES).parquet(args.downloads)
+    _maybe_compact(load_prices(downloads, args.table, args.ticker), args)
 
 
 def _show_prices(spark: SparkSession, args: Namespace) -> None:

@@ -22,8 +22,9 @@ def day_literal(day: date | str) -> str:
 
 def within_days(column: str, first_day: date | str | None, last_day: date | str | None) -> str:
     """Condition that a date lies between two days, both included. A bound of None is left out."""
-    bounds = [f"{column} {test} {day_literal(day)}" for test, day in ((">=", first_day), ("<=", last_day)) if day is not None]
-    return " AND ".join(bounds) or "true"
+    bounds = {">=": first_day, "<=": last_day}
+    tests = [f"{column} {comparison} {day_literal(day)}" for comparison, day in bounds.items() if day is not None]
+    return " AND ".join(tests) or "true"
 
 
 def monday_of(day: str) -> str:

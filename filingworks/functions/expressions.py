@@ -18,6 +18,15 @@ def derive(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def once(expression: str) -> str:
+    """The same value, as a column that Spark computes only once per row.
+
+    The optimizer copies a column's expression into every later filter on it, which multiplies
+    the cost of parsing. It leaves the output of a generator alone.
+    """
+    return f"explode(array({expression}))"
+
+
 def non_blank(*columns: str) -> str:
     """Condition that none of the text columns is null or empty."""
     return " AND ".join(f"{column} <> ''" for column in columns)

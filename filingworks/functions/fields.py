@@ -5,15 +5,15 @@ cannot be read becomes null and never fails a job, whether or not ANSI mode is o
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType
+from pyspark.sql.types import DateType, DoubleType, LongType
 
-from filingworks.functions.expressions import derive, is_finite
+from filingworks.functions.expressions import derive, is_blank, is_finite
 from filingworks.schemas import typed_schema
 
 # Spark's own cast would also accept NaN, inf, hexadecimal and suffixes such as 1d.
 _NUMBER = r"^ *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
-# Accepted date formats, commonest first, with the shape of text that selects each.
+# Accepted date formats, with the shape of text that selects each.
 _YEAR = r"(?!0000)\d{4}"
 _DATE_SHAPES = {
     "d-MMM-yyyy": rf"^\d\d?-[A-Za-z]{{3}}-{_YEAR}\z",
@@ -22,11 +22,20 @@ _DATE_SHAPES = {
     "yyyyMMdd": rf"^{_YEAR}\d{{4}}\z",
 }
 
+# The publisher's usual date, as in 05-JAN-2025, and its month names.
+_USUAL_DATE = rf"^\d\d-[A-Z]{{3}}-{_YEAR}\z"
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+
 
 def as_number(text: str) -> str:
     """A finite decimal with optional sign, exponent and surrounding spaces, as a double."""
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND {is_finite(value)} THEN {value} END"
+    # Nearly all values are a few plain digits, which cannot overflow and need only the cheap test.
+    return f"""
+        CASE WHEN {text} = '' THEN NULL
+             WHEN octet_length({text}) < 300 AND NOT {text} RLIKE '[^0-9.]' THEN {value}
+             WHEN {text} RLIKE r'{_NUMBER}' AND {is_finite(value)} THEN {value}
+        END"""
 
 
 def as_integer(text: str) -> str:
@@ -36,10 +45,13 @@ def as_integer(text: str) -> str:
 
 def as_date(text: str) -> str:
     """A real day written as ``5-JAN-2025``, ``5-1-2025``, ``2025-01-05`` or ``20250105``."""
-    cases = " ".join(
-        f"WHEN {text} RLIKE r'{shape}' THEN try_to_date({text}, '{pattern}')" for pattern, shape in _DATE_SHAPES.items()
+    # Casting the usual form, rearranged, takes about half the time of a date parser.
+    month = f"string(find_in_set(substr({text}, 4, 3), '{_MONTHS}'))"
+    usual = f"try_cast(concat_ws('-', substr({text}, 8), {month}, substr({text}, 1, 2)) AS DATE)"
+    others = " ".join(
+        f"WHEN {text} RLIKE r'{shape}' THEN try_to_date({text}, '{form}')" for form, shape in _DATE_SHAPES.items()
     )
-    return f"CASE WHEN {text} = '' THEN NULL {cases} END"
+    return f"CASE WHEN {is_blank(text)} THEN NULL WHEN {text} RLIKE r'{_USUAL_DATE}' THEN {usual} {others} END"
 
 
 def legacy_date_text(day: str) -> str:
@@ -61,8 +73,13 @@ def is_amendment(document_type: str) -> str:
 _READERS = {DateType(): as_date, DoubleType(): as_number, LongType(): as_integer}
 
 
+def typed_field(name: str) -> str:
+    """A raw field read as the type that it has in reports; a text field is just itself."""
+    reader = _READERS.get(typed_schema([name])[name].dataType)
+    return reader(name) if reader else name
+
+
 def with_typed_fields(lines: DataFrame) -> DataFrame:
     """Read every date and number column that is still text; all other columns stay unchanged."""
-    targets = typed_schema(field.name for field in lines.schema if field.dataType == StringType())
-    typed = {field.name: _READERS[field.dataType](field.name) for field in targets if field.dataType in _READERS}
-    return derive(lines, **typed)
+    read = {name: typed_field(name) for name, kind in lines.dtypes if kind == "string"}
+    return derive(lines, **{name: value for name, value in read.items() if value != name})

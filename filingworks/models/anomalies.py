@@ -14,18 +14,24 @@ from filingworks.scratch import materialize
 # Options are exercised below the market and a Form 5 comes months after the trade, so peers share both.
 _PEERS = ("trans_code", "document_type")
 
-# Each measure grows with suspicion. Its floor is the least spread assumed among peers, so that
-# where they all agree a trivial difference does not look extreme.
+# Each measure grows with suspicion. A trade dated after its own filing counts as delayed too.
 _MEASURES = {
-    "size": ("ln(abs(transdollars))", 0.5),
-    "timing": (
-        "CASE trans_acquired_disp_cd WHEN 'A' THEN ln(max_close / base_close) WHEN 'D' THEN ln(base_close / min_close) END",
-        0.02,
-    ),
-    "price": ("abs(ln(abs(trans_pricepershare)) - ln(close_price))", 0.1),
-    "delay": (f"IF(filing_date >= trans_date, ln(1 + {weekdays_between('trans_date', 'filing_date')}), ln(1 + datediff(trans_date, filing_date)))", 0.7),
+    "size": "ln(abs(transdollars))",
+    "timing": """
+        CASE trans_acquired_disp_cd
+             WHEN 'A' THEN ln(max_close) - ln(base_close)
+             WHEN 'D' THEN ln(base_close) - ln(min_close)
+        END""",
+    "price": "abs(ln(abs(trans_pricepershare)) - ln(close_price))",
+    "delay": f"""
+        log1p(CASE WHEN filing_date >= trans_date THEN {weekdays_between("trans_date", "filing_date")}
+                   ELSE datediff(trans_date, filing_date)
+              END)""",
 }
 
+# The least spread assumed among peers, so that where they all agree a trivial difference does not look extreme.
+_MIN_SPREAD = {"size": 0.5, "timing": 0.02, "price": 0.1, "delay": 0.7}
+
 # The median and the point one standard deviation above it, were the measure normal.
 _QUANTILES = "array(0.5, 0.8413)"
 
@@ -39,16 +45,15 @@ def score_anomalies(ledger: DataFrame, closes: DataFrame) -> DataFrame:
     surprise under a heavy-tailed law, so several oddities together outrank one large one.
     """
     priced = lookup(Screen().apply(ledger, closes), last_known_closes(closes), TRADE_DAY, "left")
-    values = {name: value for name, (value, _) in _MEASURES.items()}
     measured = materialize(
-        priced.select("src_pos", "accession_number", "transdollars", *named(**empty_for_null(*_PEERS), **values))
+        priced.select("src_pos", "accession_number", "transdollars", *named(**empty_for_null(*_PEERS), **_MEASURES))
     )
     norms = measured.groupBy(*_PEERS).agg(
         *named(**{f"{name}_norm": f"percentile_approx({name}, {_QUANTILES}, 1000)" for name in _MEASURES})
     )
     parts = {
         f"{name}_score": f"greatest(({name} - {name}_norm[0]) / greatest({name}_norm[1] - {name}_norm[0], {floor}D), 0)"
-        for name, (_, floor) in _MEASURES.items()
+        for name, floor in _MIN_SPREAD.items()
     }
     scored = lookup(measured, norms, _PEERS).select("src_pos", "accession_number", "transdollars", *named(**parts))
     highest = " ".join(f"WHEN {name}_score THEN '{name}'" for name in _MEASURES)

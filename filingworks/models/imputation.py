@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingworks.catalog import job
-from filingworks.functions.expressions import derive, is_blank, named, non_blank
+from filingworks.functions.expressions import derive, is_blank, named, non_blank, once
 from filingworks.functions.fields import as_date
-from filingworks.operators.keyed import lookup
-from filingworks.plans.cleaning import with_amounts
-from filingworks.plans.filings import last_submissions
+from filingworks.operators.keyed import lookup, salted_lookup, salts_in_use
+from filingworks.plans.cleaning import IS_OPEN_MARKET, with_amounts
+from filingworks.plans.filings import with_submission
 from filingworks.schemas import FILING_KEY
 from filingworks.scratch import materialize_measured
 from filingworks.sources.tables import RawTables
@@ -43,7 +43,8 @@ def predict_codes(transactions: DataFrame, score_from: str) -> DataFrame:
     never at any code. The prediction is null only if no earlier line has a code from A to Z.
     """
     lines = with_amounts(transactions)
-    filings = lines.groupBy(*FILING_KEY).agg(
+    filings = lines.groupBy(*named(filing_hash="xxhash64(accession_number)"), *FILING_KEY).agg(
+        salts_in_use("src_pos"),
         *named(
             first_pos="min(src_pos)",
             n_acquired="count_if(trans_acquired_disp_cd = 'A')",
@@ -51,7 +52,8 @@ def predict_codes(transactions: DataFrame, score_from: str) -> DataFrame:
             highest_price="max(price)",
         )
     )
-    described = lookup(lines, filings, FILING_KEY).withColumn("is_scored", F.col("src_quarter") >= score_from)
+    marked = lines.withColumn("is_scored", F.col("src_quarter") >= score_from)
+    described = salted_lookup(marked, filings, FILING_KEY, "src_pos")
     stored, labels = materialize_measured(
         described.selectExpr(
             "src_pos",
@@ -79,8 +81,10 @@ def estimate_prices(lines: DataFrame) -> DataFrame:
     """
     stored, overall = materialize_measured(lines, median="percentile_approx(known_price, 0.5)")
     day = ["issuercik", "trans_date"]
+    # The two ranks are the middle pair of an even number of prices, and the same price for an odd number.
     days = stored.groupBy(*day).agg(*named(middle="percentile_approx(known_price, array(0.49999, 0.50001), 1000)"))
-    known = derive(days, point="IF(middle IS NULL, NULL, struct(trans_date AS day, middle[0] / 2 + middle[1] / 2 AS price))")
+    point = "struct(trans_date AS day, middle[0] + (middle[1] - middle[0]) / 2 AS price)"
+    known = derive(days, point=f"IF(middle IS NULL, NULL, {point})")
     between = derive(
         known,
         before="last(point, true) OVER (PARTITION BY issuercik ORDER BY trans_date)",
@@ -106,11 +110,11 @@ def missing_price_model(spark: SparkSession, data_dir: str, held_out_ending: str
     estimated too, so that every run shows its own accuracy against ``filed_price``.
     """
     tables = RawTables(spark, data_dir)
-    market_lines = with_amounts(tables.transactions.where("trans_code IN ('P', 'S')"))
-    dated = derive(market_lines, trans_date=as_date("trans_date")).where(
+    market_lines = with_amounts(tables.transactions.where(IS_OPEN_MARKET))
+    dated = derive(market_lines, trans_date=once(as_date("trans_date"))).where(
         f"trans_date IS NOT NULL AND (price > 0 OR {is_blank('trans_pricepershare')})"
     )
-    lines = lookup(dated, last_submissions(tables.submissions).where(non_blank("issuercik")), FILING_KEY).select(
+    lines = with_submission(dated, tables.submissions).where(non_blank("issuercik")).select(
         "src_pos",
         "issuercik",
         "trans_date",

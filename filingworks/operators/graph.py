@@ -86,7 +86,12 @@ def bipartite_page_rank(links: DataFrame, damping: float = 0.85, tolerance: floa
     )
     # A hub's score travels through each shared node, and through a route of its own that only it uses.
     shared = lookup(node_links.where("node_degree > 1"), hubs, ["hub"]).selectExpr(
-        "hub", "false AS own", "node AS via", "1 / hub_degree AS sent", f"{echo}D / node_degree AS received", "0D AS inflow"
+        "hub",
+        "false AS own",
+        "node AS via",
+        "1 / hub_degree AS sent",
+        f"{echo}D / node_degree AS received",
+        "0D AS inflow",
     )
     own = hubs.selectExpr("hub", "true AS own", "hub AS via", "1D AS sent", "own_share AS received", "inflow")
     routes = materialize(shared.unionByName(own))
@@ -119,7 +124,7 @@ def _chebyshev_cycle(lowest: float) -> tuple[list[float], float]:
 
 
 def _relax(scores: DataFrame, routes: DataFrame, step: float) -> DataFrame:
-    """Move each hub's score by ``step`` times its residual. ``scores`` is used once, so steps chain into a flat plan."""
+    """Move each hub's score by ``step`` times its residual. ``scores`` is read once, so that steps can be chained."""
     in_transit = lookup(routes, scores, ["hub"]).groupBy("own", "via").agg(*named(amount="sum(score * sent)"))
     moved = f"sum({step}D * (amount * received + inflow) + IF(own, {1 - step}D * amount, 0))"
     return lookup(routes, in_transit, ["own", "via"]).groupBy("hub").agg(*named(score=moved))
@@ -143,10 +148,10 @@ def modularity_communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFram
     total = f"{size['total']}D"
     accepted, best = membership, -math.inf
     while True:
-        volumes, quality = materialize_measured(
-            graph.groupBy("a").agg(*named(share=f"sum(weight) / {total}", inside=f"sum(IF(a = b, weight, 0)) / {total}")),
-            modularity="coalesce(sum(inside - share * share), 0)",
+        shares = graph.groupBy("a").agg(
+            *named(share=f"sum(weight) / {total}", inside=f"sum(IF(a = b, weight, 0)) / {total}")
         )
+        volumes, quality = materialize_measured(shares, modularity="coalesce(sum(inside - share * share), 0)")
         gain = quality["modularity"] - best
         if gain < min_gain:
             return membership if gain > 0 else accepted
@@ -169,4 +174,5 @@ def _best_merges(graph: DataFrame, volumes: DataFrame, total: str) -> DataFrame:
     # Breaking ties by a hash of the pair keeps a chain of equal gains from merging one pair at a time.
     choices = first_per_key(gains.where("gain > 0"), ["a"], ["gain DESC", "xxhash64(least(a, b), greatest(a, b))", "b"])
     mutual = choices.groupBy(*named(target="least(a, b)", other="greatest(a, b)")).count().where("count = 2")
-    return lookup(choices, mutual.selectExpr("explode(array(target, other)) AS b", "target"), ["b"]).select("a", "target")
+    paired = mutual.selectExpr("explode(array(target, other)) AS b", "target")
+    return lookup(choices, paired, ["b"]).select("a", "target")

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from filingworks.functions.expressions import derive
 
 KEY_HASH = "_key_hash"
 
+# Rows get a salt from their position, so an ordinary key has one salt and a giant one has thousands.
+_ROWS_PER_SALT = 4096
+_MAX_SALTS = 65536
+
 
 def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the column ``KEY_HASH``.
@@ -18,6 +23,15 @@ def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return derive(rows, **{KEY_HASH: f"xxhash64({', '.join(key)})"})
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition by ``key`` ahead of a step that multiplies rows.
+
+    Spark merges partitions that look small unless their number is stated, and here their size
+    understates their work.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
 
@@ -36,14 +50,44 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def lookup(facts: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner", may_broadcast: bool = True
+) -> DataFrame:
     """Equi-join ``facts``, in which a key may be very common, to ``entries``, in which it is not.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out
     of a shuffle and no later step relies on the join's partitioning. Neither holds for the
     usual case, a side that was just aggregated on the same key. Joining on a hash of the key as
-    well gives the join shuffles of its own, so that the split always applies. Spark still
-    broadcasts ``entries`` when it finds them small enough.
+    well gives the join shuffles of its own, so that the split always applies.
+
+    Spark broadcasts a side instead if it is below the size limit. Forbid that for raw lines,
+    whose compressed files make them look a small fraction of their size.
+    """
+    hashed = f"hash({', '.join(key)}) AS _join_hash"
+    left, right = facts.selectExpr("*", hashed), entries.selectExpr("*", hashed)
+    return left.join(right if may_broadcast else right.hint("merge"), ["_join_hash", *key], how).drop("_join_hash")
+
+
+def _salt(position: str) -> str:
+    return f"pmod({position} DIV {_ROWS_PER_SALT}, {_MAX_SALTS})"
+
+
+def salts_in_use(position: str) -> Column:
+    """Aggregate that tells :func:`salted_lookup` which salts the facts of a key have."""
+    return F.expr(f"collect_set({_salt(position)}) AS _salts")
+
+
+def salted_lookup(
+    facts: DataFrame, entries: DataFrame, key: Sequence[str], position: str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup`, but splitting large keys by itself, for facts that have a unique ``position``.
+
+    An entry is copied only to the salts that its facts really have, so a giant key spreads out
+    at no cost to the others. Entries that were aggregated from the facts bring those salts along
+    from :func:`salts_in_use`; otherwise the facts' keys are read once more to find them.
     """
-    hashed_facts, hashed_entries = (derive(side, _join_hash=f"hash({', '.join(key)})") for side in (facts, entries))
-    return hashed_facts.join(hashed_entries, ["_join_hash", *key], how).drop("_join_hash")
+    if "_salts" not in entries.columns:
+        entries = lookup(entries, facts.groupBy(*key).agg(salts_in_use(position)), key, may_broadcast=False)
+    copies = entries.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
+    salted = facts.selectExpr("*", f"{_salt(position)} AS _salt")
+    return lookup(salted, copies, [*key, "_salt"], how, may_broadcast=False).drop("_salt")

@@ -24,7 +24,9 @@ _ALL_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Sort ``rows`` and number them from ``start`` in a new first column; the result stays sorted."""
-    placed = checkpoint(derive(rows.orderBy(*order), _block="spark_partition_id()", _id="monotonically_increasing_id()"))
+    placed = checkpoint(
+        derive(rows.orderBy(*order), _block="spark_partition_id()", _id="monotonically_increasing_id()")
+    )
     blocks = placed.groupBy("_block").agg(*named(first_id="min(_id)", size="count(*)"))
     shifts = {}
     for block, first_id, size in sorted(blocks.collect()):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from filingworks.functions.expressions import derive, named
-from filingworks.operators.keyed import lookup
+from filingworks.operators.keyed import lookup, spread
 
 
 def member_pairs(members: DataFrame, group: Sequence[str], member: str, tile_size: int = 256) -> DataFrame:
@@ -27,14 +27,8 @@ def member_pairs(members: DataFrame, group: Sequence[str], member: str, tile_siz
         other_tile="explode(sequence(0, n_tiles - 1))",
     )
     cell = [*group, "low_tile", "high_tile"]
-    # A fixed partition count stops Spark from merging cells by their input size, which understates their work.
-    n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = (
-        derive(tiled, low_tile="least(tile, other_tile)", high_tile="greatest(tile, other_tile)")
-        .repartition(n_partitions, *cell)
-        .groupBy(*cell)
-        .agg(*named(held=f"collect_list(struct({member}, tile))"))
-    )
+    placed = derive(tiled, low_tile="least(tile, other_tile)", high_tile="greatest(tile, other_tile)")
+    cells = spread(placed, cell).groupBy(*cell).agg(*named(held=f"collect_list(struct({member}, tile))"))
     return (
         cells.selectExpr("*", "inline(held) AS (member_a, tile_a)")
         .selectExpr("*", "inline(held) AS (member_b, tile_b)")
@@ -46,7 +40,8 @@ def member_pairs(members: DataFrame, group: Sequence[str], member: str, tile_siz
 def with_overlap(pairs: DataFrame, members: DataFrame, member: str) -> DataFrame:
     """Add ``overlap`` to pairs ``<member>_a``, ``<member>_b``: their ``n_shared`` groups over those of either."""
     sizes = members.groupBy(member).count()
+    sized = pairs
     for side in ("a", "b"):
         column = f"{member}_{side}"
-        pairs = lookup(pairs, sizes.selectExpr(f"{member} AS {column}", f"count AS size_{side}"), [column])
-    return derive(pairs, overlap="n_shared / (size_a + size_b - n_shared)").drop("size_a", "size_b")
+        sized = lookup(sized, sizes.selectExpr(f"{member} AS {column}", f"count AS size_{side}"), [column])
+    return sized.selectExpr(*pairs.columns, "n_shared / (size_a + size_b - n_shared) AS overlap")

@@ -65,8 +65,8 @@ class CurrentTrades:
         The register is written last, so a merge that stopped halfway is finished by repeating it.
         """
         arrivals = self.filings.absent(derive(ledger, report_key=_REPORT_KEY).select(*_FILING).distinct())
-        known = self.filings.read().withColumnRenamed("n_replaced", "n_before")
-        everything = derive(arrivals, is_new="true").unionByName(derive(known, is_new="false"), allowMissingColumns=True)
+        known = self.filings.read().selectExpr(*_FILING, "false AS is_new", "n_replaced AS n_before")
+        everything = derive(arrivals, is_new="true").unionByName(known, allowMissingColumns=True)
         changed = materialize(_judge(everything).where("is_new OR n_replaced IS DISTINCT FROM n_before"))
 
         def trades_of(rows: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ _POSITIONS_PER_PIECE = 1 << 20
 def with_first_seen(trades: DataFrame, batch: str = "src_quarter", position: str = "src_pos") -> DataFrame:
     """Add ``first_seen``: the lowest position in the batch, in any filing, of exactly the same amount."""
     amount = [batch, "transdollars"]
-    return lookup(trades, trades.groupBy(*amount).agg(*named(first_seen=f"min({position})")), amount)
+    firsts = trades.groupBy(*amount).agg(*named(first_seen=f"min({position})"))
+    return lookup(trades, firsts, amount, may_broadcast=False)
 
 
 def amount_groups(trades: DataFrame) -> DataFrame:
@@ -29,27 +30,17 @@ def amount_groups(trades: DataFrame) -> DataFrame:
     amount a single task only joins the finished pieces.
     """
     amount = ["transdollars", "src_quarter"]
-    pieces = (
+    listed = (
         derive(trades, piece=f"src_pos DIV {_POSITIONS_PER_PIECE}")
         .groupBy(*amount, "piece")
-        .agg(
-            *named(
-                first_pos="min(src_pos)",
-                n_trades="count(*)",
-                text="array_join(CAST(sort_array(collect_list(src_pos)) AS ARRAY<STRING>), ',')",
-            )
-        )
-    )
-    listed = pieces.groupBy(*amount).agg(
-        *named(
-            first_pos="min(first_pos)",
-            n_trades="sum(n_trades)",
-            positions="array_join(sort_array(collect_list(struct(piece, text))).text, ',')",
-        )
+        .agg(*named(text="array_join(CAST(sort_array(collect_list(src_pos)) AS ARRAY<STRING>), ',')"))
+        .groupBy(*amount)
+        .agg(*named(positions="array_join(sort_array(collect_list(struct(piece, text))).text, ',')"))
     )
-    filings = trades.groupBy(*amount).agg(*named(n_filings="count(DISTINCT accession_number)"))
-    groups = OrderedGroups.of(listed.join(filings, amount), ["src_quarter"], ["first_pos"]).running_sum(group_no="1")
-    return groups.rows.select("src_quarter", "group_no", "transdollars", "first_pos", "n_trades", "n_filings", "positions")
+    totals = {"first_pos": "min(src_pos)", "n_trades": "count(*)", "n_filings": "count(DISTINCT accession_number)"}
+    groups = OrderedGroups.of(trades.groupBy(*amount).agg(*named(**totals)), ["src_quarter"], ["first_pos"])
+    numbered = groups.running_sum(group_no="1").rows.join(listed.hint("merge"), amount)
+    return numbered.select("src_quarter", "group_no", "transdollars", *totals, "positions")
 
 
 def compare_keep_rules(trades: DataFrame) -> DataFrame:

@@ -19,28 +19,20 @@ from filingworks.sources.unzip import MEMBERS, OWNER_MEMBER, SUBMISSION_MEMBER,
 _LINE_ID = ("archive_id", "src_quarter", "line_no")
 
 
-def _even_blocks(archives: DataFrame, *members: str) -> DataFrame:
-    """Only inflating an archive is tied to one task. Its blocks are dealt out for the costlier parsing."""
-    return unpack(archives, members).hint("rebalance")
-
-
 def scan_lines(archives: DataFrame) -> DataFrame:
     """The numbered lines of all three members of the sound archives, split into fields."""
-    return member_lines(_even_blocks(archives, *MEMBERS))
+    return member_lines(unpack(archives))
 
 
 def scan_member(archives: DataFrame, member: str) -> DataFrame:
     """One member of the sound archives, with a text column per known field."""
-    return member_records(_even_blocks(archives, member), member).selectExpr(*_LINE_ID, *MEMBER_FIELDS[member])
+    return member_records(unpack(archives, [member]), member).selectExpr(*_LINE_ID, *MEMBER_FIELDS[member])
 
 
 def validate_archives(archives: DataFrame) -> DataFrame:
     """Each archive's status and size, and in ``copy_of`` the lowest earlier id with the same bytes."""
-    checked = checkpoint(
-        inspect(archives).selectExpr(
-            "archive_id", "file_name", "status", "bigint(length(zip_bytes)) AS n_bytes", "sha2(zip_bytes, 256) AS digest"
-        )
-    )
+    measured = derive(inspect(archives), n_bytes="bigint(length(zip_bytes))", digest="sha2(zip_bytes, 256)")
+    checked = checkpoint(measured.select("archive_id", "file_name", "status", "n_bytes", "digest"))
     originals = checked.groupBy("digest").agg(*named(original="min(archive_id)"))
     return lookup(checked, originals, ["digest"]).selectExpr(
         "archive_id", "file_name", "status", "n_bytes", "nullif(original, archive_id) AS copy_of"
@@ -105,10 +97,9 @@ def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def tsv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty field of every full-width line under its header's name, also in columns that loads ignore."""
     lines = scan_lines(RawTables(spark, data_dir).archives).where(f"NOT ({IS_SHORT})")
-    fields = lines.selectExpr("*", "posexplode(names) AS (offset, column_name)").selectExpr(
-        "archive_id", "member_name", "line_no", "offset + 1 AS place", "column_name", "get(fields, offset) AS field_text"
-    )
-    return fields.where("field_text <> ''")
+    places = lines.selectExpr("*", "posexplode(names) AS (index, column_name)")
+    fields = derive(places, place="index + 1", field_text="get(fields, index)").where("field_text <> ''")
+    return fields.select("archive_id", "member_name", "line_no", "place", "column_name", "field_text")
 
 
 @job

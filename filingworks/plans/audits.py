@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.functions.fields import with_typed_fields
-from filingworks.operators.keyed import lookup
+from filingworks.operators.keyed import lookup, salted_lookup, salts_in_use
 from filingworks.plans.cleaning import valued_trades, with_reject_reason
 from filingworks.plans.filings import with_missing_sides
 from filingworks.schemas import FILING_KEY
@@ -31,11 +31,12 @@ def line_fates(lines: FilingLines) -> DataFrame:
     largest = (
         valued_trades(lines.transactions)
         .groupBy(*named(filing_hash="xxhash64(accession_number)"), *FILING_KEY)
-        .agg(*named(largest_pos="min(struct(-transdollars AS negated, src_pos)).src_pos"))
+        .agg(salts_in_use("src_pos"), *named(largest_pos="min(struct(-transdollars AS negated, src_pos)).src_pos"))
     )
     complete = with_missing_sides(largest, lines).where("NOT no_submission AND NOT no_owner")
     verdicts = complete.selectExpr(
-        *FILING_KEY, "largest_pos", "min(src_quarter) OVER (PARTITION BY filing_hash, accession_number) AS loaded_in"
+        "* EXCEPT (filing_hash, no_submission, no_owner)",
+        "min(src_quarter) OVER (PARTITION BY filing_hash, accession_number) AS loaded_in",
     )
     fate = """
         CASE WHEN reason IN ('blank_shares', 'blank_price') THEN 'blank'
@@ -46,7 +47,7 @@ def line_fates(lines: FilingLines) -> DataFrame:
              WHEN src_pos <> largest_pos THEN 'discarded'
              ELSE 'reported'
         END"""
-    judged = lookup(with_reject_reason(lines.transactions), verdicts, FILING_KEY, "left")
+    judged = salted_lookup(with_reject_reason(lines.transactions), verdicts, FILING_KEY, "src_pos", "left")
     return derive(judged, fate=fate).drop("largest_pos", "loaded_in")
 
 
@@ -67,9 +68,9 @@ def compare_publications(transactions: DataFrame) -> DataFrame:
         ).where("previous_quarter IS NOT NULL")
     )
 
-    affected = lookup(transactions, repeats, ["accession_number"], "left_semi")
+    affected = with_typed_fields(lookup(transactions, repeats, ["accession_number"], "left_semi"))
     line = ("accession_number", *_COMPARED_TEXT, *_COMPARED_VALUES)
-    copies = derive(with_typed_fields(affected), **empty_for_null(*_COMPARED_TEXT)).groupBy(*line, "src_quarter").count()
+    copies = derive(affected, **empty_for_null(*_COMPARED_TEXT)).groupBy(*line, "src_quarter").count()
     same_line = f"OVER (PARTITION BY {', '.join(line)} ORDER BY src_quarter)"
     step = [*FILING_KEY, "previous_quarter"]
     kept = (

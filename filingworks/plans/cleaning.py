@@ -27,6 +27,7 @@ from filingworks.sources.tables import RawTables
 STOCK_TITLE_PREFIXES = ("Common", "Shares", "Stock")
 
 IS_TRADE = f"transdollars <> 0 AND {is_finite('transdollars')}"
+IS_OPEN_MARKET = "trans_code IN ('P', 'S')"
 
 _LINE_ID = ("src_pos", "src_quarter", "accession_number")
 
@@ -39,7 +40,7 @@ def without_footnotes(lines: DataFrame) -> DataFrame:
 def with_amounts(lines: DataFrame) -> DataFrame:
     """Add ``shares``, ``price`` and ``transdollars`` as numbers, null if unreadable, beside the raw text."""
     numbers = f"struct({as_number('trans_shares')}, {as_number('trans_pricepershare')})"
-    # Coming out of a generator, the text is read once; otherwise every later filter would repeat it.
+    # The generator does for both numbers what ``once`` does for one value.
     read = lines.selectExpr("*", f"inline(array({numbers})) AS (shares, price)")
     return derive(read, transdollars="shares * price")
 
@@ -55,10 +56,15 @@ def with_reject_reason(lines: DataFrame) -> DataFrame:
     return derive(with_amounts(lines), reason=reason)
 
 
+def trade_lines(lines: DataFrame) -> DataFrame:
+    """The trades among raw transaction lines, without footnotes and with only their amounts typed."""
+    trades = with_amounts(without_footnotes(lines)).where(IS_TRADE)
+    return derive(trades, trans_shares="shares", trans_pricepershare="price").drop("shares", "price")
+
+
 def valued_trades(lines: DataFrame) -> DataFrame:
     """The trades among raw transaction lines: typed, without footnotes, with ``transdollars``."""
-    trades = with_amounts(without_footnotes(lines)).where(IS_TRADE)
-    return with_typed_fields(derive(trades, trans_shares="shares", trans_pricepershare="price").drop("shares", "price"))
+    return with_typed_fields(trade_lines(lines))
 
 
 def filter_trades(

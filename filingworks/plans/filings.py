@@ -8,26 +8,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.catalog import job
-from filingworks.functions.expressions import derive, empty_for_null, named
+from filingworks.functions.expressions import derive, empty_for_null, named, once
 from filingworks.functions.fields import with_typed_fields
-from filingworks.operators.keyed import KEY_HASH, first_per_key, lookup, with_key_hash
+from filingworks.operators.keyed import KEY_HASH, first_per_key, lookup, salted_lookup, salts_in_use, with_key_hash
 from filingworks.plans.cleaning import valued_trades
 from filingworks.schemas import FILING_KEY, ISSUER_FIELDS, OWNER_FIELDS, SUBMISSION_FIELDS
 from filingworks.sources.tables import FilingLines, RawTables
 
-# Lines get a salt from their position, so an ordinary filing has one salt and a giant one has thousands.
-_LINES_PER_SALT = 4096
-_MAX_SALTS = 65536
-
 
 def last_submissions(submissions: DataFrame) -> DataFrame:
     """The last submission line of each quarter and filing, typed."""
     return with_typed_fields(first_per_key(submissions, FILING_KEY, ["src_pos DESC"]).drop("src_pos"))
 
 
-def last_owners(owners: DataFrame) -> DataFrame:
-    """The last owner line of each quarter and filing."""
-    return first_per_key(owners, FILING_KEY, ["src_pos DESC"]).drop("src_pos")
+def with_submission(rows: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The ``rows`` whose filing has a submission line in their quarter, with the last such line."""
+    return salted_lookup(rows, last_submissions(submissions), FILING_KEY, "src_pos")
+
+
+def with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """The ``rows`` whose filing has an owner line in their quarter, with the last such line."""
+    last_owners = first_per_key(owners, FILING_KEY, ["src_pos DESC"]).drop("src_pos")
+    return salted_lookup(rows, last_owners, FILING_KEY, "src_pos")
 
 
 def _first_per_filing(rows: DataFrame, lines: FilingLines, order: Sequence[str]) -> DataFrame:
@@ -62,20 +64,19 @@ def choose_per_filing(rows: DataFrame, lines: FilingLines, order: Sequence[str])
 
 
 def attach_filings(rows: DataFrame, lines: FilingLines, usable: str = "true") -> DataFrame:
-    """All ``rows`` of each accession number's earliest batch, with their submission and owner.
+    """All typed transaction ``rows`` of each accession number's earliest batch, with their submission and owner.
 
     Only batches count where the filing has rows, and a submission and an owner that meet the
-    condition ``usable``. The join is salted, and a filing's details are copied only to the
-    salts that its rows really have, so a giant filing spreads out at no cost to the others.
+    condition ``usable``. That is settled on one row per filing, so ``rows`` are shuffled only once.
     """
-    key = [KEY_HASH, *lines.key]
-    salted = derive(with_key_hash(rows, lines.key), _salt=f"pmod({lines.position} DIV {_LINES_PER_SALT}, {_MAX_SALTS})")
-    filings = salted.groupBy(*key).agg(
-        *named(_salts="collect_set(_salt)", _turn=f"first(struct({', '.join(lines.precedence)}))")
+    filings = (
+        with_key_hash(rows, lines.key)
+        .groupBy(KEY_HASH, *lines.key)
+        .agg(salts_in_use(lines.position), *named(_turn=f"first(struct({', '.join(lines.precedence)}))"))
     )
     earliest = first_per_key(_join_details(filings, lines).where(usable), ["accession_number"], ["_turn"])
-    spread = derive(earliest, _salt="explode(_salts)").drop("_salts", "_turn")
-    return salted.join(spread, [*key, "_salt"]).drop(KEY_HASH, "_salt")
+    dated = derive(rows, trans_date=once("trans_date"))
+    return salted_lookup(dated, earliest.drop(KEY_HASH, "_turn"), lines.key, lines.position)
 
 
 def with_missing_sides(rows: DataFrame, lines: FilingLines) -> DataFrame:
@@ -108,11 +109,9 @@ def resolve_owners(owners: DataFrame) -> DataFrame:
     per_owner = with_key_hash(owners, FILING_KEY).groupBy(*key, "rptownercik").agg(
         *named(first_pos="min(src_pos)", last=f"max_by(struct(src_pos, {', '.join(OWNER_FIELDS)}), src_pos)")
     )
+    listed = "collect_list(struct(first_pos, rptownercik)) FILTER (WHERE rptownercik <> '')"
     resolved = per_owner.groupBy(*key).agg(
-        *named(
-            last="max_by(last, last.src_pos)",
-            ciks="sort_array(collect_list(struct(first_pos, rptownercik)) FILTER (WHERE rptownercik <> '')).rptownercik",
-        )
+        *named(last="max_by(last, last.src_pos)", ciks=f"sort_array({listed}).rptownercik")
     )
     return resolved.selectExpr(
         *FILING_KEY, "last.*", "bigint(size(ciks)) AS n_owners", "array_join(ciks, ',') AS owner_ciks"
@@ -135,7 +134,7 @@ def last_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trade that has a submission its filing date, document type and issuer."""
     tables = RawTables(spark, data_dir)
-    joined = lookup(valued_trades(tables.transactions), last_submissions(tables.submissions), FILING_KEY)
+    joined = with_submission(valued_trades(tables.transactions), tables.submissions)
     return joined.select("src_pos", *FILING_KEY, "transdollars", *ISSUER_FIELDS)
 
 
@@ -143,5 +142,5 @@ def join_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trade whose filing lists an owner the last one listed."""
     tables = RawTables(spark, data_dir)
-    joined = lookup(valued_trades(tables.transactions), last_owners(tables.owners), FILING_KEY)
+    joined = with_owner(valued_trades(tables.transactions), tables.owners)
     return joined.select("src_pos", *FILING_KEY, "transdollars", *OWNER_FIELDS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import non_blank
-from filingworks.plans.cleaning import valued_trades
+from filingworks.plans.cleaning import IS_OPEN_MARKET, valued_trades
 from filingworks.plans.filings import attach_filings
 from filingworks.schemas import REPORT_FIELDS, typed_schema
 from filingworks.scratch import scratch_path
@@ -29,12 +29,15 @@ def ledger_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_ledger(RawTables(spark, data_dir).lines)
 
 
+def attributable_trades(ledger: DataFrame) -> DataFrame:
+    """The ledger's dated trades with positive amounts and a known issuer and owner."""
+    known = non_blank("issuercik", "rptownercik")
+    return ledger.where(f"trans_shares > 0 AND trans_pricepershare > 0 AND trans_date IS NOT NULL AND {known}")
+
+
 def open_market_trades(ledger: DataFrame) -> DataFrame:
-    """The ledger's dated purchases (``P``) and sales (``S``) with positive amounts and a known issuer and owner."""
-    return ledger.where(
-        "trans_code IN ('P', 'S') AND trans_shares > 0 AND trans_pricepershare > 0 AND trans_date IS NOT NULL"
-        f" AND {non_blank('issuercik', 'rptownercik')}"
-    )
+    """The purchases (``P``) and sales (``S``) among the attributable trades."""
+    return attributable_trades(ledger).where(IS_OPEN_MARKET)
 
 
 def ledger_table(spark: SparkSession, location: str) -> StoredTable:

@@ -52,13 +52,16 @@ def fetch_plan(pages: DataFrame, archives: DataFrame) -> DataFrame:
             )
         )
     )
-    return derive(counted, next_step="CASE WHEN n_unsound > 0 THEN 'refetch' WHEN n_sound > 0 THEN 'skip' ELSE 'fetch' END")
+    return derive(
+        counted, next_step="CASE WHEN n_unsound > 0 THEN 'refetch' WHEN n_sound > 0 THEN 'skip' ELSE 'fetch' END"
+    )
 
 
 @job
 def archive_links(spark: SparkSession, data_dir: str, site_root: str = "https://filings.example") -> DataFrame:
     """Find the link to the newest archive on every fetched listing page."""
-    return newest_links(RawTables(spark, data_dir).pages, site_root).select("page_id", "href", "archive_url", "file_name")
+    links = newest_links(RawTables(spark, data_dir).pages, site_root)
+    return links.select("page_id", "href", "archive_url", "file_name")
 
 
 @job

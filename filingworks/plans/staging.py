@@ -1,5 +1,7 @@
 """From zip archives to the raw tables, so that every analysis can run on downloaded data."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filingworks import schemas
@@ -28,9 +30,8 @@ def stage_archives(archives: DataFrame, data_dir: str) -> None:
         "submissions": (lines.submissions, schemas.SUBMISSIONS),
         "reporting_owners": (lines.owners, schemas.OWNERS),
     }
-    origin = ["archive_id", *schemas.FILING_KEY]
-    mentions = lines.transactions.select(origin).union(lines.submissions.select(origin))
-    sources = materialize(first_per_key(mentions.union(lines.owners.select(origin)), schemas.FILING_KEY, ["archive_id"]))
+    mentions = [records.select("archive_id", *schemas.FILING_KEY) for records, _ in tables.values()]
+    sources = materialize(first_per_key(reduce(DataFrame.union, mentions), schemas.FILING_KEY, ["archive_id"]))
     for name, (records, schema) in tables.items():
         columns = [column for column in schema.names if column in records.columns]
         kept = lookup(records, sources, lines.key, "left_semi").selectExpr("archive_id", "line_no", *columns)

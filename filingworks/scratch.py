@@ -4,7 +4,6 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 Only a local session, which has no other machines, may fall back to a temporary folder.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -28,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or _local_folder().name)
     return context.getCheckpointDir()

@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Unless told otherwise, a stream passes over a file that is dated a week before the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the location as a path on it."""

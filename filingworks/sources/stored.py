@@ -14,6 +14,9 @@ from filingworks.sources.folders import finished_subfolders
 _INSERT, _UPSERT, _SNAPSHOT = "insert", "upsert", "snapshot"
 _BOOKKEEPING = (StructField("_deleted", BooleanType()), StructField("load", StringType()))
 
+# Readers merge upserts with the rows before them; past this many loads the table is rewritten instead.
+_MAX_LOADS_TO_MERGE = 50
+
 
 def _kind(load: str) -> str:
     return load.split("-")[1]
@@ -66,6 +69,8 @@ class StoredTable:
         marked = derive(rows, _deleted=delete_where)
         if self.exists():
             self._write(self._conform(marked, "_deleted"), _UPSERT)
+            if len(self._current_loads()) > _MAX_LOADS_TO_MERGE:
+                self.compact()
         else:
             self.append(marked.where("_deleted IS NOT TRUE"))
 

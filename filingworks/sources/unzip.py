@@ -121,7 +121,8 @@ def unpack(archives: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     """Replace ``zip_bytes`` by blocks of lines: ``status``, ``member_name``, ``header``, ``first_line_no``, ``text``.
 
     An archive is checked in full before any of its text is passed on. An unsound one gives a
-    single row that has only its status.
+    single row that has only its status. Only inflating an archive is tied to one task: its blocks
+    are then dealt out evenly, so the much costlier parsing does not wait for the largest archive.
     """
     labels = StructType([field for field in archives.schema if field.name != "zip_bytes"])
     schema = StructType([*labels, *from_arrow_schema(_BLOCK_SCHEMA)])
@@ -133,7 +134,7 @@ def unpack(archives: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
                 own = [pa.array(column, kind) for column, kind in zip(values, _BLOCK_SCHEMA.types)]
                 yield pa.record_batch([*batch.select(labels.names).take(list(rows)).columns, *own], names=schema.names)
 
-    return archives.mapInArrow(unpack_batches, schema)
+    return archives.mapInArrow(unpack_batches, schema).hint("rebalance")
 
 
 def _inspect(contents: pd.Series) -> pd.DataFrame:

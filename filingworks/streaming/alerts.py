@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filingworks.analytics.prices import TRADE_DAY, by_trade_day, last_offset, load_prices, usable_closes
+from filingworks.analytics.prices import TRADE_DAY, following_prices, last_offset, load_prices, usable_closes
 from filingworks.analytics.screens import HAS_DIRECTION, Screen, moves_in_favour
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
@@ -29,7 +29,8 @@ def large_trade_job(
 
     The alert table itself remembers what was raised, so a repeat is recognised however late it comes.
     """
-    table = StoredTable(transactions.sparkSession, table_location, typed_schema([*_LARGE_TRADE, *_ISSUER]), _LARGE_TRADE)
+    schema = typed_schema([*_LARGE_TRADE, *_ISSUER])
+    table = StoredTable(transactions.sparkSession, table_location, schema, _LARGE_TRADE)
     issuers = materialize(last_submissions(submissions).select(*FILING_KEY, *_ISSUER))
     trades = valued_trades(transactions)
 
@@ -42,11 +43,8 @@ def large_trade_job(
 def first_crossings(trade_days: DataFrame, closes: DataFrame, screen: Screen) -> DataFrame:
     """For distinct rows of ``TRADE_DAY`` and direction that the screen flags: the base and the first close past it."""
     path = "sort_array(collect_list(struct(price_date AS alert_date, close_price AS alert_close)))"
-    paths = (
-        trade_days.join(by_trade_day(closes, screen.interval_days), list(TRADE_DAY))
-        .groupBy(*trade_days.columns)
-        .agg(*named(path=path))
-    )
+    spans = following_prices(trade_days, closes, screen.interval_days)
+    paths = spans.groupBy(*trade_days.columns).agg(*named(path=path))
     crosses = moves_in_favour("close.alert_close", "close.alert_close", screen.threshold_pct)
     based = derive(paths, base_close="path[0].alert_close")
     return based.selectExpr("* EXCEPT (path)", f"inline(slice(filter(path, close -> {crosses}), 1, 1))")

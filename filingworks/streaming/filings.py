@@ -29,12 +29,12 @@ def report_upsert_job(lines: FilingLines, table_location: str) -> StreamJob:
     The streams are merged into one aggregation instead of being joined, so the state is one
     small row per filing, not its lines, and each batch writes only the filings it touched.
     """
-    merged = (
-        valued_trades(lines.transactions)
-        .selectExpr(*FILING_KEY, "struct(-transdollars AS negated, src_pos) AS trade")
-        .unionByName(lines.submissions.selectExpr(*FILING_KEY, "struct(src_pos, issuercik, issuername) AS issuer"), True)
-        .unionByName(lines.owners.selectExpr(*FILING_KEY, "struct(src_pos, rptownercik, rptownername) AS owner"), True)
+    trades = valued_trades(lines.transactions).selectExpr(
+        *FILING_KEY, "struct(-transdollars AS negated, src_pos) AS trade"
     )
+    issuers = lines.submissions.selectExpr(*FILING_KEY, "struct(src_pos, issuercik, issuername) AS issuer")
+    owners = lines.owners.selectExpr(*FILING_KEY, "struct(src_pos, rptownercik, rptownername) AS owner")
+    merged = trades.unionByName(issuers, allowMissingColumns=True).unionByName(owners, allowMissingColumns=True)
     filings = (
         merged.groupBy(*named(filing_hash="xxhash64(accession_number)"), *FILING_KEY)
         .agg(*named(n_trades="count(trade)", trade="min(trade)", issuer="max(issuer)", owner="max(owner)"))
@@ -60,7 +60,8 @@ def leaderboard_job(transactions: DataFrame, table_location: str, k: int = 10) -
 
     A filing's standing only ever rises, so the stored board is all the state that is needed.
     """
-    table = StoredTable(transactions.sparkSession, table_location, StructType.fromDDL(_BOARD), ["src_quarter", "board_pos"])
+    schema = StructType.fromDDL(_BOARD)
+    table = StoredTable(transactions.sparkSession, table_location, schema, ["src_quarter", "board_pos"])
 
     def update_board(trades: DataFrame) -> None:
         entries = table.read().drop("board_pos").unionByName(trades)
@@ -128,7 +129,9 @@ def stream_top_filings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 @job
 def stream_issuer_filing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay submissions to track bursts of filings per issuer in overlapping four-week periods."""
-    feed = ReplayedFeed.of(RawTables(spark, data_dir).submissions, [*_LINE, "issuercik", "filing_date", "document_type"])
+    feed = ReplayedFeed.of(
+        RawTables(spark, data_dir).submissions, [*_LINE, "issuercik", "filing_date", "document_type"]
+    )
     return replay(filing_counts_job(feed.stream, scratch_path(spark, "filing-counts")), feed)
 
 

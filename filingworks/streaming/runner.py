@@ -1,6 +1,7 @@
 """Running a streaming job, live or over a replay of stored rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,13 +11,34 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from filingworks.scratch import scratch_path
-from filingworks.sources.folders import make_folder
+from filingworks.sources.folders import ANY_FILE_AGE, make_folder
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 
 FILES_PER_BATCH = 10_000
 DELIVERIES = 3
 
+# No line is ever too late, so state does not expire and must not be held on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a moment, those settings that the session has not chosen. A stream keeps what it started with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -32,22 +54,24 @@ class StreamJob:
     apply_batch: Callable[[DataFrame], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start the job. It looks for files ``every`` so often, say ``"1 minute"``, or else ends once it has caught up."""
+        """Start the job. It looks for files ``every`` so often, say ``"1 minute"``, or else ends when caught up."""
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.location}/_checkpoint")
             .foreachBatch(lambda batch, _: self.apply_batch(batch))
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        with _defaults(self.stream.sparkSession, _STATE_ON_DISK):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with a declared schema. No file is too old."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(folder)
 
 
 class RawFeeds(RawTables):

@@ -11,5 +11,6 @@ WITH stated AS (
 )
 SELECT * FROM stated
 QUALIFY row_number() OVER (
-    PARTITION BY issuercik, rptownercik, security_title, direct_indirect_ownership ORDER BY trans_date DESC, src_pos DESC
+    PARTITION BY issuercik, rptownercik, security_title, direct_indirect_ownership
+    ORDER BY trans_date DESC, src_pos DESC
 ) = 1

@@ -115,7 +115,9 @@ class Archive:
         ]
 
     def passes_strict_load(self):
-        amounts = [(raw.get("TRANS_SHARES"), raw.get("TRANS_PRICEPERSHARE")) for raw in self.raw_records(TRANSACTIONS).values()]
+        amounts = [
+            (raw.get("TRANS_SHARES"), raw.get("TRANS_PRICEPERSHARE")) for raw in self.raw_records(TRANSACTIONS).values()
+        ]
         readable = all(None not in map(number, pair) for pair in amounts if all(pair))
         return readable and len(self.matched_trades()) == len(self.trades())
 
@@ -193,7 +195,9 @@ def page_ranks(links):
     neighbours = neighbours_of(links)
     scores = dict.fromkeys(neighbours, 1.0)
     for _ in range(200):
-        scores = {node: 0.15 + 0.85 * sum(scores[n] / len(neighbours[n]) for n in near) for node, near in neighbours.items()}
+        scores = {
+            node: 0.15 + 0.85 * sum(scores[n] / len(neighbours[n]) for n in near) for node, near in neighbours.items()
+        }
     return [
         {"node_kind": kind, "cik": cik, "n_links": len(neighbours[kind, cik]), "score": score}
         for (kind, cik), score in scores.items()

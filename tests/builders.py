@@ -116,10 +116,59 @@ def archive_row(archive_id, content, quarter="2025q1", landed_day=1):
 class MessyFilings:
     """Random filings over very few issuers, owners, days and amounts, so that ties and faults are common."""
 
-    ODD_NUMBERS = [None, "", " ", "0", "-0.0", "-5", " 7.5 ", "+2e1", ".5", "5.", "1,200", "$5", "NaN", "inf", "1d", "1e999"]
-    ODD_DATES = [None, "", "31-FEB-2025", "01/02/2025", " 05-JAN-2025", "5-Jan-1925", "1-1-2052", "2025-1-5", "20231215"]
-    NAMES = ["Ann Lee", "ANN LEE", "Anne Lee", "Ann Lea", "An, Le.", "Änn Lee", "änn lee", "Bo Straße", "B", "", None, " ."]
-    ROLES = ["Director", "Director,Officer", " Officer , Director,Director", "director", "TenPercentOwner", ",", "*", None]
+    ODD_NUMBERS = [
+        None,
+        "",
+        " ",
+        "0",
+        "-0.0",
+        "-5",
+        " 7.5 ",
+        "+2e1",
+        ".5",
+        "5.",
+        "1,200",
+        "$5",
+        "NaN",
+        "inf",
+        "1d",
+        "1e999",
+    ]
+    ODD_DATES = [
+        None,
+        "",
+        "31-FEB-2025",
+        "01/02/2025",
+        " 05-JAN-2025",
+        "5-Jan-1925",
+        "1-1-2052",
+        "2025-1-5",
+        "20231215",
+    ]
+    NAMES = [
+        "Ann Lee",
+        "ANN LEE",
+        "Anne Lee",
+        "Ann Lea",
+        "An, Le.",
+        "Änn Lee",
+        "änn lee",
+        "Bo Straße",
+        "B",
+        "",
+        None,
+        " .",
+    ]
+    ROLES = [
+        "Director",
+        "Director,Officer",
+        " Officer , Director,Director",
+        "director",
+        "TenPercentOwner",
+        ",",
+        "*",
+        None,
+    ]
     TEXTS = [None, "", ' a "quoted", back\\slash ', '""', "O'Dell", "Ünï 𝒳", "x" * 3000]
 
     def __init__(self, seed):
@@ -129,7 +178,13 @@ class MessyFilings:
         return self.random.choice(odd) if self.random.random() < odd_share else usual
 
     def _spell(self, day):
-        forms = [f"{day:%d-%b-%Y}".upper(), f"{day:%d-%b-%Y}", f"{day.day}-{day.month}-{day.year}", f"{day}", f"{day:%Y%m%d}"]
+        forms = [
+            f"{day:%d-%b-%Y}".upper(),
+            f"{day:%d-%b-%Y}",
+            f"{day.day}-{day.month}-{day.year}",
+            f"{day}",
+            f"{day:%Y%m%d}",
+        ]
         return self._mostly(self.random.choice(forms), self.ODD_DATES, 0.06)
 
     def _trade(self, filing, quarter, day):

@@ -1,11 +1,13 @@
 """The Spark session and the sample tables that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from filingworks.session import build_session
+from tests.settings import CLUSTER_PLANS, session_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -34,19 +36,10 @@ def sample_dir():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def cluster_plans(configure):
-    """Plan as for large data: nothing is broadcast for being small, and partitions are not merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(CLUSTER_PLANS)

@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from filingworks.plans import archive_loads, archive_scans, listings
+from filingworks.plans import archive_loads, archive_scans, listings, staging
 from filingworks.schemas import REPORT_FIELDS
 from filingworks.streaming.ingest import incremental_ingest
 from tests import brute_force
@@ -72,7 +72,9 @@ def hostile_tables(folder):
         *(("2025q2", content) for group in broken_archives().values() for content in group),
         ("2025q3", b""),
     ]
-    archives = [archive_row(100 - n, content, quarter, landed_day=n % 4) for n, (quarter, content) in enumerate(contents)]
+    archives = [
+        archive_row(100 - n, content, quarter, landed_day=n % 4) for n, (quarter, content) in enumerate(contents)
+    ]
     links = ["2025q4_form345.zip", "2024q4_form345.zip", "2025q2_form345.zip", "readme.pdf"]
     pages = [
         {"page_id": n, "url": "u", "html": f"<td><a href=/f/{link}>", "fetched_at": datetime(2025, 7, day, tzinfo=UTC)}
@@ -207,11 +209,30 @@ def test_backfill(spark, data_dir, archives):
     assert_same_rows(records(archive_loads.accumulate_quarters(spark, data_dir)), want)
 
 
+def test_ledger_of_staged_archives(spark, data_dir, archives):
+    sources = {}
+    for archive in sorted(archives, key=lambda archive: archive.row["archive_id"]):
+        for line in (line for member in MEMBERS for line in archive.records(member)):
+            sources.setdefault((line["src_quarter"], line["accession_number"]), line["archive_id"])
+    staged = [
+        t for t in matched_trades(archives) if t["archive_id"] == sources[t["src_quarter"], t["accession_number"]]
+    ]
+    earliest = {t["accession_number"]: t["src_quarter"] for t in largest_per_filing(staged, ["src_quarter"])}
+    want = [pick(t, REPORT_FIELDS) for t in staged if t["src_quarter"] == earliest[t["accession_number"]]]
+    got = records(staging.archive_ledger(spark, data_dir))
+    assert len({row["src_pos"] for row in got}) == len(got)
+    assert_same_rows([pick(row, REPORT_FIELDS) for row in got], want)
+
+
 def test_legacy_report(spark, data_dir, archives):
     trades = matched_trades(archive for archive in archives if archive.passes_strict_load())
-    kept = brute_force.first_per_filing(trades, lambda t: (t["src_quarter"], t["archive_id"], t["first_seen"], t["line_no"]))
+    kept = brute_force.first_per_filing(
+        trades, lambda t: (t["src_quarter"], t["archive_id"], t["first_seen"], t["line_no"])
+    )
     assert kept
-    assert_same_rows(records(archive_loads.legacy_report(spark, data_dir)), numbered(kept, ["archive_id", *REPORT_FIELDS]))
+    assert_same_rows(
+        records(archive_loads.legacy_report(spark, data_dir)), numbered(kept, ["archive_id", *REPORT_FIELDS])
+    )
 
 
 def test_incremental_ingest(spark, data_dir, archives):

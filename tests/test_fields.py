@@ -9,7 +9,9 @@ from filingworks.functions.fields import as_date, as_integer, as_number, legacy_
 
 
 def evaluate(spark, expression, texts):
-    return dict(spark.createDataFrame([(text,) for text in texts], "text string").selectExpr("text", expression).collect())
+    return dict(
+        spark.createDataFrame([(text,) for text in texts], "text string").selectExpr("text", expression).collect()
+    )
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "not-ansi"])
@@ -19,7 +21,23 @@ def either_mode(request, configure):
 
 def test_numbers(spark, either_mode):
     want = {"12": 12.0, " +1.5 ": 1.5, "-.5": -0.5, "5.": 5.0, "9.04E+02": 904.0, "1e-999": 0.0}
-    unreadable = [None, "", " ", "1,200.0", "$5", "N/A", "NaN", "inf", "-Infinity", "1e999", "1d", "0x1p3", "1\n", "\t1", "١"]
+    unreadable = [
+        None,
+        "",
+        " ",
+        "1,200.0",
+        "$5",
+        "N/A",
+        "NaN",
+        "inf",
+        "-Infinity",
+        "1e999",
+        "1d",
+        "0x1p3",
+        "1\n",
+        "\t1",
+        "١",
+    ]
     want |= dict.fromkeys(unreadable)
     assert evaluate(spark, as_number("text"), want) == want
 
@@ -30,9 +48,13 @@ def test_integers(spark, either_mode):
 
 
 def test_dates(spark, either_mode):
-    want = dict.fromkeys(["05-JAN-2025", "5-jAn-2025", "5-1-2025", "05-01-2025", "2025-01-05", "20250105"], date(2025, 1, 5))
+    want = dict.fromkeys(
+        ["05-JAN-2025", "5-jAn-2025", "5-1-2025", "05-01-2025", "2025-01-05", "20250105"], date(2025, 1, 5)
+    )
     want |= {"29-FEB-2024": date(2024, 2, 29), "1-1-0025": date(25, 1, 1), "99991231": date(9999, 12, 31)}
-    want |= dict.fromkeys(["29-FEB-2025", "31-4-2025", "5-JANUARY-2025", "5-XYZ-2025", "5-JAN-25", "2025-1-5", "2025105"])
+    want |= dict.fromkeys(
+        ["29-FEB-2025", "31-4-2025", "5-JANUARY-2025", "5-XYZ-2025", "5-JAN-25", "2025-1-5", "2025105"]
+    )
     want |= dict.fromkeys(["01/05/2025", " 05-JAN-2025", "2025-01-05\n", "00000101", "0-1-2025", "", None])
     assert evaluate(spark, as_date("text"), want) == want
 
@@ -43,7 +65,12 @@ def test_legacy_date_text(spark, either_mode):
 
 
 def test_roles(spark):
-    want = {" Officer , Director,Officer,, ": ["Officer", "Director"], "Ten Percent": ["Ten Percent"], ",": [], None: []}
+    want = {
+        " Officer , Director,Officer,, ": ["Officer", "Director"],
+        "Ten Percent": ["Ten Percent"],
+        ",": [],
+        None: [],
+    }
     assert evaluate(spark, owner_roles("text"), want) == want
 
 

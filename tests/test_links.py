@@ -31,8 +31,24 @@ CASES = {
 PIECES = [
     *["<td>", "<TD class=x>", "<td\ntitle='>'>", "<td/>"] * 3,
     *['<a href="/{n}">', "<A HREF={n}>", "<a id=k href='{n}' href=\"&lt;{n}\"/>", "<a href\n=\n'a>{n}'>"] * 2,
-    *["<a name={n}>", "<a data-href={n}>", "<span>", "<br/>", '<img alt="<td>">', "</td>", "</a >", "text", " < ", "&amp;"],
-    *["<!-- <td><a href=c{n}> -->", "<script>x = '<td><a href=s{n}>'</script>", "<STYLE>td>a{{}}</style>", "<!DOCTYPE html>"],
+    *[
+        "<a name={n}>",
+        "<a data-href={n}>",
+        "<span>",
+        "<br/>",
+        '<img alt="<td>">',
+        "</td>",
+        "</a >",
+        "text",
+        " < ",
+        "&amp;",
+    ],
+    *[
+        "<!-- <td><a href=c{n}> -->",
+        "<script>x = '<td><a href=s{n}>'</script>",
+        "<STYLE>td>a{{}}</style>",
+        "<!DOCTYPE html>",
+    ],
 ]
 
 
@@ -66,7 +82,9 @@ def test_sample_pages(spark, sample_dir):
     for page in table_records(sample_dir, "listing_pages"):
         href = first_cell_link(page["html"])
         url = None if href is None else f"https://filings.example/{href}"
-        want.append({"page_id": page["page_id"], "href": href, "archive_url": url, "file_name": url and url.split("/")[-1]})
+        want.append(
+            {"page_id": page["page_id"], "href": href, "archive_url": url, "file_name": url and url.split("/")[-1]}
+        )
     assert_same_rows(records(archive_links(spark, sample_dir)), want)
 
 

@@ -43,7 +43,9 @@ def test_price_moves_are_predicted_better_than_by_the_owners_rate(spark, sample_
 def test_later_prices_do_not_change_a_score(spark, sample_dir):
     ledger, closes = ledger_from(spark, sample_dir), closes_from(spark, sample_dir)
     flat = derive(closes, close_price="IF(price_date >= DATE'2025-07-01', 1, close_price)")
-    got, want = (outcomes.predict_price_moves(ledger, prices, "2025-07-01").drop("flagged") for prices in (flat, closes))
+    got, want = (
+        outcomes.predict_price_moves(ledger, prices, "2025-07-01").drop("flagged") for prices in (flat, closes)
+    )
     assert_same_rows(records(got), records(want), 1e-6)
 
 
@@ -60,7 +62,9 @@ def test_late_filings_are_predicted_better_than_by_the_owners_rate(spark, sample
 def test_scores_without_both_outcomes_in_training(spark, training, score):
     rows = [*((n, "O", True, outcome) for n, outcome in enumerate(training)), (9, "O", False, True)]
     cases = spark.createDataFrame(rows, "id int, owner string, is_training boolean, outcome boolean")
-    assert outcomes.score_outcomes(cases, ["id"], {"record": ["owner"]}, ["record"]).select("score").collect() == [(score,)]
+    assert outcomes.score_outcomes(
+        cases, ["id"], {"record": ["owner"]}, ["record"]
+    ).select("score").collect() == [(score,)]
 
 
 def test_codes_are_predicted_better_than_by_direction_and_price(spark, sample_dir):
@@ -86,7 +90,9 @@ def test_codes_of_scored_lines_do_not_change_a_prediction(spark, sample_dir):
 @pytest.mark.parametrize(("known_code", "prediction"), [("A", "A"), ("s", None)])
 def test_codes_with_one_or_no_training_line(spark, tmp_path, known_code, prediction):
     lines = [trade("old", code=known_code), trade("new", None, "NaN", code=None, quarter="2025q3")]
-    assert imputation.trans_code_model(spark, write_tables(tmp_path, transactions=lines)).collect() == [(2, None, prediction)]
+    assert imputation.trans_code_model(
+        spark, write_tables(tmp_path, transactions=lines)
+    ).collect() == [(2, None, prediction)]
 
 
 def test_prices_are_estimated_better_than_by_the_monthly_median(spark, sample_dir):
@@ -103,7 +109,9 @@ def test_prices_are_estimated_better_than_by_the_monthly_median(spark, sample_di
 
     medians = lines[priced & ~is_held_out].groupby("month").trans_pricepershare.median()
     scored = lines[priced & lines.month.isin(medians.index)].merge(got)
-    errors = [(guess / scored.filed_price - 1).abs().median() for guess in (scored.estimated_price, scored.month.map(medians))]
+    errors = [
+        (guess / scored.filed_price - 1).abs().median() for guess in (scored.estimated_price, scored.month.map(medians))
+    ]
     assert errors[0] < errors[1]
 
 
@@ -111,7 +119,9 @@ def test_price_estimates_interpolate_and_fall_back(spark):
     known = [("A", 1, 10.0), ("A", 1, 10.0), ("A", 1, 9999.0), ("A", 5, 18.0), ("A", 5, 22.0)]
     wanted = {("A", 1): 10.0, ("A", 2): 12.5, ("A", 9): 20.0, ("unseen", 1): 18.0}
     rows = [(issuer, date(2025, 1, day), price) for issuer, day, price in [*known, *((*key, None) for key in wanted)]]
-    estimates = imputation.estimate_prices(spark.createDataFrame(rows, "issuercik string, trans_date date, known_price double"))
+    estimates = imputation.estimate_prices(
+        spark.createDataFrame(rows, "issuercik string, trans_date date, known_price double")
+    )
     assert {(row.issuercik, row.trans_date.day): row.estimated_price for row in estimates.collect()} == wanted
 
 
@@ -155,9 +165,16 @@ def test_planted_anomalies_lead_the_queue_with_their_reason(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         transactions=lines,
-        submissions=[submission(filing, issuertradingsymbol="UP" if filing == "timing" else "AAA") for filing in filings],
+        submissions=[
+            submission(filing, issuertradingsymbol="UP" if filing == "timing" else "AAA") for filing in filings
+        ],
         owners=map(owner, filings),
-        prices=[close("2025-01-06", 10), close("2025-01-08", 10.1), close("2025-01-06", 10, "UP"), close("2025-01-08", 15, "UP")],
+        prices=[
+            close("2025-01-06", 10),
+            close("2025-01-08", 10.1),
+            close("2025-01-06", 10, "UP"),
+            close("2025-01-08", 15, "UP"),
+        ],
     )
     queue = sorted(records(anomalies.trade_anomaly_scores(spark, data_dir)), key=lambda row: -row["anomaly_score"])
     assert len(queue) == len(lines)

@@ -14,11 +14,15 @@ from tests.compare import assert_same_rows, records
 def data_dir(tmp_path):
     history = [close(f"2025-01-{day:02}", 111.0 if day == 13 else 100.0) for day in range(1, 16)]
     prices = [*history, close("2025-01-05", 999.0), close("2025-01-05", None, "aaa")]
-    return write_tables(tmp_path, transactions=[trade("A")], submissions=[submission("A")], owners=[owner("A")], prices=prices)
+    return write_tables(
+        tmp_path, transactions=[trade("A")], submissions=[submission("A")], owners=[owner("A")], prices=prices
+    )
 
 
 def test_a_range_includes_both_days_and_the_first_download_wins(spark, data_dir):
-    assert [row.close_price for row in select_days(spark, data_dir, "AAA", "2025-01-05", "2025-01-07").collect()] == [100] * 3
+    assert [
+        row.close_price for row in select_days(spark, data_dir, "AAA", "2025-01-05", "2025-01-07").collect()
+    ] == [100] * 3
 
 
 def test_a_lookup_of_seven_days_covers_nine_dates(spark, data_dir):
@@ -47,6 +51,8 @@ def test_loading_in_pieces_or_twice_gives_the_same_table(spark, data_dir, tmp_pa
 def test_one_ticker_is_loaded_and_shown(spark, data_dir, tmp_path, capsys):
     table = ["--table", f"{tmp_path}/prices"]
     run_command(spark, ["load-prices", *table, "--downloads", f"{data_dir}/ticker_prices.parquet", "--ticker", "AAA"])
-    run_command(spark, ["show-prices", *table, "--ticker", "aaa", "--first-day", "2025-01-01", "--last-day", "2025-01-09"])
+    run_command(
+        spark, ["show-prices", *table, "--ticker", "aaa", "--first-day", "2025-01-01", "--last-day", "2025-01-09"]
+    )
     run_command(spark, ["show-prices", *table, "--ticker", "AAA", "--first-day", "2025-01-12", "--days", "0"])
     assert capsys.readouterr().out == "2025-01-12 100.0\n2025-01-13 111.0\n"

@@ -101,7 +101,13 @@ def test_the_default_run_takes_the_latest_quarter_and_keeps_no_table(spark, fold
 
 
 @pytest.mark.parametrize(
-    "options", [{"quarter": "2025Q5"}, {"quarter": "2025q1"}, {"quarter": ""}, {"first_day": "04/01/2025"}, {"last_day": "x"}]
+    "options", [
+        {"quarter": "2025Q5"},
+        {"quarter": "2025q1"},
+        {"quarter": ""},
+        {"first_day": "04/01/2025"},
+        {"last_day": "x"},
+    ]
 )
 def test_bad_parameters_are_refused_before_anything_is_read(spark, tmp_path, options):
     with pytest.raises(ValueError, match="must be"):
@@ -114,7 +120,13 @@ def test_an_existing_report_is_never_overwritten(spark, folder):
 
 
 def test_backfill_names_everything_it_leaves_out_once(spark, folder, tmp_path):
-    lines = [trade("no-owner"), trade("no-submission"), trade("neither"), trade("J", "1,200"), trade("J", "1e200", "1e200")]
+    lines = [
+        trade("no-owner"),
+        trade("no-submission"),
+        trade("neither"),
+        trade("J", "1,200"),
+        trade("J", "1e200", "1e200"),
+    ]
     faulty = members_of(lines, [submission("no-owner"), submission("J")], [owner("no-submission"), owner("J")])
     (Path(folder) / "2024q4_form345.zip").write_bytes(zip_bytes(faulty))
     (Path(folder) / "2024q3_form345.zip").touch()

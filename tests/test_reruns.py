@@ -94,7 +94,9 @@ def test_streams_survive_late_lines_and_a_batch_delivered_twice(spark, data_dir,
 
 
 def test_late_closes_raise_move_and_withdraw_an_alert(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "raw", transactions=[trade("A")], submissions=[submission("A")], owners=[owner("A")])
+    data_dir = write_tables(
+        tmp_path / "raw", transactions=[trade("A")], submissions=[submission("A")], owners=[owner("A")]
+    )
     job = alerts.price_move_job(RawFeeds(spark, data_dir).prices, ledger_from(spark, data_dir), f"{tmp_path}/moves")
     positions = iter(range(100))
 
@@ -128,7 +130,11 @@ def test_ingest_resumes_without_rereading_or_doubling(spark, tmp_path, capsys):
     (landing / "2025q1_form345.zip").write_bytes(complete_archive(trade("A", "999"), trade("C", "3")))
     (landing / "2025q4_form345.zip").touch()
     run_command(spark, ["ingest", "--archives", str(landing), "--table", table, "--compact"])
-    assert sorted(job.table.read().select("accession_number", "trans_shares").collect()) == [("A", 1), ("B", 2), ("C", 3)]
+    assert sorted(job.table.read().select("accession_number", "trans_shares").collect()) == [
+        ("A", 1),
+        ("B", 2),
+        ("C", 3),
+    ]
     assert sorted(row.file_name[:6] for row in rejects_beside(spark, table).read().collect()) == ["2025q3", "2025q4"]
     assert capsys.readouterr().err.count("not_zip") == 2
 

@@ -19,18 +19,28 @@ def data_dir(request, sample_dir, tmp_path_factory):
     chance = random.Random(0)
     filings = [f"{n}-1" for n in range(65_210)] + ["giant-1"] * 33_000 + ["just-in"] * 1000 + ["out"] * 790
     chance.shuffle(filings)
-    transactions = [trade(filing, str(chance.gauss(0, 9) ** 3), code=chance.choice(["P", "", None])) for filing in filings]
-    owners = [owner(filing, chance.choice([filing, "", None]), chance.choice(["2024q4", "2025q3"])) for filing in filings]
-    return write_tables(tmp_path_factory.mktemp("crowded"), transactions=transactions, owners=[*owners, owner("", None)])
+    transactions = [
+        trade(filing, str(chance.gauss(0, 9) ** 3), code=chance.choice(["P", "", None])) for filing in filings
+    ]
+    owners = [
+        owner(filing, chance.choice([filing, "", None]), chance.choice(["2024q4", "2025q3"])) for filing in filings
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"), transactions=transactions, owners=[*owners, owner("", None)]
+    )
 
 
 def test_distinct_counts(spark, data_dir):
     lines = table_records(data_dir, "reporting_owners")
-    got = {(row["from_quarter"], row["to_quarter"]): row for row in records(sketches.approx_active_owners(spark, data_dir))}
+    got = {
+        (row["from_quarter"], row["to_quarter"]): row for row in records(sketches.approx_active_owners(spark, data_dir))
+    }
     assert sorted(got) == list(combinations_with_replacement(sorted({line["src_quarter"] for line in lines}), 2))
     for (first, last), row in got.items():
         covered = [line for line in lines if first <= line["src_quarter"] <= last]
-        assert row["approx_owners"] == pytest.approx(len({line["rptownercik"] for line in covered} - {"", None}), 0.02, 1)
+        assert row["approx_owners"] == pytest.approx(
+            len({line["rptownercik"] for line in covered} - {"", None}), 0.02, 1
+        )
         assert row["approx_filings"] == pytest.approx(len({line["accession_number"] for line in covered}), 0.02, 1)
 
 
