@@ -32,7 +32,7 @@ _CODE_FEATURES = (
     "src_pos = first_pos",
     "n_acquired",
     "n_disposed",
-    "try_divide(price, highest_price)",
+    "IF(price > 0, price / highest_price, 0)",
 )
 
 

@@ -15,7 +15,8 @@ from filingworks.schemas import FILING_KEY, PRICES, typed_schema
 from filingworks.scratch import materialize, scratch_path
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
-from filingworks.streaming.runner import ReplayedFeed, StreamJob, replay
+from filingworks.streaming.replay import ReplayedFeed, replay
+from filingworks.streaming.runner import StreamJob
 
 _LARGE_TRADE = (*FILING_KEY, "nonderiv_trans_sk", "trans_date", "transdollars")
 _ISSUER = ("issuercik", "issuertradingsymbol")

@@ -16,7 +16,8 @@ from filingworks.scratch import materialize, scratch_path
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import FilingLines, RawTables
 from filingworks.streaming.dedup import first_arrivals
-from filingworks.streaming.runner import ReplayedFeed, StreamJob, replay
+from filingworks.streaming.replay import ReplayedFeed, replay
+from filingworks.streaming.runner import StreamJob
 
 _LINE = ("src_pos", *FILING_KEY)
 _AMOUNTS = ("trans_shares", "trans_pricepershare")

@@ -12,7 +12,8 @@ from filingworks.sources.archives import empty_archives, stream_archive_folder,
 from filingworks.sources.folders import make_folder
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
-from filingworks.streaming.runner import FILES_PER_BATCH, ReplayedFeed, StreamJob, deliveries, replay
+from filingworks.streaming.replay import ReplayedFeed, deliveries, replay
+from filingworks.streaming.runner import FILES_PER_BATCH, StreamJob
 
 
 def ingest_job(

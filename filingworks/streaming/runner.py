@@ -1,24 +1,20 @@
-"""Running a streaming job, live or over a replay of stored rows."""
+"""Starting and resuming the streaming jobs."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from filingworks.scratch import scratch_path
-from filingworks.sources.folders import ANY_FILE_AGE, make_folder
+from filingworks.sources.folders import ANY_FILE_AGE
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 
 FILES_PER_BATCH = 10_000
-DELIVERIES = 3
 
-# No line is ever too late, so state does not expire and must not be held on the executors' heap.
+# No line is ever too late, so state does not expire. Unless the session says otherwise, it is kept off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,16 +24,19 @@ _STATE_ON_DISK = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those settings that the session has not chosen. A stream keeps what it started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _briefly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings and take them back. A stream keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -45,22 +44,28 @@ class StreamJob:
     """A stream whose batches keep a stored table current.
 
     Spark may deliver a batch again after a failure, so ``apply_batch`` must be idempotent.
-    Progress and state are checkpointed beside the table: a job that is built again for the same
-    location goes on where the last one stopped.
+    Progress and state are checkpointed with the table: a job that is built again for the same
+    location goes on where the last one stopped. Spark fixes the number of state partitions at
+    the first start; ``partitions`` chooses it instead of the session's shuffle setting.
     """
 
     stream: DataFrame
     table: StoredTable
     apply_batch: Callable[[DataFrame], None]
+    partitions: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for files ``every`` so often, say ``"1 minute"``, or else ends when caught up."""
+        spark = self.stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.location}/_checkpoint")
             .foreachBatch(lambda batch, _: self.apply_batch(batch))
         )
-        with _defaults(self.stream.sparkSession, _STATE_ON_DISK):
+        with _briefly(spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> None:
@@ -79,44 +84,3 @@ class RawFeeds(RawTables):
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return read_feed(self.spark, f"{self.data_dir}/{name}.parquet", schema)
-
-
-def deliveries(rows: DataFrame, arrival: str, n: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Cut ``rows`` into ``n`` consecutive parts of about equal size by the non-null column ``arrival``."""
-    fractions = [part / n for part in range(1, n)]
-    position = F.col(arrival).cast("bigint")
-    cuts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or [0] * len(fractions)
-    rest = rows
-    for cut in cuts:
-        yield rest.where(position <= cut)
-        rest = rows.where(position > cut)
-    yield rest
-
-
-@dataclass(frozen=True)
-class ReplayedFeed:
-    """Stored ``rows`` that arrive again, in order of the column ``arrival``, as files in a scratch folder."""
-
-    rows: DataFrame
-    arrival: str
-    folder: str
-
-    @classmethod
-    def of(cls, table: DataFrame, columns: Sequence[str], arrival: str = "src_pos") -> Self:
-        """A feed of those ``columns`` of ``table`` that a job reads."""
-        spark = table.sparkSession
-        return cls(table.select(*columns), arrival, make_folder(spark, scratch_path(spark, "feed")))
-
-    @property
-    def stream(self) -> DataFrame:
-        """The feed as a stream."""
-        return read_feed(self.rows.sparkSession, self.folder, self.rows.schema)
-
-
-def replay(job: StreamJob, *feeds: ReplayedFeed) -> DataFrame:
-    """Run a job over history as a schedule would: files land, it resumes, catches up and stops. Returns its table."""
-    for parts in zip(*(deliveries(feed.rows, feed.arrival) for feed in feeds)):
-        for feed, part in zip(feeds, parts):
-            part.write.mode("append").parquet(feed.folder)
-        job.catch_up()
-    return job.table.read()

@@ -141,6 +141,7 @@ class MessyFilings:
         "01/02/2025",
         " 05-JAN-2025",
         "5-Jan-1925",
+        "1-1-0025",
         "1-1-2052",
         "2025-1-5",
         "20231215",
