@@ -3,11 +3,11 @@
 import argparse
 import inspect
 import json
-import sys
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from filingworks import schemas
 from filingworks.analytics.prices import load_prices, price_table, prices_after, prices_between
@@ -57,11 +57,6 @@ _OPTIONS = {
 }
 
 
-def _name_failed_archives(rejects: DataFrame) -> None:
-    for archive in rejects.where("line_no IS NULL").toLocalIterator():
-        print(f"not loaded: {archive.file_name} (archive {archive.archive_id}): {archive.reason}", file=sys.stderr)
-
-
 def _maybe_compact(table: StoredTable, args: Namespace) -> None:
     if args.compact:
         print(*table.compact(), sep="\n")
@@ -70,7 +65,7 @@ def _maybe_compact(table: StoredTable, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Report each filing's largest trade of one quarter, by default the latest."""
     pages = spark.read.schema(schemas.PAGES).parquet(args.pages) if args.pages else None
-    run = archive_loads.run_quarter_report(
+    archive_loads.run_quarter_report(
         spark,
         args.archives,
         args.csv,
@@ -81,19 +76,16 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         pages=pages,
         title_prefixes=args.title_prefix or (),
     )
-    _name_failed_archives(run.rejects)
 
 
 def _legacy_report(spark: SparkSession, args: Namespace) -> None:
     """Load strictly and report with the legacy choice of trades, row order and date text."""
-    run = archive_loads.run_legacy_report(spark, args.archives, args.csv, args.table, args.quarter)
-    _name_failed_archives(run.rejects)
+    archive_loads.run_legacy_report(spark, args.archives, args.csv, args.table, args.quarter)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the archives of all quarters into the report table, oldest first."""
     _maybe_compact(archive_loads.run_backfill(spark, args.archives, args.table), args)
-    _name_failed_archives(archive_loads.rejects_beside(spark, args.table).read())
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -101,7 +93,6 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     job = ingest.ingest_job(spark, args.archives, args.table)
     job.start(args.every).awaitTermination()
     _maybe_compact(job.table, args)
-    _name_failed_archives(archive_loads.rejects_beside(spark, args.table).read())
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -193,6 +184,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name:30}{job.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("filingworks").setLevel(logging.INFO)
     spark = build_session()
     try:
         args.action(spark, args)

@@ -69,7 +69,7 @@ def lookup(
 
 
 def _salt(position: str) -> str:
-    return f"pmod({position} DIV {_ROWS_PER_SALT}, {_MAX_SALTS})"
+    return f"pmod(hash({position} DIV {_ROWS_PER_SALT}), {_MAX_SALTS})"
 
 
 def salts_in_use(position: str) -> Column:

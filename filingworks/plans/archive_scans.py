@@ -105,7 +105,7 @@ def tsv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reject_short_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that loads skip for having fewer fields than their header, with their full text."""
-    return short_lines(scan_lines(RawTables(spark, data_dir).archives))
+    return short_lines(scan_lines(RawTables(spark, data_dir).archives)).drop("file_path")
 
 
 @job

@@ -7,7 +7,7 @@ from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.functions.fields import with_typed_fields
 from filingworks.operators.keyed import lookup, salted_lookup, salts_in_use
 from filingworks.plans.cleaning import valued_trades, with_reject_reason
-from filingworks.plans.filings import with_missing_sides
+from filingworks.plans.filings import missing_sides
 from filingworks.schemas import FILING_KEY
 from filingworks.scratch import materialize
 from filingworks.sources.tables import FilingLines, RawTables
@@ -21,7 +21,8 @@ _COMPARED_VALUES = ("trans_date", "trans_shares", "trans_pricepershare")
 
 def orphan_trades(lines: FilingLines) -> DataFrame:
     """One row per trade and ``missing_side``, ``submission`` or ``owner``, that its filing lacks."""
-    flagged = with_missing_sides(valued_trades(lines.transactions), lines).where("no_submission OR no_owner")
+    checked = salted_lookup(valued_trades(lines.transactions), missing_sides(lines), lines.key, lines.position, "left")
+    flagged = checked.fillna(True, ["no_submission", "no_owner"]).where("no_submission OR no_owner")
     sides = "array_compact(array(IF(no_submission, 'submission', NULL), IF(no_owner, 'owner', NULL)))"
     return flagged.selectExpr(lines.position, f"explode({sides}) AS missing_side", *lines.key, "transdollars")
 
@@ -33,9 +34,9 @@ def line_fates(lines: FilingLines) -> DataFrame:
         .groupBy(*named(filing_hash="xxhash64(accession_number)"), *FILING_KEY)
         .agg(salts_in_use("src_pos"), *named(largest_pos="min(struct(-transdollars AS negated, src_pos)).src_pos"))
     )
-    complete = with_missing_sides(largest, lines).where("NOT no_submission AND NOT no_owner")
+    complete = largest.join(missing_sides(lines).where("NOT no_submission AND NOT no_owner"), lines.key, "left_semi")
     verdicts = complete.selectExpr(
-        "* EXCEPT (filing_hash, no_submission, no_owner)",
+        "* EXCEPT (filing_hash)",
         "min(src_quarter) OVER (PARTITION BY filing_hash, accession_number) AS loaded_in",
     )
     fate = """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, empty_for_null, named, once
 from filingworks.functions.fields import with_typed_fields
-from filingworks.operators.keyed import KEY_HASH, first_per_key, lookup, salted_lookup, salts_in_use, with_key_hash
+from filingworks.operators.keyed import KEY_HASH, first_per_key, salted_lookup, salts_in_use, with_key_hash
 from filingworks.plans.cleaning import valued_trades
 from filingworks.schemas import FILING_KEY, ISSUER_FIELDS, OWNER_FIELDS, SUBMISSION_FIELDS
 from filingworks.sources.tables import FilingLines, RawTables
@@ -79,21 +79,21 @@ def attach_filings(rows: DataFrame, lines: FilingLines, usable: str = "true") ->
     return salted_lookup(dated, earliest.drop(KEY_HASH, "_turn"), lines.key, lines.position)
 
 
-def with_missing_sides(rows: DataFrame, lines: FilingLines) -> DataFrame:
-    """Add the flags ``no_submission`` and ``no_owner``: what each row's filing lacks in its batch."""
+def missing_sides(lines: FilingLines) -> DataFrame:
+    """The flags ``no_submission`` and ``no_owner`` per batch and filing. A filing that lacks both has no row."""
     sides = lines.submissions.selectExpr(*lines.key, "true AS is_submission").unionByName(
         lines.owners.selectExpr(*lines.key, "false AS is_submission")
     )
-    present = sides.groupBy(*lines.key).agg(
+    return sides.groupBy(*lines.key).agg(
         *named(no_submission="NOT bool_or(is_submission)", no_owner="bool_and(is_submission)")
     )
-    return lookup(rows, present, lines.key, "left").fillna(True, ["no_submission", "no_owner"])
 
 
 def resolve_submissions(submissions: DataFrame) -> DataFrame:
     """Each filing's last submission line, with how many lines it has and how many of them differ."""
     version = f"struct({', '.join(empty_for_null(*SUBMISSION_FIELDS).values())})"
-    resolved = with_key_hash(submissions, FILING_KEY).groupBy(KEY_HASH, *FILING_KEY).agg(
+    filings = with_key_hash(submissions, FILING_KEY).groupBy(KEY_HASH, *FILING_KEY)
+    resolved = filings.agg(
         *named(
             last=f"max_by(struct(src_pos, {', '.join(SUBMISSION_FIELDS)}), src_pos)",
             n_lines="count(*)",
@@ -106,7 +106,8 @@ def resolve_submissions(submissions: DataFrame) -> DataFrame:
 def resolve_owners(owners: DataFrame) -> DataFrame:
     """Each filing's last owner line, with all its distinct owner numbers in the order first listed."""
     key = [KEY_HASH, *FILING_KEY]
-    per_owner = with_key_hash(owners, FILING_KEY).groupBy(*key, "rptownercik").agg(
+    hashed = with_key_hash(owners, FILING_KEY)
+    per_owner = hashed.groupBy(*key, "rptownercik").agg(
         *named(first_pos="min(src_pos)", last=f"max_by(struct(src_pos, {', '.join(OWNER_FIELDS)}), src_pos)")
     )
     listed = "collect_list(struct(first_pos, rptownercik)) FILTER (WHERE rptownercik <> '')"

@@ -8,23 +8,14 @@ from filingworks import schemas
 from filingworks.catalog import job
 from filingworks.operators.keyed import first_per_key, lookup
 from filingworks.operators.ordered import number_rows
-from filingworks.plans.archive_loads import unpack_once
-from filingworks.plans.archive_rejects import rejects_table, short_lines, unsound_archives
+from filingworks.plans.archive_rejects import rejects_table, short_lines, unsound_archives, warn_of_skipped
 from filingworks.plans.ledger import ledger_from
 from filingworks.scratch import materialize, scratch_path
-from filingworks.sources.members import archive_lines, member_lines
-from filingworks.sources.tables import RawTables
+from filingworks.sources.members import archive_lines, member_lines, unpacked
+from filingworks.sources.tables import FilingLines, RawTables
 
 
-def stage_archives(archives: DataFrame, data_dir: str) -> None:
-    """Write the three raw line tables, and a table of rejects, under a ``data_dir`` that does not have them yet.
-
-    The raw tables match lines by quarter, not by archive. So a filing that is in several of a
-    quarter's archives is taken only from the one with the lowest id, and a second download
-    doubles nothing. Footnote marks are not kept.
-    """
-    blocks = unpack_once(archives)
-    lines = archive_lines(blocks)
+def _write_raw_tables(lines: FilingLines, data_dir: str) -> None:
     tables = {
         "nonderiv_trans": (lines.transactions, schemas.TRANSACTIONS),
         "submissions": (lines.submissions, schemas.SUBMISSIONS),
@@ -37,8 +28,20 @@ def stage_archives(archives: DataFrame, data_dir: str) -> None:
         kept = lookup(records, sources, lines.key, "left_semi").selectExpr("archive_id", "line_no", *columns)
         numbered = number_rows(kept, ["src_quarter", "archive_id", "line_no"], "src_pos")
         numbered.selectExpr("src_pos", *columns).write.parquet(f"{data_dir}/{name}.parquet")
-    left_out = unsound_archives(blocks).union(short_lines(member_lines(blocks)))
-    rejects_table(archives.sparkSession, f"{data_dir}/rejects").insert_absent(left_out)
+
+
+def stage_archives(archives: DataFrame, data_dir: str) -> None:
+    """Write the three raw line tables, and a table of rejects, under a ``data_dir`` that does not have them yet.
+
+    The raw tables match lines by quarter, not by archive. So a filing that is in several of a
+    quarter's archives is taken only from the one with the lowest id, and a second download
+    doubles nothing. Footnote marks are not kept.
+    """
+    rejects = rejects_table(archives.sparkSession, f"{data_dir}/rejects")
+    with unpacked(archives) as blocks:
+        _write_raw_tables(archive_lines(blocks), data_dir)
+        rejects.insert_absent(unsound_archives(blocks).union(short_lines(member_lines(blocks))))
+        warn_of_skipped(unsound_archives(blocks))
 
 
 @job

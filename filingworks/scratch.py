@@ -6,7 +6,8 @@ Only a local session, which has no other machines, may fall back to a temporary
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -38,10 +39,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _remove_own(spark: SparkSession, own_path: str) -> None:
+    filesystem, path = hadoop_path(spark, own_path)
+    filesystem.delete(path, True)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove what this process wrote under :func:`scratch_path`, once its results are stored."""
-    filesystem, path = hadoop_path(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
-    filesystem.delete(path, True)
+    if spark.sparkContext.getCheckpointDir():
+        _remove_own(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,15 +56,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write_and_scan(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
     Unlike a checkpoint, the scan prunes columns and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, after which the table is removed."""
+    path = scratch_path(rows.sparkSession, "rows")
+    try:
+        yield _write_and_scan(rows, path, partition_by)
+    finally:
+        _remove_own(rows.sparkSession, path)
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Row]:

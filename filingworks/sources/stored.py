@@ -1,5 +1,6 @@
 """Keyed tables on plain Parquet, safe to rerun after a failure."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from filingworks.functions.expressions import derive, empty_for_null
 from filingworks.operators.keyed import first_per_key, lookup
 from filingworks.sources.folders import finished_subfolders
 
+logger = logging.getLogger(__name__)
+
 _INSERT, _UPSERT, _SNAPSHOT = "insert", "upsert", "snapshot"
 _BOOKKEEPING = (StructField("_deleted", BooleanType()), StructField("load", StringType()))
 
@@ -114,7 +117,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         loads = self._loads()
         number = int(loads[-1].removeprefix("load=").split("-")[0]) + 1 if loads else 1
+        folder = f"{self.location}/load={number:09d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(
-            f"{self.location}/load={number:09d}-{kind}-{uuid.uuid4().hex[:8]}", partitionBy=list(self.partition_by)
-        )
+        writer.parquet(folder, partitionBy=list(self.partition_by))
+        logger.info("stored %s", folder)

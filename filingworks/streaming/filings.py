@@ -21,6 +21,7 @@ from filingworks.streaming.runner import StreamJob
 
 _LINE = ("src_pos", *FILING_KEY)
 _AMOUNTS = ("trans_shares", "trans_pricepershare")
+_SECURITY = ("security_title", "direct_indirect_ownership")
 _BOARD = "src_quarter STRING, board_pos INT, accession_number STRING, src_pos BIGINT, transdollars DOUBLE"
 
 
@@ -98,11 +99,13 @@ def latest_holdings_job(transactions: DataFrame, filings: DataFrame, table_locat
     table = StoredTable(transactions.sparkSession, table_location, schema, ACCOUNT)
     parties = materialize(filings.where(KNOWN_PARTIES).select(*FILING_KEY, "issuercik", "rptownercik"))
     holdings = stated_holdings(transactions).selectExpr(
-        *_LINE, "security_title", "direct_indirect_ownership", "trans_date", "shrs_ownd_folwng_trans AS shares_held"
+        *_LINE, *_SECURITY, "trans_date", "shrs_ownd_folwng_trans AS shares_held"
     )
 
     def update_accounts(lines: DataFrame) -> None:
-        table.upsert_if_ahead(lookup(lines, parties, FILING_KEY), ["trans_date DESC", "src_pos DESC"])
+        latest_first = ["trans_date DESC", "src_pos DESC"]
+        per_filing = first_per_key(lines, [*FILING_KEY, *_SECURITY], latest_first)
+        table.upsert_if_ahead(lookup(per_filing, parties, FILING_KEY), latest_first)
 
     return StreamJob(holdings, table, update_accounts)
 
@@ -140,6 +143,6 @@ def stream_issuer_filing_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_latest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay transaction lines to keep each owner's current holding per issuer and security up to date."""
     tables = RawTables(spark, data_dir)
-    columns = [*_LINE, "security_title", "direct_indirect_ownership", "trans_date", "shrs_ownd_folwng_trans"]
+    columns = [*_LINE, *_SECURITY, "trans_date", "shrs_ownd_folwng_trans"]
     feed = ReplayedFeed.of(tables.transactions, columns)
     return replay(latest_holdings_job(feed.stream, filing_details(tables.lines), scratch_path(spark, "holdings")), feed)

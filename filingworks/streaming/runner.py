@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs that share a session start one at a time, because each borrows its settings.
+_STARTING = Lock()
+
 
 @contextmanager
 def _briefly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -65,7 +69,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.table.location}/_checkpoint")
             .foreachBatch(lambda batch, _: self.apply_batch(batch))
         )
-        with _briefly(spark, settings):
+        with _STARTING, _briefly(spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> None:

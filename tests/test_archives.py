@@ -146,7 +146,8 @@ def test_ragged_lines(spark, data_dir, archives, tmp_path):
             short.append(source | place | {"reason": "short_line", "line_text": text})
 
     assert_same_rows(records(archive_scans.ragged_line_audit(spark, data_dir, f"{tmp_path}/lines_rejects")), ragged)
-    assert_same_rows(records(archive_loads.rejects_beside(spark, f"{tmp_path}/lines").read()), short)
+    stored = archive_loads.rejects_beside(spark, f"{tmp_path}/lines").read()
+    assert_same_rows(records(stored.where("file_path IS NULL").drop("file_path")), short)
     assert_same_rows(records(archive_scans.reject_short_rows(spark, data_dir)), short)
 
 

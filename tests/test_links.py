@@ -2,11 +2,15 @@
 
 import random
 from collections import defaultdict
+from datetime import UTC, datetime
+
+import pytest
 
 from filingworks.functions.links import first_link
 from filingworks.plans.listings import archive_links
 from filingworks.streaming.ingest import stream_listing_watch
 from tests.brute_force import announcements, first_cell_link
+from tests.builders import write_tables
 from tests.compare import assert_same_rows, records, table_records
 
 CASES = {
@@ -88,13 +92,25 @@ def test_sample_pages(spark, sample_dir):
     assert_same_rows(records(archive_links(spark, sample_dir)), want)
 
 
-def test_listing_watch(spark, sample_dir):
+@pytest.fixture(params=["sample", "built"])
+def pages_dir(request, sample_dir, tmp_path):
+    """The built pages arrive in no order of time, with ties, missing HTML and links to other files."""
+    if request.param == "sample":
+        return sample_dir
+    pick = random.Random(0).choice
+    bodies = [None, "", "<td><a href=a.pdf>", "<td><a href=/a_form345.zip>", "<td><a href='b&amp;_form345.zip'>"]
+    times = [datetime(2025, 1, day, tzinfo=UTC) for day in range(1, 9)]
+    pages = [{"page_id": n, "url": pick("uU"), "html": pick(bodies), "fetched_at": pick(times)} for n in range(90)]
+    return write_tables(tmp_path, pages=pages)
+
+
+def test_listing_watch(spark, pages_dir):
     fetches = defaultdict(list)
-    for page in announcements(table_records(sample_dir, "listing_pages")):
+    for page in announcements(table_records(pages_dir, "listing_pages")):
         fetches[page["url"], page["file_name"]].append((page["fetched_at"], page["page_id"]))
     want = [
         {"url": url, "file_name": name, "first_seen": min(seen)[0], "last_seen": max(seen)[0]}
         | {"n_pages": len(seen), "first_page_id": min(seen)[1]}
         for (url, name), seen in fetches.items()
     ]
-    assert_same_rows(records(stream_listing_watch(spark, sample_dir)), want)
+    assert_same_rows(records(stream_listing_watch(spark, pages_dir)), want)

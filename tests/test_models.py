@@ -1,6 +1,7 @@
 """Held-out accuracy against simple baselines, freedom from leaks, and behaviour with nothing to learn from."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from filingworks.functions.expressions import derive
 from filingworks.models import anomalies, imputation, outcomes, segments
 from filingworks.plans.ledger import ledger_from
 from filingworks.sources.tables import RawTables
-from tests.builders import close, owner, submission, trade, write_tables
+from tests.builders import MessyFilings, close, owner, submission, trade, write_tables
 from tests.compare import assert_same_rows, records, spec_records, table_records
 
 
@@ -58,6 +59,48 @@ def test_late_filings_are_predicted_better_than_by_the_owners_rate(spark, sample
     assert_beats_owner_rate(filings[is_training], scored, "is_late")
 
 
+def test_a_habit_of_filing_late_is_learnt_and_later_filing_dates_do_not_leak(spark, tmp_path):
+    chance = random.Random(0)
+    tables = {"transactions": [], "submissions": [], "owners": []}
+    for number in range(600):
+        filing, day = f"F{number}", date(2024, 6, 1) + timedelta(number)
+        cik = chance.choice(["tardy", "prompt", "", None])
+        delay = 10 if chance.random() < (0.8 if cik == "tardy" else 0.05) else 1
+        tables["transactions"].append(trade(filing, day=str(day)))
+        tables["submissions"].append(submission(filing, filing_date=str(day + timedelta(delay))))
+        tables["owners"].append(owner(filing, cik, rptowner_relationship=None))
+    ledger = ledger_from(spark, write_tables(tmp_path, **tables))
+    scored = outcomes.predict_late_filings(ledger, "2025-07-01")
+    held_out = pd.DataFrame(records(scored))
+    assert area_under_roc(held_out.is_late, held_out.score) > 0.8
+
+    postponed = derive(ledger, filing_date="IF(filing_date >= DATE'2025-07-01', DATE'2030-01-01', filing_date)")
+    rescored = outcomes.predict_late_filings(postponed, "2025-07-01")
+    assert_same_rows(records(rescored.drop("is_late")), records(scored.drop("is_late")), 1e-6)
+
+
+@pytest.fixture(scope="module")
+def messy_dir(tmp_path_factory):
+    messy = MessyFilings(seed=3)
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy.filings(300), prices=messy.prices())
+
+
+@pytest.mark.parametrize(
+    ("job", "sensible"),
+    [
+        (outcomes.price_move_model, "score > 0 AND score < 1"),
+        (outcomes.late_filing_model, "score > 0 AND score < 1"),
+        (imputation.trans_code_model, "predicted_code IN ('P', 'S', 'A', 'M')"),
+        (imputation.missing_price_model, "estimated_price BETWEEN 0.125 AND 100"),
+        (segments.owner_segments, "segment_no BETWEEN 0 AND 4"),
+        (anomalies.trade_anomaly_scores, "anomaly_score BETWEEN 0 AND 100 AND main_reason IS NOT NULL"),
+    ],
+    ids=lambda value: getattr(value, "__name__", "bounds"),
+)
+def test_every_messy_row_gets_a_sensible_answer(spark, messy_dir, job, sensible):
+    assert job(spark, messy_dir).selectExpr(sensible).distinct().collect() == [(True,)]
+
+
 @pytest.mark.parametrize(("training", "score"), [([], 0.5), ([True, True], 1.0), ([False], 0.0)])
 def test_scores_without_both_outcomes_in_training(spark, training, score):
     rows = [*((n, "O", True, outcome) for n, outcome in enumerate(training)), (9, "O", False, True)]

@@ -155,11 +155,11 @@ def test_legacy_runs_keep_their_order_and_date_text(spark, folder, tmp_path):
     assert csv_keys(tmp_path / "2025Q1") == [204, 801, 101, 301, 501]
 
 
-def test_one_orphan_fails_a_whole_archive_in_a_legacy_run(spark, folder, tmp_path, capsys):
+def test_one_orphan_fails_a_whole_archive_in_a_legacy_run(spark, folder, tmp_path, caplog):
     (Path(folder) / "2025q1_form345.zip").write_bytes(zip_bytes(members_of(TRADES, SUBMISSIONS, OWNERS[:-1])))
     run_command(spark, ["legacy-report", "--archives", folder, "--csv", f"{tmp_path}/csv", "--table", f"{tmp_path}/t"])
     assert csv_keys(tmp_path / "csv") == [204, 801]
-    message = capsys.readouterr().err
+    (message,) = caplog.messages
     assert "not loaded: 2025q1_form345.zip" in message and "no_owner" in message
 
 

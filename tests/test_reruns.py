@@ -117,7 +117,7 @@ def test_late_closes_raise_move_and_withdraw_an_alert(spark, tmp_path):
     assert current_alerts() == []
 
 
-def test_ingest_resumes_without_rereading_or_doubling(spark, tmp_path, capsys):
+def test_ingest_resumes_without_rereading_or_doubling(spark, tmp_path, caplog):
     landing, table = tmp_path / "landing", f"{tmp_path}/table"
     landing.mkdir()
     (landing / "2025q2_form345.zip").write_bytes(complete_archive(trade("A", "1"), trade("B", "2")))
@@ -136,7 +136,7 @@ def test_ingest_resumes_without_rereading_or_doubling(spark, tmp_path, capsys):
         ("C", 3),
     ]
     assert sorted(row.file_name[:6] for row in rejects_beside(spark, table).read().collect()) == ["2025q3", "2025q4"]
-    assert capsys.readouterr().err.count("not_zip") == 2
+    assert all(f"not loaded: {quarter}_form345.zip" in caplog.text for quarter in ("2025q3", "2025q4"))
 
 
 def test_a_live_job_runs_from_the_command_line(spark, data_dir, tmp_path):

@@ -5,11 +5,12 @@ import random
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
 
-from filingworks.scratch import materialize, scratch_path
+from filingworks.scratch import materialize, materialized, scratch_path
 from filingworks.sources.csv_files import read_csv, write_csv
 from filingworks.sources.stored import StoredTable
 
@@ -71,6 +72,14 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(table, rows):
     assert all("snapshot" in file for file in table.read().inputFiles())
 
 
+def test_many_upserts_are_compacted_along_the_way(table, rows, monkeypatch):
+    monkeypatch.setattr("filingworks.sources.stored._MAX_LOADS_TO_MERGE", 2)
+    for value in range(3):
+        table.upsert(rows(a=value))
+    assert content(table) == [("a", 2)]
+    assert all("snapshot" in file for file in table.read().inputFiles())
+
+
 def test_a_write_that_did_not_finish_is_ignored_and_can_be_repeated(table, rows):
     table.insert_absent(rows(a=1))
     table.insert_absent(rows(b=1))
@@ -107,6 +116,15 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_table_for_one_block_is_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with materialized(spark.range(5)) as passing:
+        files = [Path(urlparse(file).path) for file in passing.inputFiles()]
+        assert passing.count() == 5
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
