@@ -29,7 +29,7 @@ def abnormal_returns(
             f"greatest(date_sub(price_date, {max_wait_days:d}), date_add(lag(price_date) {BY_DAY}, 1)) AS next_from",
         )
     )
-    market = series.groupBy("price_date").agg(*named(market_change="avg(change)"))
+    market = materialize(series.groupBy("price_date").agg(*named(market_change="avg(change)")))
     # One array per symbol, no longer than the calendar, lets events be expanded to steps without a shuffle.
     histories = (
         lookup(series, market, ["price_date"])

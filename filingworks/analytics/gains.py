@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
-from filingworks.operators.keyed import lookup
+from filingworks.operators.keyed import salted_lookup, salts_in_use
 from filingworks.operators.ordered import OrderedGroups
 from filingworks.plans.ledger import attributable_trades, ledger_from, open_market_trades
 from filingworks.scratch import materialize
@@ -25,6 +25,7 @@ def short_swings(trades: DataFrame, window_days: int = 182) -> DataFrame:
     trades = materialize(trades.select(*_TRADE))
     day = [*_POSITION, "trans_date"]
     days = trades.groupBy(*day).agg(
+        salts_in_use("src_pos"),
         *named(
             n_purchases="count_if(trans_code = 'P')",
             cheapest="min(struct(trans_pricepershare AS price, src_pos)) FILTER (WHERE trans_code = 'P')",
@@ -37,7 +38,7 @@ def short_swings(trades: DataFrame, window_days: int = 182) -> DataFrame:
     )
     swings = derive(days, n_nearby=f"sum(n_purchases) {nearby}", purchase=f"min(cheapest) {nearby}")
     return (
-        lookup(trades.where("trans_code = 'S'"), swings.where("best_sale > purchase.price"), day)
+        salted_lookup(trades.where("trans_code = 'S'"), swings.where("best_sale > purchase.price"), day, "src_pos")
         .where("trans_pricepershare > purchase.price")
         .selectExpr(
             "src_pos",

@@ -6,9 +6,11 @@ from filingworks.analytics.screens import owner_track_record
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.functions.fields import owner_roles
-from filingworks.operators.graph import bipartite_page_rank, connected_components, hops_from, modularity_communities
-from filingworks.operators.keyed import first_per_key, lookup
+from filingworks.operators.communities import modularity_communities
+from filingworks.operators.keyed import first_per_key, lookup, salted_lookup, salts_in_use
+from filingworks.operators.page_rank import bipartite_page_rank
 from filingworks.operators.pairs import member_pairs, with_overlap
+from filingworks.operators.traversal import connected_components, hops_from
 from filingworks.plans.filings import with_submission
 from filingworks.schemas import FILING_KEY
 from filingworks.scratch import materialize
@@ -51,10 +53,10 @@ def filing_groups(owners: DataFrame) -> DataFrame:
     listed = owners.where(non_blank("rptownercik"))
     joint = (
         listed.groupBy(*named(filing_hash="xxhash64(accession_number)"), *FILING_KEY)
-        .agg(*named(lowest="min(rptownercik)", highest="max(rptownercik)"))
+        .agg(salts_in_use("src_pos"), *named(lowest="min(rptownercik)", highest="max(rptownercik)"))
         .where("lowest < highest")
     )
-    ties = lookup(listed, joint, FILING_KEY, may_broadcast=False)
+    ties = salted_lookup(listed, joint, FILING_KEY, "src_pos")
     components = connected_components(ties.selectExpr("rptownercik AS a", "lowest AS b"))
 
     def with_group(rows: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def filing_groups(owners: DataFrame) -> DataFrame:
 
     members = with_group(listed.select("rptownercik").distinct())
     sizes = members.groupBy("group_cik").agg(*named(group_size="count(*)"))
-    filings = with_group(listed).groupBy("group_cik").agg(*named(group_filings="count(DISTINCT accession_number)"))
+    filed = with_group(listed.select("rptownercik", "accession_number").distinct())
+    filings = filed.groupBy("group_cik").agg(*named(group_filings="count(DISTINCT accession_number)"))
     described = lookup(members, sizes.join(filings, "group_cik"), ["group_cik"])
     return described.select("rptownercik", "group_cik", "group_size", "group_filings")
 

@@ -153,7 +153,8 @@ def missing_price_ranges(ledger: DataFrame, closes: DataFrame, screen: Screen =
         ledger.where(ledger.trans_date.isNotNull() & ~ledger.issuertradingsymbol.isin("", *_NO_SYMBOL))
         .groupBy(*TRADE_DAY)
         .agg(*named(n_trades="count(*)", largest_dollars="max(transdollars)"))
-        .join(screen.spans(closes), list(TRADE_DAY), "left_anti")
+        .join(screen.spans(closes), list(TRADE_DAY), "left")
+        .where("n_closes IS NULL")
         .withColumnRenamed("issuertradingsymbol", "symbol")
     )
     return (

@@ -55,7 +55,9 @@ def score_anomalies(ledger: DataFrame, closes: DataFrame) -> DataFrame:
         f"{name}_score": f"greatest(({name} - {name}_norm[0]) / greatest({name}_norm[1] - {name}_norm[0], {floor}D), 0)"
         for name, floor in _MIN_SPREAD.items()
     }
-    scored = lookup(measured, norms, _PEERS).select("src_pos", "accession_number", "transdollars", *named(**parts))
+    # Stored, the norms show Spark how small they are, and the trades need no shuffle to meet them.
+    compared = lookup(measured, materialize(norms), _PEERS)
+    scored = compared.select("src_pos", "accession_number", "transdollars", *named(**parts))
     highest = " ".join(f"WHEN {name}_score THEN '{name}'" for name in _MEASURES)
     return derive(
         scored,

@@ -50,22 +50,18 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def lookup(
-    facts: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner", may_broadcast: bool = True
-) -> DataFrame:
+def lookup(facts: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``facts``, in which a key may be very common, to ``entries``, in which it is not.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out
     of a shuffle and no later step relies on the join's partitioning. Neither holds for the
     usual case, a side that was just aggregated on the same key. Joining on a hash of the key as
-    well gives the join shuffles of its own, so that the split always applies.
-
-    Spark broadcasts a side instead if it is below the size limit. Forbid that for raw lines,
-    whose compressed files make them look a small fraction of their size.
+    well gives the join shuffles of its own, so that the split always applies. A side that Spark
+    finds to be below its size limit is broadcast instead.
     """
     hashed = f"hash({', '.join(key)}) AS _join_hash"
-    left, right = facts.selectExpr("*", hashed), entries.selectExpr("*", hashed)
-    return left.join(right if may_broadcast else right.hint("merge"), ["_join_hash", *key], how).drop("_join_hash")
+    joined = facts.selectExpr("*", hashed).join(entries.selectExpr("*", hashed), ["_join_hash", *key], how)
+    return joined.drop("_join_hash")
 
 
 def _salt(position: str) -> str:
@@ -87,7 +83,8 @@ def salted_lookup(
     from :func:`salts_in_use`; otherwise the facts' keys are read once more to find them.
     """
     if "_salts" not in entries.columns:
-        entries = lookup(entries, facts.groupBy(*key).agg(salts_in_use(position)), key, may_broadcast=False)
+        entries = lookup(entries, facts.groupBy(*key).agg(salts_in_use(position)).hint("merge"), key)
     copies = entries.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
     salted = facts.selectExpr("*", f"{_salt(position)} AS _salt")
-    return lookup(salted, copies, [*key, "_salt"], how, may_broadcast=False).drop("_salt")
+    # Compressed files make facts look a fraction of their size, and without the hint Spark might broadcast them.
+    return lookup(salted, copies.hint("merge"), [*key, "_salt"], how).drop("_salt")

@@ -3,8 +3,8 @@
 A plain window sends every row of a key to one task. Here the rows are cut into blocks, ranges
 of about equal size over the key and the order together, so that a large key spans many blocks.
 Each block is windowed alone and then corrected by what the earlier blocks carry into it. Only
-the rows at a boundary have anything to carry, so there are just a few carries per block, whatever
-the size of the data, and they are safe to broadcast.
+the key at a boundary has anything to carry, so there is at most one carry per shuffle partition,
+whatever the size of the data, and the carries are safe to broadcast.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,10 @@ _ALL_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Sort ``rows`` and number them from ``start`` in a new first column; the result stays sorted."""
+    """Sort ``rows`` and number them from ``start`` in a new first column; the result stays sorted.
+
+    Each partition numbers its own rows. Only the partitions' sizes are gathered, to shift those numbers.
+    """
     placed = checkpoint(
         derive(rows.orderBy(*order), _block="spark_partition_id()", _id="monotonically_increasing_id()")
     )
@@ -43,6 +46,7 @@ class OrderedGroups:
     blocks: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    partitioned_by_block: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
@@ -75,10 +79,12 @@ class OrderedGroups:
             return f"reverse(slice(reverse({array}), 1, {n:d}))"
 
         backwards = [f"{column} DESC" for column in (*self.key, *self.order)]
+        tail = f"sort_array(collect_list(struct(_from_end, {value} AS value)), false).value"
         tails = (
             top_per_key(self.blocks, ["_block"], backwards, n, "_from_end")
             .groupBy("_block", *self.key)
-            .agg(*named(_tail=f"sort_array(collect_list(struct(_from_end, {value} AS value)), false).value"))
+            .agg(*named(_tail=tail, _ends_block="min(_from_end) = 1"))
+            .where("_ends_block")
         )
         # Every cut is a sampled row, so no block before the last is empty and a key's blocks are consecutive.
         so_far = f"flatten(collect_list(_tail) {self._over_blocks(f'ROWS {n:d} PRECEDING')})"
@@ -86,9 +92,10 @@ class OrderedGroups:
         in_block = f"collect_list({value}) {self._over_rows(f'ROWS BETWEEN {n:d} PRECEDING AND 1 PRECEDING')}"
         whole = f"IF(_carried IS NULL, _own, {last_n('concat(_carried, _own)')})"
         blocks = derive(derive(self._with_carries(carries), _own=in_block), **{name: whole})
-        return replace(self, blocks=blocks.drop("_carried", "_own"))
+        return replace(self, blocks=blocks.drop("_carried", "_own"), partitioned_by_block=True)
 
     def _running(self, values: dict[str, str], running: str, per_block: str, merge: str) -> Self:
+        """Takes SQL templates: the window aggregate, the summary of a whole block, and how a carry is merged in."""
         summaries = self.blocks.groupBy("_block", *self.key).agg(
             *named(**{name: per_block.format(value=value) for name, value in values.items()})
         )
@@ -99,10 +106,14 @@ class OrderedGroups:
             for name, value in values.items()
         }
         blocks = derive(self._with_carries(carries.select("_block", *self.key, *earlier)), **whole)
-        return replace(self, blocks=blocks.drop(*earlier))
+        return replace(self, blocks=blocks.drop(*earlier), partitioned_by_block=True)
 
     def _with_carries(self, carries: DataFrame) -> DataFrame:
-        joined = self.blocks.join(F.broadcast(carries), ["_block", *self.key], "left")
+        blocks = self.blocks
+        if not self.partitioned_by_block:
+            # A window's own shuffle would hash the blocks, and so put several of a large key into one task.
+            blocks = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+        joined = blocks.join(F.broadcast(carries), ["_block", *self.key], "left")
         return joined.selectExpr(*dict.fromkeys([*self.blocks.columns, *carries.columns]))
 
     def _over_rows(self, frame: str) -> str:

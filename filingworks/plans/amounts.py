@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
-from filingworks.operators.keyed import first_per_key, lookup
+from filingworks.operators.keyed import first_per_key, salted_lookup, salts_in_use
 from filingworks.operators.ordered import OrderedGroups
 from filingworks.plans.cleaning import valued_trades
 from filingworks.sources.tables import RawTables
@@ -18,9 +18,9 @@ _POSITIONS_PER_PIECE = 1 << 20
 
 def with_first_seen(trades: DataFrame, batch: str = "src_quarter", position: str = "src_pos") -> DataFrame:
     """Add ``first_seen``: the lowest position in the batch, in any filing, of exactly the same amount."""
-    amount = [batch, "transdollars"]
-    firsts = trades.groupBy(*amount).agg(*named(first_seen=f"min({position})"))
-    return lookup(trades, firsts, amount, may_broadcast=False)
+    amount = ["transdollars", batch]
+    firsts = trades.groupBy(*amount).agg(salts_in_use(position), *named(first_seen=f"min({position})"))
+    return salted_lookup(trades, firsts, amount, position)
 
 
 def amount_groups(trades: DataFrame) -> DataFrame:

@@ -34,9 +34,10 @@ def line_fates(lines: FilingLines) -> DataFrame:
         .groupBy(*named(filing_hash="xxhash64(accession_number)"), *FILING_KEY)
         .agg(salts_in_use("src_pos"), *named(largest_pos="min(struct(-transdollars AS negated, src_pos)).src_pos"))
     )
-    complete = largest.join(missing_sides(lines).where("NOT no_submission AND NOT no_owner"), lines.key, "left_semi")
+    # Not a semi join: Spark may push one below the aggregation, onto all the lines of a giant filing.
+    complete = largest.join(missing_sides(lines), lines.key).where("NOT no_submission AND NOT no_owner")
     verdicts = complete.selectExpr(
-        "* EXCEPT (filing_hash)",
+        "* EXCEPT (filing_hash, no_submission, no_owner)",
         "min(src_quarter) OVER (PARTITION BY filing_hash, accession_number) AS loaded_in",
     )
     fate = """

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from filingworks.functions.expressions import derive, empty_for_null
 from filingworks.operators.keyed import first_per_key, lookup
+from filingworks.scratch import materialized
 from filingworks.sources.folders import finished_subfolders
 
 logger = logging.getLogger(__name__)
@@ -78,10 +79,14 @@ class StoredTable:
             self.append(marked.where("_deleted IS NOT TRUE"))
 
     def upsert_if_ahead(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Store each key's first row by the SQL sort terms ``order``, unless the stored row comes no later."""
-        offered = derive(self._conform(rows), _offered="true")
-        contest = offered.unionByName(derive(self.read(), _offered="false"))
-        self.upsert(first_per_key(contest, self.key, [*order, "_offered"]).where("_offered"))
+        """Store each key's first row by the SQL sort terms ``order``, unless the stored row comes no later.
+
+        Only the stored rows of the keys on offer take part, so a small batch does not shuffle the table.
+        """
+        with materialized(first_per_key(self._conform(rows), self.key, order)) as offers:
+            stored = self._match(self.read(), offers, "left_semi")
+            contest = derive(offers, _offered="true").unionByName(derive(stored, _offered="false"))
+            self.upsert(first_per_key(contest, self.key, [*order, "_offered"]).where("_offered"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
