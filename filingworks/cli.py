@@ -91,7 +91,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the archives that have landed since the last run into the report table."""
     job = ingest.ingest_job(spark, args.archives, args.table)
-    job.start(args.every).awaitTermination()
+    job.run(args.every)
     _maybe_compact(job.table, args)
 
 
@@ -120,7 +120,7 @@ def _show_prices(spark: SparkSession, args: Namespace) -> None:
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files that arrive in the raw tables."""
     job = _LIVE_JOBS[args.name](RawFeeds(spark, args.feeds), RawTables(spark, args.data or args.feeds), args.table)
-    job.start(args.every).awaitTermination()
+    job.run(args.every)
     _maybe_compact(job.table, args)
 
 

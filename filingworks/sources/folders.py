@@ -1,7 +1,7 @@
 """Questions about folders, asked of the same file systems that Spark reads and writes."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Unless told otherwise, a stream passes over a file that is dated a week before the newest it has seen.
 ANY_FILE_AGE = "36500d"
@@ -30,3 +30,9 @@ def finished_subfolders(spark: SparkSession, location: str) -> list[str]:
     """Names, in order, of the folders directly under ``location`` whose write ran to its end."""
     filesystem, pattern = hadoop_path(spark, f"{location}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or ())
+
+
+def listed_files(scan: DataFrame) -> list[str]:
+    """The addresses of the files that Spark has listed for a scan. ``inputFiles`` would fetch them one by one."""
+    sequences = getattr(scan.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    return sequences.unsafeWrapArray(scan._jdf.inputFiles()).mkString("\n").splitlines()

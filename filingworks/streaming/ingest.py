@@ -59,7 +59,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest = ingest_job(spark, landing, scratch_path(spark, "report"), files_per_batch=None)
     for archives in deliveries(RawTables(spark, data_dir).archives, "landed_at"):
         write_archive_folder(archives, landing)
-        ingest.catch_up()
+        ingest.run()
     return ingest.table.read().selectExpr("archive_id", "* EXCEPT (archive_id, line_no)")
 
 

@@ -58,5 +58,5 @@ def replay(job: StreamJob, *feeds: ReplayedFeed) -> DataFrame:
     for parts in zip(*(deliveries(feed.rows, feed.arrival) for feed in feeds)):
         for feed, part in zip(feeds, parts):
             part.write.mode("append").parquet(feed.folder)
-        sized.catch_up()
+        sized.run()
     return job.table.read()

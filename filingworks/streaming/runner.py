@@ -14,6 +14,7 @@ from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 
 FILES_PER_BATCH = 10_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # No line is ever too late, so state does not expire. Unless the session says otherwise, it is kept off the heap.
 _STATE_ON_DISK = {
@@ -72,9 +73,13 @@ class StreamJob:
         with _STARTING, _briefly(spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> None:
+        """Start the job and wait for its end."""
+        spark = self.stream.sparkSession
+        # Unless told otherwise, Spark looks up a batch's files with one task each; one per core does as well.
+        is_chosen = spark.conf.get(_LISTING_TASKS, None)
+        with _briefly(spark, {} if is_chosen else {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            self.start(every).awaitTermination()
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -38,7 +38,7 @@ def crash_after_writing(job):
         raise RuntimeError("power cut")
 
     with pytest.raises(Exception, match="power cut"):
-        replace(job, apply_batch=apply_and_crash).catch_up()
+        replace(job, apply_batch=apply_and_crash).run()
 
 
 def test_building_the_ledger_twice_leaves_the_same_rows(spark, data_dir, tmp_path):
@@ -89,7 +89,7 @@ def test_streams_survive_late_lines_and_a_batch_delivered_twice(spark, data_dir,
     crash_after_writing(LIVE_JOBS[name](feeds, tables, f"{tmp_path}/table"))
     land("src_pos % 2 = 1")
     resumed = LIVE_JOBS[name](feeds, tables, f"{tmp_path}/table")
-    resumed.catch_up()
+    resumed.run()
     assert_matches_spec(resumed.table.read(), data_dir, name)
 
 
@@ -105,7 +105,7 @@ def test_late_closes_raise_move_and_withdraw_an_alert(spark, tmp_path):
         spark.createDataFrame(rows, PRICES).write.mode("append").parquet(f"{data_dir}/ticker_prices.parquet")
 
     def current_alerts():
-        job.catch_up()
+        job.run()
         return [(row.base_close, row.alert_date.day) for row in job.table.read().collect()]
 
     land({8: 100.0, 13: 120.0})
@@ -124,7 +124,7 @@ def test_ingest_resumes_without_rereading_or_doubling(spark, tmp_path, caplog):
     (landing / "2025q3_form345.zip").write_bytes(b"cut off")
     job = ingest_job(spark, str(landing), table)
     crash_after_writing(job)
-    job.catch_up()
+    job.run()
 
     (landing / "2025q2_form345.zip").write_bytes(complete_archive(trade("changed-after-loading")))
     (landing / "2025q1_form345.zip").write_bytes(complete_archive(trade("A", "999"), trade("C", "3")))
