@@ -11,12 +11,17 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    columns: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, l1: float, l2: float, max_sweeps: int = 60
+    columns: Sequence[tuple[np.ndarray, np.ndarray]],
+    labels: np.ndarray,
+    l1: Sequence[float],
+    l2: float,
+    max_sweeps: int = 60,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias of least log loss plus elastic-net penalty, by coordinate descent.
+    """The non-negative weights and the bias of least log loss plus elastic-net penalty, by coordinate descent.
 
-    A column is given as the rows in which it is not zero and its values there. The bias is drawn
-    towards even odds by one imagined example, so that it stays finite when all labels are alike.
+    A column is given as the rows in which it is not zero and its values there, and has its own
+    ``l1``. The bias is drawn towards even odds by one imagined example, so that it stays finite
+    when all labels are alike.
     """
     weights, bias = np.zeros(len(columns)), float(np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
     logits = np.full(len(labels), bias)
@@ -26,7 +31,7 @@ def fit_logistic(
             chances = sigmoid(logits[rows])
             curvature = (chances * (1 - chances)) @ values**2 + 1e-6
             aim = curvature * weights[number] - (chances - labels[rows]) @ values
-            best = np.sign(aim) * max(abs(aim) - l1, 0) / (curvature + l2)
+            best = max(aim - l1[number], 0) / (curvature + l2)
             # Newton's step overshoots where the loss is nearly flat.
             change = min(max(best - weights[number], -1), 1)
             weights[number] += change

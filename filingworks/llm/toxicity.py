@@ -3,6 +3,7 @@
 One linear model per category reads a text's terms and the probabilities of the categories before
 it. In training those probabilities are out of fold: they come from models that neither saw the
 document nor chose their terms with it, so a later model trusts them no more than new texts deserve.
+No weight is negative, so there are no harmless words with which to offset abuse.
 """
 
 import re
@@ -85,7 +86,7 @@ class _TermCounts(NamedTuple):
 
 
 class Link(NamedTuple):
-    """One category's model. Its context is the text's length and the probabilities of the earlier categories."""
+    """One category's model. Its context is the text's brevity and the probabilities of the earlier categories."""
 
     term_weights: np.ndarray
     context_weights: np.ndarray
@@ -98,8 +99,8 @@ class Link(NamedTuple):
 
 
 def _first_context(n_words: np.ndarray) -> np.ndarray:
-    """Length, by which a model can discount terms that any long text has; near 0 for a typical text."""
-    return np.log((n_words[:, None] + 100) / 400)
+    """Brevity, by which a model can discount terms that any long text has; near 0 for a typical text."""
+    return np.log(400 / (n_words[:, None] + 100))
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +193,7 @@ class ChainTrainer:
     n_folds: int = 4
     n_terms: int = 300
     l1: float = 0.3
-    l2: float = 0.01
+    l2: float = 0.1
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -250,11 +251,13 @@ class ChainTrainer:
         vocabulary: pd.Index,
         chosen: pd.Series,
     ) -> Link:
-        """Fit one model on the texts flagged in ``training``, with the ``chosen`` terms and all of the context."""
+        """Fit one model on the texts flagged in ``training``, with all of the context and few ``chosen`` terms."""
         numbers, rows = vocabulary.get_indexer(chosen), offsets_of(training)[found.texts]
         entries = np.flatnonzero(training[found.texts])
         by_term = pd.Series(entries).groupby(found.terms[entries]).indices
-        columns = [(rows[own], np.log2(1 + found.counts[own])) for own in (entries[by_term[term]] for term in numbers)]
-        columns += [(np.arange(len(values)), values) for values in context[training].T]
-        weights, bias = fit_logistic(columns, labels[training], self.l1, self.l2)
-        return Link(np.bincount(numbers, weights[: len(numbers)], len(vocabulary)), weights[len(numbers) :], bias)
+        columns = [(np.arange(len(values)), values) for values in context[training].T]
+        columns += [(rows[own], np.log2(1 + found.counts[own])) for own in (entries[by_term[term]] for term in numbers)]
+        penalties = [0] * context.shape[1] + [self.l1] * len(numbers)
+        weights, bias = fit_logistic(columns, labels[training], penalties, self.l2)
+        context_weights, term_weights = np.split(weights, [context.shape[1]])
+        return Link(np.bincount(numbers, term_weights, len(vocabulary)), context_weights, bias)
