@@ -86,9 +86,10 @@ class _Examples:
 
 @dataclass(frozen=True)
 class DecisionList:
-    """Rules that reject a document, in order. A document that fits none is kept."""
+    """Learned rules that reject a document, in order, after a fixed ``base_rule`` in Spark SQL."""
 
     rules: tuple[tuple[Threshold, ...], ...] = ()
+    base_rule: str = BASE_RULE
 
     @classmethod
     def learn(
@@ -126,6 +127,7 @@ class DecisionList:
         docs: DataFrame,
         labels: DataFrame,
         label_column: str = "quality",
+        base_rule: str = BASE_RULE,
         sample_size: SampleSize = SampleSize(),
         id_column: str = "doc_id",
         text_column: str = "text",
@@ -133,13 +135,14 @@ class DecisionList:
     ) -> Self:
         """:meth:`learn` from a sample of at most ``sample_size``, in which label 0 marks a bad document.
 
-        Without examples of both kinds there are no rules.
+        The base rule covers its examples first. Without others of both kinds, no rules are learned.
         """
         sample = labelled_sample(docs, labels, [label_column], sample_size, id_column, text_column)
         names = ["n_words", *RATIOS]
-        table = with_statistics(sample).selectExpr(*names, "labels[0] = 0 AS bad").toArrow()
+        table = with_statistics(sample).where(f"NOT ({base_rule})").selectExpr(*names, "labels[0] = 0 AS bad").toArrow()
         table = table.sort_by([(name, "ascending") for name in table.column_names])
-        return cls.learn({name: table[name].to_numpy() for name in names}, table["bad"].to_numpy(), **limits)
+        learned = cls.learn({name: table[name].to_numpy() for name in names}, table["bad"].to_numpy(), **limits)
+        return cls(learned.rules, base_rule)
 
     @property
     def sql(self) -> str:
@@ -147,11 +150,11 @@ class DecisionList:
         cases = (f"WHEN {' AND '.join(part.sql for part in rule)} THEN {n}" for n, rule in enumerate(self.rules, 1))
         return f"CASE {' '.join(cases)} END" if self.rules else "CAST(NULL AS INT)"
 
-    def apply(self, docs: DataFrame, text_column: str = "text", base_rule: str = BASE_RULE) -> DataFrame:
+    def apply(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add the text statistics, ``base_failed``, ``kept`` and ``rule_no``, the first learned rule that fits.
 
-        A document is kept if neither ``base_rule`` nor a learned rule fits. A null or empty text
+        A document is kept if neither the base rule nor a learned rule fits. A null or empty text
         has no words and so fails the default base rule.
         """
-        judged = derive(with_statistics(docs, text_column), base_failed=base_rule, rule_no=self.sql)
+        judged = derive(with_statistics(docs, text_column), base_failed=self.base_rule, rule_no=self.sql)
         return derive(judged, kept="NOT base_failed AND rule_no IS NULL")

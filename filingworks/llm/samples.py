@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingworks.llm.batches import text_of
+from filingworks.operators.keyed import first_per_key
 from filingworks.scratch import materialize
 
 
@@ -36,7 +37,7 @@ def labelled_sample(
     """A stored sample of whole texts: ``text`` and ``labels``, an array of 0 or 1 per label column.
 
     Label rows with a null id or label are not used. A document or text that is labelled more
-    than once counts once, with the highest of each label.
+    than once counts once, with the highest of each label. An id with several texts has the highest.
     """
     names = [f"label_{number}" for number in range(len(label_columns))]
     flags = [(F.col(column).cast("int") != 0).cast("int") for column in label_columns]
@@ -45,7 +46,8 @@ def labelled_sample(
     chosen = F.broadcast(lowest_hashes(known, "id", size.documents))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
     sample = materialize(
-        texts.groupBy(text_of("text").alias("text"))
+        first_per_key(texts, ["id"], ["text DESC"])
+        .groupBy(text_of("text").alias("text"))
         .agg(*highest)
         .where(F.octet_length("text") <= size.text_bytes)
         .select("text", F.array(*names).alias("labels"))
