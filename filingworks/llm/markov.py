@@ -80,6 +80,7 @@ class RandomnessModel:
         """Count the transitions of all rows of ``sample`` and ``is_random``, leaving out null and empty ones.
 
         Only the counts, two per pair of states at most, reach the driver. Without samples every ratio is 0.
+        A repeated character, as in a ruled line or a placeholder, never speaks for randomness.
         """
         steps = samples.where("sample <> '' AND is_random IS NOT NULL").select(
             F.col("is_random").cast("boolean"), F.explode(_transitions(F.col("sample"))).alias("transition")
@@ -88,7 +89,9 @@ class RandomnessModel:
         for is_random, transition, count in steps.groupBy("is_random", "transition").count().collect():
             counts[is_random][transition] = count
         pairs = zip(_log_probabilities(counts[True]), _log_probabilities(counts[False]))
-        return cls(tuple(round(random - ordinary, 4) for random, ordinary in pairs))
+        ratios = [round(random - ordinary, 4) for random, ordinary in pairs]
+        ratios[:: _N_STATES + 1] = [min(ratio, 0) for ratio in ratios[:: _N_STATES + 1]]
+        return cls(tuple(ratios))
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """How much likelier, in nats, a token is as a random string than as an identifier."""
@@ -109,8 +112,7 @@ def labelled_samples(spark: SparkSession, words: Sequence[str] = (), n_per_style
     """Training rows of ``sample`` and ``is_random``, for those who have no labelled findings of their own.
 
     The random ones are hashes in the usual encodings of keys. The ordinary ones join ``CODE_WORDS``
-    and, as often, the corpus's own ``words`` in the usual styles of names, paths and versions,
-    or are rules and placeholders of one repeated character.
+    and, as often, the corpus's own ``words`` in the usual styles of names, paths and versions.
     """
     code, prose = (F.split(F.lit(" ".join(pool)), " ") for pool in (CODE_WORDS, words or CODE_WORDS))
     pools = spark.range(n_per_style).withColumn("pool", F.when(F.expr("id % 2 = 0"), code).otherwise(prose))
@@ -139,7 +141,6 @@ def labelled_samples(spark: SparkSession, words: Sequence[str] = (), n_per_style
             "concat_ws('/', '', a, b, c)",
             "concat_ws('-', a, b, IF(length(c) % 2 = 0, c, right(digits, 4)))",
             "IF(length(a) % 2 = 0, digits, concat(right(digits, 4), '-', left(digits, 2), '-', a, right(digits, 1)))",
-            "repeat(substring('-_/+xX0', 1 + pmod(hash(a), 7), 1), 4)",
         ),
     }
     rows = (f"struct({style} AS sample, {label} AS is_random)" for label in styles for style in styles[label])
