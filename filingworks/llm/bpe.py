@@ -32,9 +32,9 @@ from filingworks.llm.ragged import (
 )
 
 _NO_RANK = np.iinfo(np.int32).max
-# Merging in arrays takes one pass per merge, so longer pieces go through a heap, and are not cached.
-_LONG_PIECE_BYTES = 96
-_CACHED_PIECES = 200_000
+# Merging in arrays takes one pass per merge, so longer pieces go through a heap.
+_LONG_PIECE_BYTES = 128
+_CACHED_PIECE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -158,7 +158,9 @@ class _Encoder:
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self.known_pieces) + np.arange(len(new))
         ids = pa.concat_arrays([self.known_ids, self.vocabulary.merge(distinct.take(new))])
-        common = new[np.bincount(codes)[new] > 1][: _CACHED_PIECES - len(self.known_pieces)]
+        common = new[np.bincount(codes)[new] > 1]
+        room = _CACHED_PIECE_BYTES - self.known_pieces.total_values_length
+        common = common[pc.binary_length(distinct).to_numpy()[common].cumsum() <= room]
         self.known_pieces = pa.concat_arrays([self.known_pieces, distinct.take(common)])
         self.known_ids = pa.concat_arrays([self.known_ids, ids.take(rows[common])])
         return ids.take(rows[codes])

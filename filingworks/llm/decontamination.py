@@ -133,9 +133,11 @@ class _ItemIndex:
             item, ids = self.items[number]
             budget, found = self._budget(item), []
             for start, stop in _merged({place - budget for place in aligned}, len(item) + 2 * budget):
-                distance, end = least_edit_distance(item, text[start:stop])
-                found.append((distance, start + end))
-            distance, end = min(found)
+                # A phrase that many items have hits them all, but few of them have their other symbols nearby.
+                if sum(map(set(text[start:stop]).__contains__, item)) >= len(item) - budget:
+                    distance, end = least_edit_distance(item, text[start:stop])
+                    found.append((distance, start + end))
+            distance, end = min(found, default=(budget + 1, 0))
             if distance <= budget:
                 yield from ((item_id, distance, len(item), end) for item_id in ids)
 
