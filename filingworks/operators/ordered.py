@@ -19,7 +19,6 @@ from filingworks.operators.keyed import top_per_key
 from filingworks.scratch import checkpoint
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_ALL_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -46,13 +45,19 @@ class OrderedGroups:
     blocks: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    last_keys: DataFrame
     partitioned_by_block: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
-        """Cut ``rows`` into blocks. The cuts come from a sample, so a checkpoint fixes them."""
-        ranged = rows.repartitionByRange(*key, *order)
-        return cls(checkpoint(derive(ranged, _block="spark_partition_id()")), key, order)
+        """Cut ``rows`` into blocks. The cuts come from a sample, so a checkpoint fixes them.
+
+        Every cut is a sampled row, so no block before the last is empty and a key's blocks are
+        consecutive. Only the last key of a block can therefore carry, and only into the next.
+        """
+        blocks = checkpoint(derive(rows.repartitionByRange(*key, *order), _block="spark_partition_id()"))
+        last_keys = blocks.groupBy("_block").agg(*named(_last=f"max(struct({', '.join(key)}))"))
+        return cls(blocks, key, order, last_keys.select("_block", "_last.*"))
 
     @property
     def rows(self) -> DataFrame:
@@ -86,7 +91,6 @@ class OrderedGroups:
             .agg(*named(_tail=tail, _ends_block="min(_from_end) = 1"))
             .where("_ends_block")
         )
-        # Every cut is a sampled row, so no block before the last is empty and a key's blocks are consecutive.
         so_far = f"flatten(collect_list(_tail) {self._over_blocks(f'ROWS {n:d} PRECEDING')})"
         carries = tails.selectExpr("_block + 1 AS _block", *self.key, f"{last_n(so_far)} AS _carried")
         in_block = f"collect_list({value}) {self._over_rows(f'ROWS BETWEEN {n:d} PRECEDING AND 1 PRECEDING')}"
@@ -96,11 +100,12 @@ class OrderedGroups:
 
     def _running(self, values: dict[str, str], running: str, per_block: str, merge: str) -> Self:
         """Takes SQL templates: the window aggregate, the summary of a whole block, and how a carry is merged in."""
-        summaries = self.blocks.groupBy("_block", *self.key).agg(
+        ending = self.blocks.join(F.broadcast(self.last_keys), ["_block", *self.key], "left_semi")
+        summaries = ending.groupBy("_block", *self.key).agg(
             *named(**{name: per_block.format(value=value) for name, value in values.items()})
         )
-        earlier = {f"_{name}": f"{running.format(value=name)} {self._over_blocks(_ALL_EARLIER)}" for name in values}
-        carries = derive(summaries, _continues=f"row_number() {self._over_blocks()} > 1", **earlier).where("_continues")
+        earlier = {f"_{name}": f"{running.format(value=name)} {self._over_blocks(_SO_FAR)}" for name in values}
+        carries = derive(derive(summaries, **earlier), _block="_block + 1")
         whole = {
             name: merge.format(own=f"{running.format(value=value)} {self._over_rows(_SO_FAR)}", carried=f"_{name}")
             for name, value in values.items()
