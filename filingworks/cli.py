@@ -19,7 +19,6 @@ from filingworks.plans.ledger import build_ledger
 from filingworks.plans.staging import stage_archives
 from filingworks.scratch import clear_scratch
 from filingworks.session import build_session
-from filingworks.sources.archives import read_archive_folder
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 from filingworks.streaming import alerts, filings, ingest
@@ -40,6 +39,7 @@ _OPTIONS = {
     "archives": {"help": "folder of quarterly zip files"},
     "csv": {"help": "new folder for the CSV report"},
     "table": {"help": "folder of the stored table, created if absent"},
+    "rejects": {"help": "folder of a table for what the load leaves out; by default beside --table, or not kept"},
     "data": {"help": "folder of the raw Parquet tables"},
     "feeds": {"help": "folder of raw tables that receive new Parquet files"},
     "pages": {"help": "Parquet table of fetched listing pages, which choose the default quarter"},
@@ -75,6 +75,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         table_location=args.table,
         pages=pages,
         title_prefixes=args.title_prefix or (),
+        rejects_location=args.rejects,
     )
 
 
@@ -89,15 +90,15 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load the archives that have landed since the last run into the report table."""
+    """Load the archives that have landed, or were fetched again, since the last run into the report table."""
     job = ingest.ingest_job(spark, args.archives, args.table)
     job.run(args.every)
     _maybe_compact(job.table, args)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
-    """Unpack archives into the raw tables that the analyses read."""
-    stage_archives(read_archive_folder(spark, args.archives), args.data)
+    """Add the archives that are new since the last run to the raw tables that the analyses read."""
+    stage_archives(spark, args.archives, args.data)
 
 
 def _load_prices(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
         return command
 
-    add("report", _report, "archives csv", "quarter first-day last-day table pages title-prefix")
+    add("report", _report, "archives csv", "quarter first-day last-day table rejects pages title-prefix")
     add("legacy-report", _legacy_report, "archives csv table", "quarter")
     add("backfill", _backfill, "archives table", "compact")
     add("ingest", _ingest, "archives table", "every compact")
@@ -189,7 +190,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         args.action(spark, args)
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
         parser.error(str(error))
     finally:
         clear_scratch(spark)

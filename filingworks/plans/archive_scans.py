@@ -12,7 +12,7 @@ from filingworks.plans.cleaning import valued_trades
 from filingworks.schemas import FOOTNOTE_MARK, TRANSACTION_FIELDS
 from filingworks.scratch import checkpoint, scratch_path
 from filingworks.sources.archives import read_archive_folder
-from filingworks.sources.members import IS_SHORT, MEMBER_FIELDS, member_lines, member_records
+from filingworks.sources.members import MEMBER_FIELDS, member_lines, member_records
 from filingworks.sources.tables import RawTables
 from filingworks.sources.unzip import MEMBERS, OWNER_MEMBER, SUBMISSION_MEMBER, TRANSACTION_MEMBER, inspect, unpack
 
@@ -96,7 +96,7 @@ def zip_member_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def tsv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty field of every full-width line under its header's name, also in columns that loads ignore."""
-    lines = scan_lines(RawTables(spark, data_dir).archives).where(f"NOT ({IS_SHORT})")
+    lines = scan_lines(RawTables(spark, data_dir).archives).where("NOT is_short")
     places = lines.selectExpr("*", "posexplode(names) AS (index, column_name)")
     fields = derive(places, place="index + 1", field_text="get(fields, index)").where("field_text <> ''")
     return fields.select("archive_id", "member_name", "line_no", "place", "column_name", "field_text")
@@ -120,7 +120,7 @@ def ragged_line_audit(spark: SparkSession, data_dir: str, rejects_location: str
         "fields[0] AS first_field",
         "size(names) AS expected_fields",
         "size(fields) AS actual_fields",
-        f"IF({IS_SHORT}, 'short', 'long') AS fault",
+        "IF(is_short, 'short', 'long') AS fault",
     )
 
 

@@ -1,52 +1,188 @@
-"""From zip archives to the raw tables, so that every analysis can run on downloaded data."""
+"""From zip archives to the raw tables, run by run, so that every analysis can work on downloaded data.
 
+The raw tables match lines by quarter, not by archive. So within a quarter a filing is taken whole
+from one archive: the first that has a trade, a submission line and an owner line for it, or else
+the first with any line. The result doesn't depend on which archives came in which run.
+"""
+
+from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filingworks import schemas
 from filingworks.catalog import job
-from filingworks.operators.keyed import first_per_key, lookup
+from filingworks.functions.days import parse_day
+from filingworks.functions.expressions import derive, is_blank, named, non_blank
+from filingworks.operators.keyed import lookup
 from filingworks.operators.ordered import number_rows
-from filingworks.plans.archive_rejects import rejects_table, short_lines, unsound_archives, warn_of_skipped
+from filingworks.plans.archive_rejects import (
+    as_rejects,
+    rejects_table,
+    short_lines,
+    unsound_archives,
+    warn_of_skipped,
+)
+from filingworks.plans.cleaning import trade_lines
 from filingworks.plans.ledger import ledger_from
-from filingworks.scratch import materialize, scratch_path
-from filingworks.sources.members import archive_lines, member_lines, unpacked
-from filingworks.sources.tables import FilingLines, RawTables
-
-
-def _write_raw_tables(lines: FilingLines, data_dir: str) -> None:
-    tables = {
-        "nonderiv_trans": (lines.transactions, schemas.TRANSACTIONS),
-        "submissions": (lines.submissions, schemas.SUBMISSIONS),
-        "reporting_owners": (lines.owners, schemas.OWNERS),
-    }
-    mentions = [records.select("archive_id", *schemas.FILING_KEY) for records, _ in tables.values()]
-    sources = materialize(first_per_key(reduce(DataFrame.union, mentions), schemas.FILING_KEY, ["archive_id"]))
-    for name, (records, schema) in tables.items():
-        columns = [column for column in schema.names if column in records.columns]
-        kept = lookup(records, sources, lines.key, "left_semi").selectExpr("archive_id", "line_no", *columns)
-        numbered = number_rows(kept, ["src_quarter", "archive_id", "line_no"], "src_pos")
-        numbered.selectExpr("src_pos", *columns).write.parquet(f"{data_dir}/{name}.parquet")
-
-
-def stage_archives(archives: DataFrame, data_dir: str) -> None:
-    """Write the three raw line tables, and a table of rejects, under a ``data_dir`` that does not have them yet.
-
-    The raw tables match lines by quarter, not by archive. So a filing that is in several of a
-    quarter's archives is taken only from the one with the lowest id, and a second download
-    doubles nothing. Footnote marks are not kept.
+from filingworks.scratch import materialized, scratch_path
+from filingworks.sources.archives import (
+    ORDER_TYPE,
+    list_archives,
+    with_archive_order,
+    with_zip_bytes,
+    write_archive_folder,
+)
+from filingworks.sources.members import PUBLISHED_FIELDS, full_lines, parsed, tab_joined
+from filingworks.sources.stored import StoredTable
+from filingworks.sources.tables import RawTables, staged_table
+from filingworks.sources.unzip import MEMBERS, SOUND
+
+_MEMBER_OF_TABLE = dict(zip(schemas.LINE_TABLES, MEMBERS))
+_SOURCE = f"""
+    src_quarter STRING, accession_number STRING, archive_id BIGINT, archive_order {ORDER_TYPE}, is_complete BOOLEAN"""
+_ARCHIVE = "archive_id BIGINT, archive_no BIGINT, status STRING, landed_at TIMESTAMP"
+
+
+def _offers(records: dict[str, DataFrame]) -> DataFrame:
+    """Per archive and filing with any line, whether it has all that a ledger needs."""
+    key = ["archive_id", "archive_order", *schemas.FILING_KEY]
+    kinds = {**records, "trade": trade_lines(records["nonderiv_trans"])}
+    mentions = reduce(DataFrame.union, (rows.selectExpr(*key, f"'{kind}' AS kind") for kind, rows in kinds.items()))
+    return mentions.groupBy(*key).agg(*named(is_complete=" AND ".join(f"bool_or(kind = '{kind}')" for kind in kinds)))
+
+
+@dataclass(frozen=True)
+class Staging:
+    """The staged ``tables`` by name, each filing's archive in ``sources``, the ``archives`` seen, and ``rejects``."""
+
+    tables: dict[str, StoredTable]
+    sources: StoredTable
+    archives: StoredTable
+    rejects: StoredTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The tables under ``data_dir``."""
+        return cls(
+            {name: staged_table(spark, data_dir, name) for name in schemas.LINE_TABLES},
+            StoredTable(spark, f"{data_dir}/filing_sources", StructType.fromDDL(_SOURCE), schemas.FILING_KEY),
+            StoredTable(spark, f"{data_dir}/staged_archives", StructType.fromDDL(_ARCHIVE), ["archive_id"]),
+            rejects_table(spark, f"{data_dir}/rejects"),
+        )
+
+    def pending(self, archives: DataFrame) -> DataFrame:
+        """Those of ``archives`` that no run has finished, or that were unsound and have landed anew."""
+        done = self.archives.read().where("status IS NOT NULL").selectExpr("struct(*) AS done")
+        same = f"archive_id = done.archive_id AND (done.status = '{SOUND}' OR landed_at = done.landed_at)"
+        return archives.join(done, F.expr(same), "left_anti")
+
+    def add(self, archives: DataFrame) -> None:
+        """Stage pending archives. Every step can be repeated, and only the last gives them their status."""
+        with parsed(archives) as members:
+            numbers = self._numbered(members.select("archive_id").distinct())
+            lines = {name: full_lines(members, member) for name, member in _MEMBER_OF_TABLE.items()}
+            records = {name: rows.where(non_blank("accession_number")) for name, rows in lines.items()}
+            offers = _offers(records)
+            self.sources.upsert_if_ahead(offers, ["is_complete DESC", "archive_order"])
+            chosen = self.sources.read(near=offers).selectExpr(*schemas.FILING_KEY, "archive_id AS source_id")
+            with materialized(chosen) as sources:
+                judged = {name: lookup(rows, sources, schemas.FILING_KEY) for name, rows in records.items()}
+                for name, table in self.tables.items():
+                    self._withdraw_superseded(name, sources)
+                    kept = lookup(judged[name].where("archive_id = source_id"), numbers, ["archive_id"])
+                    table.insert_absent(derive(kept, src_pos="shiftleft(archive_no, 32) + line_no"), by=["archive_id"])
+
+                left_out = [unsound_archives(members), short_lines(members)]
+                for name in self.tables:
+                    left_out.append(_rejects(lines[name].where(is_blank("accession_number")), "blank_accession"))
+                    left_out.append(_rejects(judged[name].where("archive_id <> source_id"), "superseded"))
+                self._withdraw_rejections(members)
+                self.rejects.insert_absent(reduce(DataFrame.union, left_out))
+            warn_of_skipped(unsound_archives(members))
+            self.archives.upsert(
+                members.select("archive_id", "status", "landed_at").distinct().join(numbers, "archive_id")
+            )
+
+    def _numbered(self, ids: DataFrame) -> DataFrame:
+        """Give each archive a lasting ``archive_no``, from which its lines get their positions without a sort."""
+        start = self.archives.read().selectExpr("coalesce(max(archive_no), 0) + 1").first()[0]
+        new = number_rows(self.archives.absent(ids), ["archive_id"], "archive_no", start)
+        self.archives.append(derive(new, status="NULL", landed_at="NULL"))
+        return self.archives.read().select("archive_id", "archive_no")
+
+    def _withdraw_rejections(self, members: DataFrame) -> None:
+        """Forget that earlier files at the paths of these archives were unsound."""
+        if "file_path" in members.columns and self.rejects.exists():
+            paths = members.select("file_path").distinct()
+            self.rejects.upsert(self.rejects.read("line_no IS NULL").join(paths, "file_path"), delete_where="true")
+
+    def _withdraw_superseded(self, name: str, sources: DataFrame) -> None:
+        """Move the stored lines of filings that now come from another archive to the rejects."""
+        table, member = self.tables[name], _MEMBER_OF_TABLE[name]
+        if not table.exists():
+            return
+        stored = lookup(table.read(near=sources, by=schemas.FILING_KEY), sources, schemas.FILING_KEY)
+        with materialized(stored.where("archive_id <> source_id")) as outdated:
+            if not outdated.isEmpty():
+                described = derive(outdated, member_name=f"'{member}'", line_text=tab_joined(PUBLISHED_FIELDS[member]))
+                self.rejects.insert_absent(_rejects(described, "superseded"))
+                table.upsert(outdated, delete_where="true")
+
+
+def _rejects(lines: DataFrame, reason: str) -> DataFrame:
+    return as_rejects(derive(lines, reason=f"'{reason}'"))
+
+
+def stage_archives(spark: SparkSession, archives: str | DataFrame, data_dir: str) -> Staging:
+    """Add the archives, a folder or a table of them, that the raw line tables under ``data_dir`` don't have yet.
+
+    Archives of earlier runs are not opened again, and a run that finds no others writes nothing.
+    Unsound archives, short lines, lines without an accession number and lines that another
+    archive supersedes go to the rejects.
     """
-    rejects = rejects_table(archives.sparkSession, f"{data_dir}/rejects")
-    with unpacked(archives) as blocks:
-        _write_raw_tables(archive_lines(blocks), data_dir)
-        rejects.insert_absent(unsound_archives(blocks).union(short_lines(member_lines(blocks))))
-        warn_of_skipped(unsound_archives(blocks))
+    staging = Staging.at(spark, data_dir)
+    if isinstance(archives, str):
+        with materialized(staging.pending(list_archives(spark, archives))) as pending:
+            if not pending.isEmpty():
+                staging.add(with_zip_bytes(pending, archives))
+    elif not (pending := staging.pending(with_archive_order(archives))).isEmpty():
+        staging.add(pending)
+    return staging
+
+
+@job
+def archive_staging(
+    spark: SparkSession, data_dir: str, first_run_before: str = "2025-08-01", location: str | None = None
+) -> DataFrame:
+    """Stage the archives that landed before a day, then all, then all again, and list every staged line."""
+    archives, folder = RawTables(spark, data_dir).archives, scratch_path(spark, "archives")
+    location = location or scratch_path(spark, "staged")
+    is_early = f"landed_at < TIMESTAMP '{parse_day(first_run_before)} 00:00:00Z'"
+    for landed in (archives.where(is_early), archives.where(f"NOT {is_early}")):
+        write_archive_folder(landed, folder)
+        stage_archives(spark, folder, location)
+    listings = (
+        table.read().selectExpr(
+            f"'{name}' AS table_name",
+            "src_quarter",
+            "archive_id",
+            "line_no",
+            "accession_number",
+            "src_pos",
+            f"{tab_joined(PUBLISHED_FIELDS[_MEMBER_OF_TABLE[name]])} AS field_text",
+        )
+        for name, table in stage_archives(spark, folder, location).tables.items()
+    )
+    return reduce(DataFrame.union, listings)
 
 
 @job
 def archive_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the zip archives as raw tables and build the ledger of all their trades, not just one per filing."""
     staged = scratch_path(spark, "staged")
-    stage_archives(RawTables(spark, data_dir).archives, staged)
+    stage_archives(spark, RawTables(spark, data_dir).archives, staged)
     return ledger_from(spark, staged)

@@ -105,8 +105,9 @@ def raw_line_schema(fields: Iterable[str]) -> StructType:
 
 
 TRANSACTIONS = raw_line_schema(RAW_TRANSACTION_FIELDS)
-SUBMISSIONS = raw_line_schema(["accession_number", *SUBMISSION_FIELDS])
+SUBMISSIONS = raw_line_schema(["accession_number", "filing_date", "period_of_report", *ISSUER_FIELDS[1:]])
 OWNERS = raw_line_schema(["accession_number", *OWNER_FIELDS])
+LINE_TABLES = {"nonderiv_trans": TRANSACTIONS, "submissions": SUBMISSIONS, "reporting_owners": OWNERS}
 PRICES = typed_schema(["symbol", "price_date", "close_price", "src_pos"])
 ARCHIVES = typed_schema(["archive_id", "file_name", "src_quarter", "landed_at", "zip_bytes"])
 PAGES = typed_schema(["page_id", "url", "html", "fetched_at"])

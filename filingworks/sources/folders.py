@@ -1,7 +1,7 @@
 """Questions about folders, asked of the same file systems that Spark reads and writes."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Unless told otherwise, a stream passes over a file that is dated a week before the newest it has seen.
 ANY_FILE_AGE = "36500d"
@@ -19,11 +19,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with its scheme."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create the folder if it is absent and return its full address, with the scheme."""
     filesystem, path = hadoop_path(spark, location)
     filesystem.mkdirs(path)
-    return filesystem.makeQualified(path).toString()
+    return full_address(spark, location)
 
 
 def finished_subfolders(spark: SparkSession, location: str) -> list[str]:
@@ -32,7 +38,7 @@ def finished_subfolders(spark: SparkSession, location: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or ())
 
 
-def listed_files(scan: DataFrame) -> list[str]:
-    """The addresses of the files that Spark has listed for a scan. ``inputFiles`` would fetch them one by one."""
-    sequences = getattr(scan.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
-    return sequences.unsafeWrapArray(scan._jdf.inputFiles()).mkString("\n").splitlines()
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The total length of the files under ``location``."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.getContentSummary(path).getLength()

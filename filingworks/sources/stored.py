@@ -6,20 +6,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from filingworks.functions.expressions import derive, empty_for_null
 from filingworks.operators.keyed import first_per_key, lookup
-from filingworks.scratch import materialized
-from filingworks.sources.folders import finished_subfolders
+from filingworks.scratch import materialize_measured, materialized
+from filingworks.sources.folders import finished_subfolders, size_in_bytes
 
 logger = logging.getLogger(__name__)
 
 _INSERT, _UPSERT, _SNAPSHOT = "insert", "upsert", "snapshot"
 _BOOKKEEPING = (StructField("_deleted", BooleanType()), StructField("load", StringType()))
 
-# Readers merge upserts with the rows before them; past this many loads the table is rewritten instead.
+# Readers merge upserts with the other rows and open every load; past these many the table is rewritten instead.
 _MAX_LOADS_TO_MERGE = 50
+_MAX_LOADS = 500
+
+# The 8-byte hashes of up to so many keys are broadcast to thin out a scan, unless the table is too small to gain.
+_MAX_BROADCAST_KEYS = 4_000_000
+_MIN_BYTES_TO_THIN = 32 << 20
 
 
 def _kind(load: str) -> str:
@@ -46,27 +52,45 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._loads())
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table has not been written yet."""
-        loads = self._current_loads()
-        n_plain = next((place for place, load in enumerate(loads) if _kind(load) == _UPSERT), len(loads))
-        rows = self._scan(loads[:n_plain])
-        if loads[n_plain:]:
-            changes = first_per_key(self._scan(loads[n_plain:]), self.key, ["load DESC"])
-            rows = self._match(rows, changes, "left_anti").unionByName(changes.where("_deleted IS NOT TRUE"))
-        return derive(rows, **empty_for_null(*self.partition_by)).selectExpr(*self.schema.names)
+    def read(self, where: str = "true", near: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """The current rows that meet ``where``; none if the table has not been written yet.
 
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
-        return self._match(rows, self.read(), "left_anti") if self.exists() else rows
+        A caller that needs only the rows which share their key, or else the columns ``by``, with
+        some rows passes those as ``near``. Other rows may then be dropped as they are read, so a
+        small load shuffles no more of a large table than it touches. ``where`` and ``by`` may name
+        only columns that never change for a key.
+        """
+        loads, wanted = self._current_loads(), self._hashes_to_keep(near, by or self.key)
+
+        def scan(of_upserts: bool) -> DataFrame:
+            rows = self._scan([load for load in loads if (_kind(load) == _UPSERT) == of_upserts])
+            rows = derive(rows, **empty_for_null(*self.partition_by)).where(where)
+            return rows if wanted is None else rows.join(wanted, F.xxhash64(*by or self.key) == F.col("_hash"), "semi")
+
+        rows = scan(of_upserts=False)
+        if _UPSERT in map(_kind, loads):
+            whole_key = f"struct({', '.join(self.key)}) AS _key"
+            changes = first_per_key(scan(of_upserts=True), self.key, ["load DESC"])
+            dated = lookup(
+                rows.selectExpr("*", whole_key), changes.selectExpr(whole_key, "load AS _changed"), ["_key"], "left"
+            )
+            unchanged = dated.where("_changed IS NULL OR _changed < load").drop("_key", "_changed")
+            rows = unchanged.unionByName(changes.where("_deleted IS NOT TRUE"))
+        return rows.selectExpr(*self.schema.names)
+
+    def absent(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Those of ``rows`` whose key is not stored. ``by`` may name a part of the key that has far fewer values."""
+        return self._match(rows, self.read(near=rows, by=by), "left_anti") if self.exists() else rows
 
     def append(self, rows: DataFrame) -> None:
         """Store rows whose keys are distinct and known to be absent."""
         self._write(self._conform(rows), _INSERT)
+        if len(self._current_loads()) > _MAX_LOADS:
+            self.compact()
 
-    def insert_absent(self, rows: DataFrame) -> None:
-        """Store those of ``rows``, one per key, whose key is new. Stored rows always win."""
-        self.append(self.absent(rows))
+    def insert_absent(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
+        """Store those of ``rows``, one per key, that are :meth:`absent`. Stored rows always win."""
+        self.append(self.absent(rows, by))
 
     def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
         """Store ``rows``, one per key, over any stored ones; rows that meet ``delete_where`` remove their key."""
@@ -78,13 +102,13 @@ class StoredTable:
         else:
             self.append(marked.where("_deleted IS NOT TRUE"))
 
-    def upsert_if_ahead(self, rows: DataFrame, order: Sequence[str]) -> None:
+    def upsert_if_ahead(self, rows: DataFrame, order: Sequence[str], where: str = "true") -> None:
         """Store each key's first row by the SQL sort terms ``order``, unless the stored row comes no later.
 
-        Only the stored rows of the keys on offer take part, so a small batch does not shuffle the table.
+        Only the stored rows of the keys on offer take part. ``where`` may say in which partitions they lie.
         """
         with materialized(first_per_key(self._conform(rows), self.key, order)) as offers:
-            stored = self._match(self.read(), offers, "left_semi")
+            stored = self._match(self.read(where, near=offers), offers, "left_semi")
             contest = derive(offers, _offered="true").unionByName(derive(stored, _offered="false"))
             self.upsert(first_per_key(contest, self.key, [*order, "_offered"]).where("_offered"))
 
@@ -97,6 +121,13 @@ class StoredTable:
         self.replace(self.read())
         return [f"{self.location}/{load}" for load in self._loads()[:-1]]
 
+    def _hashes_to_keep(self, near: DataFrame | None, columns: Sequence[str]) -> DataFrame | None:
+        if near is None or not self.exists() or size_in_bytes(self.spark, self.location) < _MIN_BYTES_TO_THIN:
+            return None
+        typed = (F.col(column).cast(self.schema[column].dataType) for column in columns)
+        hashes, size = materialize_measured(near.select(F.xxhash64(*typed).alias("_hash")).distinct(), n="count(*)")
+        return F.broadcast(hashes) if size["n"] <= _MAX_BROADCAST_KEYS else None
+
     def _loads(self) -> list[str]:
         return [name for name in finished_subfolders(self.spark, self.location) if name.startswith("load=")]
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filingworks import schemas
+from filingworks.sources.folders import exists
+from filingworks.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
@@ -29,14 +31,26 @@ class FilingLines:
         return [self.batch, "accession_number"]
 
 
+def staged_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    """A raw line table as it is kept when staged from archives, with the archive and line of each row."""
+    origin = ["archive_id", "line_no"]
+    schema = StructType([*schemas.LINE_TABLES[name], *schemas.typed_schema(origin)])
+    return StoredTable(spark, f"{data_dir}/{name}.staged", schema, origin, partition_by=["src_quarter"])
+
+
 @dataclass(frozen=True)
 class RawTables:
-    """The tables in ``data_dir``, each a file or folder ``<name>.parquet``, read with declared schemas."""
+    """The tables in ``data_dir``, read with declared schemas.
+
+    Each is a file or folder ``<name>.parquet``, unless it was staged from archives as ``<name>.staged``.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if name in schemas.LINE_TABLES and exists(self.spark, f"{self.data_dir}/{name}.staged"):
+            return staged_table(self.spark, self.data_dir, name).read().select(*schema.names)
         return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
 
     @property

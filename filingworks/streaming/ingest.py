@@ -1,36 +1,69 @@
 """Following the publisher: new archives on its listing pages, and new zip files in a landing folder."""
 
+import time
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import named
-from filingworks.plans.archive_loads import load_archives, rejects_beside, report_table
+from filingworks.plans.archive_register import RegisteredReport
 from filingworks.plans.listings import announcements
 from filingworks.schemas import PAGES
-from filingworks.scratch import scratch_path
-from filingworks.sources.archives import empty_archives, stream_archive_folder, write_archive_folder
+from filingworks.scratch import materialized, scratch_path
+from filingworks.sources.archives import list_archives, stream_archive_folder, with_zip_bytes, write_archive_folder
 from filingworks.sources.folders import make_folder
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 from filingworks.streaming.replay import ReplayedFeed, deliveries, replay
-from filingworks.streaming.runner import FILES_PER_BATCH, StreamJob
+from filingworks.streaming.runner import StreamJob
 
 
-def ingest_job(
-    spark: SparkSession, landing_folder: str, table_location: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> StreamJob:
-    """Load each archive that lands in a folder into the report table, once. The first arrival of a filing wins.
+@dataclass(frozen=True, kw_only=True)
+class IngestJob(StreamJob):
+    """A stream of new archives, and once per run a look for those that a stream never delivers.
 
-    Stored filings are looked up in the table rather than kept as stream state, because they
-    never expire. Unsound archives and unusable lines go to the rejects table beside it.
+    These are empty files, and files that were fetched again under the name of an unsound one.
     """
-    table, rejects = report_table(spark, table_location), rejects_beside(spark, table_location)
 
-    def load(archives: DataFrame) -> None:
-        arrived = empty_archives(spark, landing_folder).unionByName(archives)
-        load_archives(arrived, table, rejects, precedence=("landed_at", "archive_id"))
+    report: RegisteredReport
+    landing_folder: str
+
+    def run(self, every: str | None = None) -> None:
+        """Catch up with the folder; with ``every``, say ``"10 minutes"``, do so again after each such pause."""
+        spark = self.stream.sparkSession
+        pause = every and spark.sql(f"SELECT double(timestamp_seconds(0) + INTERVAL {every!r})").first()[0]
+        self._catch_up(spark)
+        while every:
+            time.sleep(pause)
+            self._catch_up(spark)
+
+    def _catch_up(self, spark: SparkSession) -> None:
+        with materialized(self.report.pending(list_archives(spark, self.landing_folder), "length = 0")) as missed:
+            if missed.isEmpty():
+                StreamJob(self.stream, self.table, self.apply_batch).run()
+                return
+
+            def with_missed(batch: DataFrame) -> None:
+                latest = batch.agg(F.max("landed_at")).scalar()
+                due = self.report.pending(missed).where(F.col("landed_at") <= latest)
+                self.apply_batch(batch.unionByName(with_zip_bytes(due, self.landing_folder)))
 
-    return StreamJob(stream_archive_folder(spark, landing_folder, files_per_batch), table, load)
+            StreamJob(self.stream, self.table, with_missed).run()
+            if not (rest := self.report.pending(missed)).isEmpty():
+                self.apply_batch(with_zip_bytes(rest, self.landing_folder))
+
+
+def ingest_job(spark: SparkSession, landing_folder: str, table_location: str) -> IngestJob:
+    """Load each archive that lands in a folder into the report table, once. The first arrival of a filing wins.
+
+    Stored filings are looked up in the table rather than kept as stream state, because they
+    never expire. Unsound archives and unusable lines go to the rejects table beside it, and an
+    archive's rejection is withdrawn once a replacement under the same path has loaded.
+    """
+    report, stream = RegisteredReport.at(spark, table_location), stream_archive_folder(spark, landing_folder)
+    return IngestJob(stream, report.table, report.load, report=report, landing_folder=landing_folder)
 
 
 def listing_watch_job(pages: DataFrame, table_location: str) -> StreamJob:
@@ -55,8 +88,7 @@ def listing_watch_job(pages: DataFrame, table_location: str) -> StreamJob:
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archives into a landing folder in order of arrival, loading each once across restarts."""
     landing = make_folder(spark, scratch_path(spark, "landing"))
-    # The files of one delivery are written in parallel, so only a batch of all of them keeps their order of arrival.
-    ingest = ingest_job(spark, landing, scratch_path(spark, "report"), files_per_batch=None)
+    ingest = ingest_job(spark, landing, scratch_path(spark, "report"))
     for archives in deliveries(RawTables(spark, data_dir).archives, "landed_at"):
         write_archive_folder(archives, landing)
         ingest.run()

@@ -13,6 +13,7 @@ from filingworks.sources.folders import ANY_FILE_AGE
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 
+# Bounds the work of one batch. The jobs that read feeds give the same tables however their files are batched.
 FILES_PER_BATCH = 10_000
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 

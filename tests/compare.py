@@ -22,8 +22,9 @@ def table_records(data_dir, name):
 def run_sql(data_dir, sql):
     """The result, as an Arrow table, of DuckDB SQL over the raw tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in ("nonderiv_trans", "submissions", "reporting_owners", "ticker_prices"):
-            connection.register(name, pq.read_table(Path(data_dir) / f"{name}.parquet"))
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.register(table.stem, pq.read_table(table))
         return connection.sql(sql).to_arrow_table()
 
 
@@ -64,3 +65,18 @@ def final_plan(frame):
     """Run a DataFrame and return the physical plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def peak_metric(frame, metric):
+    """Run a DataFrame and return the highest value that any step of its plan has for a metric."""
+
+    def values(node):
+        if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
+            yield from values(node.plan() if node.nodeName().endswith("QueryStage") else node.executedPlan())
+        if node.metrics().contains(metric):
+            yield node.metrics().apply(metric).value()
+        for place in range(node.children().size()):
+            yield from values(node.children().apply(place))
+
+    frame.collect()
+    return max(values(frame._jdf.queryExecution().executedPlan()), default=0)

@@ -43,3 +43,9 @@ def configure(spark):
 @pytest.fixture
 def cluster_plans(configure):
     configure(CLUSTER_PLANS)
+
+
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Treat stored tables, however small, as large ones."""
+    monkeypatch.setattr("filingworks.sources.stored._MIN_BYTES_TO_THIN", 0)

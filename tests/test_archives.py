@@ -4,10 +4,12 @@ import random
 import zipfile
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
+from operator import itemgetter
 
+import pyarrow.dataset as ds
 import pytest
 
-from filingworks.plans import archive_loads, archive_scans, listings, staging
+from filingworks.plans import archive_loads, archive_register, archive_scans, listings, staging
 from filingworks.schemas import REPORT_FIELDS
 from filingworks.streaming.ingest import incremental_ingest
 from tests import brute_force
@@ -210,16 +212,53 @@ def test_backfill(spark, data_dir, archives):
     assert_same_rows(records(archive_loads.accumulate_quarters(spark, data_dir)), want)
 
 
-def test_ledger_of_staged_archives(spark, data_dir, archives):
-    sources = {}
-    for archive in sorted(archives, key=lambda archive: archive.row["archive_id"]):
-        for line in (line for member in MEMBERS for line in archive.records(member)):
-            sources.setdefault((line["src_quarter"], line["accession_number"]), line["archive_id"])
-    staged = [
-        t for t in matched_trades(archives) if t["archive_id"] == sources[t["src_quarter"], t["accession_number"]]
+def test_staged_lines(spark, data_dir, archives):
+    offers, lines = defaultdict(list), []
+    for archive in archives:
+        complete = {trade["accession_number"] for trade in archive.matched_trades()}
+        for member, table in zip(MEMBERS, ("nonderiv_trans", "submissions", "reporting_owners")):
+            fields = ds.dataset(f"{data_dir}/{table}.parquet").schema.names[2:]
+            for line_no, raw in archive.raw_records(member).items():
+                if filing := raw.get("ACCESSION_NUMBER"):
+                    text = "\t".join(raw.get(name.upper(), "") for name in fields)
+                    lines.append((table, archive.row["src_quarter"], filing, archive.row["archive_id"], line_no, text))
+                    offers[archive.row["src_quarter"], filing].append(
+                        (filing not in complete, archive.row["archive_id"])
+                    )
+    columns = ["table_name", "src_quarter", "accession_number", "archive_id", "line_no", "field_text"]
+    got = sorted(records(staging.archive_staging(spark, data_dir)), key=itemgetter(*columns[:3], "src_pos"))
+    assert list(map(itemgetter(*columns), got)) == sorted(
+        line for line in lines if line[3] == min(offers[line[1:3]])[1]
+    )
+    assert len({(row["table_name"], row["src_pos"]) for row in got}) == len(got)
+
+
+def test_refetch_recovery(spark, data_dir, archives):
+    arrivals = sorted(archives, key=lambda archive: (archive.row["landed_at"], archive.row["archive_id"]))
+    paths, n_sound = defaultdict(list), Counter()
+    for archive in arrivals:
+        paths[archive.row["file_name"], 1 + n_sound[archive.row["file_name"]]].append(archive)
+        n_sound[archive.row["file_name"]] += archive.status == "sound"
+    runs = {own[-1].row["archive_id"]: min(len(own), 2) for own in paths.values() if own[-1].status == "sound"}
+    offered = [trade | {"run_no": runs[trade["archive_id"]]} for trade in matched_trades(archives)]
+    added = defaultdict(list)
+    for stored in largest_per_filing(offered, ["run_no", "landed_at", "archive_id"]):
+        added[stored["archive_id"]].append(stored["transdollars"])
+    want = [
+        {"file_name": name, "slot_no": slot_no, "first_status": own[0].status, "archive_id": last}
+        | {"status": own[-1].status, "run_no": runs.get(last), "n_added": len(added[last])}
+        | {"dollars_added": sum(added[last], 0.0)}
+        for (name, slot_no), own in paths.items()
+        for last in [own[-1].row["archive_id"]]
     ]
-    earliest = {t["accession_number"]: t["src_quarter"] for t in largest_per_filing(staged, ["src_quarter"])}
-    want = [pick(t, REPORT_FIELDS) for t in staged if t["src_quarter"] == earliest[t["accession_number"]]]
+    assert 2 in runs.values()
+    assert_same_rows(records(archive_register.refetch_recovery(spark, data_dir)), want)
+
+
+def test_ledger_of_staged_archives_has_all_trades_of_the_backfill_s_filings(spark, data_dir, archives):
+    trades, source = matched_trades(archives), itemgetter("accession_number", "archive_id")
+    sources = set(map(source, largest_per_filing(trades, ["src_quarter", "archive_id"])))
+    want = [pick(trade, REPORT_FIELDS) for trade in trades if source(trade) in sources]
     got = records(staging.archive_ledger(spark, data_dir))
     assert len({row["src_pos"] for row in got}) == len(got)
     assert_same_rows([pick(row, REPORT_FIELDS) for row in got], want)

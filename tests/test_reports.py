@@ -94,10 +94,22 @@ def test_quarters_accumulate_in_a_table_and_reruns_add_nothing(spark, folder, tm
     assert run.rejects.select("line_no", "reason").collect() == [(10, "short_line")]
 
 
-def test_the_default_run_takes_the_latest_quarter_and_keeps_no_table(spark, folder, tmp_path):
+def test_the_default_run_takes_the_latest_quarter_and_keeps_no_table(spark, folder, tmp_path, caplog):
+    (Path(folder) / "again").mkdir()
+    (Path(folder) / "again" / "2025q2_form345.zip").touch()
     run_command(spark, ["report", "--archives", folder, "--csv", f"{tmp_path}/csv"])
     assert csv_keys(tmp_path / "csv") == [204, 801]
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["csv", "csv_rejects", "down loads"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["csv", "down loads"]
+    (message,) = caplog.messages
+    assert message.endswith("again/2025q2_form345.zip): not_zip")
+
+
+def test_rejects_are_kept_where_the_caller_asks(spark, folder, tmp_path):
+    places = ["--csv", f"{tmp_path}/csv", "--rejects", f"{tmp_path}/my_rejects"]
+    run_command(spark, ["report", "--archives", folder, "--quarter", "2025Q1", *places])
+    assert [
+        row.reason for row in archive_loads.rejects_beside(spark, f"{tmp_path}/my").read().collect()
+    ] == ["short_line"]
 
 
 @pytest.mark.parametrize(

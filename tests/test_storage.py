@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 from filingworks.scratch import materialize, materialized, scratch_path
 from filingworks.sources.csv_files import read_csv, write_csv
 from filingworks.sources.stored import StoredTable
+from tests.compare import final_plan
 
 SCHEMA = "key string, value int, part string"
 
 
 @pytest.fixture
-def table(spark, tmp_path):
+def table(spark, tmp_path, large_tables):
     return StoredTable(spark, f"{tmp_path}/my table", StructType.fromDDL(SCHEMA), ["key"], partition_by=["part"])
 
 
@@ -80,6 +81,21 @@ def test_many_upserts_are_compacted_along_the_way(table, rows, monkeypatch):
     assert all("snapshot" in file for file in table.read().inputFiles())
 
 
+def test_many_inserts_are_compacted_along_the_way(table, rows, monkeypatch):
+    monkeypatch.setattr("filingworks.sources.stored._MAX_LOADS", 2)
+    for key in "abc":
+        table.append(rows(**{key: 1}))
+    assert content(table) == [("a", 1), ("b", 1), ("c", 1)]
+    assert all("snapshot" in file for file in table.read().inputFiles())
+
+
+def test_the_keys_of_a_large_load_are_not_broadcast(table, rows, monkeypatch, cluster_plans):
+    monkeypatch.setattr("filingworks.sources.stored._MAX_BROADCAST_KEYS", 1)
+    table.append(rows(a=1))
+    new = table.absent(rows(a=2, b=2))
+    assert "Broadcast" not in final_plan(new) and [row.key for row in new.collect()] == ["b"]
+
+
 def test_a_write_that_did_not_finish_is_ignored_and_can_be_repeated(table, rows):
     table.insert_absent(rows(a=1))
     table.insert_absent(rows(b=1))
