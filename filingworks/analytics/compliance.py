@@ -61,12 +61,12 @@ def repeated_trades(trades: DataFrame) -> DataFrame:
 
 
 @job
-def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_filings(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Check every Form 4 against the deadline of two business days after the trade."""
-    return filing_delays(ledger_from(spark, data_dir))
+    return filing_delays(ledger_from(spark, data_dir, ledger_location))
 
 
 @job
-def duplicate_trade_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_trade_reports(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Find one trade reported in several filings, and the dollars counted too often."""
-    return repeated_trades(open_market_trades(ledger_from(spark, data_dir)))
+    return repeated_trades(open_market_trades(ledger_from(spark, data_dir, ledger_location)))

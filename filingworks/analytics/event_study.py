@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingworks.analytics.prices import BY_DAY, TRADE_DAY, closes_from
+from filingworks.analytics.prices import TRADE_DAY, closes_from, return_series
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
 from filingworks.operators.keyed import lookup
@@ -20,15 +20,7 @@ def abnormal_returns(
     day to ``max_wait_days`` later. A close's abnormal return is its return over the previous
     close, less the mean return of all symbols on its date.
     """
-    series = materialize(
-        closes.selectExpr(
-            "symbol AS issuertradingsymbol",
-            "price_date",
-            f"row_number() {BY_DAY} AS close_no",
-            f"close_price / lag(close_price) {BY_DAY} - 1 AS change",
-            f"greatest(date_sub(price_date, {max_wait_days:d}), date_add(lag(price_date) {BY_DAY}, 1)) AS next_from",
-        )
-    )
+    series = materialize(return_series(closes))
     market = materialize(series.groupBy("price_date").agg(*named(market_change="avg(change)")))
     # One array per symbol, no longer than the calendar, lets events be expanded to steps without a shuffle.
     histories = (
@@ -36,7 +28,8 @@ def abnormal_returns(
         .groupBy("issuertradingsymbol")
         .agg(*named(history="sort_array(collect_list(struct(close_no, change - market_change AS value))).value"))
     )
-    next_closes = derive(series, trans_date="explode(sequence(next_from, price_date))")
+    next_from = f"greatest(date_sub(price_date, {max_wait_days:d}), date_add(previous_date, 1))"
+    next_closes = derive(series, trans_date=f"explode(sequence({next_from}, price_date))")
     events = ledger.where(f"{IS_OPEN_MARKET} AND {non_blank('issuertradingsymbol')}")
     means = (
         events.select(*TRADE_DAY, "trans_code")
@@ -53,6 +46,6 @@ def abnormal_returns(
 
 
 @job
-def abnormal_return_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_return_study(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Measure how prices move against the market in the trading days around purchases and sales."""
-    return abnormal_returns(ledger_from(spark, data_dir), closes_from(spark, data_dir))
+    return abnormal_returns(ledger_from(spark, data_dir, ledger_location), closes_from(spark, data_dir))

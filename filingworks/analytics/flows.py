@@ -116,32 +116,38 @@ def active_owners_by_day(trades: DataFrame, first_day: str, last_day: str, windo
 
 
 @job
-def filing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_totals(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Sum all trades of each filing instead of keeping one."""
-    return totals_per_filing(ledger_from(spark, data_dir))
+    return totals_per_filing(ledger_from(spark, data_dir, ledger_location))
 
 
 @job
-def issuer_monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def issuer_monthly_flow(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Monthly open-market buying and selling per issuer, with trailing three-month sentiment."""
-    return monthly_flows(open_market_trades(ledger_from(spark, data_dir)))
+    return monthly_flows(open_market_trades(ledger_from(spark, data_dir, ledger_location)))
 
 
 @job
-def role_code_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_code_cube(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Trades and dollars by quarter, owner role and transaction code, with every subtotal."""
-    return cube_by_role(ledger_from(spark, data_dir))
+    return cube_by_role(ledger_from(spark, data_dir, ledger_location))
 
 
 @job
-def top_owners_per_issuer(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_owners_per_issuer(
+    spark: SparkSession, data_dir: str, k: int = 3, ledger_location: str | None = None
+) -> DataFrame:
     """The biggest buyers and the biggest sellers of each issuer."""
-    return biggest_traders(open_market_trades(ledger_from(spark, data_dir)), k)
+    return biggest_traders(open_market_trades(ledger_from(spark, data_dir, ledger_location)), k)
 
 
 @job
 def market_buy_sell_ratio(
-    spark: SparkSession, data_dir: str, first_day: str = "2024-01-01", last_day: str = "2025-12-31"
+    spark: SparkSession,
+    data_dir: str,
+    first_day: str = "2024-01-01",
+    last_day: str = "2025-12-31",
+    ledger_location: str | None = None,
 ) -> DataFrame:
     """A daily market-wide indicator: distinct owners buying against those selling over the last 30 days."""
-    return active_owners_by_day(open_market_trades(ledger_from(spark, data_dir)), first_day, last_day)
+    return active_owners_by_day(open_market_trades(ledger_from(spark, data_dir, ledger_location)), first_day, last_day)

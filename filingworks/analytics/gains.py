@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
-from filingworks.operators.keyed import salted_lookup, salts_in_use
+from filingworks.operators.exact import Decimals, WideDecimals
+from filingworks.operators.keyed import lookup, salted_lookup, salts_in_use
 from filingworks.operators.ordered import OrderedGroups
 from filingworks.plans.ledger import attributable_trades, ledger_from, open_market_trades
-from filingworks.scratch import materialize
+from filingworks.scratch import materialize, materialize_measured
 
 _POSITION = ("issuercik", "rptownercik")
 _TRADE = (*_POSITION, "trans_date", "src_pos", "trans_code", "trans_shares", "trans_pricepershare")
 
-# Far above any real share count; it keeps a mistyped one from overflowing the exact running totals.
-_MAX_SHARES = "1e24D"
-
 
 def short_swings(trades: DataFrame, window_days: int = 182) -> DataFrame:
     """Sales priced above the same owner's cheapest purchase within ``window_days`` before or after.
@@ -52,23 +50,41 @@ def short_swings(trades: DataFrame, window_days: int = 182) -> DataFrame:
     )
 
 
-def _share_ranges(trades: DataFrame) -> DataFrame:
+def _share_ranges(trades: DataFrame, exact: Decimals) -> DataFrame:
     """Number a position's purchased shares in order, and give each trade the range that it adds or uses.
 
     The shares sold without cover so far are the highest excess that sales have ever had over
     purchases. The rest of the shares sold so far are matched, and they end the sale's range.
     """
-    exact = derive(trades.select(*_TRADE), shares=f"CAST(least(trans_shares, {_MAX_SHARES}) AS DECIMAL(29, 4))")
-    totals = (
-        OrderedGroups.of(exact, _POSITION, ["trans_date", "src_pos"])
-        .running_sum(bought="IF(trans_code = 'P', shares, 0)", sold="IF(trans_code = 'S', shares, 0)")
-        .running_max(uncovered_before="sold - bought - IF(trans_code = 'S', shares, -shares)")
+    groups = OrderedGroups.of(derive(trades, shares=exact.of("trans_shares")), _POSITION, ["trans_date", "src_pos"])
+    totals = exact.running_sum(
+        groups, bought=f"IF(trans_code = 'P', shares, {exact.zero})", sold=f"IF(trans_code = 'S', shares, {exact.zero})"
     )
+    excess_before = exact.combined("{sold} - {bought} - IF(trans_code = 'S', {shares}, -{shares})")
     return derive(
-        totals.rows,
-        range_start="IF(trans_code = 'P', bought, sold - uncovered_before) - shares",
-        range_end="IF(trans_code = 'P', bought, least(sold - uncovered_before, bought))",
-    ).drop("bought", "sold", "uncovered_before", "trans_date")
+        totals.running_max(uncovered=excess_before).rows,
+        range_start=exact.combined("IF(trans_code = 'P', {bought}, {sold} - {uncovered}) - {shares}"),
+        range_end=f"IF(trans_code = 'P', bought, least({exact.combined('{sold} - {uncovered}')}, bought))",
+    ).drop("bought", "sold", "uncovered", "trans_date")
+
+
+def _matched_sales(trades: DataFrame, exact: Decimals) -> DataFrame:
+    ranges = OrderedGroups.of(_share_ranges(trades, exact), _POSITION, ["range_start", "range_end", "src_pos"])
+    matched = exact.as_double(exact.combined("{range_end} - {range_start}"))
+    unmatched = exact.as_double(exact.combined("{shares} - {range_end} + {range_start}"))
+    outcome = f"{matched} AS matched_shares, {unmatched} AS unmatched_shares"
+    stretches = ranges.fill_forward(
+        lot="IF(trans_code = 'P', struct(range_end, trans_pricepershare), NULL)",
+        sale=f"IF(trans_code = 'S', struct(range_end, trans_pricepershare, src_pos, {outcome}), NULL)",
+    ).rows.where("sale IS NOT NULL")
+    length = exact.as_double(exact.combined("{stretch_end} - {range_start}"))
+    cost = f"IF(lot IS NOT NULL AND stretch_end > range_start, {length} * lot.trans_pricepershare, 0)"
+    sales = (
+        derive(stretches, stretch_end="least(lot.range_end, sale.range_end)")
+        .groupBy("sale.src_pos", *_POSITION, "sale.matched_shares", "sale.unmatched_shares", "sale.trans_pricepershare")
+        .agg(*named(cost_basis=f"sum({cost})"))
+    )
+    return derive(sales, proceeds="matched_shares * trans_pricepershare").drop("trans_pricepershare")
 
 
 def match_oldest_first(trades: DataFrame) -> DataFrame:
@@ -76,26 +92,15 @@ def match_oldest_first(trades: DataFrame) -> DataFrame:
 
     There is no loop over a position's trades. Once every trade has its range of share numbers,
     each start of a range begins a stretch that lies in just one lot and one sale, and those
-    are found by filling both forward. Share counts are exact to four decimal places.
+    are found by filling both forward. Share counts of any size are exact to four decimal places;
+    the few positions with an absurdly large one are worked out apart, in wider numbers.
     """
-    ranges = OrderedGroups.of(_share_ranges(trades), _POSITION, ["range_start", "range_end", "src_pos"])
-    stretches = ranges.fill_forward(
-        lot="IF(trans_code = 'P', struct(range_end, trans_pricepershare), NULL)",
-        sale="IF(trans_code = 'S', struct(range_end, trans_pricepershare, src_pos, shares, trans_shares), NULL)",
-    ).rows.where("sale IS NOT NULL")
-    sales = (
-        derive(stretches, length="greatest(least(coalesce(lot.range_end, 0), sale.range_end) - range_start, 0)")
-        .groupBy("sale.src_pos", *_POSITION, "sale.shares", "sale.trans_shares", "sale.trans_pricepershare")
-        .agg(*named(matched="sum(length)", cost_basis="sum(double(length) * coalesce(lot.trans_pricepershare, 0))"))
-    )
-    return sales.selectExpr(
-        "src_pos",
-        *_POSITION,
-        "double(matched) AS matched_shares",
-        f"double(shares - matched) + greatest(trans_shares - {_MAX_SHARES}, 0) AS unmatched_shares",
-        "cost_basis",
-        "double(matched) * trans_pricepershare AS proceeds",
-    )
+    trades, found = materialize_measured(trades.select(*_TRADE), largest="coalesce(max(trans_shares), 0)")
+    if found["largest"] < Decimals.LIMIT:
+        return _matched_sales(trades, Decimals())
+    absurd = trades.where(f"trans_shares >= {Decimals.LIMIT}D").select(*_POSITION).distinct()
+    ordinary, oversized = (lookup(trades, absurd, _POSITION, how) for how in ("left_anti", "left_semi"))
+    return _matched_sales(ordinary, Decimals()).union(_matched_sales(oversized, WideDecimals.up_to(found["largest"])))
 
 
 def exercise_days(trades: DataFrame) -> DataFrame:
@@ -128,18 +133,20 @@ def exercise_days(trades: DataFrame) -> DataFrame:
 
 
 @job
-def short_swing_sales(spark: SparkSession, data_dir: str, window_days: int = 182) -> DataFrame:
+def short_swing_sales(
+    spark: SparkSession, data_dir: str, window_days: int = 182, ledger_location: str | None = None
+) -> DataFrame:
     """Find sales made within six months of a cheaper purchase by the same owner in the same issuer."""
-    return short_swings(open_market_trades(ledger_from(spark, data_dir)), window_days)
+    return short_swings(open_market_trades(ledger_from(spark, data_dir, ledger_location)), window_days)
 
 
 @job
-def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def fifo_realized_gains(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Work out what each owner gained on sales, by matching them with earlier purchases, oldest first."""
-    return match_oldest_first(open_market_trades(ledger_from(spark, data_dir)))
+    return match_oldest_first(open_market_trades(ledger_from(spark, data_dir, ledger_location)))
 
 
 @job
-def exercise_and_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+def exercise_and_sell(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Tell option exercises that were cashed out on the same day from those whose shares were kept."""
-    return exercise_days(attributable_trades(ledger_from(spark, data_dir)))
+    return exercise_days(attributable_trades(ledger_from(spark, data_dir, ledger_location)))

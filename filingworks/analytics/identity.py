@@ -23,21 +23,22 @@ def similar_owners(names: DataFrame, links: DataFrame) -> DataFrame:
 
     Two names are within one edit exactly if they become equal when a wildcard replaces, or is
     inserted before, one letter of each. Owners meet only under such a pattern, so the owners of
-    a large issuer are never compared all against all, and no match is missed.
+    a large issuer are never compared all against all, and no match is missed. Patterns and names
+    meet as hashes, so a long name adds rows but no wide ones, and the texts confirm each match.
     """
-    listed = materialize(lookup(links, names, ["rptownercik"]))
+    listed = materialize(derive(lookup(links, names, ["rptownercik"]), name_id="xxhash64(name)"))
+    distinct_names = listed.select("name_id", "name").distinct()
     # Even edits insert the wildcard and odd edits overwrite a letter with it.
-    patterns = listed.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS edit").selectExpr(
-        "issuercik",
-        "xxhash64(left(name, int(edit / 2)) || ' ' || substr(name, int((edit + 1) / 2) + 1)) AS pattern",
-        "name",
+    patterns = distinct_names.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS edit").selectExpr(
+        "name_id", "xxhash64(left(name, int(edit / 2)) || ' ' || substr(name, int((edit + 1) / 2) + 1)) AS pattern"
     )
-    near = member_pairs(patterns.distinct(), ["pattern", "issuercik"], "name").drop("pattern").distinct()
-    spellings = near.where("levenshtein(member_a, member_b, 1) = 1")
+    meetings = lookup(listed.select("issuercik", "name_id").distinct(), patterns, ["name_id"])
+    spellings = member_pairs(materialize(meetings), ["pattern", "issuercik"], "name_id").drop("pattern").distinct()
     for side in ("a", "b"):
-        holders = listed.selectExpr("issuercik", f"name AS member_{side}", f"rptownercik AS cik_{side}")
+        holders = listed.select("issuercik", "name_id", "name", "rptownercik")
+        holders = holders.toDF("issuercik", f"member_{side}", f"name_{side}", f"cik_{side}")
         spellings = lookup(holders, spellings, ["issuercik", f"member_{side}"])
-    one_edit = spellings.selectExpr(
+    one_edit = spellings.where("levenshtein(name_a, name_b, 1) = 1").selectExpr(
         "least(cik_a, cik_b) AS owner_a", "greatest(cik_a, cik_b) AS owner_b", "1 AS edit_distance"
     )
     equal = member_pairs(listed, ["issuercik", "name"], "rptownercik").selectExpr(

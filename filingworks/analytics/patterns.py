@@ -16,6 +16,9 @@ from filingworks.sources.tables import RawTables
 _MOVE = ("issuercik", "trans_date", "trans_code")
 _PAIR = ("member_a", "member_b")
 
+# Smaller meetings of owners are paired as they are; the result is the same either way.
+_PAIRS_WORTH_SPLITTING = 100
+
 
 def buying_clusters(trades: DataFrame, window_days: int = 14, min_buyers: int = 3) -> DataFrame:
     """Purchase days on which ``min_buyers`` or more owners have bought the issuer in the last ``window_days``.
@@ -97,13 +100,59 @@ def outsized_filings(report: DataFrame, history: int = 20, min_history: int = 5,
     return compared.where(f"largest_dollars > {factor}D * median_dollars").drop("sizes")
 
 
-def _mark_most_crowded(moves: DataFrame, n: int) -> DataFrame:
-    """The moves that have several owners, with ``set_aside`` on the ``n`` most crowded of each owner."""
+def _mark_most_crowded(moves: DataFrame, min_shared: int) -> DataFrame:
+    """The shared moves of the owners who have enough, with ``set_aside`` on their ``min_shared - 1`` most crowded.
+
+    ``n_moves`` counts an owner's shared moves, and ``turn`` orders all moves from the least crowded up.
+    """
     crowds = moves.groupBy(*_MOVE).agg(*named(crowd="count(*)")).where("crowd > 1")
-    shared = lookup(moves, crowds, _MOVE)
-    most_crowded = top_per_key(shared, ["owner"], ["crowd DESC", *_MOVE], n, "place")
-    marked = shared.join(most_crowded, ["owner", *_MOVE], "left")
-    return marked.selectExpr("owner", *_MOVE, "place IS NOT NULL AS set_aside")
+    shared = derive(lookup(moves, crowds, _MOVE), turn=f"struct(crowd, {', '.join(_MOVE)})")
+    active = shared.groupBy("owner").agg(*named(n_moves="count(*)")).where(f"n_moves >= {min_shared:d}")
+    last_open = top_per_key(shared, ["owner"], ["turn DESC"], min_shared, "place").where(f"place = {min_shared:d}")
+    marked = lookup(shared, active.join(last_open.selectExpr("owner", "turn AS last_open"), "owner"), ["owner"])
+    return marked.selectExpr("owner", *_MOVE, "turn", "n_moves", "turn > last_open AS set_aside")
+
+
+def _split_meetings(members: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Split meetings of owners by each later move of theirs, wherever that leaves fewer pairs.
+
+    Returns the meetings that were split and the members of their parts, or None if none is crowded.
+    """
+    sizes = members.groupBy("meeting").agg(*named(n_pairs="double(count(*)) * (count(*) - 1) / 2", work="sum(n_moves)"))
+    crowded = materialize(sizes.where(f"n_pairs > greatest(work, {_PAIRS_WORTH_SPLITTING})"))
+    if crowded.isEmpty():
+        return None
+    waiting = lookup(members, crowded, ["meeting"]).selectExpr("meeting AS parent", "owner", "turn AS after")
+    later = lookup(marked, waiting, ["owner"]).where("turn > after")
+    parts = materialize(later.selectExpr("parent", "xxhash64(parent, turn) AS meeting", "owner", "turn", "n_moves"))
+    left = parts.groupBy("parent", "meeting").count().groupBy("parent").agg(
+        *named(n_left="sum(count * (count - 1D) / 2)")
+    )
+    gains = crowded.withColumnRenamed("meeting", "parent").join(left, "parent", "left")
+    split = materialize(gains.where("coalesce(n_left, 0) < n_pairs").select("parent"))
+    return split.toDF("meeting"), lookup(parts, split, ["parent"], "left_semi").drop("parent")
+
+
+def _candidates(marked: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs that may qualify, a row for each move counted so far, and ``marked`` with all others set aside."""
+    members = marked.where("NOT set_aside").selectExpr("xxhash64(turn) AS meeting", "owner", "turn", "n_moves")
+    narrowed = None
+    for _ in range(min_shared - 1):
+        if not (outcome := _split_meetings(members, marked)):
+            break
+        split, parts = outcome
+        if narrowed is None:
+            flagged = lookup(
+                derive(marked, meeting="xxhash64(turn)"), derive(split, was_split="true"), ["meeting"], "left"
+            )
+            marked = materialize(derive(flagged, set_aside="set_aside OR was_split IS TRUE").select(*marked.columns))
+            members = narrowed = parts
+        else:
+            members = narrowed = lookup(narrowed, split, ["meeting"], "left_anti").unionByName(parts)
+    pairs = member_pairs(marked.where("NOT set_aside"), _MOVE, "owner").select(*_PAIR, "trans_date")
+    if narrowed is not None:
+        pairs = pairs.unionByName(member_pairs(narrowed, ["meeting"], "owner").select(*_PAIR), allowMissingColumns=True)
+    return pairs, marked.drop("turn", "n_moves")
 
 
 def _shared_moves_set_aside(pairs: DataFrame, marked: DataFrame) -> DataFrame:
@@ -119,16 +168,14 @@ def owners_in_step(trades: DataFrame, min_shared: int = 3) -> DataFrame:
 
     This is an exact set-overlap join by prefix filtering. Each owner's ``min_shared - 1`` most
     crowded moves are set aside: a qualifying pair must also share a move that neither set
-    aside, so a day on which everyone trades makes no pairs. The moves set aside are then
-    checked only for the pairs found.
+    aside, so a day on which everyone trades makes no pairs. A pair's first common move is
+    followed by more, so the owners of a move that is still crowded are split by their next moves
+    before they are paired. The moves set aside or split are then checked only for the pairs found.
     """
     moves = materialize(trades.selectExpr("rptownercik AS owner", *_MOVE).distinct())
-    marked = materialize(_mark_most_crowded(moves, min_shared - 1))
-    found = materialize(
-        member_pairs(marked.where("NOT set_aside"), _MOVE, "owner")
-        .groupBy(*_PAIR)
-        .agg(*named(n_shared="count(*)", first_date="min(trans_date)", last_date="max(trans_date)"))
-    )
+    candidates, marked = _candidates(materialize(_mark_most_crowded(moves, min_shared)), min_shared)
+    so_far = named(n_shared="count(trans_date)", first_date="min(trans_date)", last_date="max(trans_date)")
+    found = materialize(candidates.groupBy(*_PAIR).agg(*so_far))
     further = _shared_moves_set_aside(found, marked).selectExpr(
         *_PAIR, "1L AS n_shared", "trans_date AS first_date", "trans_date AS last_date"
     )
@@ -141,15 +188,19 @@ def owners_in_step(trades: DataFrame, min_shared: int = 3) -> DataFrame:
 
 
 @job
-def cluster_buying(spark: SparkSession, data_dir: str, window_days: int = 14, min_buyers: int = 3) -> DataFrame:
+def cluster_buying(
+    spark: SparkSession, data_dir: str, window_days: int = 14, min_buyers: int = 3, ledger_location: str | None = None
+) -> DataFrame:
     """Find days on which several different owners of one issuer have bought within two weeks."""
-    return buying_clusters(open_market_trades(ledger_from(spark, data_dir)), window_days, min_buyers)
+    return buying_clusters(open_market_trades(ledger_from(spark, data_dir, ledger_location)), window_days, min_buyers)
 
 
 @job
-def trading_episodes(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
+def trading_episodes(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 7, ledger_location: str | None = None
+) -> DataFrame:
     """Merge closely spaced purchases or sales into episodes, so that programmes split over many filings show up."""
-    return episodes(open_market_trades(ledger_from(spark, data_dir)), max_gap_days)
+    return episodes(open_market_trades(ledger_from(spark, data_dir, ledger_location)), max_gap_days)
 
 
 @job
@@ -159,6 +210,8 @@ def unusual_trade_size(spark: SparkSession, data_dir: str, factor: float = 10.0)
 
 
 @job
-def co_trading_pairs(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
+def co_trading_pairs(
+    spark: SparkSession, data_dir: str, min_shared: int = 3, ledger_location: str | None = None
+) -> DataFrame:
     """Find pairs of owners who repeatedly buy or sell the same issuer on the same day."""
-    return owners_in_step(open_market_trades(ledger_from(spark, data_dir)), min_shared)
+    return owners_in_step(open_market_trades(ledger_from(spark, data_dir, ledger_location)), min_shared)

@@ -52,6 +52,17 @@ def closes_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_closes(price_history(RawTables(spark, data_dir).prices))
 
 
+def return_series(closes: DataFrame) -> DataFrame:
+    """Each ``issuertradingsymbol``'s closes by ``close_no``, with the ``change`` since the ``previous_date``."""
+    return closes.selectExpr(
+        "symbol AS issuertradingsymbol",
+        "price_date",
+        f"row_number() {BY_DAY} AS close_no",
+        f"lag(price_date) {BY_DAY} AS previous_date",
+        f"close_price / lag(close_price) {BY_DAY} - 1 AS change",
+    )
+
+
 def prices_between(
     history: DataFrame, first_day: date | str, last_day: date | str, ticker: str | None = None
 ) -> DataFrame:
@@ -173,9 +184,13 @@ def select_n_days(
 
 
 @job
-def price_window_join(spark: SparkSession, data_dir: str, n_days: int = 7) -> DataFrame:
+def price_window_join(
+    spark: SparkSession, data_dir: str, n_days: int = 7, ledger_location: str | None = None
+) -> DataFrame:
     """Attach to every trade its ticker's prices for the following days."""
-    joined = following_prices(ledger_from(spark, data_dir), price_series_dedup(spark, data_dir), n_days)
+    joined = following_prices(
+        ledger_from(spark, data_dir, ledger_location), price_series_dedup(spark, data_dir), n_days
+    )
     return joined.selectExpr(
         "src_pos",
         "price_date",
@@ -188,6 +203,8 @@ def price_window_join(spark: SparkSession, data_dir: str, n_days: int = 7) -> Da
 
 
 @job
-def reported_price_check(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+def reported_price_check(
+    spark: SparkSession, data_dir: str, factor: float = 2.0, ledger_location: str | None = None
+) -> DataFrame:
     """Catch mistyped prices that would distort the dollar ranking, by comparing them with the last known close."""
-    return mispriced_trades(ledger_from(spark, data_dir), closes_from(spark, data_dir), factor)
+    return mispriced_trades(ledger_from(spark, data_dir, ledger_location), closes_from(spark, data_dir), factor)

@@ -171,25 +171,37 @@ def missing_price_ranges(ledger: DataFrame, closes: DataFrame, screen: Screen =
 
 
 @job
-def price_move_screen(spark: SparkSession, data_dir: str, threshold_pct: int = 10, interval_days: int = 7) -> DataFrame:
+def price_move_screen(
+    spark: SparkSession,
+    data_dir: str,
+    threshold_pct: int = 10,
+    interval_days: int = 7,
+    ledger_location: str | None = None,
+) -> DataFrame:
     """Flag acquisitions followed by a sharp price rise and disposals followed by a sharp fall."""
-    screened = Screen(threshold_pct, interval_days).apply(ledger_from(spark, data_dir), closes_from(spark, data_dir))
+    screened = Screen(threshold_pct, interval_days).apply(
+        ledger_from(spark, data_dir, ledger_location), closes_from(spark, data_dir)
+    )
     return screened.select("src_pos", "accession_number", "n_closes", "base_close", "max_close", "min_close", "flagged")
 
 
 @job
-def screen_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_parameter_sweep(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Calibrate the price-move screen by counting its hits for every allowed threshold and interval."""
-    return sweep_screens(ledger_from(spark, data_dir), closes_from(spark, data_dir))
+    return sweep_screens(ledger_from(spark, data_dir, ledger_location), closes_from(spark, data_dir))
 
 
 @job
-def owner_track_record(spark: SparkSession, data_dir: str, min_occasions: int = 5) -> DataFrame:
+def owner_track_record(
+    spark: SparkSession, data_dir: str, min_occasions: int = 5, ledger_location: str | None = None
+) -> DataFrame:
     """Find owners whose trades precede sharp price moves more often than everyone else's."""
-    return track_records(screened_occasions(ledger_from(spark, data_dir), closes_from(spark, data_dir)), min_occasions)
+    return track_records(
+        screened_occasions(ledger_from(spark, data_dir, ledger_location), closes_from(spark, data_dir)), min_occasions
+    )
 
 
 @job
-def price_fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_fetch_ranges(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Work out which tickers and date ranges must still be bought to screen every trade."""
-    return missing_price_ranges(ledger_from(spark, data_dir), closes_from(spark, data_dir))
+    return missing_price_ranges(ledger_from(spark, data_dir, ledger_location), closes_from(spark, data_dir))

@@ -67,6 +67,6 @@ def score_anomalies(ledger: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 @job
-def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_anomaly_scores(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
     """Score every trade by how unusual its size, timing, price and filing delay are together."""
-    return score_anomalies(ledger_from(spark, data_dir), closes_from(spark, data_dir))
+    return score_anomalies(ledger_from(spark, data_dir, ledger_location), closes_from(spark, data_dir))

@@ -116,12 +116,16 @@ def predict_late_filings(ledger: DataFrame, score_from: str) -> DataFrame:
 
 
 @job
-def price_move_model(spark: SparkSession, data_dir: str, score_from: str = "2025-07-01") -> DataFrame:
+def price_move_model(
+    spark: SparkSession, data_dir: str, score_from: str = "2025-07-01", ledger_location: str | None = None
+) -> DataFrame:
     """Learn from past trades which new ones will be followed by a sharp move in their favour."""
-    return predict_price_moves(ledger_from(spark, data_dir), closes_from(spark, data_dir), score_from)
+    return predict_price_moves(ledger_from(spark, data_dir, ledger_location), closes_from(spark, data_dir), score_from)
 
 
 @job
-def late_filing_model(spark: SparkSession, data_dir: str, score_from: str = "2025-07-01") -> DataFrame:
+def late_filing_model(
+    spark: SparkSession, data_dir: str, score_from: str = "2025-07-01", ledger_location: str | None = None
+) -> DataFrame:
     """Predict which filings will miss the two-day deadline, from the owner's record, role and trades."""
-    return predict_late_filings(ledger_from(spark, data_dir), score_from)
+    return predict_late_filings(ledger_from(spark, data_dir, ledger_location), score_from)

@@ -46,6 +46,8 @@ def segment_owners(profiles: DataFrame, n_segments: int = 5, seed: int = 0) -> D
 
 
 @job
-def owner_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
+def owner_segments(
+    spark: SparkSession, data_dir: str, n_segments: int = 5, ledger_location: str | None = None
+) -> DataFrame:
     """Cluster owners by trading behaviour, to compare each with their peers."""
-    return segment_owners(owner_profiles(ledger_from(spark, data_dir)), n_segments)
+    return segment_owners(owner_profiles(ledger_from(spark, data_dir, ledger_location)), n_segments)

@@ -60,12 +60,15 @@ class CurrentTrades:
         )
 
     def merge(self, ledger: DataFrame) -> None:
-        """Merge the ledger rows of whole filings, in any order of arrival. Only changed rows are written.
+        """Merge the ledger rows of whole filings, in any order of arrival.
 
+        Only the reports that get a new filing are judged again, and only changed rows are written.
         The register is written last, so a merge that stopped halfway is finished by repeating it.
         """
-        arrivals = self.filings.absent(derive(ledger, report_key=_REPORT_KEY).select(*_FILING).distinct())
-        known = self.filings.read().selectExpr(*_FILING, "false AS is_new", "n_replaced AS n_before")
+        arrivals = materialize(self.filings.absent(derive(ledger, report_key=_REPORT_KEY).select(*_FILING).distinct()))
+        stored = self.filings.read(near=arrivals, by=["report_key"])
+        rivals = lookup(stored, arrivals.select("report_key").distinct(), ["report_key"], "left_semi")
+        known = rivals.selectExpr(*_FILING, "false AS is_new", "n_replaced AS n_before")
         everything = derive(arrivals, is_new="true").unionByName(known, allowMissingColumns=True)
         changed = materialize(_judge(everything).where("is_new OR n_replaced IS DISTINCT FROM n_before"))
 
@@ -73,17 +76,22 @@ class CurrentTrades:
             return lookup(rows.select(*_TRADE), verdicts.select("accession_number", "n_replaced"), ["accession_number"])
 
         added = trades_of(ledger, changed.where("is_new AND n_replaced IS NOT NULL"))
-        revised = trades_of(self.trades.read(), changed.where("NOT is_new"))
+        rejudged = changed.where("NOT is_new")
+        revised = trades_of(self.trades.read(near=rejudged, by=["accession_number"]), rejudged)
         self.trades.upsert(added.unionByName(revised), delete_where="n_replaced IS NULL")
         self.filings.upsert(changed)
 
 
 @job
 def amendment_merge(
-    spark: SparkSession, data_dir: str, merge_from: str = "2025q1", location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    merge_from: str = "2025q1",
+    location: str | None = None,
+    ledger_location: str | None = None,
 ) -> DataFrame:
     """Store the earlier quarters' trades, then merge the later ones so that amendments replace what they correct."""
-    ledger = materialize(ledger_from(spark, data_dir).select("src_quarter", *MERGE_COLUMNS))
+    ledger = materialize(ledger_from(spark, data_dir, ledger_location).select("src_quarter", *MERGE_COLUMNS))
     current = CurrentTrades.at(spark, location or scratch_path(spark, "current-trades"))
     current.merge(ledger.where(ledger.src_quarter < merge_from))
     current.merge(ledger.where(ledger.src_quarter >= merge_from))

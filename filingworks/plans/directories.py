@@ -57,8 +57,9 @@ class OwnerDirectory:
                 last_quarter="max(src_quarter)",
             )
         )
-        counts = self.filings.read().groupBy("rptownercik").agg(*named(n_filings="count(*)"))
-        stored = self.records.read().selectExpr("rptownercik", "struct(*) AS stored")
+        filings = self.filings.read(near=lines, by=["rptownercik"])
+        counts = filings.groupBy("rptownercik").agg(*named(n_filings="count(*)"))
+        stored = self.records.read(near=lines).selectExpr("rptownercik", "struct(*) AS stored")
         merged = derive(
             offered.join(counts, "rptownercik").join(stored, "rptownercik", "left"),
             name="greatest(name, stored.name)",

@@ -24,9 +24,17 @@ def build_ledger(lines: FilingLines) -> DataFrame:
     return ledger.selectExpr(lines.position, lines.batch, "period_of_report", *REPORT_FIELDS)
 
 
-def ledger_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of the raw tables in ``data_dir``, as a lazy plan that reads only the columns used."""
-    return build_ledger(RawTables(spark, data_dir).lines)
+def ledger_from(spark: SparkSession, data_dir: str, ledger_location: str | None = None) -> DataFrame:
+    """The ledger that :func:`trade_ledger` stored at ``ledger_location``, or else that of the raw tables.
+
+    Either way it is a lazy plan that reads only the columns used.
+    """
+    if ledger_location is None:
+        return build_ledger(RawTables(spark, data_dir).lines)
+    table = ledger_table(spark, ledger_location)
+    if not table.exists():
+        raise FileNotFoundError(f"no ledger is stored at {ledger_location}")
+    return table.read()
 
 
 def attributable_trades(ledger: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filingworks.analytics.prices import TRADE_DAY, following_prices, last_offset, load_prices, usable_closes
+from filingworks.analytics.prices import TRADE_DAY, following_prices, last_offset, usable_closes
 from filingworks.analytics.screens import HAS_DIRECTION, Screen, moves_in_favour
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named, non_blank
@@ -12,7 +12,7 @@ from filingworks.plans.cleaning import valued_trades
 from filingworks.plans.filings import last_submissions
 from filingworks.plans.ledger import ledger_from
 from filingworks.schemas import FILING_KEY, PRICES, typed_schema
-from filingworks.scratch import materialize, scratch_path
+from filingworks.scratch import materialize, materialized, scratch_path
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 from filingworks.streaming.replay import ReplayedFeed, replay
@@ -20,7 +20,8 @@ from filingworks.streaming.runner import StreamJob
 
 _LARGE_TRADE = (*FILING_KEY, "nonderiv_trans_sk", "trans_date", "transdollars")
 _ISSUER = ("issuercik", "issuertradingsymbol")
-_MOVE_ALERT = "src_pos BIGINT, accession_number STRING, base_close DOUBLE, alert_date DATE, alert_close DOUBLE"
+_MOVE_ALERT = """
+    src_pos BIGINT, accession_number STRING, base_close DOUBLE, alert_date DATE, alert_close DOUBLE, month STRING"""
 
 
 def large_trade_job(
@@ -51,36 +52,51 @@ def first_crossings(trade_days: DataFrame, closes: DataFrame, screen: Screen) ->
     return based.selectExpr("* EXCEPT (path)", f"inline(slice(filter(path, close -> {crosses}), 1, 1))")
 
 
+def _month(day: str) -> str:
+    return f"date_format({day}, 'yyyy-MM')"
+
+
+def _in_months_near(prices: DataFrame, reach: int) -> str:
+    """Condition that ``month`` has a day within ``reach`` of any ``price_date``. The calendar bounds its length."""
+    near = f"sequence(date_sub(price_date, {reach:d}), date_add(price_date, {reach:d}))"
+    days = prices.select("price_date").distinct().selectExpr(f"explode({near}) AS day")
+    months = days.selectExpr(f"collect_set({_month('day')})").first()[0]
+    return f"month IN ({', '.join(map(repr, months)) or 'NULL'})"
+
+
 def price_move_job(prices: DataFrame, ledger: DataFrame, location: str, screen: Screen = Screen()) -> StreamJob:
     """Keep the alerts for the trades of ``ledger``, at rest, current as prices arrive.
 
-    Prices and alerts are stored under ``location``. A batch screens again only the trade days
-    that its prices can reach, and writes only the alerts that it raises, moves or withdraws.
+    Of the downloads of a symbol and day, that with the lowest ``src_pos`` counts, in whichever batch
+    it comes. Prices and alerts are stored by month under ``location``. A batch reads only the months
+    that its prices can reach, screens again only the trades whose span has one of its days, and
+    writes only the alerts that it raises, moves or withdraws.
     """
-    table = StoredTable(prices.sparkSession, f"{location}/alerts", StructType.fromDDL(_MOVE_ALERT), ["src_pos"])
-    direction = [*TRADE_DAY, "trans_acquired_disp_cd"]
+    spark, by_month = prices.sparkSession, ["month"]
+    table = StoredTable(spark, f"{location}/alerts", StructType.fromDDL(_MOVE_ALERT), ["src_pos"], by_month)
+    day = ["symbol", "price_date"]
+    history = StoredTable(spark, f"{location}/closes", typed_schema([*PRICES.names, "month"]), day, by_month)
+    direction, reach = [*TRADE_DAY, "trans_acquired_disp_cd"], last_offset(screen.interval_days)
     screenable = ledger.where(f"{HAS_DIRECTION} AND {non_blank('issuertradingsymbol')} AND trans_date IS NOT NULL")
-    trades = materialize(screenable.select("src_pos", "accession_number", *direction))
-    reach = last_offset(screen.interval_days)
+    dated = screenable.selectExpr("src_pos", "accession_number", *direction, f"{_month('trans_date')} AS month")
+    trades = StoredTable(spark, scratch_path(spark, "trades"), dated.schema, ["src_pos"])
+    # With mistyped dates, a folder per month would be too many. Sorted files are skipped by their statistics.
+    trades.append(dated.hint("rebalance", "month").sortWithinPartitions("month"))
 
     def screen_again(downloads: DataFrame) -> None:
-        history = load_prices(downloads, f"{location}/prices").read()
-        touched = downloads.groupBy("symbol").agg(
-            *named(first_day=f"date_sub(min(price_date), {reach})", last_day="max(price_date)")
-        )
-        closes = usable_closes(history).join(touched, "symbol")
-        affected = lookup(trades, touched.withColumnRenamed("symbol", "issuertradingsymbol"), ["issuertradingsymbol"])
-        affected = affected.where("trans_date BETWEEN first_day AND last_day")
-        crossings = first_crossings(
-            affected.select(*direction).distinct(),
-            closes.where(f"price_date BETWEEN first_day AND date_add(last_day, {reach})"),
-            screen,
-        )
-        alert = "IF(alert_date IS NULL, NULL, struct(base_close, alert_date, alert_close))"
-        compared = lookup(affected, crossings, direction, "left").join(
-            table.read().selectExpr("src_pos", f"{alert} AS stored"), "src_pos", "left"
-        )
-        table.upsert(compared.where(f"{alert} IS DISTINCT FROM stored"), delete_where="alert_date IS NULL")
+        with materialized(downloads.select(*day).distinct()) as touched:
+            months = _in_months_near(touched, reach)
+            history.upsert_if_ahead(derive(downloads, month=_month("price_date")), ["src_pos"], months)
+            reached = derive(touched, trans_date=f"explode(sequence(date_sub(price_date, {reach:d}), price_date))")
+            trade_days = reached.selectExpr("symbol AS issuertradingsymbol", "trans_date").distinct()
+            nearby = trades.read(months, near=trade_days, by=TRADE_DAY)
+            with materialized(lookup(nearby, trade_days, TRADE_DAY, "left_semi")) as affected:
+                closes = usable_closes(history.read(months, near=touched, by=["symbol"]))
+                crossings = first_crossings(affected.select(*direction).distinct(), closes, screen)
+                alert = "IF(alert_date IS NULL, NULL, struct(base_close, alert_date, alert_close))"
+                stored = table.read(months, near=affected).selectExpr("src_pos", f"{alert} AS stored")
+                compared = lookup(affected, crossings, direction, "left").join(stored, "src_pos", "left")
+                table.upsert(compared.where(f"{alert} IS DISTINCT FROM stored"), delete_where="alert_date IS NULL")
 
     return StreamJob(prices, table, screen_again)
 
@@ -96,9 +112,14 @@ def stream_large_trade_alerts(spark: SparkSession, data_dir: str, min_dollars: f
 
 @job
 def stream_price_move_alerts(
-    spark: SparkSession, data_dir: str, threshold_pct: int = 10, interval_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    threshold_pct: int = 10,
+    interval_days: int = 7,
+    ledger_location: str | None = None,
 ) -> DataFrame:
     """Replay prices against the known trades, and record when each trade first crosses the threshold."""
     screen = Screen(threshold_pct, interval_days)
     feed = ReplayedFeed.of(RawTables(spark, data_dir).prices, PRICES.names)
-    return replay(price_move_job(feed.stream, ledger_from(spark, data_dir), scratch_path(spark, "moves"), screen), feed)
+    ledger = ledger_from(spark, data_dir, ledger_location)
+    return replay(price_move_job(feed.stream, ledger, scratch_path(spark, "moves"), screen), feed).drop("month")

@@ -1,7 +1,16 @@
 """Jobs that return pairs do not form them within a crowd that has no place in the result."""
 
+import random
+from datetime import date
+from itertools import combinations
+from math import comb
+
+import pyarrow as pa
+import pytest
+
 from filingworks.analytics.identity import similar_owners
 from filingworks.analytics.patterns import owners_in_step
+from tests.compare import peak_metric
 
 # All against all, this many would make five billion pairs, and the tests would not finish.
 CROWD = 100_000
@@ -19,3 +28,40 @@ def test_the_owners_of_one_huge_issuer_are_not_compared_all_against_all(spark):
     owners = spark.range(CROWD).selectExpr("string(id) AS rptownercik", f"{name} AS name", "'I' AS issuercik")
     pairs = similar_owners(owners.drop("issuercik"), owners.drop("name"))
     assert sorted(pairs.collect()) == [("0", "1", 1, 1), ("0", "2", 1, 1), ("1", "2", 0, 1)]
+
+
+def test_owners_with_several_crowded_days_are_paired_only_by_what_they_share(spark):
+    """Every owner has another three of 86 days, so only the copies of an owner are in step with it."""
+    days = pa.table(list(zip(*combinations(range(86), 3))) + [range(comb(86, 3))], names=["a", "b", "c", "id"])
+    owners = spark.createDataFrame(days).selectExpr(
+        "*", "explode(IF(id % 50000 = 0, array('', '+'), array(''))) AS copy"
+    )
+    trades = owners.selectExpr("concat(id, copy) AS rptownercik", "explode(array(a, b, c)) AS day")
+    moves = trades.selectExpr("*", "'I' AS issuercik", "'S' AS trans_code", "date_from_unix_date(day) AS trans_date")
+    pairs = owners_in_step(moves).select("owner_a", "owner_b", "n_shared")
+    assert sorted(pairs.collect()) == [(number, f"{number}+", 3) for number in ("0", "100000", "50000")]
+    assert peak_metric(pairs, "numOutputRows") <= moves.count()
+
+
+@pytest.mark.parametrize("min_shared", [2, 4])
+def test_splitting_crowds_loses_no_pair(spark, min_shared):
+    chance = random.Random(min_shared)
+    days = {f"{number:03}": set(chance.sample(range(14), chance.choice([2, 4, 4, 5, 7]))) for number in range(400)}
+    rows = [(cik, "I", "P", date(2025, 1, 1 + day)) for cik, own in days.items() for day in own]
+    trades = spark.createDataFrame(rows, "rptownercik string, issuercik string, trans_code string, trans_date date")
+    got = owners_in_step(trades, min_shared).selectExpr(
+        "owner_a", "owner_b", "n_shared", "day(first_date)", "day(last_date)"
+    )
+    common = ((a, b, days[a] & days[b]) for a, b in combinations(days, 2))
+    assert sorted(got.collect()) == [
+        (a, b, len(both), 1 + min(both), 1 + max(both)) for a, b, both in common if len(both) >= min_shared
+    ]
+
+
+def test_a_very_long_name_is_not_copied_for_each_of_its_patterns(spark):
+    name = "".join(random.Random(0).choices("ABCDEFGH", k=16_000))
+    rows = [("1", name, "I"), ("2", name[:9000] + name[9001:], "I"), ("3", name[2:], "I")]
+    owners = spark.createDataFrame(rows, "rptownercik string, name string, issuercik string")
+    pairs = similar_owners(owners.drop("issuercik"), owners.drop("name"))
+    assert pairs.collect() == [("1", "2", 1, 1)]
+    assert peak_metric(pairs, "shuffleBytesWritten") < 10 << 20

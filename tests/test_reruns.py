@@ -1,8 +1,10 @@
 """Stored results do not depend on the order of loads, on repeats, or on where a job was stopped."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from filingworks.cli import run_command
@@ -46,7 +48,7 @@ def test_building_the_ledger_twice_leaves_the_same_rows(spark, data_dir, tmp_pat
     assert_matches_spec(trade_ledger(spark, data_dir, str(tmp_path)), data_dir, "trade_ledger")
 
 
-def test_amendments_merge_backwards_after_a_stop_and_again(spark, data_dir, tmp_path):
+def test_amendments_merge_backwards_after_a_stop_and_again(spark, data_dir, tmp_path, large_tables):
     ledger, current = materialize(ledger_from(spark, data_dir)), CurrentTrades.at(spark, str(tmp_path))
     current.merge(ledger.where("accession_number >= '1'"))
     current.merge(ledger)
@@ -57,7 +59,7 @@ def test_amendments_merge_backwards_after_a_stop_and_again(spark, data_dir, tmp_
     assert_matches_spec(current.trades.read(), data_dir, "amendment_merge")
 
 
-def test_owner_directory_loads_backwards_and_again(spark, data_dir, tmp_path):
+def test_owner_directory_loads_backwards_and_again(spark, data_dir, tmp_path, large_tables):
     owners, directory = RawTables(spark, data_dir).owners, OwnerDirectory.at(spark, str(tmp_path))
     for lines in (owners.where("src_quarter >= '2025'"), owners.where("src_quarter < '2025'"), owners):
         directory.upsert(lines)
@@ -117,6 +119,24 @@ def test_late_closes_raise_move_and_withdraw_an_alert(spark, tmp_path):
     assert current_alerts() == []
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_price_alerts_do_not_depend_on_how_files_are_batched(spark, sample_dir, tmp_path, monkeypatch, files_per_batch):
+    monkeypatch.setattr("filingworks.streaming.runner.FILES_PER_BATCH", files_per_batch)
+    prices, feed = pq.read_table(
+        f"{sample_dir}/ticker_prices.parquet"
+    ).sort_by("src_pos"), tmp_path / "ticker_prices.parquet"
+    feed.mkdir()
+    for part in range(3):
+        pq.write_table(prices[part::3], feed / f"{part}.parquet")
+        os.utime(feed / f"{part}.parquet", (1_750_000_000 - part,) * 2)
+    job = alerts.price_move_job(
+        RawFeeds(spark, str(tmp_path)).prices, ledger_from(spark, sample_dir), f"{tmp_path}/out"
+    )
+    job.run()
+    assert len(list(Path(job.table.location).glob("load=*"))) == 3 // files_per_batch
+    assert_matches_spec(job.table.read().drop("month"), sample_dir, "stream_price_move_alerts")
+
+
 def test_ingest_resumes_without_rereading_or_doubling(spark, tmp_path, caplog):
     landing, table = tmp_path / "landing", f"{tmp_path}/table"
     landing.mkdir()
