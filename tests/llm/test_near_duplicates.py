@@ -11,7 +11,7 @@ from filingworks.llm.hamming import SignatureLayout, hamming_join, shared_bucket
 from filingworks.llm.minhash import miss_probability, sketches
 from filingworks.llm.near_duplicates import NearDuplicates
 from filingworks.llm.queries import near_duplicate_groups
-from tests.compare import records, table_records
+from tests.compare import assert_matches_spec, records, table_records
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words
 
 
@@ -104,6 +104,8 @@ def test_empty_table(spark):
     assert records(NearDuplicates().groups(documents(spark, []))) == []
 
 
-def test_report_matches_brute_force(spark, sample_dir):
+def test_report_matches_brute_force_and_its_sql(spark, sample_dir):
     texts = [doc["text"] for doc in table_records(sample_dir, "documents")]
-    assert by_id(near_duplicate_groups(spark, sample_dir)) == brute_force(texts)
+    report = near_duplicate_groups(spark, sample_dir)
+    assert by_id(report) == brute_force(texts)
+    assert_matches_spec(report, sample_dir, "near_duplicate_groups")

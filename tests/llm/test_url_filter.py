@@ -5,7 +5,7 @@ import pytest
 
 from filingworks.llm.queries import URL_RULES, url_verdicts
 from filingworks.llm.url_filter import judge_urls, rule_table
-from tests.compare import final_plan, records, table_records
+from tests.compare import assert_matches_spec, final_plan, records, table_records
 from tests.llm.texts import by_id, documents
 
 
@@ -90,4 +90,5 @@ def test_report_matches_brute_force_without_python_or_page_bodies(spark, sample_
     report = url_verdicts(spark, sample_dir)
     expected = [(page["page_id"], *brute_force(page["url"], URL_RULES)) for page in table_records(sample_dir, "pages")]
     assert [tuple(row.values()) for row in by_id(report, "page_id")] == expected
+    assert_matches_spec(report, sample_dir, "url_verdicts")
     assert not re.search("Python|Arrow|ExistingRDD|NestedLoop|html", final_plan(report))
