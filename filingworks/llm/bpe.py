@@ -9,6 +9,7 @@ import heapq
 import os
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -19,17 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingworks.llm.batches import array_function, text_of, with_fields
-from filingworks.llm.pretokenizer import Pretokenizer, pretokenizer
-from filingworks.llm.ragged import (
-    as_binaries,
-    as_lists,
-    as_structs,
-    bytes_of,
-    elements_of,
-    offsets_of,
-    ranges,
-)
+from filingworks.llm.batches import PORTION_BYTES, array_function, text_of, with_fields
+from filingworks.llm.pretokenizer import Pretokenizer, pretokenizer, safe_cuts
+from filingworks.llm.ragged import as_binaries, as_lists, as_structs, bytes_of, offsets_of, ranges
 
 _NO_RANK = np.iinfo(np.int32).max
 # Merging in arrays takes one pass per merge, so longer pieces go through a heap.
@@ -141,18 +134,18 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = bytes_of(texts)
-        piece_offsets = self.splitter.piece_offsets(data, text_offsets)
-        ids, id_offsets = elements_of(self._ids_of(as_binaries(data, piece_offsets)))
-        bounds = id_offsets[np.searchsorted(piece_offsets, text_offsets)]
+        cuts = safe_cuts(data, PORTION_BYTES) if len(data) > PORTION_BYTES else (0, len(data))
+        ids = np.concatenate([self._ids_of(data[a:b], text_offsets.clip(a, b) - a) for a, b in pairwise(cuts)])
+        starts = offsets_of(pc.binary_length(self.vocabulary.tokens).take(ids).to_numpy())
+        bounds = np.searchsorted(starts, text_offsets)
         fields = {"n_tokens": np.diff(bounds), "token_ids": _pack(ids, bounds)}
         if self.with_offsets:
-            lengths = pc.binary_length(self.vocabulary.tokens).take(ids).to_numpy()
-            starts = offsets_of(lengths)[:-1] - np.repeat(text_offsets[:-1], np.diff(bounds))
-            fields["token_offsets"] = as_lists(starts.astype(np.int32), bounds)
+            in_text = starts[:-1] - np.repeat(text_offsets[:-1], np.diff(bounds))
+            fields["token_offsets"] = as_lists(in_text.astype(np.int32), bounds)
         return as_structs(**fields)
 
-    def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        encoded = pieces.dictionary_encode()
+    def _ids_of(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        encoded = as_binaries(data, self.splitter.piece_offsets(data, text_offsets)).dictionary_encode()
         distinct, codes = encoded.dictionary, encoded.indices.to_numpy()
         rows = pc.index_in(distinct, self.known_pieces).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(rows < 0)
@@ -163,7 +156,7 @@ class _Encoder:
         common = common[pc.binary_length(distinct).to_numpy()[common].cumsum() <= room]
         self.known_pieces = pa.concat_arrays([self.known_pieces, distinct.take(common)])
         self.known_ids = pa.concat_arrays([self.known_ids, ids.take(rows[common])])
-        return ids.take(rows[codes])
+        return ids.take(rows[codes]).flatten().to_numpy()
 
 
 def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

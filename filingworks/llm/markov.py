@@ -42,13 +42,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda held: body(held))[0]
 
 
+def _states(text: Column) -> Column:
+    return F.transform(F.split(text, ""), lambda character: F.position(character, F.lit(ALPHABET)))
+
+
 def _transitions(token: Column) -> Column:
     """One number per character of a token, made of its state and the state before it."""
 
     def paired(states: Column) -> Column:
         return F.transform(states, lambda state, i: F.ifnull(F.get(states, i - 1), F.lit(0)) * _N_STATES + state)
 
-    return let(F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET))), paired)
+    return let(_states(token), paired)
 
 
 def _log_probabilities(counts: Counter) -> list[float]:
@@ -79,7 +83,7 @@ class RandomnessModel:
     def fit(cls, samples: DataFrame) -> Self:
         """Count the transitions of all rows of ``sample`` and ``is_random``, leaving out null and empty ones.
 
-        Only the counts, two per pair of states at most, reach the driver. Without samples every ratio is 0.
+        Only the counts, two per pair of states at most, are collected. Without samples every ratio is 0.
         A repeated character, as in a ruled line or a placeholder, never speaks for randomness.
         """
         steps = samples.where("sample <> '' AND is_random IS NOT NULL").select(
@@ -96,7 +100,15 @@ class RandomnessModel:
     def log_likelihood_ratio(self, token: Column) -> Column:
         """How much likelier, in nats, a token is as a random string than as an identifier."""
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + table[transition])
+
+        def step(path: Column, state: Column) -> Column:
+            total = path["total"] + table[path["state"] * _N_STATES + state]
+            return F.struct(state.alias("state"), total.alias("total"))
+
+        # A token may be a whole embedded file, so it is taken apart into characters a stretch at a time.
+        stretches = F.regexp_extract_all(token, F.lit("(?s).{1,4096}"), 0)
+        start = F.expr("struct(0 AS state, 0D AS total)")
+        return F.aggregate(stretches, start, lambda path, stretch: F.aggregate(_states(stretch), path, step))["total"]
 
 
 def sample_words(

@@ -161,3 +161,13 @@ def pretokenizer() -> Pretokenizer:
         forward=Automaton.of(len(moves), len(Open), lambda symbol, state: int(moves[symbol, state, 0])),
         begins_piece=moves[:, :, 1].astype(bool),
     )
+
+
+def safe_cuts(data: np.ndarray, size: int) -> np.ndarray:
+    """Offsets about ``size`` bytes apart, from 0 to the end, at which UTF-8 text can be cut without changing a piece.
+
+    No piece runs on from a visible character into white space.
+    """
+    edges = 1 + np.flatnonzero((data[:-1] > 0x20) & (data[:-1] < 0x7F) & ((data[1:] == 0x20) | (data[1:] == 0x0A)))
+    chosen = np.searchsorted(edges, np.arange(size, len(data), size))
+    return np.r_[0, np.unique(edges[chosen[chosen < len(edges)]]), len(data)]

@@ -79,6 +79,12 @@ def test_odd_texts_round_trip_with_their_offsets(spark, vocabulary, expected_ids
         assert row["token_offsets"] == list(accumulate(lengths, initial=0))[:-1]
 
 
+def test_a_text_longer_than_a_portion_is_encoded_whole(spark, vocabulary, expected_ids):
+    text = "".join(random.Random(0).choices(["we", "'ll", " ", "  ", "\n", "é\u00a0", "12", "."], k=2_500_000))
+    packed = bpe.encode(documents(spark, [text]), vocabulary).select("token_ids").first()[0]
+    assert packed == np.array(expected_ids(text), "<u4").tobytes()
+
+
 def test_cached_pieces_serve_later_batches(spark, configure, vocabulary, expected_ids):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     texts = [prose(seed % 7, 300) for seed in range(30)]
