@@ -1,7 +1,7 @@
 """Listing, reading and writing single files on the executors.
 
 Spark's own file scans leave out empty files, and choose files only by pattern. These functions
-cover the rest without passing a list of files through the driver. They use Arrow's file systems,
+cover the rest without gathering a list of files in one place. They use Arrow's file systems,
 which reach shared disks, HDFS, S3, Google Cloud Storage and Azure. A file's ``place`` is its path
 relative to the folder.
 """

@@ -3,6 +3,7 @@
 import os
 import shutil
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -89,6 +90,17 @@ def test_ingest_goes_by_arrival_even_when_file_times_run_against_it(spark, tmp_p
     ) == [("A", 9), ("B", 9), ("C", 1), ("D", 2)]
 
 
+def test_a_standing_ingest_looks_again_after_each_pause(spark, tmp_path, monkeypatch):
+    (tmp_path / "landing").mkdir()
+    clock = Mock(sleep=Mock(side_effect=[None, InterruptedError]))
+    monkeypatch.setattr("filingworks.streaming.ingest.time", clock)
+    with pytest.raises(InterruptedError):
+        run_command(
+            spark, ["ingest", "--archives", f"{tmp_path}/landing", "--table", f"{tmp_path}/t", "--every", "2 minutes"]
+        )
+    assert clock.sleep.call_args_list == [call(120)] * 2
+
+
 def test_archives_of_one_name_go_by_arrival_then_place_wherever_the_folder_lies(spark, tmp_path):
     for number, (place, second, filings) in enumerate(
         [("z", 0, "A"), ("a", 1, "AB"), ("b", 1, "ABC"), ("c", 1, "ABC")], 1
