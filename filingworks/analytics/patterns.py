@@ -125,9 +125,8 @@ def _split_meetings(members: DataFrame, marked: DataFrame) -> tuple[DataFrame, D
     waiting = lookup(members, crowded, ["meeting"]).selectExpr("meeting AS parent", "owner", "turn AS after")
     later = lookup(marked, waiting, ["owner"]).where("turn > after")
     parts = materialize(later.selectExpr("parent", "xxhash64(parent, turn) AS meeting", "owner", "turn", "n_moves"))
-    left = parts.groupBy("parent", "meeting").count().groupBy("parent").agg(
-        *named(n_left="sum(count * (count - 1D) / 2)")
-    )
+    part_sizes = parts.groupBy("parent", "meeting").count()
+    left = part_sizes.groupBy("parent").agg(*named(n_left="sum(count * (count - 1D) / 2)"))
     gains = crowded.withColumnRenamed("meeting", "parent").join(left, "parent", "left")
     split = materialize(gains.where("coalesce(n_left, 0) < n_pairs").select("parent"))
     return split.toDF("meeting"), lookup(parts, split, ["parent"], "left_semi").drop("parent")
@@ -142,9 +141,8 @@ def _candidates(marked: DataFrame, min_shared: int) -> tuple[DataFrame, DataFram
             break
         split, parts = outcome
         if narrowed is None:
-            flagged = lookup(
-                derive(marked, meeting="xxhash64(turn)"), derive(split, was_split="true"), ["meeting"], "left"
-            )
+            by_meeting = derive(marked, meeting="xxhash64(turn)")
+            flagged = lookup(by_meeting, derive(split, was_split="true"), ["meeting"], "left")
             marked = materialize(derive(flagged, set_aside="set_aside OR was_split IS TRUE").select(*marked.columns))
             members = narrowed = parts
         else:

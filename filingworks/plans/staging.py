@@ -36,6 +36,7 @@ from filingworks.sources.archives import (
     with_zip_bytes,
     write_archive_folder,
 )
+from filingworks.sources.folders import exists, make_folder
 from filingworks.sources.members import PUBLISHED_FIELDS, full_lines, parsed, tab_joined
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables, staged_table
@@ -103,9 +104,8 @@ class Staging:
                 self._withdraw_rejections(members)
                 self.rejects.insert_absent(reduce(DataFrame.union, left_out))
             warn_of_skipped(unsound_archives(members))
-            self.archives.upsert(
-                members.select("archive_id", "status", "landed_at").distinct().join(numbers, "archive_id")
-            )
+            statuses = members.select("archive_id", "status", "landed_at").distinct()
+            self.archives.upsert(statuses.join(numbers, "archive_id"))
 
     def _numbered(self, ids: DataFrame) -> DataFrame:
         """Give each archive a lasting ``archive_no``, from which its lines get their positions without a sort."""
@@ -117,8 +117,9 @@ class Staging:
     def _withdraw_rejections(self, members: DataFrame) -> None:
         """Forget that earlier files at the paths of these archives were unsound."""
         if "file_path" in members.columns and self.rejects.exists():
-            paths = members.select("file_path").distinct()
-            self.rejects.upsert(self.rejects.read("line_no IS NULL").join(paths, "file_path"), delete_where="true")
+            outdated = self.rejects.read("line_no IS NULL").join(members.select("file_path").distinct(), "file_path")
+            if not outdated.isEmpty():
+                self.rejects.upsert(outdated, delete_where="true")
 
     def _withdraw_superseded(self, name: str, sources: DataFrame) -> None:
         """Move the stored lines of filings that now come from another archive to the rejects."""
@@ -144,7 +145,11 @@ def stage_archives(spark: SparkSession, archives: str | DataFrame, data_dir: str
     Unsound archives, short lines, lines without an accession number and lines that another
     archive supersedes go to the rejects.
     """
+    if any(exists(spark, f"{data_dir}/{name}.parquet") for name in schemas.LINE_TABLES):
+        raise FileExistsError(f"{data_dir} has raw tables that were not staged, which staged ones would hide")
     staging = Staging.at(spark, data_dir)
+    for table in staging.tables.values():
+        make_folder(spark, table.location)
     if isinstance(archives, str):
         with materialized(staging.pending(list_archives(spark, archives))) as pending:
             if not pending.isEmpty():

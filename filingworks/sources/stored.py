@@ -71,9 +71,8 @@ class StoredTable:
         if _UPSERT in map(_kind, loads):
             whole_key = f"struct({', '.join(self.key)}) AS _key"
             changes = first_per_key(scan(of_upserts=True), self.key, ["load DESC"])
-            dated = lookup(
-                rows.selectExpr("*", whole_key), changes.selectExpr(whole_key, "load AS _changed"), ["_key"], "left"
-            )
+            last_changed = changes.selectExpr(whole_key, "load AS _changed")
+            dated = lookup(rows.selectExpr("*", whole_key), last_changed, ["_key"], "left")
             unchanged = dated.where("_changed IS NULL OR _changed < load").drop("_key", "_changed")
             rows = unchanged.unionByName(changes.where("_deleted IS NOT TRUE"))
         return rows.selectExpr(*self.schema.names)
@@ -85,8 +84,7 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Store rows whose keys are distinct and known to be absent."""
         self._write(self._conform(rows), _INSERT)
-        if len(self._current_loads()) > _MAX_LOADS:
-            self.compact()
+        self._compact_if_scattered()
 
     def insert_absent(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
         """Store those of ``rows``, one per key, that are :meth:`absent`. Stored rows always win."""
@@ -97,8 +95,7 @@ class StoredTable:
         marked = derive(rows, _deleted=delete_where)
         if self.exists():
             self._write(self._conform(marked, "_deleted"), _UPSERT)
-            if len(self._current_loads()) > _MAX_LOADS_TO_MERGE:
-                self.compact()
+            self._compact_if_scattered()
         else:
             self.append(marked.where("_deleted IS NOT TRUE"))
 
@@ -121,6 +118,11 @@ class StoredTable:
         self.replace(self.read())
         return [f"{self.location}/{load}" for load in self._loads()[:-1]]
 
+    def _compact_if_scattered(self) -> None:
+        kinds = list(map(_kind, self._current_loads()))
+        if kinds.count(_UPSERT) >= _MAX_LOADS_TO_MERGE or len(kinds) > _MAX_LOADS:
+            self.compact()
+
     def _hashes_to_keep(self, near: DataFrame | None, columns: Sequence[str]) -> DataFrame | None:
         if near is None or not self.exists() or size_in_bytes(self.spark, self.location) < _MIN_BYTES_TO_THIN:
             return None

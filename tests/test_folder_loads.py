@@ -14,7 +14,7 @@ from filingworks.plans.ledger import ledger_from
 from filingworks.plans.staging import stage_archives
 from filingworks.sources.files import list_files
 from filingworks.sources.stored import StoredTable
-from tests.builders import complete_archive, members_of, owner, submission, trade, zip_bytes
+from tests.builders import complete_archive, members_of, owner, submission, trade, write_tables, zip_bytes
 
 
 def land(folder, place, content, second):
@@ -160,3 +160,8 @@ def test_staging_takes_up_a_damaged_archive_that_was_fetched_again(spark, tmp_pa
         rejects = stage_archives(spark, f"{tmp_path}/zips", f"{tmp_path}/raw").rejects.read()
         assert [row.reason for row in rejects.collect()] == ([] if content is sound else ["not_zip"])
     assert shares(ledger_from(spark, f"{tmp_path}/raw")) == [("A", 1)]
+
+
+def test_staging_refuses_a_folder_that_has_other_raw_tables(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        stage_archives(spark, f"{tmp_path}/zips", write_tables(tmp_path / "raw"))
