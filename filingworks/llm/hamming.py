@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from filingworks.functions.expressions import derive, named
 from filingworks.llm.batches import whole_groups
-from filingworks.llm.ragged import as_lists, elements_of, owners_of, portions, ranges, run_offsets, sums
+from filingworks.llm.ragged import as_lists, owners_of, portions, ranges, run_offsets, sums
 from filingworks.operators.keyed import lookup, spread
 
 PairFilter = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
@@ -135,45 +135,55 @@ def _row_pairs(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield np.repeat(rows[some], counts[some]), ranges(firsts[some], counts[some])
 
 
-def _compare(
-    layout: SignatureLayout, max_distance: int, admissible: PairFilter | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class Closeness:
+    """Two rows are close if their signatures differ in at most ``max_distance`` symbols and they are ``admissible``."""
+
+    layout: SignatureLayout
+    max_distance: int
+    admissible: PairFilter | None = None
+
+    def among(self, rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The close ones of these pairs of row numbers, and their XORed signatures."""
+        if self.admissible:
+            wanted = self.admissible(rows, left, right)
+            left, right = left[wanted], right[wanted]
+        signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
+        differences = signatures[left] ^ signatures[right]
+        close = self.layout.distances(differences) <= self.max_distance
+        return left[close], right[close], differences[close]
+
+
+def _compare(closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cells in whole_groups(batches, _CELL):
-        ids, groups, homes, buckets = (cells[name].to_numpy() for name in ("id", "group", "home", "bucket"))
-        signatures = elements_of(cells["signature"])[0].reshape(len(cells), -1)
+        ids, groups, buckets = (cells[name].to_numpy() for name in ("id", "group", "bucket"))
+        homes, home_numbers = np.unique(cells["home"].to_numpy(), return_inverse=True)
+        visits = []
         for left, right in _row_pairs(cells):
-            wanted = (groups[left] != groups[right]) & (admissible(cells, left, right) if admissible else True)
-            left, right = left[wanted], right[wanted]
-            differences = signatures[left] ^ signatures[right]
-            close = np.flatnonzero(layout.distances(differences) <= max_distance)
+            apart = groups[left] != groups[right]
+            left, right, differences = closeness.among(cells, left[apart], right[apart])
             # A pair may share many buckets, and only the first reports it.
-            close = close[layout.first_probes(differences[close]) == buckets[left[close]] & layout.probe_mask]
-            for own, other, lists_partners in ((left[close], right[close], True), (right[close], left[close], False)):
-                order = np.lexsort((homes[other], own))
-                own, other = own[order], other[order]
-                runs = run_offsets(own, homes[other])
-                heads = {"id": ids[own], "home": homes[own], "partner_home": homes[other]}
-                heads = {name: values[runs[:-1]] for name, values in heads.items()}
-                yield pa.record_batch(heads | {"partners": as_lists(ids[other], runs * lists_partners)})
-
-
-def hamming_join(
-    postings: DataFrame,
-    members: DataFrame,
-    layout: SignatureLayout,
-    max_distance: int,
-    admissible: PairFilter | None = None,
-    tile_size: int = 2048,
-) -> DataFrame:
-    """The pairs from different groups that share a bucket and differ in at most ``max_distance`` symbols.
+            first = closeness.layout.first_probes(differences) == buckets[left] & closeness.layout.probe_mask
+            own, other = np.r_[left[first], right[first]], np.r_[right[first], left[first]]
+            visits.append(np.unique(own * len(homes) + home_numbers[other]))
+        rows, visited = np.divmod(np.unique(np.concatenate(visits)), len(homes))
+        order = np.lexsort((visited, home_numbers[rows]))
+        home, partner_home = homes[home_numbers[rows[order]]], homes[visited[order]]
+        runs = run_offsets(home, partner_home)
+        heads = {"home": home[runs[:-1]], "partner_home": partner_home[runs[:-1]]}
+        yield pa.record_batch(heads | {"ids": as_lists(ids[rows[order]], runs)})
+
+
+def hamming_join(postings: DataFrame, members: DataFrame, closeness: Closeness, tile_size: int = 2048) -> DataFrame:
+    """Find all close pairs from different groups that share a bucket, and say between which homes they are.
 
     ``postings`` come from :func:`shared_buckets`. ``members`` has a unique ``id``, the ``signature``,
-    a ``group`` within which no pairs are wanted, a ``home``, and whatever ``admissible`` reads to rule
-    out pairs of rows early. Both are read more than once and should be stored.
+    a ``group`` within which no pairs are wanted, a ``home``, and whatever ``closeness`` reads. Both
+    are read more than once and should be stored.
 
-    Pairs are not written out singly. Both sides of a pair get a row of their ``id``, their ``home``
-    and the ``partner_home``, and one of the two lists the other among its ``partners``. No task holds
-    more than about two tiles of a bucket.
+    A row lists the ``ids`` of a ``home`` that have a partner in the ``partner_home``. If every member
+    is its own home, that is each pair once from either side. With larger homes, the pairs within a
+    crowd are never written out. No task holds more than about two tiles of a bucket.
     """
-    cells, compare = _cells(postings, members, tile_size), partial(_compare, layout, max_distance, admissible)
-    return cells.mapInArrow(compare, "id long, home long, partner_home long, partners array<long>")
+    cells = _cells(postings, members, tile_size)
+    return cells.mapInArrow(partial(_compare, closeness), "home long, partner_home long, ids array<long>")

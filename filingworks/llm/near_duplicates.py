@@ -15,6 +15,7 @@ Only the groups are wanted, so pairs are avoided wherever that loses nothing:
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from filingworks.functions.expressions import derive, named, once
 from filingworks.llm.batches import array_function, text_of, whole_groups, with_fields
-from filingworks.llm.hamming import SignatureLayout, hamming_join, shared_buckets
+from filingworks.llm.hamming import Closeness, SignatureLayout, hamming_join, shared_buckets
 from filingworks.llm.joins import join_narrow, without_ids
 from filingworks.llm.minhash import SET_TYPE, SKETCH_TYPE, distance_limit, full_sets, sketches
 from filingworks.llm.ragged import elements_of, offsets_of, ranges, run_offsets, sums
@@ -44,29 +45,31 @@ def _could_be_similar(percent: int, members: pa.RecordBatch, left: np.ndarray, r
     return _similar(percent, np.minimum(shared[left], shared[right]), sizes[left] + sizes[right])
 
 
-def _spanning_links(percent: int, meeting: pa.RecordBatch) -> np.ndarray:
-    """Compare the listed pairs of documents, sorted by id, unless they are connected already."""
-    ids, roots = meeting["id"].to_numpy(), np.arange(len(meeting))
-    partners, partner_offsets = elements_of(meeting["partners"])
-    shingles, offsets = elements_of(meeting["shingles"])
+def _spanning_links(percent: int, closeness: Closeness, meeting: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    """Confirm the close pairs within one home, or between two sorted ones, unless they are connected already."""
+    ids, homes = meeting["id"].to_numpy(), meeting["home"].to_numpy()
+    groups, (shingles, offsets) = meeting["group"].to_numpy().copy(), elements_of(meeting["shingles"])
     codes, distinct = pd.factorize(shingles)
-    partners, sizes, marked = np.searchsorted(ids, partners), np.diff(offsets), np.zeros(len(distinct), bool)
-    for row in np.flatnonzero(np.diff(partner_offsets)):
-        others = partners[partner_offsets[row] : partner_offsets[row + 1]]
-        others, own = others[roots[others] != roots[row]], codes[offsets[row] : offsets[row + 1]]
+    sizes, marked, n_first = np.diff(offsets), np.zeros(len(distinct), bool), (homes == homes[0]).sum()
+    for row in range(n_first):
+        others = np.arange(row + 1 if n_first == len(ids) else n_first, len(ids))
+        others = others[groups[others] != groups[row]]
+        _, others, _ = closeness.among(meeting, np.full(len(others), row), others)
+        own = codes[offsets[row] : offsets[row + 1]]
         marked[own] = True
         overlaps = sums(marked[codes[ranges(offsets[others], sizes[others])]], offsets_of(sizes[others]))
         marked[own] = False
-        joined = np.append(roots[others[_similar(percent, overlaps, sizes[row] + sizes[others])]], roots[row])
-        roots[np.isin(roots, joined)] = joined.min()
-    return np.stack([ids, ids[roots]])[:, ids != ids[roots]]
+        linked = others[_similar(percent, overlaps, sizes[row] + sizes[others])]
+        joined, one_of_each = np.unique(groups[linked], return_index=True)
+        yield from ((ids[row], partner) for partner in ids[linked[one_of_each]])
+        groups[np.isin(groups, joined)] = groups[row]
 
 
-def _confirm(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(percent: int, closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for meetings in whole_groups(batches, _MEETING):
-        runs = run_offsets(*(meetings[name].to_numpy() for name in _MEETING))
-        a, b = np.hstack([_spanning_links(percent, meetings[start:stop]) for start, stop in zip(runs, runs[1:])])
-        yield pa.record_batch({"a": a, "b": b})
+        runs = pairwise(run_offsets(*(meetings[name].to_numpy() for name in _MEETING)))
+        links = [link for start, stop in runs for link in _spanning_links(percent, closeness, meetings[start:stop])]
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
 @dataclass(frozen=True)
@@ -75,14 +78,15 @@ class NearDuplicates:
 
     Every link is confirmed on the full sets, held as 64-bit hashes. Every pair whose signatures are
     within ``layout.radius`` is considered; with the defaults, a pair right at the threshold is missed
-    six times in a million (see :func:`filingworks.llm.minhash.miss_probability`). ``tile_size`` and
-    ``home_shingles`` bound the signatures and shingles that a task holds and don't change the result.
+    six times in a million (see :func:`filingworks.llm.minhash.miss_probability`). ``tile_size``,
+    ``home_documents`` and ``home_shingles`` bound the work of a task and don't change the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     layout: SignatureLayout = SignatureLayout()
     tile_size: int = 2048
+    home_documents: int = 256
     home_shingles: int = 500_000
     id_column: str = "doc_id"
     text_column: str = "text"
@@ -130,8 +134,8 @@ class NearDuplicates:
     def _members(self, sets: DataFrame, to_anchors: DataFrame, distinct: DataFrame) -> DataFrame:
         """The documents that share enough shingles to have a link, described for the Hamming join.
 
-        Documents with one anchor have one home, or several if they are many. Sets later travel once
-        to each home in which they have partners, and not once for each partner.
+        Sets later travel once to each *home* in which they have partners, and not once for each partner.
+        The documents linked to an anchor share a home, or several if they are many, and so do its others.
         """
         private = (
             sets.selectExpr("id", "explode(shingles) AS shingle")
@@ -141,34 +145,37 @@ class NearDuplicates:
             .groupBy("id")
             .agg(*named(n_private="count(*)"))
         )
-        homes = sets.groupBy("anchor").agg(*named(n_homes=f"ceil(sum(n_shingles) / {self.home_shingles:d})"))
+        linked = sets.select("id", "anchor", "n_shingles").join(to_anchors.toDF("id", "linked_to"), "id", "left")
+        placed, family = derive(linked, is_linked="linked_to IS NOT NULL"), ["anchor", "is_linked"]
+        n_homes = f"ceil(greatest(count(*) / {self.home_documents:d}, sum(n_shingles) / {self.home_shingles:d}))"
         described = (
-            lookup(sets.select("id", "anchor"), homes, ["anchor"])
-            .join(distinct, "id")
+            lookup(placed, placed.groupBy(*family).agg(*named(n_homes=n_homes)), family)
+            .join(distinct.select("id", "signature"), "id")
             .join(private, "id", "left")
-            .join(to_anchors.toDF("id", "linked_anchor"), "id", "left")
         )
         return described.selectExpr(
             "id",
             "signature",
-            "coalesce(linked_anchor, id) AS group",
-            "xxhash64(anchor, pmod(hash(id), n_homes)) AS home",
+            "coalesce(linked_to, id) AS group",
+            "xxhash64(anchor, is_linked, pmod(hash(id), n_homes)) AS home",
             "n_shingles",
             "n_shingles - coalesce(n_private, 0) AS n_shared",
         ).where(f"100 * n_shared >= {self.min_percent:d} * n_shingles")
 
     def _further_links(self, postings: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
         limit = distance_limit(self.layout, self.min_percent / 100)
-        admissible = partial(_could_be_similar, self.min_percent)
-        candidates = hamming_join(postings, members, self.layout, limit, admissible, self.tile_size)
+        closeness = Closeness(self.layout, limit, partial(_could_be_similar, self.min_percent))
+        visits = hamming_join(postings, members, closeness, self.tile_size)
         invited = materialize(
-            derive(candidates, low_home="least(home, partner_home)", high_home="greatest(home, partner_home)")
-            .groupBy(*_MEETING, "id")
-            .agg(*named(partners="flatten(collect_list(partners))"))
+            visits.groupBy(*named(low_home="least(home, partner_home)", high_home="greatest(home, partner_home)"))
+            .agg(*named(ids="array_distinct(flatten(collect_list(ids)))"))
+            .selectExpr(*_MEETING, "explode(ids) AS id")
         )
-        needed = join_narrow(sets.select("id", "shingles"), invited.select("id"), ["id"], "left_semi")
-        meetings = spread(lookup(invited, needed, ["id"]), _MEETING).sortWithinPartitions(*_MEETING, "id")
-        return meetings.mapInArrow(partial(_confirm, self.min_percent), "a long, b long")
+        needed = join_narrow(
+            sets.select("id", "shingles"), invited.select("id"), ["id"], "left_semi"
+        ).join(members, "id")
+        meetings = spread(lookup(invited, needed, ["id"]), _MEETING).sortWithinPartitions(*_MEETING, "home", "id")
+        return meetings.mapInArrow(partial(_confirm, self.min_percent, closeness), "a long, b long")
 
 
 def _described(texts: DataFrame, describe: Callable[[pa.Array], pa.Array], result_type: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from filingworks.llm.hamming import SignatureLayout, hamming_join, shared_buckets
+from filingworks.llm.hamming import Closeness, SignatureLayout, hamming_join, shared_buckets
 from filingworks.llm.minhash import miss_probability, sketches
 from filingworks.llm.near_duplicates import NearDuplicates
 from filingworks.llm.queries import near_duplicate_groups
@@ -47,15 +47,17 @@ def test_hamming_join_finds_every_pair_within_the_radius_once(spark, layout):
     worst = np.arange(layout.n_symbols) % layout.chunk_symbols <= layout.chunk_errors
     symbols[1] = symbols[0] ^ (worst & (np.arange(layout.n_symbols) > 0))
     table = pa.table({"id": range(len(symbols)), "signature": list(layout.pack(symbols))})
-    members = spark.createDataFrame(table).selectExpr("*", "IF(id % 30 > 14, -1, id) AS group", "id % 3 AS home")
+    members = spark.createDataFrame(table).selectExpr("*", "IF(id % 30 > 14, -1, id) AS group", "id AS home")
 
-    rows = records(hamming_join(shared_buckets(members, layout), members, layout, layout.radius, tile_size=4))
-    found = sorted(tuple(sorted((row["id"], partner))) for row in rows for partner in row["partners"])
+    rows = records(
+        hamming_join(shared_buckets(members, layout), members, Closeness(layout, layout.radius), tile_size=4)
+    )
+    found = sorted((a, row["partner_home"]) for row in rows for a in row["ids"] if a < row["partner_home"])
     close = [
         (a, b) for a, b in combinations(range(len(symbols)), 2) if (symbols[a] != symbols[b]).sum() <= layout.radius
     ]
     assert found == [(a, b) for a, b in close if min(a % 30, b % 30) <= 14] and (0, 1) in found
-    assert {(row["id"], row["partner_home"]) for row in rows} == {x for a, b in found for x in ((a, b % 3), (b, a % 3))}
+    assert found == sorted((row["partner_home"], b) for row in rows for b in row["ids"] if b > row["partner_home"])
 
 
 @pytest.mark.parametrize("n_words", [8, 404])
