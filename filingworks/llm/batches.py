@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filingworks.llm.ragged import portions, run_offsets
 
 # Working arrays are some tens of times the size of their texts.
-PORTION_BYTES = 2 << 20
+PORTION_BYTES = 1 << 20
 
 
 def text_of(column: str | Column) -> Column:
@@ -31,6 +31,8 @@ def array_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, in_portions(batch))
+        # The worker lives on, perhaps idle, beside those of later stages.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = getattr(compute, "func", compute).__name__
     return F.arrow_udf(run, result_type)

@@ -7,6 +7,7 @@ batch that its task has not met before are merged, all at once. Nothing is shuff
 import base64
 import heapq
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,6 +25,7 @@ from filingworks.llm.batches import PORTION_BYTES, array_function, text_of, with
 from filingworks.llm.pretokenizer import Pretokenizer, pretokenizer, safe_cuts
 from filingworks.llm.ragged import as_binaries, as_lists, as_structs, bytes_of, offsets_of, ranges
 
+_EXTRAS = {"token_offsets": "array<int>", "decoded": "binary"}
 _NO_RANK = np.iinfo(np.int32).max
 # Merging in arrays takes one pass per merge, so longer pieces go through a heap.
 _LONG_PIECE_BYTES = 128
@@ -128,8 +130,8 @@ class Vocabulary:
 class _Encoder:
     """Encodes the batches of one task, and remembers the ids of pieces that came more than once in a batch."""
 
-    def __init__(self, vocabulary: Vocabulary, splitter: Pretokenizer, with_offsets: bool):
-        self.vocabulary, self.splitter, self.with_offsets = vocabulary, splitter, with_offsets
+    def __init__(self, vocabulary: Vocabulary, splitter: Pretokenizer, extras: Sequence[str]):
+        self.vocabulary, self.splitter, self.extras = vocabulary, splitter, extras
         self.known_pieces, self.known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -139,9 +141,11 @@ class _Encoder:
         starts = offsets_of(pc.binary_length(self.vocabulary.tokens).take(ids).to_numpy())
         bounds = np.searchsorted(starts, text_offsets)
         fields = {"n_tokens": np.diff(bounds), "token_ids": _pack(ids, bounds)}
-        if self.with_offsets:
+        if "token_offsets" in self.extras:
             in_text = starts[:-1] - np.repeat(text_offsets[:-1], np.diff(bounds))
             fields["token_offsets"] = as_lists(in_text.astype(np.int32), bounds)
+        if "decoded" in self.extras:
+            fields["decoded"] = _decode(self.vocabulary.tokens, fields["token_ids"])
         return as_structs(**fields)
 
     def _ids_of(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -182,16 +186,20 @@ def _id_lists(packed: pa.Array) -> pa.Array:
     return as_lists(ids.astype(np.int32), offsets)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", with_offsets: bool = True) -> DataFrame:
-    """Add ``n_tokens``, ``token_ids`` and, unless turned off, ``token_offsets``.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", extras: Sequence[str] = ("token_offsets",)
+) -> DataFrame:
+    """Add ``n_tokens``, ``token_ids`` and the ``extras`` asked for, of ``token_offsets`` and ``decoded``.
 
     The ids are packed as little-endian unsigned 32-bit integers, the form in which trainers map
     them into memory; :func:`id_list` makes an array of them. The offsets say at which byte of the
-    UTF-8 text each token begins. Strings that look like special tokens are ordinary text. A null
-    or empty text has no tokens, and a text of any length is encoded whole.
+    UTF-8 text each token begins. ``decoded`` is what :func:`decode` would add, without its second
+    pass. Strings that look like special tokens are ordinary text. A null or empty text has no
+    tokens, and a text of any length is encoded whole.
     """
-    encoder = _Encoder(vocabulary, pretokenizer(), with_offsets)
-    result_type = "n_tokens long, token_ids binary" + (", token_offsets array<int>" if with_offsets else "")
+    encoder = _Encoder(vocabulary, pretokenizer(), extras)
+    chosen = (f"{name} {kind}" for name, kind in _EXTRAS.items() if name in extras)
+    result_type = ", ".join(["n_tokens long", "token_ids binary", *chosen])
     return with_fields(docs, array_function(encoder.encode, result_type)(text_of(text_column)))
 
 

@@ -21,7 +21,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens, SHA-256 digests of its ids and of their decoding, and the packed ids."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE, tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary, with_offsets=False), vocabulary)
+    decoded = bpe.encode(docs.select("doc_id", "text"), vocabulary, extras=["decoded"])
     digests = named(ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(decoded, 256)")
     return decoded.select("doc_id", "n_tokens", *digests, "token_ids")
 
