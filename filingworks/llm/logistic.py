@@ -25,9 +25,11 @@ def fit_logistic(
     """
     weights, bias = np.zeros(len(columns)), float(np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
     logits = np.full(len(labels), bias)
-    for _ in range(max_sweeps):
-        before = weights.copy()
-        for number, (rows, values) in enumerate(columns):
+    for sweep in range(max_sweeps):
+        # Most weights that are zero stay so, and are looked at only now and then.
+        before, is_full = weights.copy(), sweep % 10 == 0
+        for number in np.flatnonzero(is_full | (weights > 0)):
+            rows, values = columns[number]
             chances = sigmoid(logits[rows])
             curvature = (chances * (1 - chances)) @ values**2 + 1e-6
             aim = curvature * weights[number] - (chances - labels[rows]) @ values
@@ -39,6 +41,6 @@ def fit_logistic(
         chances = sigmoid(np.append(logits, bias))
         change = min(max((labels.sum() + 0.5 - chances.sum()) / (chances @ (1 - chances) + 1e-6), -1), 1)
         bias, logits = bias + change, logits + change
-        if np.abs(weights - before).max(initial=abs(change)) < 1e-3:
+        if is_full and np.abs(weights - before).max(initial=abs(change)) < 1e-3:
             break
     return weights, bias
