@@ -6,9 +6,10 @@ which reach shared disks, HDFS, S3, Google Cloud Storage and Azure. A file's ``p
 relative to the folder.
 """
 
+import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from urllib.parse import quote
@@ -27,6 +28,7 @@ ship_with_tasks(__name__)
 _ARROW_SCHEMES = ("file", "hdfs", "s3", "gs", "abfs", "abfss")
 _ENTRY = pa.schema({"place": pa.string(), "length": pa.int64(), "modified_ms": pa.int64()})
 _BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_READ = 1 << 20
 
 
 def _arrow_address(spark: SparkSession, folder: str) -> str:
@@ -65,6 +67,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("place", "length", "timestamp_millis(modified_ms) AS modified_at")
 
 
+def file_opener(spark: SparkSession, folder: str) -> Callable[[str], io.BufferedReader]:
+    """A function by which a task opens the file at a ``place`` to read it bit by bit, whatever its size."""
+    address = _arrow_address(spark, folder)
+
+    def open_file(place: str) -> io.BufferedReader:
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
+        return io.BufferedReader(filesystem.open_input_stream(f"{root}/{place}", compression=None), _BYTES_PER_READ)
+
+    return open_file
+
+
 def with_content(files: DataFrame, folder: str, column: str) -> DataFrame:
     """Add the bytes of the file at each ``place``."""
     address = _arrow_address(files.sparkSession, folder)

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at ``location``."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.isDirectory(path)
+
+
 def full_address(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute path with its scheme."""
     filesystem, path = hadoop_path(spark, location)
