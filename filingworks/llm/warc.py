@@ -4,14 +4,19 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from filingworks.functions.expressions import derive
+from filingworks.operators.keyed import spread
+from filingworks.sources.files import file_opener, is_reachable, list_files
+from filingworks.sources.folders import full_address, is_folder
 
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -74,11 +79,11 @@ def _record(stream: BinaryIO) -> dict:
     return record | _http_message(block) if record["warc_type"] in ("response", "revisit") else record
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    stream, astray = io.BytesIO(content), False
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+def _records(file: io.BufferedReader) -> Iterator[dict]:
+    stream = gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2).startswith(b"\x1f\x8b") else file
+    astray = False
     try:
-        while line := stream.readline():
+        while line := stream.readline(_BATCH_BYTES):
             if line.startswith(b"WARC/"):
                 yield (record := _record(stream))
                 astray = bool(record["error"])
@@ -89,12 +94,16 @@ def _records(content: bytes) -> Iterator[dict]:
         yield {"error": "bad_gzip"}
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_bytes(content: bytes | None) -> io.BufferedReader:
+    return io.BufferedReader(io.BytesIO(content or b""))
+
+
+def _parse(open_file: Callable[..., io.BufferedReader], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for number, record in enumerate(_records(content.as_py() or b""), 1):
-                rows.append(record | {"path": path, "record_no": number})
+    for path, source in (pair for batch in batches for pair in zip(*batch.columns)):
+        with open_file(source.as_py()) as file:
+            for number, record in enumerate(_records(file), 1):
+                rows.append(record | {"path": path.as_py(), "record_no": number})
                 size += len(record.get("payload", b"")) + 1024
                 if size > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORD)
@@ -102,19 +111,33 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
+def _record_table(files: DataFrame, open_file: Callable[..., io.BufferedReader]) -> DataFrame:
+    """The records of ``files``, whose two columns are a path and the argument of ``open_file``."""
+    records = files.mapInArrow(partial(_parse, open_file), from_arrow_schema(_RECORD))
+    return derive(records, warc_date="try_cast(warc_date AS timestamp)", target_uri="btrim(target_uri, '<>')")
+
+
 def parse_warc(files: DataFrame) -> DataFrame:
     """One row per record of the plain or gzipped archives in ``path`` and ``content``.
 
     Responses and revisits are split into ``http_status``, ``http_headers`` and the ``payload`` as
-    it was sent. Damage gives a row with an ``error`` (``not_a_record``, ``no_length``, ``cut_off`` or
-    ``bad_gzip``), and reading goes on at the next record. A null or empty file has no records,
-    and a missing field or an unreadable date is null.
+    it was sent. Damage gives a row with an ``error``. After ``not_a_record`` or ``no_length`` reading
+    goes on at the next record, while ``cut_off`` and ``bad_gzip`` end the file. A null or empty file
+    has no records, and a missing field or an unreadable date is null.
     """
-    records = files.select("path", "content").mapInArrow(_parse, from_arrow_schema(_RECORD))
-    return derive(records, warc_date="try_cast(warc_date AS timestamp)", target_uri="btrim(target_uri, '<>')")
+    return _record_table(files.select("path", "content"), _open_bytes)
 
 
-def read_warc(spark: SparkSession, location: str) -> DataFrame:
-    """:func:`parse_warc` for the ``.warc`` and ``.warc.gz`` files under a folder, of up to 2 GiB each."""
+def read_warc(spark: SparkSession, location: str, whole_files: bool = False) -> DataFrame:
+    """:func:`parse_warc` for the ``.warc`` and ``.warc.gz`` files under a folder.
+
+    Tasks read their files record by record, so the size of a file doesn't matter. Spark's own
+    reader, which holds a whole file of up to 2 GiB in memory, serves for a single file, a pattern or
+    a store that Arrow cannot open. ``whole_files`` chooses it where only Spark has the credentials.
+    """
+    if not whole_files and is_reachable(spark, location) and is_folder(spark, location):
+        listed = list_files(spark, location).where(r"place RLIKE r'\.warc(\.gz)?$'")
+        path = F.concat(F.lit(full_address(spark, location).rstrip("/") + "/"), "place").alias("path")
+        return _record_table(spread(listed, ["place"]).select(path, "place"), file_opener(spark, location))
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
     return parse_warc(spark.read.format("binaryFile").options(**options).load(location))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from filingworks.llm.revisits import canonical_url, resolve_revisits
 from filingworks.llm.warc import parse_warc, read_warc
-from tests.compare import records
+from tests.compare import assert_same_rows, records
 
 # All crawl records in this file are made up for the tests.
 START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -47,6 +47,30 @@ def test_files_are_read_plain_and_gzipped(spark, tmp_path):
     assert (rows[0]["target_uri"], rows[0]["warc_date"]) == ("http://x.test/", START + timedelta(1))
 
 
+def test_reading_by_record_equals_reading_whole_files(spark, tmp_path):
+    crawl = [response(str(day), "http://x.test/", day) for day in range(5)]
+    (nested := tmp_path / "crawl 1%" / "segment").mkdir(parents=True)
+    (nested / "sound.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl)))
+    (nested / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl))[:-30])
+    (nested / "empty.warc").touch()
+    (nested / ".hidden.warc").write_bytes(crawl[0])
+    (single := nested.parent / "plain.warc").write_bytes(b"junk\n" + crawl[0])
+    by_record = records(read_warc(spark, str(nested.parent)))
+    assert_same_rows(by_record, records(read_warc(spark, str(nested.parent), whole_files=True)))
+    assert {row["error"] for row in by_record} == {None, "bad_gzip", "not_a_record"}
+    assert read_warc(spark, str(single)).count() == 2
+
+
+def test_a_file_beyond_two_gibibytes_is_read_to_its_end(spark, tmp_path):
+    # The gap is a hole in the file, which takes no room on disk.
+    with (tmp_path / "large.warc").open("wb") as file:
+        file.write(response("first", "http://x.test/", 1))
+        file.seek(1 << 31)
+        file.write(b"\n" + response("last", "http://x.test/", 2))
+    rows = records(read_warc(spark, str(tmp_path)))
+    assert [row["record_id"] or row["error"] for row in rows] == ["first", "not_a_record", "last"]
+
+
 def test_damage_is_named_and_reading_goes_on(spark):
     sound = response("a", "http://x.test/", 1)
     contents = [
