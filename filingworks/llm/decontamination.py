@@ -27,8 +27,6 @@ from filingworks.scratch import materialize
 # Words are spelled as single code points, from the first above the surrogates to the last there is.
 _FIRST_SYMBOL = 0xE000
 _N_SYMBOLS = 0x110000 - _FIRST_SYMBOL
-# Two characters for each word at least, so a block of this size has fewer different words than there are symbols.
-MAX_BLOCK_CHARS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -39,15 +37,37 @@ class Matching:
     case and without punctuation. Up to ``error_percent`` of an item's units, rounded down, may be
     inserted, deleted or replaced. An item of fewer than ``min_length`` units would be found by
     chance and is never reported.
+
+    With ``excerpt_length``, overlapping excerpts of a longer item count too, each with its own
+    budget. Any verbatim quote of that many units is then found, wherever in the item it starts.
     """
 
     error_percent: int = 20
     unit: Literal["word", "character"] = "word"
     min_length: int = 4
+    excerpt_length: int | None = None
 
     def __post_init__(self):
         if not 0 <= self.error_percent < 100 or self.unit not in ("word", "character") or self.min_length < 1:
             raise ValueError(f"{self} needs a percentage below 100, a known unit and a positive length")
+        if self.excerpt_length is not None and self.excerpt_length < self.min_length:
+            raise ValueError(f"{self} has excerpts that are too short to be reported")
+
+    def budget(self, length: int) -> int:
+        """The number of edits allowed in so many units."""
+        return length * self.error_percent // 100
+
+    def excerpts(self, item: str) -> list[str]:
+        """Stretches of a long item, so close together that every other is within the budget of one of them."""
+        length = self.excerpt_length
+        if length is None or len(item) <= length:
+            return []
+        last = len(item) - length
+        return [item[start : start + length] for start in (*range(0, last, 2 * self.budget(length) + 1), last)]
+
+
+# Every quote of 16 words is found, and no excerpt on fewer than 13, the overlap commonly taken as contamination.
+ITEMS_AND_QUOTES = Matching(excerpt_length=16)
 
 
 def least_edit_distance(pattern: str, text: str) -> tuple[int, int]:
@@ -87,16 +107,17 @@ def _merged(starts: set[int], length: int) -> list[list[int]]:
 
 
 class _ItemIndex:
-    """One block of items, each spelled as a string with one character per unit."""
+    """One block of items. They and their excerpts are the patterns, spelled with one character per unit."""
 
     def __init__(self, items: list[tuple], matching: Matching):
         texts = pa.array([text for _, text in items], pa.string())
         self.words = Words.of(texts).plain().distinct if matching.unit == "word" else None
-        self.error_percent, ids = matching.error_percent, defaultdict(list)
-        for (item_id, _), spelled in zip(items, self._spell(texts)):
+        self.matching, self.ids, sources = matching, [item_id for item_id, _ in items], defaultdict(list)
+        for source, spelled in enumerate(self._spell(texts)):
             if len(spelled) >= matching.min_length:
-                ids[spelled].append(item_id)
-        self.items = list(ids.items())
+                for pattern in dict.fromkeys([spelled, *matching.excerpts(spelled)]):
+                    sources[pattern].append(source)
+        self.patterns = list(sources.items())
 
     def _spell(self, texts: pa.Array) -> list[str]:
         if self.words is None:
@@ -107,53 +128,64 @@ class _ItemIndex:
         spelled, offsets = symbols[words.codes].tobytes().decode("utf-32-le"), words.offsets.tolist()
         return [spelled[start:stop] for start, stop in zip(offsets, offsets[1:])]
 
-    def _budget(self, item: str) -> int:
-        return len(item) * self.error_percent // 100
-
     @cached_property
     def _pieces(self) -> ahocorasick.Automaton:
-        """For each piece, the items that have it and where it ends in them."""
+        """For each piece, the patterns that have it and where it ends in them."""
         homes, automaton = defaultdict(list), ahocorasick.Automaton()
-        for number, (item, _) in enumerate(self.items):
-            n_pieces = self._budget(item) + 1
-            cuts = [len(item) * piece // n_pieces for piece in range(n_pieces + 1)]
+        for number, (pattern, _) in enumerate(self.patterns):
+            n_pieces = self.matching.budget(len(pattern)) + 1
+            cuts = [len(pattern) * piece // n_pieces for piece in range(n_pieces + 1)]
             for start, stop in zip(cuts, cuts[1:]):
-                homes[item[start:stop]].append((number, stop))
+                homes[pattern[start:stop]].append((number, stop))
         for piece, places in homes.items():
             automaton.add_word(piece, places)
         automaton.make_automaton()
         return automaton
 
-    def _matches(self, text: str) -> Iterator[tuple]:
+    def _occurrences(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """For each pattern in the text and each item it comes from: that item's place, distance, length and end."""
         starts = defaultdict(set)
-        for last, places in self._pieces.iter(text) if self.items else ():
+        for last, places in self._pieces.iter(text) if self.patterns else ():
             for number, stop in places:
                 starts[number].add(last + 1 - stop)
         for number, aligned in starts.items():
-            item, ids = self.items[number]
-            budget, found = self._budget(item), []
-            for start, stop in _merged({place - budget for place in aligned}, len(item) + 2 * budget):
+            pattern, sources = self.patterns[number]
+            budget, found = self.matching.budget(len(pattern)), []
+            for start, stop in _merged({place - budget for place in aligned}, len(pattern) + 2 * budget):
                 # A phrase that many items have hits them all, but few of them have their other symbols nearby.
-                if sum(map(set(text[start:stop]).__contains__, item)) >= len(item) - budget:
-                    distance, end = least_edit_distance(item, text[start:stop])
+                if sum(map(set(text[start:stop]).__contains__, pattern)) >= len(pattern) - budget:
+                    distance, end = least_edit_distance(pattern, text[start:stop])
                     found.append((distance, start + end))
             distance, end = min(found, default=(budget + 1, 0))
             if distance <= budget:
-                yield from ((item_id, distance, len(item), end) for item_id in ids)
+                yield from ((source, distance, len(pattern), end) for source in sources)
+
+    def _matches(self, text: str) -> list[tuple]:
+        """One match per item: the whole item if it is there, or else its closest and then first excerpt."""
+        offers = defaultdict(list)
+        for source, distance, length, end in self._occurrences(text):
+            offers[source].append((-length, distance, end))
+        best = ((self.ids[source], *min(found)) for source, found in offers.items())
+        return [(item_id, distance, -negated_length, end) for item_id, negated_length, distance, end in best]
 
     def search(self, texts: pa.Array) -> pa.Array:
         match = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "length": pa.int32(), "end": pa.int32()})
-        return pa.array([list(self._matches(text)) for text in self._spell(texts)], pa.list_(match))
+        return pa.array([self._matches(text) for text in self._spell(texts)], pa.list_(match))
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    """The items in blocks of at most ``block_chars`` characters, or of one item; at least one block."""
-    block, size = [], 0
+    """The items in blocks of at most ``block_chars`` characters, or of one item; at least one block.
+
+    A block also ends before it has more different words than there are symbols to spell them with.
+    """
+    block, size, seen = [], 0, set()
     for item_id, text in items.toLocalIterator():
-        if block and size + len(text) >= block_chars:
+        words = set(text.encode().split())
+        if block and (size + len(text) >= block_chars or len(seen) + len(words) > _N_SYMBOLS):
             yield block
-            block, size = [], 0
+            block, size, seen = [], 0, set()
         block.append((item_id, text))
+        seen |= words
         size += len(text) + 1
     yield block
 
@@ -168,24 +200,25 @@ def find_contamination(
     benchmark: DataFrame,
     matching: Matching = Matching(),
     text_column: str = "text",
-    block_chars: int = MAX_BLOCK_CHARS,
+    block_chars: int = 2_000_000,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``: the items of ``benchmark`` (``item_id``, ``text``) that a text holds.
 
     A match has the ``item_id``, its least edit ``distance``, the item's ``length`` and the unit of
-    the text after which the first such occurrence comes to its ``end``. Null and empty texts match
-    nothing, on either side. A repeated item is reported once, and one with a null id under null.
+    the text after which the first such occurrence comes to its ``end``. Where only excerpts of an
+    item are found, these describe the closest. Null and empty texts match nothing, on either side.
+    A repeated item is reported once, and one with a null id under null.
 
     Items reach the tasks in blocks of at most ``block_chars`` characters. One block takes one scan
     of the documents and no shuffle. Each further block takes another scan, whose few hits are
-    stored and at last joined to the documents.
+    stored and at last joined to the documents, so make blocks as large as the workers' memory allows.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_of("text"))
     match_type = "array<struct<item_id: long, distance: int, length: int, end: int>>"
     text = text_of(text_column)
     searches = (
         array_function(_ItemIndex(block, matching).search, match_type)(text)
-        for block in _blocks(items, min(block_chars, MAX_BLOCK_CHARS))
+        for block in _blocks(items, block_chars)
     )
     first, second = next(searches), next(searches, None)
     if second is None:

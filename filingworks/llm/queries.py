@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filingworks.functions.expressions import named
 from filingworks.llm import bpe
 from filingworks.llm.corpus import Corpus
-from filingworks.llm.decontamination import find_contamination
+from filingworks.llm.decontamination import ITEMS_AND_QUOTES, find_contamination
 from filingworks.llm.markov import RandomnessModel, labelled_samples, sample_words
 from filingworks.llm.near_duplicates import NearDuplicates
 from filingworks.llm.quality_classifier import QualityClassifier
@@ -62,9 +62,9 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it holds benchmark items, which ones, and how many words the closest is off."""
+    """Per document, whether it holds or quotes benchmark items, which ones, and how many words the closest is off."""
     corpus = Corpus(spark, data_dir)
-    return find_contamination(corpus.documents, corpus.benchmark).selectExpr(
+    return find_contamination(corpus.documents, corpus.benchmark, ITEMS_AND_QUOTES).selectExpr(
         "doc_id",
         "contaminated",
         "bigint(size(matches)) AS n_matches",

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filingworks.llm.decontamination import Matching, find_contamination, least_edit_distance
+from filingworks.llm.decontamination import ITEMS_AND_QUOTES, Matching, find_contamination, least_edit_distance
 from filingworks.llm.queries import contamination_report
 from tests.compare import final_plan, records, table_records
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words
@@ -79,16 +79,52 @@ def test_the_budget_is_exact_and_case_and_punctuation_do_not_count(spark):
     assert found == [[(0, 4, 20, 20)], [], [(0, 0, 20, 21)]]
 
 
+@pytest.mark.parametrize("n_words, is_found", [(12, False), (16, True), (25, True)])
+def test_a_quote_counts_by_its_length_wherever_in_the_item_it_starts(spark, n_words, is_found):
+    item = words("item", 60)
+    quotes = [f"before it {' '.join(item[start : start + n_words])} after it" for start in range(61 - n_words)]
+    docs, benchmark = documents(spark, quotes), benchmark_of(spark, [" ".join(item)])
+    found = matches(docs, benchmark, matching=ITEMS_AND_QUOTES)
+    assert [[length for _, _, length, _ in own] for own in found] == [[16] if is_found else []] * len(quotes)
+    assert not any(matches(docs, benchmark))
+
+
+@pytest.mark.parametrize("block_chars", [10**6, 400])
+def test_edited_quotes_equal_brute_force_and_a_whole_item_outranks_its_excerpts(spark, block_chars):
+    chance, items = random.Random(1), [words(seed, 30) for seed in range(4)]
+    quotes = (chance.choice(items)[chance.randrange(10) : chance.randrange(20, 31)] for _ in range(120))
+    texts = [edited(" ".join(quote), seed, seed % 7) for seed, quote in enumerate(quotes)]
+
+    def best(number, item, text):
+        patterns = [item, item[:16], item[7:23], item[14:]]
+        tried = sorted((-len(pattern), *by_table(pattern, text.split())) for pattern in patterns)
+        return [(number, distance, -negated, end) for negated, distance, end in tried if distance <= -negated // 5][:1]
+
+    expected = [[match for entry in enumerate(items) for match in best(*entry, text)] for text in texts]
+    benchmark = benchmark_of(spark, list(map(" ".join, items)))
+    assert matches(documents(spark, texts), benchmark, matching=ITEMS_AND_QUOTES, block_chars=block_chars) == expected
+    assert {own[0][2] if own else None for own in expected} == {None, 16, 30}
+
+
+def test_words_never_share_a_symbol_however_large_the_block(spark, monkeypatch):
+    monkeypatch.setattr("filingworks.llm.decontamination._N_SYMBOLS", 5)
+    items = ["a b c d e", "f g h i j"]
+    found = matches(documents(spark, items), benchmark_of(spark, items), block_chars=10**9)
+    assert found == [[(0, 0, 5, 5)], [(1, 0, 5, 5)]]
+
+
 def test_characters_serve_scripts_without_spaces(spark):
     docs = documents(spark, ["前言。天地玄黄宇宙X荒日月盈昃", "天地人"])
     found = matches(docs, benchmark_of(spark, ["天地玄黄，宇宙洪荒，日月盈昃"]), matching=Matching(10, "character"))
     assert found == [[(0, 1, 12, 14)], []]
 
 
-def test_odd_rows_on_both_sides(spark):
+@pytest.mark.parametrize("matching", [Matching(), ITEMS_AND_QUOTES])
+def test_odd_rows_on_both_sides(spark, matching):
     end = " ".join(ODD_TEXTS[-1].split()[-3000:])
     benchmark = benchmark_of(spark, [None, "", "x", end, end, "one two three four"], [1, 2, 3, 4, 4, None])
-    found = matches(documents(spark, [*ODD_TEXTS, *["One two three four."] * 2], [*range(8), None, None]), benchmark)
+    docs = documents(spark, [*ODD_TEXTS, *["One two three four."] * 2], [*range(8), None, None])
+    found = matches(docs, benchmark, matching=matching)
     assert found == [*[[]] * 7, [(4, 0, 3000, 60_000)], *[[(None, 0, 4, 4)]] * 2]
 
 
