@@ -171,9 +171,8 @@ class NearDuplicates:
             .agg(*named(ids="array_distinct(flatten(collect_list(ids)))"))
             .selectExpr(*_MEETING, "explode(ids) AS id")
         )
-        needed = join_narrow(
-            sets.select("id", "shingles"), invited.select("id"), ["id"], "left_semi"
-        ).join(members, "id")
+        invited_sets = join_narrow(sets.select("id", "shingles"), invited.select("id"), ["id"], "left_semi")
+        needed = invited_sets.join(members, "id")
         meetings = spread(lookup(invited, needed, ["id"]), _MEETING).sortWithinPartitions(*_MEETING, "home", "id")
         return meetings.mapInArrow(partial(_confirm, self.min_percent, closeness), "a long, b long")
 
