@@ -5,16 +5,19 @@ All but the last return the columns they were given, extra ones included. An emp
 empty table, and rows that are repeated, id and all, stay or go together.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingworks.llm.batches import rows_where
 from filingworks.llm.corpus import Corpus
-from filingworks.llm.decontamination import find_contamination
+from filingworks.llm.decontamination import ITEMS_AND_QUOTES, find_contamination
 from filingworks.llm.near_duplicates import NearDuplicates
 from filingworks.llm.quality_rules import DecisionList
 from filingworks.llm.queries import corpus_scanner, token_digests
-from filingworks.scratch import materialize
+from filingworks.scratch import scratch_path
+from filingworks.sources.folders import finished_subfolders
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +32,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited. Null and empty texts stay."""
+    """Drop the documents that hold or quote a benchmark item, verbatim or edited. Null and empty texts stay."""
     benchmark = Corpus(spark, sf_dir).benchmark
-    return rows_where(docs, lambda texts: find_contamination(texts, benchmark), "NOT contaminated")
+    return rows_where(docs, lambda texts: find_contamination(texts, benchmark, ITEMS_AND_QUOTES), "NOT contaminated")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents, storing each result in the shared scratch folder."""
-    docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the corpus's documents, storing each result as Parquet for the next to read.
+
+    Results go under ``work_dir``, or else the shared scratch folder. A run that is given the folder of
+    an earlier one goes on after the stages that finished there, so a changed corpus needs a new
+    folder. Each attempt at a stage has a subfolder of its own, and nothing is overwritten.
+    """
+    docs, work_dir = Corpus(spark, sf_dir).documents, work_dir or scratch_path(spark, "pipeline")
+    for name, stage in STAGES:
+        folder = f"{work_dir}/{name}"
+        attempt = next(iter(finished_subfolders(spark, folder)), None)
+        if attempt is None:
+            attempt = uuid.uuid4().hex
+            writer = stage(spark, docs, sf_dir).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{folder}/{attempt}")
+        docs = spark.read.parquet(f"{folder}/{attempt}")
     return docs
