@@ -1,4 +1,5 @@
 import hashlib
+from functools import partial
 
 import pytest
 
@@ -30,6 +31,30 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, corp
     assert digests == {number: hashlib.sha256(text.encode()).hexdigest() for number, text in expected.items()}
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, corpus_dir, tmp_path, monkeypatch):
+    started = []
+
+    def run(**conditions):
+        def keep(name, spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(keep, name)) for name in conditions])
+        return [row["doc_id"] for row in by_id(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)))]
+
+    with pytest.raises(Exception, match="stopped midway"):
+        run(low="doc_id < 6", even="IF(doc_id = 5, raise_error('stopped midway'), true)")
+    for _ in range(2):
+        assert run(low="doc_id < 6", even="doc_id % 2 = 0") == [0, 2, 4]
+    assert started == ["low", "even", "even"]
+
+
+def test_a_document_that_quotes_part_of_an_item_goes(spark, corpus_dir):
+    quoting = [f"{prose('host', 90)} {' '.join(ITEM.split()[5 : 5 + n_words])}" for n_words in (12, 16)]
+    kept = corpus_pipeline.drop_contaminated(spark, documents(spark, quoting), corpus_dir)
+    assert [row["doc_id"] for row in by_id(kept)] == [0]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, corpus_dir, name, stage):
     texts, ids = [*ODD_TEXTS, *[prose("twice", 50)] * 2, prose("no id", 50)], [*range(8), 8, 8, None]
