@@ -1,6 +1,5 @@
 """Reading web archives (WARC, ISO 28500) as a table of records."""
 
-import gzip
 import io
 import re
 import zlib
@@ -38,11 +37,59 @@ _RECORD = pa.schema(
     }
 )
 _BATCH_BYTES = 4 << 20
+_GZIP_START = b"\x1f\x8b\x08"
+_GZIP_STEP_BYTES = 64 << 10
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\n]*")
 _BLANK_LINE = re.compile(rb"\n\r?\n|\Z")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
+class _GzipMembers(io.RawIOBase):
+    """The data of a file's gzip members, of which crawlers write one per record.
+
+    A member's last data are held back until its checksum is confirmed. A damaged member raises
+    ``zlib.error`` once, and the following read begins at the next member.
+    """
+
+    def __init__(self, file: BinaryIO):
+        self.file, self.pending, self.member = file, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._inflate(len(buffer))
+        except zlib.error:
+            self._skip_to_next_member()
+            raise
+        buffer[: len(data)] = data
+        return len(data)
+
+    def _inflate(self, limit: int) -> bytearray:
+        data = bytearray()
+        while len(data) < limit and (self.member or not data):
+            self.pending = self.pending or self.file.read(_GZIP_STEP_BYTES)
+            if not (self.pending or self.member):
+                break
+            self.member = self.member or zlib.decompressobj(16 + zlib.MAX_WBITS)
+            data += (step := self.member.decompress(self.pending, limit - len(data)))
+            if self.member.eof:
+                self.member, self.pending = None, self.member.unused_data.lstrip(b"\0")
+            elif step or self.pending:
+                self.pending = self.member.unconsumed_tail
+            else:
+                raise zlib.error("the file ends within a member")
+        return data
+
+    def _skip_to_next_member(self) -> None:
+        rest = self.pending[1:]
+        while _GZIP_START not in rest and (step := self.file.read(_GZIP_STEP_BYTES)):
+            rest = rest[-len(_GZIP_START) :] + step
+        _, start, following = rest.partition(_GZIP_START)
+        self.member, self.pending = None, start + following
+
+
 def _header_fields(head: bytes, encoding: str) -> list[tuple[str, str]]:
     lines = (line.partition(":") for line in _FOLD.sub(" ", head.decode(encoding, "replace")).split("\n"))
     return [(name.strip(), value.strip(" \t\r")) for name, colon, value in lines if colon]
@@ -80,18 +127,22 @@ def _record(stream: BinaryIO) -> dict:
 
 
 def _records(file: io.BufferedReader) -> Iterator[dict]:
-    stream = gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2).startswith(b"\x1f\x8b") else file
+    is_gzipped = file.peek(len(_GZIP_START)).startswith(_GZIP_START)
+    stream = io.BufferedReader(_GzipMembers(file), _BATCH_BYTES) if is_gzipped else file
     astray = False
-    try:
-        while line := stream.readline(_BATCH_BYTES):
+    while True:
+        try:
+            if not (line := stream.readline(_BATCH_BYTES)):
+                return
             if line.startswith(b"WARC/"):
                 yield (record := _record(stream))
                 astray = bool(record["error"])
             elif line.strip() and not astray:
                 yield {"error": "not_a_record"}
                 astray = True
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"error": "bad_gzip"}
+        except zlib.error:
+            yield {"error": "bad_gzip"}
+            astray = True
 
 
 def _open_bytes(content: bytes | None) -> io.BufferedReader:
@@ -121,9 +172,9 @@ def parse_warc(files: DataFrame) -> DataFrame:
     """One row per record of the plain or gzipped archives in ``path`` and ``content``.
 
     Responses and revisits are split into ``http_status``, ``http_headers`` and the ``payload`` as
-    it was sent. Damage gives a row with an ``error``. After ``not_a_record`` or ``no_length`` reading
-    goes on at the next record, while ``cut_off`` and ``bad_gzip`` end the file. A null or empty file
-    has no records, and a missing field or an unreadable date is null.
+    it was sent. Damage gives a row with an ``error`` (``not_a_record``, ``no_length``, ``cut_off`` or
+    ``bad_gzip``), and reading goes on at the next record or gzip member. A null or empty file has no
+    records, and a missing field or an unreadable date is null.
     """
     return _record_table(files.select("path", "content"), _open_bytes)
 

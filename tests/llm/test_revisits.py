@@ -2,6 +2,7 @@ import gzip
 import random
 from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from filingworks.llm.revisits import canonical_url, resolve_revisits
@@ -85,6 +86,24 @@ def test_damage_is_named_and_reading_goes_on(spark):
     assert [row["error"] for row in rows] == ["not_a_record", None, "cut_off", "no_length", None, "bad_gzip"]
 
 
+@pytest.mark.parametrize("size", [300, 150_000])
+def test_a_damaged_gzip_member_is_never_taken_as_sound_and_costs_no_other_record(spark, size):
+    body = random.Random(0).randbytes(size)
+    first, middle, last = (gzip.compress(response(name, "http://x.test/", 1, body=body)) for name in "abc")
+    # A bit is flipped on purpose: in the member's signature, in its checksum, or somewhere in its data.
+    places = [0, len(middle) - 6, *range(len(middle) // 2, len(middle) - 20, size // 30)]
+    files = [first + middle[:place] + bytes([middle[place] ^ 16]) + middle[place + 1 :] + last for place in places]
+    rows = sorted(records(parsed(spark, files)), key=lambda row: (row["path"], row["record_no"]))
+    assert [row["record_id"] or row["error"] for row in rows] == ["a", "bad_gzip", "c"] * len(files)
+    assert {row["payload"] for row in rows} == {body, None}
+
+
+def test_an_archive_gzipped_as_a_whole_and_padded_is_read(spark):
+    crawl = b"".join(response(name, "http://x.test/", 1, body=b"page " * 600_000) for name in "abc")
+    rows = records(parsed(spark, [gzip.compress(crawl) + bytes(9)]).selectExpr("record_id", "length(payload) AS size"))
+    assert rows == [{"record_id": name, "size": 3_000_000} for name in "abc"]
+
+
 def test_canonical_urls(spark):
     cases = {
         "HTTP://user@X.Test.:80?b=2&utm_source=z&a=1#top": "http://x.test/?a=1&b=2",
