@@ -72,6 +72,10 @@ class OrderedGroups:
         """Add, per keyword, the maximum of an expression up to and including each row."""
         return self._running(values, "max({value})", "max({value})", "greatest({own}, {carried})")
 
+    def running_xor(self, **values: str) -> Self:
+        """Add, per keyword, the exclusive or of a non-null integer expression up to and including each row."""
+        return self._running(values, "bit_xor({value})", "bit_xor({value})", "({own}) ^ coalesce({carried}, 0)")
+
     def fill_forward(self, **values: str) -> Self:
         """Add, per keyword, the latest non-null value of an expression up to and including each row."""
         latest = f"max_by({{value}}, struct({', '.join(self.order)})) FILTER (WHERE {{value}} IS NOT NULL)"
