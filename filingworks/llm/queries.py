@@ -6,6 +6,8 @@ from filingworks.functions.expressions import named
 from filingworks.llm import bpe
 from filingworks.llm.corpus import Corpus
 from filingworks.llm.decontamination import ITEMS_AND_QUOTES, find_contamination
+from filingworks.llm.divergence import SourceProfiles
+from filingworks.llm.main_text import extract_main_text
 from filingworks.llm.markov import RandomnessModel, labelled_samples, sample_words
 from filingworks.llm.near_duplicates import NearDuplicates
 from filingworks.llm.quality_classifier import QualityClassifier
@@ -93,3 +95,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     scored = QualityClassifier.fit(corpus.documents, corpus.training_labels).apply(corpus.documents)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return extract_main_text(Corpus(spark, data_dir).pages).select("page_id", "url", "text", "n_chars")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance to every other source (part ``pair``) and its telling terms (``term``)."""
+    profiles = SourceProfiles.of(Corpus(spark, data_dir).documents)
+    pairs = profiles.distances().selectExpr("lang", "source", "'pair'", "peer", "distance", "rank")
+    terms = profiles.telling_terms().selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
