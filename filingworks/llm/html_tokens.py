@@ -39,6 +39,7 @@ _MARKUP = re.compile(
       | <(/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?""",
     re.DOTALL | re.VERBOSE,
 )
+_UNREAD_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in _UNREAD}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -68,7 +69,8 @@ class Text(NamedTuple):
 
 def _opening(tag: str, attribute_text: str) -> Open:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-    names, role = f"{attributes.get('class', '')} {attributes.get('id', '')}".split(), attributes.get("role", "").lower()
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    role = attributes.get("role", "").lower()
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
     if is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         hint = FURNITURE
@@ -79,68 +81,89 @@ def _opening(tag: str, attribute_text: str) -> Open:
     return Open(tag, re.sub(r"[-_][0-9]+|[0-9]{3,}", "", names[0]) if names else "", hint)
 
 
+_BARE_OPENINGS = {tag: _opening(tag, "") for tag in _BLOCKS}
+_CLOSINGS = {tag: Close(tag) for tag in _BLOCKS}
+
+
+def _block(pieces: list[str], link_chars: int) -> Iterator[Text]:
+    raw = "".join(pieces)
+    if text := " ".join(unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw) if "&#" in raw else raw).split()):
+        yield Text(text, min(link_chars, len(text)))
+
+
 def _tags_and_texts(html: str) -> Iterator[Open | Close | Text]:
     """The block tags as they are written, and the text between them. Two line breaks in a row also end a block."""
     pieces, link_chars, in_link, after_break, place = [], 0, False, False, 0
     never_closed = set()
-    while place <= len(html):
-        match = _MARKUP.search(html, place)
-        pieces.append(piece := html[place : match.start() if match else None])
-        link_chars += len(piece) * in_link
-        after_break &= not piece.strip()
-        place = match.end() if match else len(html) + 1
-        is_end, tag = (bool(match[1]), (match[2] or "").lower()) if match else (False, "hr")
+    while match := _MARKUP.search(html, place):
+        if piece := html[place : match.start()]:
+            pieces.append(piece)
+            link_chars += len(piece) * in_link
+            after_break = after_break and piece.isspace()
+        is_end, tag, attributes = match.groups("")
+        tag, place = tag.lower(), match.end()
         if tag in _BLOCKS or tag == "hr" or (tag == "br" and after_break):
-            if text := " ".join(unescape(_OVERLONG_REFERENCE.sub("�", "".join(pieces))).split()):
-                yield Text(text, min(link_chars, len(text)))
-            pieces, link_chars, in_link = [], 0, in_link and not is_end
+            if pieces:
+                yield from _block(pieces, link_chars)
+                pieces, link_chars, in_link = [], 0, in_link and not is_end
             if tag in _BLOCKS:
-                yield Close(tag) if is_end else _opening(tag, match[3])
+                yield _CLOSINGS[tag] if is_end else _opening(tag, attributes) if attributes else _BARE_OPENINGS[tag]
+        elif tag == "a":
+            in_link = not is_end and "href" in attributes.lower()
         elif tag == "br":
             pieces.append(" ")
             after_break = True
-        elif tag == "a":
-            in_link = not is_end and "href" in match[3].lower()
-        elif tag in _UNREAD and not (is_end or tag in never_closed or match[3].endswith("/")):
-            if end := re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE).search(html, place):
+        elif tag in _UNREAD and not (is_end or tag in never_closed or attributes.endswith("/")):
+            if end := _UNREAD_ENDS[tag].search(html, place):
                 place = end.end()
             elif tag in ("script", "style"):
                 place = len(html)
             else:
                 never_closed.add(tag)
+    yield from _block([*pieces, html[place:]], link_chars)
 
 
 def _depth_after(token: Open | Close, stack: list[str]) -> int:
-    """How many of the open elements stay open when a tag comes."""
+    """How many of the open elements, of which there is at least one, stay open when a tag comes."""
     if isinstance(token, Close):
-        closed, shields = HEADINGS if token.tag in HEADINGS else {token.tag}, {"table"}
+        closed, shields, otherwise = HEADINGS if token.tag in HEADINGS else (token.tag,), ("table",), len(stack)
     else:
-        closed, shields = _CLOSED_BY.get(token.tag, ((), stack))
-    for depth in reversed(range(len(stack))):
+        closed, shields = _CLOSED_BY.get(token.tag, ((), stack[-1:]))
+        otherwise = len(stack) - (stack[-1] == "p" or stack[-1] in HEADINGS)
+    for depth in range(len(stack) - 1, max(len(stack) - _MAX_DEPTH, 0) - 1, -1):
         if stack[depth] in closed:
             return depth
         if stack[depth] in shields:
             break
-    ends_paragraph = isinstance(token, Open) and bool(stack) and (stack[-1] == "p" or stack[-1] in HEADINGS)
-    return len(stack) - ends_paragraph
+    return otherwise
+
 
+def tokens_of(html: str) -> list[Open | Close | Text]:
+    """The tokens of a page, however broken: end tags that were left out are supplied, and stray ones are dropped.
 
-def tokens_of(html: str) -> Iterator[Open | Close | Text]:
-    """The tokens of a page, however broken: end tags that were left out are supplied, and stray ones are dropped."""
-    stack = []
+    Furniture is left out with all that is in it, but for headers, one of which may hold the article's title.
+    """
+    tokens, stack, furniture_depth = [], [], None
 
-    def close_down_to(depth: int) -> Iterator[Close]:
-        yield from map(Close, reversed(stack[depth:_MAX_DEPTH]))
-        del stack[depth:]
+    def close_down_to(depth: int) -> None:
+        nonlocal furniture_depth
+        while len(stack) > depth:
+            tag = stack.pop()
+            if furniture_depth is None and len(stack) < _MAX_DEPTH:
+                tokens.append(_CLOSINGS[tag])
+            elif furniture_depth == len(stack):
+                furniture_depth = None
 
     for token in _tags_and_texts(html):
-        if isinstance(token, Text):
-            yield token
-            continue
-        innermost = stack[-_MAX_DEPTH:]
-        yield from close_down_to(len(stack) - len(innermost) + _depth_after(token, innermost))
+        if stack and not isinstance(token, Text):
+            close_down_to(_depth_after(token, stack))
         if isinstance(token, Open):
+            if furniture_depth is None and token.hint == FURNITURE and token.tag != "header":
+                furniture_depth = len(stack)
+            if furniture_depth is None and len(stack) < _MAX_DEPTH:
+                tokens.append(token)
             stack.append(token.tag)
-            if len(stack) <= _MAX_DEPTH:
-                yield token
-    yield from close_down_to(0)
+        elif furniture_depth is None and isinstance(token, Text):
+            tokens.append(token)
+    close_down_to(0)
+    return tokens

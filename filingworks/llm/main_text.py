@@ -8,7 +8,7 @@ among tasks. The order of the merges depends on the shapes alone, not on how the
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial, reduce
-from itertools import batched, groupby
+from itertools import batched, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,11 +46,9 @@ _COMMENT_WEIGHT = 0.05
 
 
 def _descendants(part: Part) -> Iterator[Part]:
-    """A part and all within it, but for what is marked as furniture."""
     yield part
     for member in part.members:
-        if member.hint != FURNITURE or member.tag == "header":
-            yield from _descendants(member)
+        yield from _descendants(member)
 
 
 def _is_furniture(part: Part) -> bool:
@@ -84,6 +82,10 @@ def _prose(part: Part) -> float:
     return 0 if _is_furniture(part) else sum(map(_prose, part.members)) * (_COMMENT_WEIGHT if _is_comment(part) else 1)
 
 
+def _usual_prose(part: Part) -> float:
+    return _prose(part) / part.pages
+
+
 def _headlines(part: Part) -> list[Part]:
     return [inner for inner in _descendants(part) if inner.tag == "h1" and inner.blocks is not None and _prose(inner)]
 
@@ -98,22 +100,20 @@ def _article_parts(region: Part) -> list[Part]:
     present = [part for part in region.members if part.blocks is not None and not _is_furniture(part)]
     if region.tag == "article" or not present:
         return [region]
-    weights = [_prose(part) / part.pages for part in present]
-    marked = [place for place, part in enumerate(present) if _holds_marked_content(part)]
-    place = max(marked or range(len(present)), key=weights.__getitem__)
-    best = present[place]
+    marked = [part for part in present if _holds_marked_content(part)]
+    best = marked[0] if len(marked) == 1 else max(marked or present, key=_usual_prose)
     if not marked:
-        beside = sum(weight for part, weight in zip(present, weights) if part.tag in _PROSE_TAGS)
+        beside = sum(_usual_prose(part) for part in present if part.tag in _PROSE_TAGS)
         has_twins = sum(part.key == best.key for part in present) > 1
         is_run = best.count > best.pages or (has_twins and (best.name or best.tag != "div" or len(best.parts) == 1))
-        if is_run or 2 * beside >= weights[place]:
+        if is_run or 2 * beside >= _usual_prose(best):
             return [region]
-    inner = _article_parts(best)
-    if any(map(_headlines, inner)):
+    inner, before = _article_parts(best), list(takewhile(lambda part: part is not best, present))
+    titled = [place for place, part in enumerate(before) if _headlines(part)]
+    if not titled or any(map(_headlines, inner)):
         return inner
-    titled = [number for number, part in enumerate(present[:place]) if _headlines(part)]
-    lead = [part for part in present[titled[-1] + 1 : place] if part.tag in _PROSE_TAGS] if titled else []
-    return [*_headlines(present[titled[-1]]), *lead, *inner] if titled else inner
+    lead = [part for part in before[titled[-1] + 1 :] if part.tag in _PROSE_TAGS]
+    return [*_headlines(before[titled[-1]]), *lead, *inner]
 
 
 def _kept_blocks(article: list[Part]) -> Iterator[int]:
@@ -133,7 +133,7 @@ def _kept_blocks(article: list[Part]) -> Iterator[int]:
 
 def page_text(html: str, wrapper: Part | None = None) -> str:
     """A page's main text. What the ``wrapper`` doesn't foresee is aligned into it, so any page can be read."""
-    tokens = list(tokens_of(html))
+    tokens = tokens_of(html)
     texts, page = [token.text for token in tokens if isinstance(token, Text)], wrapper_of(tokens)
     article = _article_parts(page if wrapper is None else generalized(wrapper, page))
     return "\n\n".join(texts[block] for block in sorted(_kept_blocks(article)))
@@ -158,7 +158,8 @@ def _wrappers_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     def added_up() -> Iterator[tuple[str, int, Part]]:
         shapes = {}
         for host, html in _rows(batches):
-            page = pruned(wrapper_of(list(tokens_of(html))), MAX_PARTS)
+            page = wrapper_of(tokens := tokens_of(html))
+            page = pruned(page, MAX_PARTS) if len(tokens) > MAX_PARTS else page
             key = host, shape_of(page)
             shapes[key] = generalized(shapes.pop(key), page) if key in shapes else page
             if len(shapes) > _SHAPES_PER_FLUSH:

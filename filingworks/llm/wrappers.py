@@ -8,9 +8,10 @@ different number of times becomes a repeated group, and whatever else one side l
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
 from difflib import SequenceMatcher
 from heapq import heappop, heappush
+from itertools import chain
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -65,6 +66,10 @@ class Part(NamedTuple):
         return f"({inner})?" if self.optional else inner
 
 
+def _keys(parts: Iterable[Part]) -> list[int]:
+    return [part.key for part in parts]
+
+
 def _ungrouped(parts: Iterable[Part]) -> list[Part]:
     return [member for part in parts for member in (part.parts if part.tag == GROUP else [part])]
 
@@ -84,8 +89,10 @@ def wrapper_of(tokens: list[Open | Close | Text]) -> Part:
         else:
             opening, parts = stack.pop()
             lead = parts[0].key if parts and opening.tag in _NONDESCRIPT else 0
-            repeated = {key for key, count in Counter(part.key for part in parts).items() if count >= _OBVIOUS_REPEAT}
-            part = Part(*opening, key=xxh3_64_intdigest(f"{opening[:]}{lead}"), parts=_folded(parts, repeated))
+            if len(parts) >= _OBVIOUS_REPEAT:
+                counts = Counter(_keys(parts))
+                parts = _folded(parts, {key for key in counts if counts[key] >= _OBVIOUS_REPEAT})
+            part = Part(*opening, key=xxh3_64_intdigest(" ".join(opening), lead), parts=tuple(parts))
         if stack:
             stack[-1][1].append(part)
     return part
@@ -93,32 +100,42 @@ def wrapper_of(tokens: list[Open | Close | Text]) -> Part:
 
 def generalized(*parts: Part, same_pages: bool = False) -> Part:
     """One part that covers several of one key. With ``same_pages``, they are rounds of one repetition."""
-    first, *others = parts
-    if not others:
-        return first
-    if len(others) > 1:
-        halves = parts[: len(parts) // 2], parts[len(parts) // 2 :]
-        return generalized(*(generalized(*half, same_pages=same_pages) for half in halves), same_pages=same_pages)
-    second = others[0]
-    is_literal = first.literal is not None and first.literal == second.literal
+    if len(parts) == 1:
+        return parts[0]
+    first, every = parts[0], Part(*zip(*parts))
     if first.tag == GROUP:
-        inner = _common_round([first.parts, second.parts], same_pages)
+        inner = _common_round(every.parts, same_pages)
     else:
-        inner = _aligned(first.parts, second.parts, same_pages)
-    return first._replace(
-        optional=first.optional or second.optional,
-        pages=max(first.pages, second.pages) if same_pages else first.pages + second.pages,
-        count=first.count + second.count,
-        chars=first.chars + second.chars,
-        link_chars=first.link_chars + second.link_chars,
+        inner = _covering(every.parts, same_pages) if any(every.parts) else ()
+    is_literal = first.literal is not None and len(set(every.literal)) == 1
+    on_this_page = [blocks for blocks in every.blocks if blocks is not None]
+    return Part(
+        first.tag,
+        first.name,
+        first.hint,
+        first.key,
+        optional=any(every.optional),
+        pages=max(every.pages) if same_pages else sum(every.pages),
+        count=sum(every.count),
+        chars=sum(every.chars),
+        link_chars=sum(every.link_chars),
         literal=first.literal if is_literal else None,
-        witnesses=tuple(sorted({*first.witnesses, *second.witnesses})[:MIN_WITNESSES]) if is_literal else (),
+        witnesses=tuple(sorted(set(chain(*every.witnesses)))[:MIN_WITNESSES]) if is_literal else (),
         parts=inner,
-        blocks=second.blocks if first.blocks is None else first.blocks + (second.blocks or ()),
+        blocks=tuple(chain(*on_this_page)) if on_this_page else None,
     )
 
 
-def _common_round(rounds: list[tuple[Part, ...]], same_pages: bool) -> tuple[Part, ...]:
+def _covering(sequences: Sequence[tuple[Part, ...]], same_pages: bool) -> tuple[Part, ...]:
+    """A sequence that covers several. As long as their tags match, they are generalized part by part."""
+    keys = _keys(sequences[0])
+    if all(_keys(parts) == keys for parts in sequences[1:]):
+        return tuple([generalized(*alike, same_pages=same_pages) for alike in zip(*sequences)])
+    half = len(sequences) // 2
+    return _aligned(_covering(sequences[:half], same_pages), _covering(sequences[half:], same_pages), same_pages)
+
+
+def _common_round(rounds: Sequence[tuple[Part, ...]], same_pages: bool) -> tuple[Part, ...]:
     """The body of a group: each key once, optional unless all rounds have it and they agree on the order."""
     by_key = {}
     for part in (part for parts in rounds for part in parts):
@@ -140,7 +157,7 @@ def _as_group(run: list[Part]) -> Part:
             rounds[-1][part.key] = part
     body = _common_round([tuple(parts.values()) for parts in rounds if parts], same_pages=True)
     pages, optional = max(part.pages for part in run), all(part.optional for part in run)
-    return Part(GROUP, key=-1, optional=optional, pages=pages, parts=body)
+    return Part(GROUP, key=1, optional=optional, pages=pages, parts=body)
 
 
 def _folded(parts: Iterable[Part], repeated: set[int]) -> tuple[Part, ...]:
@@ -160,22 +177,18 @@ def _folded(parts: Iterable[Part], repeated: set[int]) -> tuple[Part, ...]:
 
 def _aligned(left: tuple[Part, ...], right: tuple[Part, ...], same_pages: bool) -> tuple[Part, ...]:
     """A sequence that covers two. A mismatch is first tried as a repetition, and else as an optional part."""
-
-    def keys(parts: Iterable[Part]) -> list[int]:
-        return [part.key for part in parts]
-
-    def paired(ours: Iterable[Part], theirs: Iterable[Part]) -> Iterator[Part]:
-        return (generalized(*pair, same_pages=same_pages) for pair in zip(ours, theirs))
-
-    if keys(left) == keys(right):
-        return tuple(paired(left, right))
-    ours, theirs = Counter(keys(left)), Counter(keys(right))
+    ours, theirs = Counter(_keys(left)), Counter(_keys(right))
     repeated = {key for key, most in (ours | theirs).items() if most > 1 and ours[key] != theirs[key]}
-    repeated.update(keys(_ungrouped(part for part in (*left, *right) if part.tag == GROUP)))
+    repeated.update(_keys(_ungrouped(part for part in (*left, *right) if part.tag == GROUP)))
     left, right, merged = _folded(left, repeated), _folded(right, repeated), []
-    for kind, start, stop, their_start, their_stop in SequenceMatcher(None, keys(left), keys(right)).get_opcodes():
-        ours, theirs = left[start:stop], right[their_start:their_stop]
-        merged += paired(ours, theirs) if kind == "equal" else (part._replace(optional=True) for part in ours + theirs)
+    if _keys(left) == _keys(right):
+        return _covering([left, right], same_pages)
+    for kind, start, stop, their_start, their_stop in SequenceMatcher(None, _keys(left), _keys(right)).get_opcodes():
+        stretches = left[start:stop], right[their_start:their_stop]
+        if kind == "equal":
+            merged += _covering(stretches, same_pages)
+        else:
+            merged += (part._replace(optional=True) for part in chain(*stretches))
     return _folded(merged, repeated)
 
 

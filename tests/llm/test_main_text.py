@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filingworks.llm.html_tokens import Open, Text, tokens_of
+from filingworks.llm.html_tokens import Close, Text, tokens_of
 from filingworks.llm.main_text import extract_main_text, infer_wrappers, page_text
 from filingworks.llm.queries import page_texts
 from filingworks.llm.wrappers import generalized, packed, pruned, unpacked, wrapper_of
@@ -20,7 +20,7 @@ PAGES = "page_id long, url string, html string"
 
 
 def inferred(*pages):
-    return unpacked(packed(reduce(generalized, (wrapper_of(list(tokens_of(page))) for page in pages))))
+    return unpacked(packed(reduce(generalized, (wrapper_of(tokens_of(page)) for page in pages))))
 
 
 def site_page(layout, number):
@@ -77,8 +77,8 @@ def _elements(content):
 def test_a_wrapper_read_as_a_regex_accepts_all_its_pages_and_places_each_text_once(pages):
     wrapper = inferred(*pages)
     for page in pages:
-        tokens = list(tokens_of(page))
-        stream = ["SLOT" if isinstance(one, Text) else f"<{'/' * (not isinstance(one, Open))}{one.tag}>" for one in tokens]
+        tokens = tokens_of(page)
+        stream = ["SLOT" if isinstance(one, Text) else f"<{'/' * isinstance(one, Close)}{one.tag}>" for one in tokens]
         assert re.fullmatch(str(wrapper).replace("TEXT", "SLOT"), "".join(stream))
 
         def blocks(part):
@@ -106,7 +106,7 @@ def test_the_wrapper_finds_articles_that_no_page_reveals_alone(layout):
         ("<header><h1>Site</h1></header><article><header><h1>T</h1>by me</header>a<footer>f</article>", "T\n\na"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>a<button>Go</button></div></form>", "T\n\na"),
         ("<main><article>a</article><div id=comments><article>long long long</article></div></main>", "a"),
-        ("<article><table><tr><td>a<td>b</table><ul><li>c<li>c</ul><p><a href=/>d</a></article>", "a\n\nb\n\nc\n\nc\n\nd"),
+        ("<article><table><tr><td>a<td>b</table><ul><li>c<li>c</ul><p><a href=/>d</a>", "a\n\nb\n\nc\n\nc\n\nd"),
         ("</div></p>plain <i>text", "plain text"),
         ("<p>a<script>never closed <p>b", "a"),
     ],
@@ -118,7 +118,7 @@ def test_single_pages(page, text):
 def test_deep_long_and_hostile_markup_loses_no_text():
     assert page_text("<article>" + "<div>x" * 5000).count("x") == 5000
     assert page_text("<p>x<h2>y</h2>" * 20_000).count("\n\n") == 39_999
-    assert page_text("<p>x&#" + "9" * 5000 + ";" + "<button>" * 50_000 + "<a b='" * 50_000) == "x�"
+    assert page_text("<p>x&#" + "9" * 5000 + ";" + "<button>" * 50_000 + "<a b='" * 50_000) == "x\ufffd"
 
 
 @pytest.fixture(scope="module")
