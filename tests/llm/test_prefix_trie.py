@@ -63,7 +63,8 @@ def test_a_perfect_hash_takes_few_bits_and_refuses_repeats():
 
 def test_a_small_trie_by_hand(spark):
     opening = [(conv_id, 0, "user", "one two three") for conv_id in (2, 9, 10)]
-    rows = [*opening, (9, 1, "assistant", "yes sir"), (10, 5, "assistant", "yes sir"), (4, 0, "system", "one two three")]
+    rows = [*opening, (9, 1, "assistant", "yes sir"), (10, 5, "assistant", "yes sir")]
+    rows.append((4, 0, "system", "one two three"))
     nobody = sha256(b"").hexdigest()
     assert report(spark, rows) == [
         (2, 0, None, 4, 2, 2, 8, nobody),
@@ -78,7 +79,7 @@ def test_any_sharding_gives_the_plain_trie(spark, cluster_plans, monkeypatch, sh
     monkeypatch.setattr("filingworks.llm.joins.BROADCAST_CELLS", 0)
     chance = random.Random(1)
     rows = [
-        (conv_id * 1500, chance.choice([None, turn, turn, turn // 2]), chance.choice("aaab"), chance.choice(["x y", "z"]))
+        (conv_id * 1500, *map(chance.choice, [(None, turn, turn, turn // 2), "aaab", ("x y", "z")]))
         for conv_id in range(-30, 90)
         for turn in range(chance.randint(1, 8))
     ]
