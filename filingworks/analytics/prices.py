@@ -137,8 +137,19 @@ def mispriced_trades(ledger: DataFrame, closes: DataFrame, factor: float = 2.0)
 
 
 def price_table(spark: SparkSession, location: str) -> StoredTable:
-    """The stored price history, unique on symbol and day."""
-    return StoredTable(spark, location, PRICES, ["symbol", "price_date"])
+    """The stored price history, unique on symbol and day. Every load is sorted by both, so lookups skip most of it."""
+    day = ["symbol", "price_date"]
+    return StoredTable(spark, location, PRICES, day, sort_by=day, index=())
+
+
+def history_from(spark: SparkSession, data_dir: str, table_location: str | None = None) -> DataFrame:
+    """The history that :func:`load_prices` keeps at ``table_location``, or else that of the raw price table."""
+    if table_location is None:
+        return price_history(RawTables(spark, data_dir).prices)
+    table = price_table(spark, table_location)
+    if not table.exists():
+        raise FileNotFoundError(f"no prices are stored at {table_location}")
+    return table.read()
 
 
 def load_prices(downloads: DataFrame, table_location: str, ticker: str | None = None) -> StoredTable:
@@ -170,17 +181,23 @@ def select_days(
     ticker: str = "ZYVQRA",
     first_day: str = "2025-04-01",
     last_day: str = "2025-04-09",
+    table_location: str | None = None,
 ) -> DataFrame:
     """Look up one ticker's prices between two days."""
-    return prices_between(price_series_dedup(spark, data_dir), first_day, last_day, ticker)
+    return prices_between(history_from(spark, data_dir, table_location), first_day, last_day, ticker)
 
 
 @job
 def select_n_days(
-    spark: SparkSession, data_dir: str, start: str = "2024-12-12", n_days: int = 7, ticker: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-12-12",
+    n_days: int = 7,
+    ticker: str | None = None,
+    table_location: str | None = None,
 ) -> DataFrame:
     """Look up the prices for a run of days from a start date, for one ticker or all at once."""
-    return prices_after(price_series_dedup(spark, data_dir), start, n_days, ticker)
+    return prices_after(history_from(spark, data_dir, table_location), start, n_days, ticker)
 
 
 @job

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingworks.functions.expressions import derive
+from filingworks.functions.expressions import derive, named
+from filingworks.scratch import materialize
 
 KEY_HASH = "_key_hash"
 
@@ -13,6 +14,9 @@ KEY_HASH = "_key_hash"
 _ROWS_PER_SALT = 4096
 _MAX_SALTS = 65536
 
+# The entries of so many of the largest keys may be broadcast. Any other key has less than that fraction of the facts.
+_MAX_LARGE_KEYS = 10_000
+
 
 def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the column ``KEY_HASH``.
@@ -88,3 +92,36 @@ def salted_lookup(
     salted = facts.selectExpr("*", f"{_salt(position)} AS _salt")
     # Compressed files make facts look a fraction of their size, and without the hint Spark might broadcast them.
     return lookup(salted, copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def join_in_buckets(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Merge-join on ``key``, without shuffling a side that is bucketed by its last column.
+
+    Spark uses buckets only if they cover all equalities of a join, so the other columns are compared as ranges.
+    """
+    *others, bucket = key
+    same = [f"{bucket} = _their_{bucket}", *(f"{name} >= _their_{name} AND {name} <= _their_{name}" for name in others)]
+    theirs = {name: f"_their_{name}" for name in key}
+    joined = rows.join(entries.withColumnsRenamed(theirs).hint("merge"), F.expr(" AND ".join(same)), how)
+    return joined.drop(*theirs.values())
+
+
+def bucketed_lookup(facts: DataFrame, entries: DataFrame, key: Sequence[str], position: str) -> DataFrame:
+    """Like :func:`salted_lookup`, without moving ``entries`` that are bucketed by the text that ends ``key``.
+
+    Facts travel to the bucket of their key. Those of the largest keys would swamp it, so their few
+    entries are broadcast instead and they are dealt over all buckets by their ``position``.
+    """
+    *others, bucket = key = list(key)
+    sizes = facts.groupBy(*key).agg(*named(_size="count(*)")).where(f"_size > {_ROWS_PER_SALT}")
+    large = F.broadcast(materialize(sizes.orderBy(F.desc("_size"), *key).limit(_MAX_LARGE_KEYS)))
+    entries = derive(entries, _found="true")
+    fields = [name for name in entries.columns if name not in key]
+    sent = entries.join(large, key, "left_semi").withColumnsRenamed({name: f"_sent_{name}" for name in fields})
+    routed = derive(
+        facts.join(large, key, "left").join(F.broadcast(sent), key, "left"),
+        _route=f"IF(_size IS NULL, {bucket}, string({position}))",
+    )
+    joined = join_in_buckets(routed, entries.withColumnRenamed(bucket, "_route"), [*others, "_route"], "left")
+    chosen = (f"IF(_size IS NULL, {name}, _sent_{name}) AS {name}" for name in fields)
+    return joined.selectExpr(*facts.columns, *chosen).where("_found").drop("_found")

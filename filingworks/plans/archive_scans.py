@@ -31,7 +31,7 @@ def scan_member(archives: DataFrame, member: str) -> DataFrame:
 
 def validate_archives(archives: DataFrame) -> DataFrame:
     """Each archive's status and size, and in ``copy_of`` the lowest earlier id with the same bytes."""
-    measured = derive(inspect(archives), n_bytes="bigint(length(zip_bytes))", digest="sha2(zip_bytes, 256)")
+    measured = inspect(archives, with_digest=True)
     checked = checkpoint(measured.select("archive_id", "file_name", "status", "n_bytes", "digest"))
     originals = checked.groupBy("digest").agg(*named(original="min(archive_id)"))
     return lookup(checked, originals, ["digest"]).selectExpr(

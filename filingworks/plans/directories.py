@@ -41,7 +41,7 @@ class OwnerDirectory:
         pair = ["rptownercik", "accession_number"]
         return cls(
             StoredTable(spark, f"{location}/records", StructType.fromDDL(_OWNER_RECORD), ["rptownercik"]),
-            StoredTable(spark, f"{location}/filings", typed_schema(pair), pair),
+            StoredTable(spark, f"{location}/filings", typed_schema(pair), pair, index=()),
         )
 
     def upsert(self, owners: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Matching transaction lines with the submission and the owner of their filing.
 
 A filing may have several submission lines and several owner lines. The last of each counts.
+Where those lines are stored in buckets of accession numbers, only the transactions are shuffled.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, empty_for_null, named, once
 from filingworks.functions.fields import with_typed_fields
-from filingworks.operators.keyed import KEY_HASH, first_per_key, salted_lookup, salts_in_use, with_key_hash
+from filingworks.operators.keyed import (
+    KEY_HASH,
+    bucketed_lookup,
+    first_per_key,
+    join_in_buckets,
+    salted_lookup,
+    salts_in_use,
+    with_key_hash,
+)
 from filingworks.plans.cleaning import valued_trades
 from filingworks.schemas import FILING_KEY, ISSUER_FIELDS, OWNER_FIELDS, SUBMISSION_FIELDS
 from filingworks.sources.tables import FilingLines, RawTables
@@ -21,15 +30,21 @@ def last_submissions(submissions: DataFrame) -> DataFrame:
     return with_typed_fields(first_per_key(submissions, FILING_KEY, ["src_pos DESC"]).drop("src_pos"))
 
 
-def with_submission(rows: DataFrame, submissions: DataFrame) -> DataFrame:
+def with_submission(rows: DataFrame, submissions: DataFrame, bucketed: bool = False) -> DataFrame:
     """The ``rows`` whose filing has a submission line in their quarter, with the last such line."""
-    return salted_lookup(rows, last_submissions(submissions), FILING_KEY, "src_pos")
+    look_up = bucketed_lookup if bucketed else salted_lookup
+    return look_up(rows, last_submissions(submissions), FILING_KEY, "src_pos")
 
 
-def with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
+def with_owner(rows: DataFrame, owners: DataFrame, bucketed: bool = False) -> DataFrame:
     """The ``rows`` whose filing has an owner line in their quarter, with the last such line."""
-    last_owners = first_per_key(owners, FILING_KEY, ["src_pos DESC"]).drop("src_pos")
-    return salted_lookup(rows, last_owners, FILING_KEY, "src_pos")
+    look_up = bucketed_lookup if bucketed else salted_lookup
+    return look_up(rows, first_per_key(owners, FILING_KEY, ["src_pos DESC"]).drop("src_pos"), FILING_KEY, "src_pos")
+
+
+def _join_by_filing(left: DataFrame, right: DataFrame, lines: FilingLines) -> DataFrame:
+    key = [KEY_HASH, *lines.key]
+    return join_in_buckets(left, right, key) if lines.bucketed else left.join(right.hint("merge"), key)
 
 
 def _first_per_filing(rows: DataFrame, lines: FilingLines, order: Sequence[str]) -> DataFrame:
@@ -41,11 +56,11 @@ def _hashed_details(lines: FilingLines) -> DataFrame:
     key, last_first = [KEY_HASH, *lines.key], [f"{lines.position} DESC"]
     submissions = _first_per_filing(lines.submissions, lines, last_first).selectExpr(*key, *SUBMISSION_FIELDS)
     owners = _first_per_filing(lines.owners, lines, last_first).selectExpr(*key, *OWNER_FIELDS)
-    return with_typed_fields(submissions).join(owners.hint("merge"), key)
+    return _join_by_filing(with_typed_fields(submissions), owners, lines)
 
 
 def _join_details(per_filing: DataFrame, lines: FilingLines) -> DataFrame:
-    return per_filing.join(_hashed_details(lines).hint("merge"), [KEY_HASH, *lines.key])
+    return _join_by_filing(per_filing, _hashed_details(lines), lines)
 
 
 def filing_details(lines: FilingLines) -> DataFrame:
@@ -76,6 +91,8 @@ def attach_filings(rows: DataFrame, lines: FilingLines, usable: str = "true") ->
     )
     earliest = first_per_key(_join_details(filings, lines).where(usable), ["accession_number"], ["_turn"])
     dated = derive(rows, trans_date=once("trans_date"))
+    if lines.bucketed:
+        return bucketed_lookup(dated, earliest.drop(KEY_HASH, "_turn", "_salts"), lines.key, lines.position)
     return salted_lookup(dated, earliest.drop(KEY_HASH, "_turn"), lines.key, lines.position)
 
 
@@ -135,7 +152,7 @@ def last_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trade that has a submission its filing date, document type and issuer."""
     tables = RawTables(spark, data_dir)
-    joined = with_submission(valued_trades(tables.transactions), tables.submissions)
+    joined = with_submission(valued_trades(tables.transactions), tables.submissions, tables.bucketed)
     return joined.select("src_pos", *FILING_KEY, "transdollars", *ISSUER_FIELDS)
 
 
@@ -143,5 +160,5 @@ def join_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every trade whose filing lists an owner the last one listed."""
     tables = RawTables(spark, data_dir)
-    joined = with_owner(valued_trades(tables.transactions), tables.owners)
+    joined = with_owner(valued_trades(tables.transactions), tables.owners, tables.bucketed)
     return joined.select("src_pos", *FILING_KEY, "transdollars", *OWNER_FIELDS)

@@ -19,6 +19,7 @@ from filingworks.functions.days import parse_day
 from filingworks.functions.expressions import derive, is_blank, named, non_blank
 from filingworks.operators.keyed import lookup
 from filingworks.operators.ordered import number_rows
+from filingworks.operators.steps import StepSize, in_steps
 from filingworks.plans.archive_rejects import (
     as_rejects,
     rejects_table,
@@ -29,13 +30,7 @@ from filingworks.plans.archive_rejects import (
 from filingworks.plans.cleaning import trade_lines
 from filingworks.plans.ledger import ledger_from
 from filingworks.scratch import materialized, scratch_path
-from filingworks.sources.archives import (
-    ORDER_TYPE,
-    list_archives,
-    with_archive_order,
-    with_zip_bytes,
-    write_archive_folder,
-)
+from filingworks.sources.archives import ORDER_TYPE, list_archives, openable, with_archive_order, write_archive_folder
 from filingworks.sources.folders import exists, make_folder
 from filingworks.sources.members import PUBLISHED_FIELDS, full_lines, parsed, tab_joined
 from filingworks.sources.stored import StoredTable
@@ -66,11 +61,12 @@ class Staging:
     rejects: StoredTable
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str) -> Self:
+    def at(cls, spark: SparkSession, data_dir: str, n_buckets: int = 0) -> Self:
         """The tables under ``data_dir``."""
+        source = StructType.fromDDL(_SOURCE)
         return cls(
-            {name: staged_table(spark, data_dir, name) for name in schemas.LINE_TABLES},
-            StoredTable(spark, f"{data_dir}/filing_sources", StructType.fromDDL(_SOURCE), schemas.FILING_KEY),
+            {name: staged_table(spark, data_dir, name, n_buckets) for name in schemas.LINE_TABLES},
+            StoredTable(spark, f"{data_dir}/filing_sources", source, schemas.FILING_KEY, index=source.names),
             StoredTable(spark, f"{data_dir}/staged_archives", StructType.fromDDL(_ARCHIVE), ["archive_id"]),
             rejects_table(spark, f"{data_dir}/rejects"),
         )
@@ -138,22 +134,33 @@ def _rejects(lines: DataFrame, reason: str) -> DataFrame:
     return as_rejects(derive(lines, reason=f"'{reason}'"))
 
 
-def stage_archives(spark: SparkSession, archives: str | DataFrame, data_dir: str) -> Staging:
+def stage_archives(
+    spark: SparkSession,
+    archives: str | DataFrame,
+    data_dir: str,
+    n_buckets: int | None = None,
+    step_size: StepSize = StepSize(),
+) -> Staging:
     """Add the archives, a folder or a table of them, that the raw line tables under ``data_dir`` don't have yet.
 
     Archives of earlier runs are not opened again, and a run that finds no others writes nothing.
     Unsound archives, short lines, lines without an accession number and lines that another
-    archive supersedes go to the rejects.
+    archive supersedes go to the rejects. A folder's backlog is committed in steps of ``step_size``.
+
+    Submissions and owners are stored in ``n_buckets`` buckets of accession numbers, which is also the number
+    of tasks that will join them. The first run settles it: by default the session's shuffle partitions, and
+    with 0 there are none.
     """
     if any(exists(spark, f"{data_dir}/{name}.parquet") for name in schemas.LINE_TABLES):
         raise FileExistsError(f"{data_dir} has raw tables that were not staged, which staged ones would hide")
-    staging = Staging.at(spark, data_dir)
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if n_buckets is None else n_buckets
+    staging = Staging.at(spark, data_dir, n_buckets)
     for table in staging.tables.values():
         make_folder(spark, table.location)
     if isinstance(archives, str):
         with materialized(staging.pending(list_archives(spark, archives))) as pending:
-            if not pending.isEmpty():
-                staging.add(with_zip_bytes(pending, archives))
+            for step in in_steps(pending, ["archive_order", "place"], step_size):
+                staging.add(openable(step, archives))
     elif not (pending := staging.pending(with_archive_order(archives))).isEmpty():
         staging.add(pending)
     return staging

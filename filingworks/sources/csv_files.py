@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from filingworks.functions.fields import legacy_date_text
+from filingworks.sources.folders import exists
 
 # By default Spark trims values, escapes quotes with a backslash and guesses the line ending.
 _DIALECT = {
@@ -18,6 +19,12 @@ _DIALECT = {
 }
 
 
+def refuse_existing(spark: SparkSession, location: str) -> None:
+    """Fail before any work is done if :func:`write_csv` would fail after it."""
+    if exists(spark, location):
+        raise FileExistsError(f"{location} exists already; reports are never overwritten")
+
+
 def write_csv(rows: DataFrame, location: str, legacy_dates: bool = False) -> None:
     """Write a new folder of CSV files, each with an upper-case header and every field quoted.
 

@@ -1,107 +1,212 @@
 """Listing, reading and writing single files on the executors.
 
-Spark's own file scans leave out empty files, and choose files only by pattern. These functions
-cover the rest without gathering a list of files in one place. They use Arrow's file systems,
-which reach shared disks, HDFS, S3, Google Cloud Storage and Azure. A file's ``place`` is its path
-relative to the folder.
+Spark's own file scans gather their list of files on the driver, leave out empty files and read a
+binary file only whole. These functions do without that. They use Arrow's file systems, which reach
+shared disks, HDFS, S3, Google Cloud Storage and Azure. A file's ``place`` is its path relative to the folder.
 """
 
 import io
+import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import batched
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
 
+from filingworks.scratch import materialize_measured, scratch_path
 from filingworks.shipping import ship_with_tasks
-from filingworks.sources.folders import full_address, make_folder
+from filingworks.sources.folders import full_address, is_folder, make_folder, paged_entries
 
 ship_with_tasks(__name__)
 
-_ARROW_SCHEMES = ("file", "hdfs", "s3", "gs", "abfs", "abfss")
-_ENTRY = pa.schema({"place": pa.string(), "length": pa.int64(), "modified_ms": pa.int64()})
-_BYTES_PER_BATCH = 16 << 20
+ANY_PLACE = ("",)
+
+_ARROW_SCHEMES = ("hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
+_FILE = pa.schema({"place": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+_ENTRY = _FILE.append(pa.field("is_folder", pa.bool_()))
+FILES = from_arrow_schema(_FILE)
+
+_ENTRIES_PER_PAGE = 10_000
 _BYTES_PER_READ = 1 << 20
 
+_REACHABLE_STORES: dict[tuple[str, str], bool] = {("file", ""): True}
+
+
+class StoreFailure(Exception):
+    """A file could not be fetched. This says nothing about its content, so the task is to fail and be tried again."""
 
-def _arrow_address(spark: SparkSession, folder: str) -> str:
+
+def arrow_address(spark: SparkSession, folder: str) -> str:
+    """The address by which Arrow knows a folder."""
     return quote(re.sub(r"^s3[an]:", "s3:", full_address(spark, folder)), safe=":/@")
 
 
+def _try_store(address: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    try:
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
+        filesystem.get_file_info(root)
+    except (OSError, pa.ArrowException):
+        return
+    yield pa.record_batch({"answers": [True]})
+
+
 def is_reachable(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder is in a store that the functions here can open."""
-    return _arrow_address(spark, folder).partition(":")[0] in _ARROW_SCHEMES
+    """Whether Arrow has its own access to the folder's store. An executor tries that once for each store."""
+    address = arrow_address(spark, folder)
+    store = urlsplit(address)[:2]
+    if store not in _REACHABLE_STORES:
+        trial = spark.range(1, numPartitions=1).mapInArrow(partial(_try_store, address), "answers boolean")
+        _REACHABLE_STORES[store] = store[0] in _ARROW_SCHEMES and bool(trial.collect())
+    return _REACHABLE_STORES[store]
+
+
+def _is_wanted(prefixes: Sequence[str], entry: tuple) -> bool:
+    """Whether an entry is on the way to one of the prefixes or past it, and not hidden as Spark sees it."""
+    place, *_, is_subfolder = entry
+    if re.search(r"(^|/)(\.[^/]*|_[^/=]*)\Z", place):
+        return False
+    return any(place.startswith(prefix) or (is_subfolder and prefix.startswith(f"{place}/")) for prefix in prefixes)
+
+
+def _size_and_time(info: pyarrow.fs.FileInfo) -> tuple[int | None, int]:
+    """Times are cut to the milliseconds that Hadoop has, so both ways of listing agree."""
+    return info.size, (info.mtime_ns or 0) // 10**6 * 1000
+
+
+def _pages(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(map(list, zip(*page))), schema) for page in batched(rows, _ENTRIES_PER_PAGE))
 
 
-def _open_folders(address: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the entries without a length, which are folders, by their content."""
+def _list_folders(address: str, prefixes: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries directly within the folders. On a disk only names are read, as a stream; sizes follow later."""
+    filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
+
+    def entries(within: str) -> Iterator[tuple]:
+        if isinstance(filesystem, pyarrow.fs.LocalFileSystem):
+            with os.scandir(f"{root}/{within}") as names:
+                yield from ((within + entry.name, None, None, entry.is_dir()) for entry in names)
+        else:
+            for info in filesystem.get_file_info(pyarrow.fs.FileSelector(f"{root}/{within}", allow_not_found=True)):
+                yield within + info.base_name, *_size_and_time(info), not info.is_file
+
+    folders = (within for batch in batches for within in batch["within"].to_pylist())
+    return _pages((entry for within in folders for entry in entries(within) if _is_wanted(prefixes, entry)), _ENTRY)
+
+
+def _describe(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look up the files that have no length yet, and drop those that are gone."""
     filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
-    root = root.rstrip("/")
     for batch in batches:
-        yield batch.filter(batch["length"].is_valid()).cast(_ENTRY)
-        for place in batch["place"].filter(batch["length"].is_null()).to_pylist():
-            if filesystem.get_file_info(folder := f"{root}/{place}").type != pyarrow.fs.FileType.Directory:
-                continue
-            for some in batched(filesystem.get_file_info(pyarrow.fs.FileSelector(folder, recursive=recursive)), 10_000):
-                entries = [(one.path[len(root) :].lstrip("/"), one.size, (one.mtime_ns or 0) // 10**6) for one in some]
-                yield pa.record_batch(list(map(list, zip(*entries))), _ENTRY)
+        yield batch.filter(batch["length"].is_valid()).cast(_FILE)
+        places = batch["place"].filter(batch["length"].is_null()).to_pylist()
+        infos = filesystem.get_file_info([f"{root}/{place}" for place in places])
+        yield from _pages(((place, *_size_and_time(info)) for place, info in zip(places, infos) if info.is_file), _FILE)
+
+
+def _listed_through_hadoop(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> DataFrame:
+    def files(within: str) -> Iterator[tuple]:
+        for name, *facts, is_subfolder in paged_entries(spark, f"{folder}/{within}"):
+            if _is_wanted(prefixes, (within + name, is_subfolder)):
+                yield from files(f"{within}{name}/") if is_subfolder else [(within + name, *facts)]
 
+    listing = make_folder(spark, scratch_path(spark, "listing"))
+    for page in _pages(files(""), _FILE):
+        spark.createDataFrame(pa.table(page), FILES).write.mode("append").parquet(listing)
+    return spark.read.schema(FILES).parquet(listing)
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def list_files(spark: SparkSession, folder: str, prefixes: Sequence[str] = ANY_PLACE) -> DataFrame:
     """``place``, ``length`` and ``modified_at`` of the files at any depth, but for those that Spark takes as hidden.
 
-    One task lists the folder itself, and its subfolders are shared out.
+    Only places that start with one of ``prefixes`` are looked at. The tree is listed level by level, with
+    the subfolders of each level shared out, and entries leave a task in pages. On a shared disk not even
+    a flat folder is ever held whole, and all tasks share the lookups of sizes and times. Other stores hand
+    Arrow one subfolder at a time. Where Arrow has no access, the driver pages through Hadoop's listing.
     """
-    address, schema = _arrow_address(spark, folder), from_arrow_schema(_ENTRY)
-    root = spark.sql("SELECT '' AS place, bigint(NULL) AS length, 0L AS modified_ms")
-    top = root.mapInArrow(partial(_open_folders, address, False), schema)
-    entries = top.hint("rebalance").mapInArrow(partial(_open_folders, address, True), schema)
-    files = entries.where(r"length IS NOT NULL AND place NOT RLIKE r'(^|/)(\.|_[^/=]*(/|$))'")
-    return files.selectExpr("place", "length", "timestamp_millis(modified_ms) AS modified_at")
+    if not is_folder(spark, folder):
+        return spark.createDataFrame([], FILES).limit(0)
+    if not is_reachable(spark, folder):
+        return _listed_through_hadoop(spark, folder, prefixes)
+    address, n_tasks = arrow_address(spark, folder), spark.sparkContext.defaultParallelism
+    levels, folders, n_folders = [], spark.sql("SELECT '' AS within"), 1
+    while n_folders:
+        shared_out = folders.repartition(min(n_folders, n_tasks)) if levels else folders
+        entries = shared_out.mapInArrow(partial(_list_folders, address, prefixes), from_arrow_schema(_ENTRY))
+        level, (n_folders,) = materialize_measured(entries, n_folders="count_if(is_folder)")
+        levels.append(level.where("NOT is_folder").drop("is_folder"))
+        folders = level.where("is_folder").selectExpr("concat(place, '/') AS within")
+    return reduce(DataFrame.union, levels).repartition(n_tasks, "place").mapInArrow(partial(_describe, address), FILES)
+
+
+def as_they_are_now(files: DataFrame, folder: str) -> DataFrame:
+    """``FILES`` that are still there, with their present length and time. Unchanged where Arrow has no access."""
+    if not is_reachable(files.sparkSession, folder):
+        return files
+    unknown = files.selectExpr("place", "bigint(NULL) AS length", "modified_at")
+    return unknown.mapInArrow(partial(_describe, arrow_address(files.sparkSession, folder)), FILES)
+
+
+class _RangedFile(io.RawIOBase):
+    """A stored file, of which only the ranges that are read get fetched."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.size, self.position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = os.SEEK_SET) -> int:
+        if (position := offset + (0, self.position, self.size)[whence]) < 0:
+            raise OSError("cannot seek before the start of a file")
+        self.position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        length = min(len(buffer), self.size - self.position)
+        try:
+            data = self.file.read_at(length, self.position) if length > 0 else b""
+        except OSError as error:
+            raise StoreFailure(error) from error
+        buffer[: len(data)] = data
+        self.position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self.file.close()
+        super().close()
+
+
+def open_ranged(filesystem: pyarrow.fs.FileSystem, path: str) -> io.BufferedReader:
+    """Open a file of any size for reading anywhere in it. A read that the store fails raises :class:`StoreFailure`."""
+    return io.BufferedReader(_RangedFile(filesystem.open_input_file(path)), _BYTES_PER_READ)
 
 
 def file_opener(spark: SparkSession, folder: str) -> Callable[[str], io.BufferedReader]:
-    """A function by which a task opens the file at a ``place`` to read it bit by bit, whatever its size."""
-    address = _arrow_address(spark, folder)
+    """A function by which a task opens the file at a ``place``; see :func:`open_ranged`."""
+    address = arrow_address(spark, folder)
 
     def open_file(place: str) -> io.BufferedReader:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
-        return io.BufferedReader(filesystem.open_input_stream(f"{root}/{place}", compression=None), _BYTES_PER_READ)
+        return open_ranged(filesystem, f"{root}/{place}")
 
     return open_file
 
 
-def with_content(files: DataFrame, folder: str, column: str) -> DataFrame:
-    """Add the bytes of the file at each ``place``."""
-    address = _arrow_address(files.sparkSession, folder)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
-        for batch in batches:
-            contents, size = [], 0
-            for end, place in enumerate(batch["place"].to_pylist(), 1):
-                with filesystem.open_input_stream(f"{root}/{place}", compression=None) as file:
-                    contents.append(file.read())
-                if (size := size + len(contents[-1])) >= _BYTES_PER_BATCH or end == len(batch):
-                    yield batch[end - len(contents) : end].append_column(column, pa.array(contents, pa.binary()))
-                    contents, size = [], 0
-
-    return files.mapInArrow(read, StructType([*files.schema, StructField(column, BinaryType())]))
-
-
 def write_files(files: DataFrame, folder: str) -> None:
     """Save rows of a file name, ``place``, and its ``content``.
 
     Each file gets its name only when it is complete, so readers and retried tasks do no harm.
     """
-    address = _arrow_address(files.sparkSession, make_folder(files.sparkSession, folder))
+    address = arrow_address(files.sparkSession, make_folder(files.sparkSession, folder))
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(address)

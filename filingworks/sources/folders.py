@@ -1,11 +1,19 @@
 """Questions about folders, asked of the same file systems that Spark reads and writes."""
 
+import re
+from collections.abc import Iterator
+from contextlib import closing
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Unless told otherwise, a stream passes over a file that is dated a week before the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# What Spark calls the folder of a partition whose value is null or empty.
+_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the location as a path on it."""
@@ -38,13 +46,65 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return full_address(spark, location)
 
 
-def finished_subfolders(spark: SparkSession, location: str) -> list[str]:
-    """Names, in order, of the folders directly under ``location`` whose write ran to its end."""
-    filesystem, pattern = hadoop_path(spark, f"{location}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or ())
+def literal_pattern(location: str) -> str:
+    """A pattern that matches just ``location``, whatever characters it has."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", location)
+
+
+def _matches(spark: SparkSession, location: str, pattern: str) -> list[JavaObject]:
+    filesystem, path = hadoop_path(spark, f"{literal_pattern(location)}/{pattern}")
+    return [status.getPath() for status in filesystem.globStatus(path) or ()]
+
+
+def subfolders(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    """Names, in order, of the folders directly under ``location`` that match ``pattern``."""
+    return sorted(path.getName() for path in _matches(spark, location, pattern))
+
+
+def finished_subfolders(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """Those :func:`subfolders` that Spark has marked as written to their end."""
+    return sorted(marker.getParent().getName() for marker in _matches(spark, location, f"{pattern}/_SUCCESS"))
+
+
+def partition_sizes(spark: SparkSession, location: str, depth: int) -> dict[str, int]:
+    """The bytes in each partition folder so many levels below ``location``, by its relative path."""
+    filesystem, root = hadoop_path(spark, location)
+    if not depth:
+        return {"": filesystem.getContentSummary(root).getLength()}
+    folders = _matches(spark, location, "/".join(["*=*"] * depth))
+    return {"/".join(str(path).split("/")[-depth:]): filesystem.getContentSummary(path).getLength() for path in folders}
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The total length of the files under ``location``."""
+def partition_values(relative_path: str) -> list[str]:
+    """The texts that a partition folder stands for."""
+    values = (name.partition("=")[2] for name in relative_path.split("/"))
+    return ["" if value == _BLANK_PARTITION else unquote(value) for value in values]
+
+
+def paged_entries(spark: SparkSession, location: str) -> Iterator[tuple[str, int, int, bool]]:
+    """A folder's entries, fetched page by page: name, length, time in microseconds and whether it is a folder."""
+    filesystem, path = hadoop_path(spark, location)
+    entries = filesystem.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next()
+        yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime() * 1000, entry.isDirectory()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
     filesystem, path = hadoop_path(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file. An existing one is refused."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, own_folder: str, location: str) -> None:
+    """Ask the store to give a folder a new name. What it does if that is taken differs, but it overwrites nothing."""
+    filesystem, path = hadoop_path(spark, own_folder)
+    filesystem.rename(path, hadoop_path(spark, location)[1])

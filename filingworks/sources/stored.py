@@ -1,45 +1,54 @@
-"""Keyed tables on plain Parquet, safe to rerun after a failure."""
+"""Keyed tables on plain Parquet, safe to rerun after a failure and to write from overlapping runs."""
 
 import logging
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from filingworks.functions.expressions import derive, empty_for_null
+from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.operators.keyed import first_per_key, lookup
-from filingworks.scratch import materialize_measured, materialized
-from filingworks.sources.folders import finished_subfolders, size_in_bytes
+from filingworks.scratch import materialize, materialize_measured, materialized
+from filingworks.sources.buckets import scan_buckets, write_buckets
+from filingworks.sources.files import is_reachable
+from filingworks.sources.folders import literal_pattern, partition_sizes, partition_values, subfolders
+from filingworks.sources.key_index import look_up, write_index
+from filingworks.sources.manifest import INSERT, SNAPSHOT, UPSERT, Load, Manifest, Overtaken, load_number
 
 logger = logging.getLogger(__name__)
 
-_INSERT, _UPSERT, _SNAPSHOT = "insert", "upsert", "snapshot"
-_BOOKKEEPING = (StructField("_deleted", BooleanType()), StructField("load", StringType()))
-
-# Readers merge upserts with the other rows and open every load; past these many the table is rewritten instead.
-_MAX_LOADS_TO_MERGE = 50
-_MAX_LOADS = 500
+_DELETED, _LOAD = StructField("_deleted", BooleanType()), StructField("load", StringType())
 
 # The 8-byte hashes of up to so many keys are broadcast to thin out a scan, unless the table is too small to gain.
 _MAX_BROADCAST_KEYS = 4_000_000
 _MIN_BYTES_TO_THIN = 32 << 20
 
+# A smaller load is scanned faster than its index is written, and is soon merged with others.
+_MIN_BYTES_TO_INDEX = 8 << 20
 
-def _kind(load: str) -> str:
-    return load.split("-")[1]
+_SORTED_ROW_GROUP_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table unique on ``key``, created by its first write. It takes one writer at a time.
+    """A table unique on ``key``, created by its first write. Null key values equal each other.
+
+    Every write goes to a new folder under ``location`` and counts only once the manifest names it.
+    Readers therefore never see half a write, a stopped job can simply run again, and nothing is
+    overwritten or deleted. A writer that another overtakes starts again from the table as it then is.
+    As loads pile up in a partition, those of like size are merged; other partitions are left alone.
+
+    The other fields choose the layout, which every write and merge keeps:
 
-    Every write goes to a new numbered folder under ``location`` and counts only once Spark has
-    marked it finished. Readers therefore never see half a write, a stopped job can simply run
-    again, and nothing is overwritten or deleted. Null key values equal each other.
-    ``partition_by`` names text columns, in which null reads back as empty text.
+    - ``partition_by`` names text columns, in which null reads back as empty text. An upsert overrules
+      only rows of its own partition, so one that moves a key must also delete it where it was.
+    - ``sort_by`` orders the rows, in small row groups, so that a lookup skips most of each load.
+    - ``index`` names the columns that a key index holds besides the key; None means no index.
+    - ``bucket_by`` hashes a column into buckets. The first write settles their number as ``n_buckets``.
     """
 
     spark: SparkSession
@@ -47,57 +56,86 @@ class StoredTable:
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    index: Sequence[str] | None = None
+    bucket_by: str | None = None
+    n_buckets: int = 0
+    pinned: Manifest | None = None
+
+    @property
+    def manifest(self) -> Manifest:
+        """The version that this table reads."""
+        return self.pinned or Manifest.latest(self.spark, self.location, len(self.partition_by))
+
+    def snapshot(self) -> Self:
+        """The table as it is now, for good. Writing to it raises :class:`Overtaken` once it is outdated."""
+        return replace(self, pinned=self.manifest)
+
+    def update(self, change: Callable[[Self], None]) -> None:
+        """Let ``change`` read a snapshot and write to it once, and again on a newer one each time it is overtaken."""
+        while True:
+            try:
+                return change(self.snapshot())
+            except Overtaken as overtaken:
+                if self.pinned:
+                    raise
+                logger.info("%s; starting again", overtaken)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._loads())
+        manifest = self.manifest
+        return bool(manifest.version or manifest.loads)
 
-    def read(self, where: str = "true", near: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
-        """The current rows that meet ``where``; none if the table has not been written yet.
+    def read(
+        self, where: str = "true", near: DataFrame | None = None, by: Sequence[str] = (), columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """The current rows that meet ``where``, with the given ``columns`` or all; none before the first write.
 
         A caller that needs only the rows which share their key, or else the columns ``by``, with
-        some rows passes those as ``near``. Other rows may then be dropped as they are read, so a
-        small load shuffles no more of a large table than it touches. ``where`` and ``by`` may name
-        only columns that never change for a key.
+        some rows passes those as ``near``. Other rows may then be left out: if the key index has all
+        the columns they are not even read, and otherwise they are dropped before any shuffle.
+        ``where`` and ``by`` may name only columns that never change for a key.
         """
-        loads, wanted = self._current_loads(), self._hashes_to_keep(near, by or self.key)
-
-        def scan(of_upserts: bool) -> DataFrame:
-            rows = self._scan([load for load in loads if (_kind(load) == _UPSERT) == of_upserts])
-            rows = derive(rows, **empty_for_null(*self.partition_by)).where(where)
-            return rows if wanted is None else rows.join(wanted, F.xxhash64(*by or self.key) == F.col("_hash"), "semi")
-
-        rows = scan(of_upserts=False)
-        if _UPSERT in map(_kind, loads):
-            whole_key = f"struct({', '.join(self.key)}) AS _key"
-            changes = first_per_key(scan(of_upserts=True), self.key, ["load DESC"])
-            last_changed = changes.selectExpr(whole_key, "load AS _changed")
-            dated = lookup(rows.selectExpr("*", whole_key), last_changed, ["_key"], "left")
-            unchanged = dated.where("_changed IS NULL OR _changed < load").drop("_key", "_changed")
-            rows = unchanged.unionByName(changes.where("_deleted IS NOT TRUE"))
-        return rows.selectExpr(*self.schema.names)
+        table, columns = self.snapshot(), columns or self.schema.names
+        loads = table.manifest.loads
+        if near is not None:
+            near = near.select(*(F.col(name).cast(self.schema[name].dataType).alias(name) for name in by or self.key))
+        is_covered = near is not None and not by and {*columns} <= {*self._indexed_schema.names}
+        if is_covered and any(load.n_index_files for load in loads) and is_reachable(self.spark, self.location):
+            found = table._looked_up(near).where(where)
+            rows = self._newest(loads, lambda some: found.where(F.col("load").isin([load.name for load in some])))
+        else:
+            thinned = table._thinning(near)
+            rows = self._newest(loads, lambda some: thinned(table._scan(some).where(where)))
+        if any(load.kind == UPSERT for load in loads):
+            rows = rows.where("_deleted IS NOT TRUE")
+        return rows.selectExpr(*columns)
 
     def absent(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Those of ``rows`` whose key is not stored. ``by`` may name a part of the key that has far fewer values."""
-        return self._match(rows, self.read(near=rows, by=by), "left_anti") if self.exists() else rows
+        if not self.exists():
+            return rows
+        return self._match(rows, self.read(near=rows, by=by, columns=self.key), "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Store rows whose keys are distinct and known to be absent."""
-        self._write(self._conform(rows), _INSERT)
-        self._compact_if_scattered()
+    def append(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
+        """Store rows whose keys are distinct and known to be absent. ``notes`` replace those of the manifest."""
+        self.update(lambda table: table._add(self._conform(rows), INSERT, notes))
 
     def insert_absent(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
         """Store those of ``rows``, one per key, that are :meth:`absent`. Stored rows always win."""
-        self.append(self.absent(rows, by))
+        self.update(lambda table: table.append(table.absent(rows, by)))
 
-    def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
+    def upsert(self, rows: DataFrame, delete_where: str = "false", notes: Mapping[str, object] | None = None) -> None:
         """Store ``rows``, one per key, over any stored ones; rows that meet ``delete_where`` remove their key."""
         marked = derive(rows, _deleted=delete_where)
-        if self.exists():
-            self._write(self._conform(marked, "_deleted"), _UPSERT)
-            self._compact_if_scattered()
-        else:
-            self.append(marked.where("_deleted IS NOT TRUE"))
+
+        def write(table: Self) -> None:
+            if table.exists():
+                table._add(self._conform(marked, "_deleted"), UPSERT, notes)
+            else:
+                table._add(self._conform(marked.where("_deleted IS NOT TRUE")), INSERT, notes)
+
+        self.update(write)
 
     def upsert_if_ahead(self, rows: DataFrame, order: Sequence[str], where: str = "true") -> None:
         """Store each key's first row by the SQL sort terms ``order``, unless the stored row comes no later.
@@ -105,44 +143,76 @@ class StoredTable:
         Only the stored rows of the keys on offer take part. ``where`` may say in which partitions they lie.
         """
         with materialized(first_per_key(self._conform(rows), self.key, order)) as offers:
-            stored = self._match(self.read(where, near=offers), offers, "left_semi")
-            contest = derive(offers, _offered="true").unionByName(derive(stored, _offered="false"))
-            self.upsert(first_per_key(contest, self.key, [*order, "_offered"]).where("_offered"))
+
+            def contest(table: Self) -> None:
+                stored = self._match(table.read(where, near=offers), offers, "left_semi")
+                rivals = derive(offers, _offered="true").unionByName(derive(stored, _offered="false"))
+                table.upsert(first_per_key(rivals, self.key, [*order, "_offered"]).where("_offered"))
+
+            self.update(contest)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._conform(rows), _SNAPSHOT)
+        self.update(lambda table: table._commit(self._conform(rows), SNAPSHOT, kept=[]))
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one load, and return the folders that readers no longer need."""
-        self.replace(self.read())
-        return [f"{self.location}/{load}" for load in self._loads()[:-1]]
-
-    def _compact_if_scattered(self) -> None:
-        kinds = list(map(_kind, self._current_loads()))
-        if kinds.count(_UPSERT) >= _MAX_LOADS_TO_MERGE or len(kinds) > _MAX_LOADS:
-            self.compact()
-
-    def _hashes_to_keep(self, near: DataFrame | None, columns: Sequence[str]) -> DataFrame | None:
-        if near is None or not self.exists() or size_in_bytes(self.spark, self.location) < _MIN_BYTES_TO_THIN:
-            return None
-        typed = (F.col(column).cast(self.schema[column].dataType) for column in columns)
-        hashes, size = materialize_measured(near.select(F.xxhash64(*typed).alias("_hash")).distinct(), n="count(*)")
-        return F.broadcast(hashes) if size["n"] <= _MAX_BROADCAST_KEYS else None
-
-    def _loads(self) -> list[str]:
-        return [name for name in finished_subfolders(self.spark, self.location) if name.startswith("load=")]
-
-    def _current_loads(self) -> list[str]:
-        loads = self._loads()
-        return loads[max((place for place, load in enumerate(loads) if _kind(load) == _SNAPSHOT), default=0) :]
-
-    def _scan(self, loads: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, *_BOOKKEEPING])
-        if not loads:
+        """Rewrite the table as one load, and return the :meth:`unused_folders`."""
+        self.update(lambda table: table.replace(table.read()))
+        return self.unused_folders()
+
+    def unused_folders(self) -> list[str]:
+        """The loads that were merged, replaced or abandoned. They may go once no earlier reader is running."""
+        manifest = self.manifest
+        current = {load.name for load in manifest.loads}
+        being_written = load_number(manifest.new_load_name(INSERT))
+        names = (name for name in subfolders(self.spark, self.location, "load=*") if name not in current)
+        return [f"{self.location}/{name}" for name in names if load_number(name) < being_written]
+
+    @property
+    def _indexed_schema(self) -> StructType:
+        names = {*self.key, *self.partition_by, *(self.index or ())}
+        return StructType([*(field for field in self.schema if field.name in names), _DELETED])
+
+    def _newest(self, loads: Sequence[Load], scan: Callable[[Sequence[Load]], DataFrame]) -> DataFrame:
+        """The rows of ``loads``, deletions included, that no later upsert among them overrules."""
+        rows, upserts = scan(loads), [load for load in loads if load.kind == UPSERT]
+        if not upserts:
+            return rows
+        identity = named(_key=f"struct({', '.join(dict.fromkeys([*self.key, *self.partition_by]))})")
+        last_changed = scan(upserts).groupBy(*identity).agg(*named(_changed="max(load)"))
+        dated = lookup(rows.select("*", *identity), last_changed, ["_key"], "left")
+        return dated.where("_changed IS NULL OR _changed <= load").drop("_key", "_changed")
+
+    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+        schema, n_buckets = StructType([*self.schema, _DELETED, _LOAD]), self.manifest.n_buckets
+        folders = [folder for load in loads for folder in load.folders]
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = [f"{self.location}/{load}" for load in loads]
-        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
+        if n_buckets:
+            rows = scan_buckets(self.spark, self.location, folders, schema, self.bucket_by, n_buckets)
+        else:
+            paths = (literal_pattern(f"{self.location}/{folder}") for folder in folders)
+            rows = self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
+        return derive(rows, **empty_for_null(*self.partition_by))
+
+    def _looked_up(self, keys: DataFrame) -> DataFrame:
+        """The indexed columns of the rows that may have these keys. Loads too small for an index come whole."""
+        loads, schema = self.manifest.loads, self._indexed_schema
+        indexed = {load.name: load.n_index_files for load in loads if load.n_index_files}
+        found = materialize(look_up(keys, self.location, indexed, schema))
+        for load in loads:
+            if load.n_index_files and not load.is_whole:
+                current = [F.lit(partition_values(partition)) for partition in load.sizes]
+                found = found.where((F.col("load") != load.name) | F.array(*self.partition_by).isin(current))
+        return found.union(self._scan([load for load in loads if not load.n_index_files]).select(*found.columns))
+
+    def _thinning(self, near: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        if near is not None and self.manifest.loads and self.manifest.size >= _MIN_BYTES_TO_THIN:
+            hashed = F.xxhash64(*near.columns)
+            hashes, size = materialize_measured(near.select(hashed.alias("_hash")).distinct(), n="count(*)")
+            if size["n"] <= _MAX_BROADCAST_KEYS:
+                return lambda rows: rows.join(F.broadcast(hashes), hashed == F.col("_hash"), "semi")
+        return lambda rows: rows
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         whole_key = f"struct({', '.join(self.key)}) AS _key"
@@ -152,10 +222,45 @@ class StoredTable:
         typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
         return rows.selectExpr(*typed, *extra)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        loads = self._loads()
-        number = int(loads[-1].removeprefix("load=").split("-")[0]) + 1 if loads else 1
-        folder = f"{self.location}/load={number:09d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(self.partition_by))
-        logger.info("stored %s", folder)
+    def _add(self, rows: DataFrame, kind: str, notes: Mapping[str, object] | None) -> None:
+        table = self._commit(rows, kind, self.manifest.loads, notes)
+        # Whoever overtakes a merge will find the same loads waiting.
+        with suppress(Overtaken):
+            while merge := table.manifest.next_merge():
+                kind, merged, kept = merge
+                rows = table._newest(merged, table._scan).drop("load")
+                rows = rows if kind == UPSERT else rows.where("_deleted IS NOT TRUE").drop("_deleted")
+                table = table._commit(rows.hint("rebalance", *self.partition_by), kind, kept)
+
+    def _commit(
+        self, rows: DataFrame, kind: str, kept: Sequence[Load], notes: Mapping[str, object] | None = None
+    ) -> Self:
+        """Make the loads ``kept`` and a new one of ``rows`` the next version, and return a snapshot of that."""
+        base = self.manifest
+        n_buckets = base.n_buckets if self.exists() else self.n_buckets
+        draft = Manifest(base.version + 1, (), n_buckets, base.notes if notes is None else notes)
+        load = replace(self, pinned=draft)._write(rows, base.new_load_name(kind))
+        manifest = replace(draft, loads=[load for load in (*kept, load) if load.sizes])
+        manifest.publish(self.spark, self.location)
+        logger.info("stored %s/%s", self.location, load.name)
+        return replace(self, pinned=manifest)
+
+    def _write(self, rows: DataFrame, name: str) -> Load:
+        folder, n_buckets = f"{self.location}/{name}", self.manifest.n_buckets
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+        if n_buckets:
+            rows = rows.repartition(n_buckets, self.bucket_by)
+        elif self.sort_by:
+            rows = rows.orderBy(*self.partition_by, *self.sort_by)
+            options["parquet.block.size"] = _SORTED_ROW_GROUP_BYTES
+        writer = rows.write.options(**options).partitionBy(list(self.partition_by))
+        if n_buckets:
+            write_buckets(self.spark, writer, folder, self.bucket_by, n_buckets)
+        else:
+            writer.parquet(folder)
+
+        load = Load(name, partition_sizes(self.spark, folder, len(self.partition_by)))
+        if self.index is None or not load.sizes or sum(load.sizes.values()) < _MIN_BYTES_TO_INDEX:
+            return load
+        indexed = self._scan([load]).select(*self._indexed_schema.names)
+        return replace(load, n_index_files=write_index(indexed, self.key, folder))

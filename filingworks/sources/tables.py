@@ -9,6 +9,9 @@ from filingworks import schemas
 from filingworks.sources.folders import exists
 from filingworks.sources.stored import StoredTable
 
+# The tables in which trades look up their filing. Transactions get no buckets, since a giant filing would fill one.
+LOOKUP_TABLES = ("submissions", "reporting_owners")
+
 
 @dataclass(frozen=True)
 class FilingLines:
@@ -16,6 +19,7 @@ class FilingLines:
 
     Lines match only within one ``batch``, a quarter or an archive, and ``position`` orders them
     there. A filing that is in several batches counts in the first by the columns ``precedence``.
+    If ``bucketed``, the submissions and the owners are stored in the same buckets of accession numbers.
     """
 
     transactions: DataFrame
@@ -24,6 +28,7 @@ class FilingLines:
     batch: str = "src_quarter"
     position: str = "src_pos"
     precedence: tuple[str, ...] = ("src_quarter",)
+    bucketed: bool = False
 
     @property
     def key(self) -> list[str]:
@@ -31,11 +36,12 @@ class FilingLines:
         return [self.batch, "accession_number"]
 
 
-def staged_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+def staged_table(spark: SparkSession, data_dir: str, name: str, n_buckets: int = 0) -> StoredTable:
     """A raw line table as it is kept when staged from archives, with the archive and line of each row."""
     origin = ["archive_id", "line_no"]
     schema = StructType([*schemas.LINE_TABLES[name], *schemas.typed_schema(origin)])
-    return StoredTable(spark, f"{data_dir}/{name}.staged", schema, origin, partition_by=["src_quarter"])
+    buckets = {"bucket_by": "accession_number", "n_buckets": n_buckets} if name in LOOKUP_TABLES else {}
+    return StoredTable(spark, f"{data_dir}/{name}.staged", schema, origin, partition_by=["src_quarter"], **buckets)
 
 
 @dataclass(frozen=True)
@@ -68,10 +74,16 @@ class RawTables:
         """One line per owner listed on a filing."""
         return self._read("reporting_owners", schemas.OWNERS)
 
+    @property
+    def bucketed(self) -> bool:
+        """Whether submissions and owners were staged in buckets, so that joins need not shuffle them."""
+        staged = (staged_table(self.spark, self.data_dir, name) for name in LOOKUP_TABLES)
+        return all(exists(self.spark, table.location) and table.manifest.n_buckets for table in staged)
+
     @property
     def lines(self) -> FilingLines:
         """Transactions, submissions and owners together, matched within each quarter."""
-        return FilingLines(self.transactions, self.submissions, self.owners)
+        return FilingLines(self.transactions, self.submissions, self.owners, bucketed=self.bucketed)
 
     @property
     def prices(self) -> DataFrame:

@@ -1,26 +1,30 @@
 """Checking and inflating zip archives on the executors, the one step of a load that Spark cannot do itself.
 
+An archive is either a value, ``zip_bytes``, or the file at ``place`` in ``zip_folder``. A file is read
+through the directory at its end, so only the members that count are fetched and its size doesn't matter.
 Members are streamed, never held whole. Their text is handed to Spark in small blocks of whole
 lines, and all splitting and typing happens there.
 """
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial
 from itertools import batched
-from typing import IO
+from typing import IO, BinaryIO
 
-import pandas as pd
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from filingworks.shipping import ship_with_tasks
+from filingworks.sources.files import open_ranged
 
 ship_with_tasks(__name__)
 
@@ -34,7 +38,7 @@ SOUND = "sound"
 
 # Small enough that the 4,096 blocks which a Parquet reader takes at once fit a task's memory.
 _BLOCK_CHARS = 16 * 1024
-_BLOCKS_PER_BATCH = 512
+_ROWS_PER_BATCH = 512
 _BLOCK_SCHEMA = pa.schema(
     {
         "status": pa.string(),
@@ -44,6 +48,9 @@ _BLOCK_SCHEMA = pa.schema(
         "text": pa.string(),
     }
 )
+_FINDINGS = pa.schema(
+    {"status": pa.string(), "headers": pa.list_(pa.string()), "n_bytes": pa.int64(), "digest": pa.string()}
+)
 
 # What the zip reader and its decompressors raise on broken, encrypted or unsupported input.
 _ZIP_ERRORS = (
@@ -70,10 +77,10 @@ def _read_through(stream: IO) -> None:
             pass
 
 
-def _open_checked(content: bytes) -> tuple[str, zipfile.ZipFile | None]:
+def _open_checked(file: BinaryIO) -> tuple[str, zipfile.ZipFile | None]:
     """The archive's status and, if it is sound, the open archive."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
     except _ZIP_ERRORS:
         return "not_zip", None
     if not set(MEMBERS) <= set(archive.namelist()):
@@ -106,51 +113,62 @@ def _member_blocks(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[str
             yield header, line_no, None
 
 
-def _archive_blocks(contents: pa.Array, members: Sequence[str]) -> Iterator[tuple]:
-    for row, content in enumerate(contents):
-        status, archive = _open_checked(content.as_py() or b"")
-        if archive is None:
-            yield row, status, None, None, None, None
-            continue
-        for member in members:
-            for block in _member_blocks(archive, member):
-                yield row, status, member, *block
+def _archive_blocks(members: Sequence[str], file: BinaryIO) -> Iterator[tuple]:
+    status, archive = _open_checked(file)
+    if archive is None:
+        yield status, None, None, None, None
+    else:
+        yield from ((status, member, *block) for member in members for block in _member_blocks(archive, member))
 
 
-def unpack(archives: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
-    """Replace ``zip_bytes`` by blocks of lines: ``status``, ``member_name``, ``header``, ``first_line_no``, ``text``.
+def _findings(with_digest: bool, file: BinaryIO) -> Iterator[tuple]:
+    digest = hashlib.file_digest(file, "sha256").hexdigest() if with_digest else None
+    status, archive = _open_checked(file)
+    headers = [next(_member_blocks(archive, member))[0] for member in MEMBERS] if archive else None
+    yield status, headers, file.seek(0, io.SEEK_END), digest
 
-    An archive is checked in full before any of its text is passed on. An unsound one gives a
-    single row that has only its status. Only inflating an archive is tied to one task: its blocks
-    are then dealt out evenly, so the much costlier parsing does not wait for the largest archive.
-    """
-    labels = StructType([field for field in archives.schema if field.name != "zip_bytes"])
-    schema = StructType([*labels, *from_arrow_schema(_BLOCK_SCHEMA)])
 
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_each(archives: DataFrame, read: Callable[[BinaryIO], Iterable[tuple]], added: pa.Schema) -> DataFrame:
+    """The rows that ``read`` makes of each open archive, after the archive's own columns but for its content."""
+    labels = StructType([field for field in archives.schema if field.name not in ("zip_bytes", "zip_folder")])
+    schema = StructType([*labels, *from_arrow_schema(added)])
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(pyarrow.fs.FileSystem.from_uri)
+
+        def results(batch: pa.RecordBatch) -> Iterator[tuple]:
+            for row in range(len(batch)):
+                if "zip_bytes" in batch.column_names:
+                    file = io.BytesIO(batch["zip_bytes"][row].as_py() or b"")
+                else:
+                    filesystem, root = connect(batch["zip_folder"][row].as_py())
+                    file = open_ranged(filesystem, f"{root}/{batch['place'][row].as_py()}")
+                with file:
+                    yield from ((row, *result) for result in read(file))
+
         for batch in batches:
-            for blocks in batched(_archive_blocks(batch["zip_bytes"], members), _BLOCKS_PER_BATCH):
-                rows, *values = zip(*blocks)
-                own = [pa.array(column, kind) for column, kind in zip(values, _BLOCK_SCHEMA.types)]
+            for some in batched(results(batch), _ROWS_PER_BATCH):
+                rows, *values = zip(*some)
+                own = [pa.array(column, kind) for column, kind in zip(values, added.types)]
                 yield pa.record_batch([*batch.select(labels.names).take(list(rows)).columns, *own], names=schema.names)
 
-    return archives.mapInArrow(unpack_batches, schema).hint("rebalance")
+    return archives.mapInArrow(read_batches, schema)
+
 
+def unpack(archives: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
+    """Replace the content by blocks of lines: ``status``, ``member_name``, ``header``, ``first_line_no``, ``text``.
 
-def _inspect(contents: pd.Series) -> pd.DataFrame:
-    findings = []
-    for content in contents:
-        status, archive = _open_checked(content or b"")
-        headers = [next(_member_blocks(archive, member))[0] for member in MEMBERS] if archive else None
-        findings.append((status, headers))
-    return pd.DataFrame(findings, columns=["status", "headers"])
+    An archive is checked in full before any of its text is passed on. An unsound one gives a
+    single row that has only its status. Only inflating an archive is tied to one task: its blocks
+    are then dealt out evenly, so the much costlier parsing does not wait for the largest archive.
+    """
+    return _read_each(archives, partial(_archive_blocks, members), _BLOCK_SCHEMA).hint("rebalance")
 
 
-def inspect(archives: DataFrame) -> DataFrame:
-    """Add each archive's ``status`` and, if it is sound, the ``headers`` of ``MEMBERS`` in that order.
+def inspect(archives: DataFrame, with_digest: bool = False) -> DataFrame:
+    """Replace the content by its ``status``, ``n_bytes`` and, if it is sound, the ``headers`` of ``MEMBERS`` in order.
 
     The status is the first that applies of ``not_zip``, ``missing_member``, ``damaged_member``,
-    ``bad_encoding`` and ``sound``.
+    ``bad_encoding`` and ``sound``. The SHA-256 ``digest`` takes reading the whole file, and is null unless asked for.
     """
-    findings = F.pandas_udf(_inspect, "status string, headers array<string>")("zip_bytes")
-    return archives.withColumn("_findings", findings).select(*archives.columns, "_findings.*")
+    return _read_each(archives, partial(_findings, with_digest), _FINDINGS)

@@ -32,12 +32,12 @@ def large_trade_job(
     The alert table itself remembers what was raised, so a repeat is recognised however late it comes.
     """
     schema = typed_schema([*_LARGE_TRADE, *_ISSUER])
-    table = StoredTable(transactions.sparkSession, table_location, schema, _LARGE_TRADE)
+    table = StoredTable(transactions.sparkSession, table_location, schema, _LARGE_TRADE, index=())
     issuers = materialize(last_submissions(submissions).select(*FILING_KEY, *_ISSUER))
     trades = valued_trades(transactions)
 
     def raise_alerts(large: DataFrame) -> None:
-        table.append(lookup(table.absent(large.distinct()), issuers, FILING_KEY, "left"))
+        table.update(lambda now: now.append(lookup(now.absent(large.distinct()), issuers, FILING_KEY, "left")))
 
     return StreamJob(trades.where(trades.transdollars >= min_dollars).select(*_LARGE_TRADE), table, raise_alerts)
 

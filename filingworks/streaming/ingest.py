@@ -1,18 +1,21 @@
 """Following the publisher: new archives on its listing pages, and new zip files in a landing folder."""
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import named
+from filingworks.operators.keyed import first_per_key
+from filingworks.operators.steps import StepSize
 from filingworks.plans.archive_register import RegisteredReport
 from filingworks.plans.listings import announcements
 from filingworks.schemas import PAGES
 from filingworks.scratch import materialized, scratch_path
-from filingworks.sources.archives import list_archives, stream_archive_folder, with_zip_bytes, write_archive_folder
+from filingworks.sources.archives import archives_among, list_archives, write_archive_folder
+from filingworks.sources.files import ANY_PLACE, FILES, as_they_are_now
 from filingworks.sources.folders import make_folder
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
@@ -20,15 +23,27 @@ from filingworks.streaming.replay import ReplayedFeed, deliveries, replay
 from filingworks.streaming.runner import StreamJob
 
 
+def _arrivals_folder(table_location: str) -> str:
+    return f"{table_location.rstrip('/')}_arrivals"
+
+
 @dataclass(frozen=True, kw_only=True)
 class IngestJob(StreamJob):
-    """A stream of new archives, and once per run a look for those that a stream never delivers.
+    """A stream of the zip files that arrive in a landing folder.
 
-    These are empty files, and files that were fetched again under the name of an unsound one.
+    Spark's own file stream would list the folder on the driver, remember every path there, and pass
+    over files that are empty or were fetched again. So the stream is fed with notices of arrival
+    instead. Each run gives notice of what the executors find under ``prefixes``. A downloader can
+    :meth:`announce` its files itself, and with no prefixes the folder is then never listed.
     """
 
     report: RegisteredReport
     landing_folder: str
+    prefixes: Sequence[str]
+
+    def announce(self, files: DataFrame) -> None:
+        """Give notice of files, by ``place``, ``length`` and ``modified_at``. A repeated notice does no harm."""
+        files.to(FILES).write.mode("append").parquet(_arrivals_folder(self.table.location))
 
     def run(self, every: str | None = None) -> None:
         """Catch up with the folder; with ``every``, say ``"10 minutes"``, do so again after each such pause."""
@@ -40,30 +55,36 @@ class IngestJob(StreamJob):
             self._catch_up(spark)
 
     def _catch_up(self, spark: SparkSession) -> None:
-        with materialized(self.report.pending(list_archives(spark, self.landing_folder), "length = 0")) as missed:
-            if missed.isEmpty():
-                StreamJob(self.stream, self.table, self.apply_batch).run()
-                return
-
-            def with_missed(batch: DataFrame) -> None:
-                latest = batch.agg(F.max("landed_at")).scalar()
-                due = self.report.pending(missed).where(F.col("landed_at") <= latest)
-                self.apply_batch(batch.unionByName(with_zip_bytes(due, self.landing_folder)))
-
-            StreamJob(self.stream, self.table, with_missed).run()
-            if not (rest := self.report.pending(missed)).isEmpty():
-                self.apply_batch(with_zip_bytes(rest, self.landing_folder))
-
-
-def ingest_job(spark: SparkSession, landing_folder: str, table_location: str) -> IngestJob:
+        if self.prefixes:
+            listed = list_archives(spark, self.landing_folder, prefixes=self.prefixes)
+            with materialized(self.report.pending(listed).select(*FILES.names).hint("rebalance")) as landed:
+                if not landed.isEmpty():
+                    self.announce(landed)
+        super().run()
+
+
+def ingest_job(
+    spark: SparkSession,
+    landing_folder: str,
+    table_location: str,
+    step_size: StepSize = StepSize(),
+    prefixes: Sequence[str] = ANY_PLACE,
+) -> IngestJob:
     """Load each archive that lands in a folder into the report table, once. The first arrival of a filing wins.
 
-    Stored filings are looked up in the table rather than kept as stream state, because they
-    never expire. Unsound archives and unusable lines go to the rejects table beside it, and an
+    A batch has all the notices so far, and is committed in steps of ``step_size`` by order of arrival.
+    Stored filings are looked up in the table's key index rather than kept as stream state, because
+    they never expire. Unsound archives and unusable lines go to the rejects table beside it, and an
     archive's rejection is withdrawn once a replacement under the same path has loaded.
     """
-    report, stream = RegisteredReport.at(spark, table_location), stream_archive_folder(spark, landing_folder)
-    return IngestJob(stream, report.table, report.load, report=report, landing_folder=landing_folder)
+    report = RegisteredReport.at(spark, table_location)
+    notices = spark.readStream.schema(FILES).parquet(make_folder(spark, _arrivals_folder(table_location)))
+    stream = archives_among(as_they_are_now(notices, landing_folder), landing_folder)
+
+    def load(archives: DataFrame) -> None:
+        report.load(first_per_key(archives, ["place"], ["modified_at DESC"]), landing_folder, step_size)
+
+    return IngestJob(stream, report.table, load, report=report, landing_folder=landing_folder, prefixes=prefixes)
 
 
 def listing_watch_job(pages: DataFrame, table_location: str) -> StreamJob:
@@ -85,10 +106,10 @@ def listing_watch_job(pages: DataFrame, table_location: str) -> StreamJob:
 
 
 @job
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, files_per_step: int = StepSize.n_files) -> DataFrame:
     """Replay the archives into a landing folder in order of arrival, loading each once across restarts."""
     landing = make_folder(spark, scratch_path(spark, "landing"))
-    ingest = ingest_job(spark, landing, scratch_path(spark, "report"))
+    ingest = ingest_job(spark, landing, scratch_path(spark, "report"), StepSize(files_per_step))
     for archives in deliveries(RawTables(spark, data_dir).archives, "landed_at"):
         write_archive_folder(archives, landing)
         ingest.run()

@@ -49,3 +49,4 @@ def cluster_plans(configure):
 def large_tables(monkeypatch):
     """Treat stored tables, however small, as large ones."""
     monkeypatch.setattr("filingworks.sources.stored._MIN_BYTES_TO_THIN", 0)
+    monkeypatch.setattr("filingworks.sources.stored._MIN_BYTES_TO_INDEX", 0)

@@ -21,6 +21,7 @@ from filingworks.streaming.ingest import ingest_job
 from filingworks.streaming.runner import RawFeeds
 from tests.builders import MessyFilings, close, complete_archive, owner, submission, trade, write_tables
 from tests.compare import assert_matches_spec
+from tests.faults import stopped_before_commit
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +52,8 @@ def test_building_the_ledger_twice_leaves_the_same_rows(spark, data_dir, tmp_pat
 def test_amendments_merge_backwards_after_a_stop_and_again(spark, data_dir, tmp_path, large_tables):
     ledger, current = materialize(ledger_from(spark, data_dir)), CurrentTrades.at(spark, str(tmp_path))
     current.merge(ledger.where("accession_number >= '1'"))
-    current.merge(ledger)
-    max(Path(current.filings.location).glob("*/_SUCCESS")).unlink()
+    with stopped_before_commit(current.filings):
+        current.merge(ledger)
     current.merge(ledger)
     current.merge(ledger)
     assert rows_in_last_load(spark, current.trades) == 0

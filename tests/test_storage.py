@@ -2,8 +2,11 @@
 
 import csv
 import random
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -12,8 +15,10 @@ from pyspark.sql.types import StructType
 
 from filingworks.scratch import materialize, materialized, scratch_path
 from filingworks.sources.csv_files import read_csv, write_csv
+from filingworks.sources.manifest import Manifest, Overtaken, crowded_tail
 from filingworks.sources.stored import StoredTable
 from tests.compare import final_plan
+from tests.faults import stopped_before_commit
 
 SCHEMA = "key string, value int, part string"
 
@@ -73,20 +78,130 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(table, rows):
     assert all("snapshot" in file for file in table.read().inputFiles())
 
 
-def test_many_upserts_are_compacted_along_the_way(table, rows, monkeypatch):
-    monkeypatch.setattr("filingworks.sources.stored._MAX_LOADS_TO_MERGE", 2)
+@pytest.fixture
+def eager_merges(monkeypatch):
+    monkeypatch.setattr("filingworks.sources.manifest._TIER_RATIO", 3)
+
+
+def test_many_upserts_are_merged_along_the_way(table, rows, eager_merges):
     for value in range(3):
         table.upsert(rows(a=value))
     assert content(table) == [("a", 2)]
-    assert all("snapshot" in file for file in table.read().inputFiles())
+    assert len(table.read().inputFiles()) == 1
 
 
-def test_many_inserts_are_compacted_along_the_way(table, rows, monkeypatch):
-    monkeypatch.setattr("filingworks.sources.stored._MAX_LOADS", 2)
+def test_many_inserts_are_merged_along_the_way(table, rows, eager_merges):
     for key in "abc":
         table.append(rows(**{key: 1}))
     assert content(table) == [("a", 1), ("b", 1), ("c", 1)]
-    assert all("snapshot" in file for file in table.read().inputFiles())
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_sixty_small_upserts_never_rewrite_an_untouched_partition(spark, table):
+    def files_of(part):
+        return [file for file in table.read().inputFiles() if f"part={part}" in file]
+
+    table.append(spark.range(100).selectExpr("id AS key", "-1 AS value", "IF(id < 50, 'busy', 'idle') AS part"))
+    idle_files = files_of("idle")
+    for value in range(60):
+        table.upsert(spark.sql(f"SELECT {value % 7} AS key, {value} AS value, 'busy' AS part"))
+    assert sorted(files_of("idle")) == sorted(idle_files) and len(files_of("busy")) < 10
+    assert dict(content(table)) == {str(key): -1 for key in range(100)} | {str(value % 7): value for value in range(60)}
+
+
+def test_tiers_keep_loads_few_and_rewrite_a_row_only_a_few_times():
+    sizes, rewritten, most_loads = [1 << 40], 0, 0
+    for _ in range(20_000):
+        sizes.append(5 << 20)
+        while length := crowded_tail(sizes):
+            sizes[-length:] = [sum(sizes[-length:])]
+            rewritten += sizes[-1]
+        most_loads = max(most_loads, len(sizes))
+    assert sizes[0] == 1 << 40 and most_loads <= 50 and rewritten <= 4 * sum(sizes[1:])
+
+
+@pytest.mark.parametrize(
+    "layout", [{"index": ["value"]}, {"sort_by": ["key"]}, {"bucket_by": "key", "n_buckets": 2}], ids=min
+)
+def test_any_writes_and_merges_leave_what_a_dict_would_hold(spark, tmp_path, monkeypatch, large_tables, layout):
+    chance, expected = random.Random(3), {}
+    lengths = iter([0, 0, 0, 0, 2, 0, 0, 0, 0, 0, 0, 9] * 100)
+    monkeypatch.setattr("filingworks.sources.manifest.crowded_tail", lambda sizes: min(next(lengths), len(sizes)))
+    table = StoredTable(spark, f"{tmp_path}/o'd {{a,b}} [t]", StructType.fromDDL(SCHEMA), ["key"], ["part"], **layout)
+    parts = {key: ["", "a/b=c %", "{x,y}*"][number % 3] for number, key in enumerate([None, *"abcdefgh"])}
+
+    def frame(values):
+        return spark.createDataFrame([(key, value, parts[key]) for key, value in values.items()], SCHEMA).coalesce(1)
+
+    for step in range(1, 10):
+        values = {key: chance.choice([0, step, step]) for key in chance.sample(list(parts), 4)}
+        if step % 3:
+            table.upsert(frame(values), delete_where="value = 0")
+            expected = {key: value for key, value in (expected | values).items() if values.get(key) != 0}
+        else:
+            table.insert_absent(frame(values))
+            expected = values | expected
+        assert set(table.read().collect()) == {(key, value, parts[key]) for key, value in expected.items()}
+    for folder in table.unused_folders():
+        shutil.rmtree(folder)
+    looked_up = table.read(near=frame(dict.fromkeys(parts, 0)), columns=["key", "value"]).collect()
+    assert dict(looked_up) == expected and len(looked_up) == table.read().count() == len(expected)
+
+
+def test_a_read_lists_nothing_but_the_loads_that_it_scans(table, rows, monkeypatch):
+    for value in range(5):
+        table.upsert(rows(a=value))
+    monkeypatch.setattr("filingworks.sources.folders._matches", Mock(side_effect=AssertionError("listed")))
+    assert [row.value for row in table.read(near=rows(a=0)).collect()] == [4]
+
+
+def test_a_snapshot_keeps_its_rows_and_cannot_write_once_outdated(table, rows):
+    table.append(rows(a=1))
+    snapshot = table.snapshot()
+    table.upsert(rows(a=2, b=2))
+    with pytest.raises(Overtaken):
+        snapshot.insert_absent(rows(b=3))
+    assert content(snapshot) == [("a", 1)] and content(table) == [("a", 2), ("b", 2)]
+
+
+def test_overlapping_writers_neither_double_nor_lose_a_key(table, rows):
+    all_have_read, attempts = Barrier(3), []
+
+    def write(number):
+        def insert(snapshot):
+            attempts.append(number)
+            if attempts.count(number) == 1:
+                all_have_read.wait(60)
+            snapshot.insert_absent(rows(shared=number, **{f"own{number}": number}))
+
+        table.update(insert)
+
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(write, range(3)))
+    assert [key for key, _ in content(table)] == ["own0", "own1", "own2", "shared"] and len(attempts) >= 5
+
+
+def test_of_writers_that_publish_at_the_same_instant_exactly_one_wins(spark, tmp_path):
+    ready = Barrier(6)
+
+    def publish(version, writer):
+        ready.wait(60)
+        Manifest(version, notes={"writer": writer}).publish(spark, str(tmp_path))
+
+    with ThreadPoolExecutor(6) as pool:
+        for version in range(1, 20):
+            attempts = [pool.submit(publish, version, writer) for writer in range(6)]
+            (winner,) = [writer for writer, one in enumerate(attempts) if not isinstance(one.exception(), Overtaken)]
+            assert Manifest.latest(spark, str(tmp_path), 0) == Manifest(version, [], notes={"writer": winner})
+
+
+def test_a_table_without_a_manifest_is_taken_over(table, rows):
+    older = {"7-insert": rows(gone=1), "8-snapshot": rows(a=1, b=1), "9-upsert": rows(a=2)}
+    for name, load in older.items():
+        load.write.parquet(f"{table.location}/load=00000000{name}-0a1b2c3d", partitionBy="part")
+    assert content(table) == [("a", 2), ("b", 1)]
+    table.upsert(rows(a=3))
+    assert content(table) == [("a", 3), ("b", 1)]
 
 
 def test_the_keys_of_a_large_load_are_not_broadcast(table, rows, monkeypatch, cluster_plans):
@@ -97,9 +212,12 @@ def test_the_keys_of_a_large_load_are_not_broadcast(table, rows, monkeypatch, cl
 
 
 def test_a_write_that_did_not_finish_is_ignored_and_can_be_repeated(table, rows):
+    with stopped_before_commit(table):
+        table.insert_absent(rows(a=0))
+    assert not table.exists()
     table.insert_absent(rows(a=1))
-    table.insert_absent(rows(b=1))
-    max(Path(table.location).glob("*/_SUCCESS")).unlink()
+    with stopped_before_commit(table):
+        table.insert_absent(rows(b=1))
     assert content(table) == [("a", 1)]
     table.insert_absent(rows(b=1, c=1))
     assert content(table) == [("a", 1), ("b", 1), ("c", 1)]
