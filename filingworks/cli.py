@@ -7,18 +7,24 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingworks import schemas
 from filingworks.analytics.prices import load_prices, price_table, prices_after, prices_between
 from filingworks.catalog import all_jobs
 from filingworks.functions.days import parse_day
+from filingworks.operators.steps import StepSize
 from filingworks.plans import archive_loads
 from filingworks.plans.filings import filing_details
 from filingworks.plans.ledger import build_ledger
+from filingworks.plans.report import offers_of
 from filingworks.plans.staging import stage_archives
+from filingworks.plans.withdrawals import LoggedReport, withdraw_load
 from filingworks.scratch import clear_scratch
 from filingworks.session import build_session
+from filingworks.sources.archives import parse_quarter
+from filingworks.sources.files import ANY_PLACE
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 from filingworks.streaming import alerts, filings, ingest
@@ -46,12 +52,21 @@ _OPTIONS = {
     "downloads": {"help": "Parquet table of downloaded prices"},
     "out": {"help": "new folder for the result as Parquet; without it, the first rows are shown"},
     "quarter": {"help": "YYYYQ1 to YYYYQ4"},
+    "first-quarter": {"type": parse_quarter, "help": "first quarter to include, as YYYYQn"},
+    "last-quarter": {"type": parse_quarter, "help": "last quarter to include, as YYYYQn"},
+    "load": {"type": int, "help": "a number of your choice by which the load is known"},
+    "after": {"type": int, "default": 0, "help": "the last commit that you have seen"},
     "first-day": {"type": parse_day, "help": "first day to include, as YYYY-MM-DD"},
     "last-day": {"type": parse_day, "help": "last day to include, as YYYY-MM-DD"},
     "days": {"type": int, "default": 7, "help": "length of the lookup if there is no last day (default 7)"},
     "ticker": {"help": "ticker symbol, matched exactly"},
     "title-prefix": {"action": "append", "help": "keep only security titles that start like this; may be repeated"},
     "every": {"help": "keep running and look for files this often, e.g. '1 minute'; otherwise stop when caught up"},
+    "prefix": {"action": "append", "help": "list only paths below the folder that start like this; may be repeated"},
+    "step-files": {"type": int, "default": StepSize.n_files, "help": "commit after at most so many archives"},
+    "step-gib": {"type": int, "default": StepSize.n_bytes >> 30, "help": "commit after about so many GiB of archives"},
+    "step-quarters": {"type": int, "default": 1, "help": "commit after at most so many quarters (default 1)"},
+    "buckets": {"type": int, "help": "buckets of submissions and owners, fixed by the first run; 0 for none"},
     "compact": {"action": "store_true", "help": "then rewrite the table as one load and list the folders to delete"},
     "set": {"action": "append", "metavar": "NAME=VALUE", "help": "a parameter of the job; lists are written as JSON"},
 }
@@ -62,6 +77,17 @@ def _maybe_compact(table: StoredTable, args: Namespace) -> None:
         print(*table.compact(), sep="\n")
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show()
+
+
+def _step_size(args: Namespace) -> StepSize:
+    return StepSize(args.step_files, args.step_gib << 30)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Report each filing's largest trade of one quarter, by default the latest."""
     pages = spark.read.schema(schemas.PAGES).parquet(args.pages) if args.pages else None
@@ -85,20 +111,37 @@ def _legacy_report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Load the archives of all quarters into the report table, oldest first."""
-    _maybe_compact(archive_loads.run_backfill(spark, args.archives, args.table), args)
+    """Load the archives of all quarters into the report table, oldest first, going on where the last run stopped."""
+    table = archive_loads.run_backfill(spark, args.archives, args.table, args.step_quarters, _step_size(args))
+    _maybe_compact(table, args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the archives that have landed, or were fetched again, since the last run into the report table."""
-    job = ingest.ingest_job(spark, args.archives, args.table)
+    job = ingest.ingest_job(spark, args.archives, args.table, _step_size(args), args.prefix or ANY_PLACE)
     job.run(args.every)
     _maybe_compact(job.table, args)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Add the archives that are new since the last run to the raw tables that the analyses read."""
-    stage_archives(spark, args.archives, args.data)
+    stage_archives(spark, args.archives, args.data, args.buckets, _step_size(args))
+
+
+def _load_quarters(spark: SparkSession, args: Namespace) -> None:
+    """Add quarters of the raw tables to a report table, as a load that can be withdrawn."""
+    in_load = F.col("src_quarter").between(args.first_quarter, args.last_quarter)
+    LoggedReport.at(spark, args.table).load(args.load, offers_of(RawTables(spark, args.data).lines, in_load))
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a load of 'load-quarters' back out, and restore the filings that it had blocked."""
+    withdraw_load(spark, args.table, args.load)
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Give the filings that loads and withdrawals have added, removed or replaced."""
+    _deliver(LoggedReport.at(spark, args.table).changes(args.after), args)
 
 
 def _load_prices(spark: SparkSession, args: Namespace) -> None:
@@ -140,11 +183,7 @@ def _parameters(job: Callable, assignments: Sequence[str]) -> dict:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the jobs over the raw tables."""
     job = all_jobs()[args.name]
-    result = job(spark, args.data, **_parameters(job, args.set or ()))
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show()
+    _deliver(job(spark, args.data, **_parameters(job, args.set or ())), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -160,9 +199,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("report", _report, "archives csv", "quarter first-day last-day table rejects pages title-prefix")
     add("legacy-report", _legacy_report, "archives csv table", "quarter")
-    add("backfill", _backfill, "archives table", "compact")
-    add("ingest", _ingest, "archives table", "every compact")
-    add("stage", _stage, "archives data")
+    add("backfill", _backfill, "archives table", "step-quarters step-files step-gib compact")
+    add("ingest", _ingest, "archives table", "every prefix step-files step-gib compact")
+    add("stage", _stage, "archives data", "buckets step-files step-gib")
+    add("load-quarters", _load_quarters, "data table load first-quarter last-quarter")
+    add("withdraw", _withdraw, "table load")
+    add("changes", _changes, "table", "after out")
     add("load-prices", _load_prices, "downloads table", "ticker compact")
     add("show-prices", _show_prices, "table ticker first-day", "last-day days")
     add("follow", _follow, "feeds table", "data every compact").add_argument("name", choices=_LIVE_JOBS)

@@ -44,6 +44,11 @@ def _judge(filings: DataFrame) -> DataFrame:
     return derive(amended, n_replaced=verdict).drop("n_filings", "latest")
 
 
+def surviving_filings(filings: DataFrame) -> DataFrame:
+    """Of rows that each stand for one filing of the ledger, those that no amendment among them replaces."""
+    return _judge(derive(filings, report_key=_REPORT_KEY)).where("n_replaced IS NOT NULL").select(*filings.columns)
+
+
 @dataclass(frozen=True)
 class CurrentTrades:
     """The ``trades`` of surviving filings, and a register of all ``filings`` ever merged with their verdicts."""

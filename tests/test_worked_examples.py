@@ -315,6 +315,128 @@ def filing_documents():
     return Example(tables, columns, rows)
 
 
+@example
+def load_withdrawal():
+    offers = {"kept": "24q2 24q3", "gone": "24q4", "same": "25q1", "heir": "24q3 25q2 25q3", "late": "25q2"}
+    tables = completed(*(trade(filing, quarter=f"20{one}") for filing, own in offers.items() for one in own.split()))
+    added = [(1, "kept", 1), (2, "gone", 3), (2, "same", 4), (2, "heir", 5), (3, "late", 8)]
+    rows = [(number, filing, "added", None, position) for number, filing, position in added]
+    rows += [(4, "gone", "removed", 3, None), (4, "heir", "replaced", 5, 6)]
+    return Example(tables, "commit_no accession_number change_kind old_pos new_pos", rows)
+
+
+@example
+def daily_price_panel():
+    # Day 1 has one close of three listed, day 2 two of three, day 4 one of two, and day 5 no usable one.
+    closes = {"A": {0: 1, 1: 2, 4: 3, 6: 4}, "B": {0: 5, 2: 6, 5: 0, 6: 7}, "C": {0: 8, 2: 9}, "D": {3: -1}}
+    prices = [close(day(n), float(price), symbol) for symbol, own in closes.items() for n, price in own.items()]
+    rows = [("A", 0, 1, 0, 1, 0), ("A", 2, 2, 1, 2, 1), ("A", 4, 3, 4, 3, 0), ("A", 6, 4, 6, 4, 0)]
+    rows += [("B", 0, 1, 0, 5, 0), ("B", 2, 2, 2, 6, 0), ("B", 4, 3, 2, 6, 1), ("B", 6, 4, 6, 7, 0)]
+    rows += [("C", 0, 1, 0, 8, 0), ("C", 2, 2, 2, 9, 0)]
+    return Example(
+        {"prices": [*prices, close(day(5), 99.0, "B")]},
+        "symbol price_date day_no close_date close_price days_stale",
+        [(symbol, day(n), number, day(since), float(price), stale) for symbol, n, number, since, price, stale in rows],
+    )
+
+
+@example
+def review_cases():
+    def filed(n, **fields):
+        return {"filing_date": str(day(n)), "period_of_report": str(day(n)), "issuertradingsymbol": "", **fields}
+
+    well_timed = line(0, by="A", filed=filed(0, issuertradingsymbol="AAA"))
+    three_screens = [well_timed, line(1, "S", 1, 11, by="A", filed=filed(9))]
+    only_late = [line(0, shares=shares, by="B", filed=filed(n)) for shares, n in ((500, 9), (500, 8), (900, 1))]
+    outsized = [line(n, shares=1 if n < 5 else 11, by="C", filed=filed(n)) for n in range(6)]
+    amended = [line(0, by="D", filed=filed(9)), line(0, by="D", filed=filed(9, document_type="4/A"))]
+    unknown = line(0, by="", filed=filed(9))
+    prices = [close(day(0), 10.0), close(day(8), 11.1)]
+    return Example(
+        filings(*three_screens, *only_late, *outsized, *amended, unknown, prices=prices),
+        "case_no rptownercik n_filings n_hit n_price_move n_short_swing n_late n_large largest_dollars lead_accession",
+        [
+            (1, "A", 2, 2, 1, 1, 1, 0, 1000.0, "F001"),
+            (2, "B", 3, 2, 0, 0, 2, 0, 5000.0, "F003"),
+            (3, "C", 6, 1, 0, 0, 0, 1, 110.0, "F011"),
+        ],
+    )
+
+
+def shared_amounts():
+    """Filing B's first trade, its largest, and that whose amount came first are three different ones."""
+    lines = [("A", "100", "10"), ("B", "50", "40"), ("B", "200", "5"), ("B", "1000", "30"), ("C", "1", "0")]
+    return completed(*(trade(*one) for one in lines), trade("C", "1"), trade("D", "200"), trade("A", quarter="2025q2"))
+
+
+@example
+def group_by_amount():
+    rows = [(1, 1000.0, 2, "1,3"), (2, 2000.0, 2, "2,7"), (3, 30_000.0, 1, "4"), (4, 10.0, 1, "6"), (1, 1000.0, 1, "8")]
+    return Example(shared_amounts(), "group_no transdollars n_filings positions", rows)
+
+
+@example
+def one_per_filing():
+    rows = [("A", 1, 1, 1, 1), ("B", 3, 2, 4, 3), ("C", 1, 6, 6, 6), ("D", 1, 7, 7, 7)]
+    return Example(shared_amounts(), "accession_number n_trades first_pos largest_pos coded_pos", rows)
+
+
+@example
+def load_order():
+    return Example(shared_amounts(), "report_pos src_pos", [(1, 1), (2, 3), (3, 7), (4, 6)])
+
+
+@example
+def quarter_select():
+    return Example(shared_amounts(), "src_quarter src_pos", [("2025q2", 8)])
+
+
+def partly_matched():
+    """Filing A has repeated lines on both sides, B no owner, C no submission, and D lines in another quarter only."""
+    return {
+        "transactions": [*map(trade, "ABCD"), trade("D", "0")],
+        "submissions": [*map(submission, "ABA", ("old", "I1", "new")), submission("D", "I", "2024q4")],
+        "owners": [*(owner("A", cik) for cik in ("Z", "", "X", "Z", "Y")), owner("C"), owner("D", "O", "2024q4")],
+    }
+
+
+@example
+def join_submissions():
+    return Example(partly_matched(), "accession_number issuercik", [("A", "new"), ("B", "I1")])
+
+
+@example
+def join_owners():
+    return Example(partly_matched(), "accession_number rptownercik", [("A", "Y"), ("C", "O1")])
+
+
+@example
+def last_owner():
+    rows = [("A", "Y", 3, "Z,X,Y"), ("C", "O1", 1, "O1"), ("D", "O", 1, "O")]
+    return Example(partly_matched(), "accession_number rptownercik n_owners owner_ciks", rows)
+
+
+@example
+def orphan_audit():
+    rows = [(2, "owner"), (3, "submission"), (4, "owner"), (4, "submission")]
+    return Example(partly_matched(), "src_pos missing_side", rows)
+
+
+@example
+def trade_rejects():
+    amounts = [("", ""), (None, "1"), ("x", ""), (" ", "1"), ("1e200", "1e200"), ("0", "NaN"), ("-0.0", "1")]
+    reasons = ["blank_shares"] * 2 + ["blank_price"] + ["bad_number"] * 3 + ["zero_value"]
+    tables = {"transactions": [trade("A", *pair) for pair in (*amounts, ("-1", "1"))]}
+    return Example(tables, "src_pos reason", [*enumerate(reasons, 1)])
+
+
+@example
+def price_window_join():
+    prices = [close(day(n), price) for n, price in ((-1, 1.0), (0, None), (0, 2.0), (8, 3.0), (9, 4.0))]
+    tables = filings(line(0), line(0, filed={"issuertradingsymbol": "aaa"}), prices=prices)
+    return Example(tables, "src_pos day_offset close_price", [(1, 0, None), (1, 8, 3.0)])
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     """The selected jobs' rows, started side by side because small jobs spend most of their time planning."""
