@@ -3,74 +3,40 @@
 An item that may have ``k`` errors is split into ``k + 1`` pieces. Any occurrence leaves one of
 them intact, so exact search for the pieces misses nothing. The surroundings of each hit are then
 verified with the bit-parallel edit distance of Myers (1999).
+
+The documents are searched once, whatever the size of the benchmark. Only stretches around windows that
+may be pieces leave that scan. They are joined to the table of pieces, and then to the patterns.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import chain
-from typing import Literal
+from collections.abc import Hashable, Iterator, Sequence
+from functools import partial
+from itertools import starmap
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingworks.llm.batches import array_function, text_of, with_fields
-from filingworks.llm.words import Words, plain_spelling
-from filingworks.operators.keyed import lookup
-from filingworks.scratch import materialize
-
-# Words are spelled as single code points, from the first above the surrogates to the last there is.
-_FIRST_SYMBOL = 0xE000
-_N_SYMBOLS = 0x110000 - _FIRST_SYMBOL
-
-
-@dataclass(frozen=True)
-class Matching:
-    """When an item counts as found.
-
-    Texts are compared as sequences of words, or of characters for scripts without spaces, in lower
-    case and without punctuation. Up to ``error_percent`` of an item's units, rounded down, may be
-    inserted, deleted or replaced. An item of fewer than ``min_length`` units would be found by
-    chance and is never reported.
-
-    With ``excerpt_length``, overlapping excerpts of a longer item count too, each with its own
-    budget. Any verbatim quote of that many units is then found, wherever in the item it starts.
-    """
-
-    error_percent: int = 20
-    unit: Literal["word", "character"] = "word"
-    min_length: int = 4
-    excerpt_length: int | None = None
-
-    def __post_init__(self):
-        if not 0 <= self.error_percent < 100 or self.unit not in ("word", "character") or self.min_length < 1:
-            raise ValueError(f"{self} needs a percentage below 100, a known unit and a positive length")
-        if self.excerpt_length is not None and self.excerpt_length < self.min_length:
-            raise ValueError(f"{self} has excerpts that are too short to be reported")
-
-    def budget(self, length: int) -> int:
-        """The number of edits allowed in so many units."""
-        return length * self.error_percent // 100
-
-    def excerpts(self, item: str) -> list[str]:
-        """Stretches of a long item, so close together that every other is within the budget of one of them."""
-        length = self.excerpt_length
-        if length is None or len(item) <= length:
-            return []
-        last = len(item) - length
-        return [item[start : start + length] for start in (*range(0, last, 2 * self.budget(length) + 1), last)]
-
+from filingworks.functions.expressions import derive, named
+from filingworks.llm.batches import PORTION_BYTES, text_of
+from filingworks.llm.benchmark_index import ITEM, MAX_PIECE, QUOTE, BenchmarkIndex, Matching, PieceFilter, window_hashes
+from filingworks.llm.ragged import as_lists, as_structs, offsets_of, portions, ranges, run_offsets
+from filingworks.llm.words import hash_strings
+from filingworks.operators.keyed import first_per_key, lookup, spread
+from filingworks.scratch import materialize, materialize_measured
 
 # Every quote of 16 words is found, and no excerpt on fewer than 13, the overlap commonly taken as contamination.
 ITEMS_AND_QUOTES = Matching(excerpt_length=16)
 
+BROADCAST_MATCHES = 500_000
+
+_STRETCH = "text_key array<long>, start long, units array<long>, hits array<struct<piece: long, place: long>>"
+_MATCHES = "array<struct<item_id: long, distance: int, length: int, end: int, kind: string>>"
 
-def least_edit_distance(pattern: str, text: str) -> tuple[int, int]:
+
+def least_edit_distance(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tuple[int, int]:
     """The fewest edits that turn ``pattern`` into a substring of ``text``, and where the first such one ends.
 
     One bit per symbol of the pattern says whether the current column of the distance table rises
@@ -95,138 +61,99 @@ def least_edit_distance(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
-def _merged(starts: set[int], length: int) -> list[list[int]]:
-    """Windows of one length, joined where they overlap."""
-    windows = []
-    for start in sorted(starts):
-        if windows and start <= windows[-1][1]:
-            windows[-1][1] = start + length
-        else:
-            windows.append([max(start, 0), start + length])
-    return windows
-
-
-class _ItemIndex:
-    """One block of items. They and their excerpts are the patterns, spelled with one character per unit."""
-
-    def __init__(self, items: list[tuple], matching: Matching):
-        texts = pa.array([text for _, text in items], pa.string())
-        self.words = Words.of(texts).plain().distinct if matching.unit == "word" else None
-        self.matching, self.ids, sources = matching, [item_id for item_id, _ in items], defaultdict(list)
-        for source, spelled in enumerate(self._spell(texts)):
-            if len(spelled) >= matching.min_length:
-                for pattern in dict.fromkeys([spelled, *matching.excerpts(spelled)]):
-                    sources[pattern].append(source)
-        self.patterns = list(sources.items())
-
-    def _spell(self, texts: pa.Array) -> list[str]:
-        if self.words is None:
-            return plain_spelling(texts).to_pylist()
-        words = Words.of(texts).plain()
-        known = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
-        symbols = np.where(known < 0, ord("?"), _FIRST_SYMBOL + known % _N_SYMBOLS).astype("<u4")
-        spelled, offsets = symbols[words.codes].tobytes().decode("utf-32-le"), words.offsets.tolist()
-        return [spelled[start:stop] for start, stop in zip(offsets, offsets[1:])]
-
-    @cached_property
-    def _pieces(self) -> ahocorasick.Automaton:
-        """For each piece, the patterns that have it and where it ends in them."""
-        homes, automaton = defaultdict(list), ahocorasick.Automaton()
-        for number, (pattern, _) in enumerate(self.patterns):
-            n_pieces = self.matching.budget(len(pattern)) + 1
-            cuts = [len(pattern) * piece // n_pieces for piece in range(n_pieces + 1)]
-            for start, stop in zip(cuts, cuts[1:]):
-                homes[pattern[start:stop]].append((number, stop))
-        for piece, places in homes.items():
-            automaton.add_word(piece, places)
-        automaton.make_automaton()
-        return automaton
-
-    def _occurrences(self, text: str) -> Iterator[tuple[int, int, int, int]]:
-        """For each pattern in the text and each item it comes from: that item's place, distance, length and end."""
-        starts = defaultdict(set)
-        for last, places in self._pieces.iter(text) if self.patterns else ():
-            for number, stop in places:
-                starts[number].add(last + 1 - stop)
-        for number, aligned in starts.items():
-            pattern, sources = self.patterns[number]
-            budget, found = self.matching.budget(len(pattern)), []
-            for start, stop in _merged({place - budget for place in aligned}, len(pattern) + 2 * budget):
-                # A phrase that many items have hits them all, but few of them have their other symbols nearby.
-                if sum(map(set(text[start:stop]).__contains__, pattern)) >= len(pattern) - budget:
-                    distance, end = least_edit_distance(pattern, text[start:stop])
-                    found.append((distance, start + end))
-            distance, end = min(found, default=(budget + 1, 0))
-            if distance <= budget:
-                yield from ((source, distance, len(pattern), end) for source in sources)
-
-    def _matches(self, text: str) -> list[tuple]:
-        """One match per item: the whole item if it is there, or else its closest and then first excerpt."""
-        offers = defaultdict(list)
-        for source, distance, length, end in self._occurrences(text):
-            offers[source].append((-length, distance, end))
-        best = ((self.ids[source], *min(found)) for source, found in offers.items())
-        return [(item_id, distance, -negated_length, end) for item_id, negated_length, distance, end in best]
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        match = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "length": pa.int32(), "end": pa.int32()})
-        return pa.array([self._matches(text) for text in self._spell(texts)], pa.list_(match))
-
-
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    """The items in blocks of at most ``block_chars`` characters, or of one item; at least one block.
-
-    A block also ends before it has more different words than there are symbols to spell them with.
-    """
-    block, size, seen = [], 0, set()
-    for item_id, text in items.toLocalIterator():
-        words = set(text.encode().split())
-        if block and (size + len(text) >= block_chars or len(seen) + len(words) > _N_SYMBOLS):
-            yield block
-            block, size, seen = [], 0, set()
-        block.append((item_id, text))
-        seen |= words
-        size += len(text) + 1
-    yield block
+def _stretches_of(matching: Matching, pieces: PieceFilter, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """The units around the hits of each text. Hits share a stretch, which is at most three times their reach long."""
+    words = matching.units(docs["text"])
+    units = hash_strings(words.distinct).view(np.int64)[words.codes]
+    found = [np.empty((3, 0), np.int64)]
+    for width, hashes in window_hashes(units, MAX_PIECE):
+        if width in pieces.widths:
+            places, scales = pieces.passing(hashes)
+            found.append([places, scales, hashes[places]])
+    hits = np.concatenate(found, axis=1)
+    places, scales, hashes = hits[:, np.lexsort(hits[:2])]
+    texts = np.searchsorted(words.offsets, places, "right") - 1
+    runs = run_offsets(scales, texts, (places - words.offsets[texts]) >> scales)
+    texts, reach = texts[runs[:-1]], 1 << scales[runs[:-1]]
+    starts = np.maximum(places[runs[:-1]] - reach, words.offsets[texts])
+    sizes = np.minimum(places[runs[1:] - 1] + reach, words.offsets[texts + 1]) - starts
+    return pa.record_batch(
+        {
+            "text_key": docs["text_key"].take(texts),
+            "start": starts - words.offsets[texts],
+            "units": as_lists(units[ranges(starts, sizes)], offsets_of(sizes)),
+            "hits": as_lists(as_structs(piece=hashes, place=places - np.repeat(starts, np.diff(runs))), runs),
+        }
+    )
+
+
+def _stretches(matching: Matching, pieces: PieceFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
+            yield _stretches_of(matching, pieces, batch[rows])
+    pa.default_memory_pool().release_unused()
+
+
+def _verify(patterns: pa.Array, surroundings: pa.Array) -> pa.Array:
+    pairs = zip(*((one.values.to_numpy().tolist() for one in lists) for lists in (patterns, surroundings)))
+    return pa.array(starmap(least_edit_distance, pairs), pa.struct({"distance": pa.int32(), "end": pa.int32()}))
 
 
-def _verdicts(docs: DataFrame, matches: Column) -> DataFrame:
-    found = with_fields(docs, F.struct(F.sort_array(F.array_distinct(matches)).alias("matches")))
-    return found.withColumn("contaminated", F.size("matches") > 0)
+def _text_key(text: Column) -> Column:
+    return F.array(F.xxhash64(text), F.xxhash64(F.lit(1), text)).alias("text_key")
+
+
+def _candidates(docs: DataFrame, index: BenchmarkIndex, text: Column) -> DataFrame:
+    """Per stretch of a text and pattern that has a piece there, the ``surroundings`` in which it would have to lie."""
+    search = partial(_stretches, index.matching, PieceFilter.of(index.pieces))
+    scanned = docs.select(_text_key(text), text.alias("text")).mapInArrow(search, _STRETCH)
+    stretches = materialize(derive(scanned, stretch_id="monotonically_increasing_id()"))
+    hits = lookup(stretches.selectExpr("stretch_id", "inline(hits)"), index.pieces, ["piece"])
+    implied_starts = named(low="min(place - offset)", high="max(place - offset)")
+    aligned = hits.groupBy("stretch_id", "pattern_id").agg(*implied_starts)
+    with_patterns = lookup(aligned, index.patterns.drop("pieces"), ["pattern_id"])
+    joined = spread(stretches.drop("hits"), ["stretch_id"]).join(with_patterns.hint("merge"), "stretch_id")
+    return derive(
+        derive(joined, first="greatest(low - budget, 0)"),
+        start="start + first",
+        surroundings="slice(units, int(first + 1), int(high + size(pattern) + budget - first))",
+    )
+
+
+def _matches_by_text(docs: DataFrame, index: BenchmarkIndex, text: Column) -> DataFrame:
+    best = F.arrow_udf(_verify, "distance int, end int")("pattern", "surroundings")
+    checked = _candidates(docs, index, text).select("*", F.inline(F.array(best))).where("distance <= budget")
+    found = derive(checked, length="size(pattern)", end="int(start + end)")
+    order = [f"kind IN ('{ITEM}', '{QUOTE}') DESC", "length DESC", "distance", "end", "kind"]
+    per_item = lookup(first_per_key(found, ["text_key", "form"], order), index.items, ["form"])
+    listed = "sort_array(collect_list(struct(item_id, distance, length, end, kind)))"
+    return per_item.groupBy("text_key").agg(*named(matches=listed))
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    matching: Matching = Matching(),
-    text_column: str = "text",
-    block_chars: int = 2_000_000,
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), text_column: str = "text"
 ) -> DataFrame:
-    """Add ``contaminated`` and ``matches``: the items of ``benchmark`` (``item_id``, ``text``) that a text holds.
+    """Add ``matches``, the items of ``benchmark`` (``item_id``, ``text``) that a text holds, and ``contaminated``.
 
-    A match has the ``item_id``, its least edit ``distance``, the item's ``length`` and the unit of
-    the text after which the first such occurrence comes to its ``end``. Where only excerpts of an
-    item are found, these describe the closest. Null and empty texts match nothing, on either side.
-    A repeated item is reported once, and one with a null id under null.
+    A match has the ``item_id``, its least edit ``distance``, the ``length`` of what was matched, the unit of
+    the text after which the first such occurrence comes to its ``end``, and its ``kind``. Where only excerpts
+    of an item are found, these describe the closest. Only the kinds ``item`` and ``quote`` make a text
+    ``contaminated``; ``short`` and ``shared`` are left to the caller, and :class:`Matching` explains them.
 
-    Items reach the tasks in blocks of at most ``block_chars`` characters. One block takes one scan
-    of the documents and no shuffle. Each further block takes another scan, whose few hits are
-    stored and at last joined to the documents, so make blocks as large as the workers' memory allows.
+    Texts of any length are searched whole, and null and empty ones match nothing, on either side. A repeated
+    item is reported once, and one with a null id under null. An empty benchmark contaminates nothing, and
+    no documents give no rows. Up to ``BROADCAST_MATCHES`` matches are broadcast back to the documents;
+    beyond that the two are joined by a hash of the text, and a much-copied text is split.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_of("text"))
-    match_type = "array<struct<item_id: long, distance: int, length: int, end: int>>"
     text = text_of(text_column)
-    searches = (
-        array_function(_ItemIndex(block, matching).search, match_type)(text)
-        for block in _blocks(items, block_chars)
-    )
-    first, second = next(searches), next(searches, None)
-    if second is None:
-        return _verdicts(docs, first)
-
-    digest = F.unhex(F.sha2(text, 256)).alias("digest")
-    scans = (docs.select(digest, F.explode(search).alias("hit")) for search in chain([first, second], searches))
-    hits = reduce(DataFrame.union, map(materialize, scans))
-    by_text = hits.groupBy("digest").agg(F.collect_set("hit").alias("matches"))
-    joined = lookup(docs.drop("matches").select(digest, F.struct("*").alias("row")), by_text, ["digest"], "left")
-    return _verdicts(joined.select("row.*", "matches"), F.coalesce("matches", F.array().cast(match_type)))
+    by_text = _matches_by_text(docs, BenchmarkIndex.of(benchmark, matching), text)
+    found, size = materialize_measured(by_text, n="coalesce(sum(size(matches)), 0)")
+    rows = docs.select(_text_key(text), F.struct("*").alias("row"))
+    if size["n"] <= BROADCAST_MATCHES:
+        joined = rows.join(F.broadcast(found), "text_key", "left")
+    else:
+        joined = lookup(rows, found, ["text_key"], "left")
+    matches = F.coalesce("matches", F.array().cast(_MATCHES))
+    contaminated = F.arrays_overlap(matches["kind"], F.lit([ITEM, QUOTE]))
+    judged = F.col("row").withField("matches", matches).withField("contaminated", contaminated)
+    return joined.select(judged.alias("row")).select("row.*")

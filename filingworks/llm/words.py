@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from filingworks.llm.ragged import offsets_of, owners_of
+from filingworks.llm.ragged import offsets_of, owners_of, ranges
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -67,6 +67,15 @@ class Words:
         encoded = plain_spelling(self.distinct).dictionary_encode()
         return type(self)(encoded.dictionary, encoded.indices.to_numpy()[self.codes], self.offsets)._without_empty()
 
+    def with_single(self, characters: str) -> Self:
+        """The words cut up so that each character of the regular expression class ``characters`` stands alone."""
+        if not pc.any(pc.match_substring_regex(self.distinct, characters)).as_py():
+            return self
+        parts = self.of(pc.replace_substring_regex(self.distinct, characters, r" \0 "))
+        sizes = parts.counts[self.codes]
+        codes = parts.codes[ranges(parts.offsets[self.codes], sizes)]
+        return type(self)(parts.distinct, codes, offsets_of(sizes)[self.offsets])
+
     def n_distinct(self) -> np.ndarray:
         """The number of different words of each text."""
         keys = np.sort(owners_of(self.offsets) << 32 | self.codes)

@@ -1,9 +1,13 @@
 import random
+import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from filingworks.llm import decontamination
+from filingworks.llm.benchmark_index import BenchmarkIndex, rarest_pieces
 from filingworks.llm.decontamination import ITEMS_AND_QUOTES, Matching, find_contamination, least_edit_distance
 from filingworks.llm.queries import contamination_report
 from tests.compare import final_plan, records, table_records
@@ -23,17 +27,27 @@ def by_table(pattern, text):
 
 
 def plain_words(text):
-    return [word for word in ("".join(filter(str.isalnum, word)) for word in (text or "").lower().split()) if word]
+    spaced = re.sub(r"[\u4e00-\u9fff]", r" \g<0> ", (text or "").lower())
+    return [word for word in ("".join(filter(str.isalnum, word)) for word in spaced.split()) if word]
 
 
 def benchmark_of(spark, texts, ids=None):
     return documents(spark, texts, ids, matches="clash").withColumnRenamed("doc_id", "item_id")
 
 
-def matches(docs, benchmark, **options):
+def matches(docs, benchmark, fields=4, **options):
     rows = by_id(find_contamination(docs, benchmark, **options))
-    assert all(row["contaminated"] == bool(row["matches"]) for row in rows)
-    return [[tuple(match.values()) for match in row["matches"]] for row in rows]
+    assert all(row["contaminated"] == any(one["kind"] in ("item", "quote") for one in row["matches"]) for row in rows)
+    return [[tuple(match.values())[:fields] for match in row["matches"]] for row in rows]
+
+
+@pytest.fixture(params=["small benchmark", "as if huge"])
+def any_size(request, monkeypatch):
+    """A huge benchmark fills the filter, and nothing of it or of its matches can be broadcast."""
+    if request.param == "as if huge":
+        request.getfixturevalue("cluster_plans")
+        monkeypatch.setattr("filingworks.llm.benchmark_index._MAX_FILTER_BITS", 64)
+        monkeypatch.setattr(decontamination, "BROADCAST_MATCHES", 0)
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -42,8 +56,7 @@ def test_bit_parallel_distance_equals_the_table(pattern, text):
     assert least_edit_distance(pattern, text) == by_table(pattern, text)
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 300])
-def test_matches_equal_brute_force_in_one_block_and_in_many(spark, block_chars):
+def test_matches_equal_brute_force(spark, any_size):
     chance = random.Random(0)
     items = [*(prose(seed, 5 + 4 * seed) for seed in range(7)), "ab ab ab ab ab cd ab ab ab ab"]
     texts = [
@@ -64,7 +77,7 @@ def test_matches_equal_brute_force_in_one_block_and_in_many(spark, block_chars):
         for text in texts
     ]
     docs = documents(spark, texts, matches="clash", contaminated="clash", digest="clash", row="clash")
-    assert matches(docs, benchmark_of(spark, items), block_chars=block_chars) == expected
+    assert matches(docs, benchmark_of(spark, items)) == expected
     assert 30 < sum(map(bool, expected)) < 150
 
 
@@ -89,8 +102,7 @@ def test_a_quote_counts_by_its_length_wherever_in_the_item_it_starts(spark, n_wo
     assert not any(matches(docs, benchmark))
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 400])
-def test_edited_quotes_equal_brute_force_and_a_whole_item_outranks_its_excerpts(spark, block_chars):
+def test_edited_quotes_equal_brute_force_and_a_whole_item_outranks_its_excerpts(spark, any_size):
     chance, items = random.Random(1), [words(seed, 30) for seed in range(4)]
     quotes = (chance.choice(items)[chance.randrange(10) : chance.randrange(20, 31)] for _ in range(120))
     texts = [edited(" ".join(quote), seed, seed % 7) for seed, quote in enumerate(quotes)]
@@ -102,15 +114,56 @@ def test_edited_quotes_equal_brute_force_and_a_whole_item_outranks_its_excerpts(
 
     expected = [[match for entry in enumerate(items) for match in best(*entry, text)] for text in texts]
     benchmark = benchmark_of(spark, list(map(" ".join, items)))
-    assert matches(documents(spark, texts), benchmark, matching=ITEMS_AND_QUOTES, block_chars=block_chars) == expected
+    assert matches(documents(spark, texts), benchmark, matching=ITEMS_AND_QUOTES) == expected
     assert {own[0][2] if own else None for own in expected} == {None, 16, 30}
 
 
-def test_words_never_share_a_symbol_however_large_the_block(spark, monkeypatch):
-    monkeypatch.setattr("filingworks.llm.decontamination._N_SYMBOLS", 5)
-    items = ["a b c d e", "f g h i j"]
-    found = matches(documents(spark, items), benchmark_of(spark, items), block_chars=10**9)
-    assert found == [[(0, 0, 5, 5)], [(1, 0, 5, 5)]]
+def test_short_unspaced_and_oddly_spaced_items_equal_brute_force(spark):
+    # The questions are made up for the test.
+    chinese = "下列哪一个城市位于长江的入海口附近并且是全国最大的港口之一？请选择正确的答案"
+    items = [chinese, "pneumonoultramicroscopic antidisestablishmentarian floccinaucinihil", prose("item", 30), "Yes."]
+    texts = [chinese, f"序言abc{chinese.replace('港口', '码头')}完", f"so {items[1]}!", "yes we can", "nothing here"]
+    texts += [f"see{space}{items[2].replace(' ', space)}" for space in "\u00a0\u2009\u3000\u2028"]
+    expected = [
+        [
+            (number, distance, len(item), end, "short" if item == ["yes"] else "item")
+            for number, item in enumerate(map(plain_words, items))
+            for distance, end in [by_table(item, plain_words(text))]
+            if distance <= len(item) // 5
+        ]
+        for text in texts
+    ]
+    assert matches(documents(spark, texts), benchmark_of(spark, items), fields=5) == expected
+    assert [own[0][:2] for own in expected if own] == [(0, 0), (0, 2), (1, 0), (3, 0), *[(2, 0)] * 4]
+
+
+def test_an_instruction_that_many_items_share_contaminates_nothing_by_itself(spark):
+    instruction = prose("instruction", 19)
+    questions = [" ".join(f"q{number}w{place}" for place in range(2 + number % 30)) for number in range(500)]
+    texts = [f"only {instruction} here", f"{instruction} {questions[0]}", f"asked {edited(questions[18], 0, 3)} then"]
+    benchmark = benchmark_of(spark, [f"{instruction} {question}" for question in questions])
+    alone, whole, bare = matches(documents(spark, texts), benchmark, fields=5, matching=ITEMS_AND_QUOTES)
+    assert [match[1:] for match in alone] == [(0, 16, 17, "shared")]
+    assert [match for match in whole if match[-1] != "shared"] == [(0, 0, 21, 21, "item")]
+    distance, end = by_table(questions[18].split(), texts[2].split())
+    assert bare == [(18, distance, 20, end, "item")]
+
+
+def test_pieces_avoid_windows_that_many_items_have():
+    n_items = np.ones((4, 16))
+    assert sorted(rarest_pieces(n_items, 4)) == [(0, 4), (4, 4), (8, 4), (12, 4)]
+    for width in range(1, 5):
+        n_items[width - 1, : 6 - width] = 10_000
+    covered = [place for start, width in rarest_pieces(n_items, 4) for place in range(start, start + width)]
+    assert sorted(covered) == list(range(2, 16))
+
+
+def test_a_phrase_that_ten_thousand_items_open_with_leads_to_none_of_them(spark):
+    opening = "which of the following is"
+    items = [f"{opening} {' '.join(f'q{number}w{place}' for place in range(11))}" for number in range(10_000)]
+    docs = documents(spark, [items[7], *(f"{prose(seed, 50)} {opening} {prose(-seed, 50)}" for seed in range(100))])
+    index = BenchmarkIndex.of(benchmark_of(spark, items), ITEMS_AND_QUOTES)
+    assert decontamination._candidates(docs, index, docs.text).count() == 1
 
 
 def test_characters_serve_scripts_without_spaces(spark):
@@ -125,7 +178,7 @@ def test_odd_rows_on_both_sides(spark, matching):
     benchmark = benchmark_of(spark, [None, "", "x", end, end, "one two three four"], [1, 2, 3, 4, 4, None])
     docs = documents(spark, [*ODD_TEXTS, *["One two three four."] * 2], [*range(8), None, None])
     found = matches(docs, benchmark, matching=matching)
-    assert found == [*[[]] * 7, [(4, 0, 3000, 60_000)], *[[(None, 0, 4, 4)]] * 2]
+    assert found == [*[[]] * 3, [(3, 0, 1, 1)], *[[]] * 3, [(4, 0, 3000, 60_000)], *[[(None, 0, 4, 4)]] * 2]
 
 
 def test_empty_tables(spark):
@@ -133,10 +186,10 @@ def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), benchmark_of(spark, ["some words to look at"]))) == []
 
 
-def test_report_flags_the_documents_that_quote_an_item_without_a_shuffle(spark, sample_dir):
+def test_report_flags_the_documents_that_quote_an_item_without_shuffling_them(spark, sample_dir):
     report = contamination_report(spark, sample_dir)
     items = {item["item_id"]: " ".join(plain_words(item["text"])) for item in table_records(sample_dir, "benchmark")}
     texts = [" ".join(plain_words(doc["text"])) for doc in table_records(sample_dir, "documents")]
     expected = [[number for number, item in items.items() if item in text] for text in texts]
     assert [row["item_ids"] for row in by_id(report)] == expected and any(expected)
-    assert "Exchange" not in final_plan(report)
+    assert "hashpartitioning" not in final_plan(report)
