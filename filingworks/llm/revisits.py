@@ -101,6 +101,7 @@ def resolve_revisits(records: DataFrame, updatable_headers: Sequence[str] = UPDA
     ``no_earlier_response`` or, for a revisit without a URL or a date, ``unreadable``.
 
     Repeated revisits each get a row, and repeated responses add none. Null headers are no headers.
+    A payload of any length is restored whole, and an empty table gives an empty one.
     """
     captures = _captures(records)
     stored = "struct(record_id, warc_date, http_headers, etag, last_modified, payload) AS stored"

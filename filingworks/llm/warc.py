@@ -4,6 +4,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
 
@@ -39,6 +40,9 @@ _RECORD = pa.schema(
 _BATCH_BYTES = 4 << 20
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_STEP_BYTES = 64 << 10
+_RECORD_START = b"WARC/"
+_RECORD_ENDS = (b"\r\n\r\n", b"\n\n")
+_EITHER_START = re.compile(re.escape(_GZIP_START) + rb"|\nWARC/")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\n]*")
 _BLANK_LINE = re.compile(rb"\n\r?\n|\Z")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -48,24 +52,39 @@ class _GzipMembers(io.RawIOBase):
     """The data of a file's gzip members, of which crawlers write one per record.
 
     A member's last data are held back until its checksum is confirmed. A damaged member raises
-    ``zlib.error`` once, and the following read begins at the next member.
+    ``zlib.error`` once, and the following read begins at the next member. Before a member that
+    begins a record the data seem to end, until :meth:`go_on`, so that no record runs into the next.
     """
 
     def __init__(self, file: BinaryIO):
         self.file, self.pending, self.member = file, b"", None
+        self.next_record, self.is_paused = io.BytesIO(), False
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
+        if self.is_paused:
+            return 0
+        if length := self.next_record.readinto(buffer):
+            return length
+        begins_member = self.member is None
         try:
             data = self._inflate(len(buffer))
         except zlib.error:
             self._skip_to_next_member()
             raise
+        if begins_member and data.startswith(_RECORD_START):
+            self.next_record, self.is_paused = io.BytesIO(data), True
+            return 0
         buffer[: len(data)] = data
         return len(data)
 
+    def go_on(self) -> bool:
+        """End the pause before a record; false if the data have really ended."""
+        was_paused, self.is_paused = self.is_paused, False
+        return was_paused
+
     def _inflate(self, limit: int) -> bytearray:
         data = bytearray()
         while len(data) < limit and (self.member or not data):
@@ -90,6 +109,23 @@ class _GzipMembers(io.RawIOBase):
         self.member, self.pending = None, start + following
 
 
+class _Rereadable:
+    """A stream to which bytes can be given back."""
+
+    def __init__(self, stream: BinaryIO):
+        self.stream, self.given_back = stream, io.BytesIO()
+
+    def give_back(self, data: bytes) -> None:
+        self.given_back = io.BytesIO(data + self.given_back.read())
+
+    def read(self, limit: int) -> bytes:
+        return self.given_back.read(limit) or self.stream.read(limit)
+
+    def readline(self, limit: int = _BATCH_BYTES) -> bytes:
+        line = self.given_back.readline(limit)
+        return line if line.endswith(b"\n") else line + self.stream.readline(limit - len(line))
+
+
 def _header_fields(head: bytes, encoding: str) -> list[tuple[str, str]]:
     lines = (line.partition(":") for line in _FOLD.sub(" ", head.decode(encoding, "replace")).split("\n"))
     return [(name.strip(), value.strip(" \t\r")) for name, colon, value in lines if colon]
@@ -103,7 +139,7 @@ def _http_message(block: bytes) -> dict:
     return {"http_status": int(status[1]), "http_headers": headers, "payload": block[gap.end() :]}
 
 
-def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+def _read_up_to(stream: _Rereadable, length: int) -> bytes:
     """Read in steps, so that a false length reserves no memory."""
     steps = []
     while length and (step := stream.read(min(length, _BATCH_BYTES))):
@@ -112,7 +148,7 @@ def _read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(steps)
 
 
-def _record(stream: BinaryIO) -> dict:
+def _record(stream: _Rereadable) -> dict:
     """The record whose version line has just been read."""
     head = []
     while (line := stream.readline()).strip():
@@ -122,27 +158,47 @@ def _record(stream: BinaryIO) -> dict:
     if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
         return record | {"error": "no_length"}
     block = _read_up_to(stream, int(length))
-    record |= {"payload": block, "error": "cut_off" if len(block) < int(length) else None}
+    record |= {"payload": block, "error": None}
+    if (ending := stream.readline(2) + stream.readline(2)) not in _RECORD_ENDS:
+        # A length that is too high has taken in other records, which are to be found again.
+        stream.give_back(block + ending)
+        block, runs_on, _ = block.partition(b"\r\n\r\n" + _RECORD_START)
+        record |= {"payload": block, "error": "wrong_length" if runs_on or ending else "cut_off"}
     return record | _http_message(block) if record["warc_type"] in ("response", "revisit") else record
 
 
+def _is_gzipped(file: io.BufferedReader) -> bool:
+    """Where the start of a file is damaged, the first record that can be recognised decides."""
+    window = file.read(2 * _GZIP_STEP_BYTES)
+    if window.startswith((_GZIP_START, _RECORD_START)):
+        return window.startswith(_GZIP_START)
+    while window:
+        for found in _EITHER_START.finditer(window):
+            with suppress(zlib.error):
+                member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                if found[0] != _GZIP_START or member.decompress(window[found.start() :], 5) == _RECORD_START:
+                    return found[0] == _GZIP_START
+        window = window[_GZIP_STEP_BYTES:] + file.read(_GZIP_STEP_BYTES)
+    return False
+
+
 def _records(file: io.BufferedReader) -> Iterator[dict]:
-    is_gzipped = file.peek(len(_GZIP_START)).startswith(_GZIP_START)
-    stream = io.BufferedReader(_GzipMembers(file), _BATCH_BYTES) if is_gzipped else file
-    astray = False
+    members = _GzipMembers(file) if _is_gzipped(file) else None
+    file.seek(0)
+    # Until the next record, the same damage is not reported again.
+    stream, damage = _Rereadable(io.BufferedReader(members, _BATCH_BYTES) if members else file), None
     while True:
         try:
-            if not (line := stream.readline(_BATCH_BYTES)):
+            if not (line := stream.readline()) and not (members and members.go_on()):
                 return
-            if line.startswith(b"WARC/"):
+            if line.startswith(_RECORD_START):
                 yield (record := _record(stream))
-                astray = bool(record["error"])
-            elif line.strip() and not astray:
-                yield {"error": "not_a_record"}
-                astray = True
+                damage = record["error"]
+            elif line.strip() and not damage:
+                yield {"error": (damage := "not_a_record")}
         except zlib.error:
-            yield {"error": "bad_gzip"}
-            astray = True
+            if damage != "bad_gzip":
+                yield {"error": (damage := "bad_gzip")}
 
 
 def _open_bytes(content: bytes | None) -> io.BufferedReader:
@@ -172,9 +228,10 @@ def parse_warc(files: DataFrame) -> DataFrame:
     """One row per record of the plain or gzipped archives in ``path`` and ``content``.
 
     Responses and revisits are split into ``http_status``, ``http_headers`` and the ``payload`` as
-    it was sent. Damage gives a row with an ``error`` (``not_a_record``, ``no_length``, ``cut_off`` or
-    ``bad_gzip``), and reading goes on at the next record or gzip member. A null or empty file has no
-    records, and a missing field or an unreadable date is null.
+    it was sent. Damage gives a row with an ``error``, and reading goes on at the next record or gzip
+    member. The errors are ``not_a_record``, ``no_length``, ``bad_gzip``, ``cut_off`` if the file or member
+    ends before the record, and ``wrong_length`` if the record doesn't end where it says. A null or empty
+    file has no records, nor has an empty table, and a missing field or an unreadable date is null.
     """
     return _record_table(files.select("path", "content"), _open_bytes)
 

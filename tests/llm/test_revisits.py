@@ -1,5 +1,6 @@
 import gzip
 import random
+import re
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -98,6 +99,31 @@ def test_a_damaged_gzip_member_is_never_taken_as_sound_and_costs_no_other_record
     assert {row["payload"] for row in rows} == {body, None}
 
 
+@pytest.mark.parametrize("packing", ["plain", "by record", "as a whole"])
+def test_a_wrong_length_marks_its_record_and_costs_no_other(spark, packing):
+    first, *others = (response(name, "http://x.test/", 1, body=name.encode() * 50) for name in "abcde")
+    length, files = int(re.search(rb"Length: (\d+)", first)[1]), []
+    # The length is falsified on purpose.
+    for error in (*range(-20, 0), *range(1, 20), 300, 10**9):
+        crawl = [first.replace(b"Length: %d" % length, b"Length: %d" % (length + error)), *others]
+        joined = b"".join(map(gzip.compress, crawl) if packing == "by record" else crawl)
+        files.append(gzip.compress(joined) if packing == "as a whole" else joined)
+    rows = sorted(records(parsed(spark, files)), key=lambda row: (row["path"], row["record_no"]))
+    sound = [(name, name.encode() * 50) for name in "bcde"]
+    assert [(row["record_id"], None if row["error"] else row["payload"]) for row in rows] == [("a", None), *sound] * 41
+    assert {row["error"] for row in rows} <= {None, "wrong_length", "cut_off"}
+
+
+def test_damage_to_the_first_bytes_costs_only_the_first_record(spark):
+    noise = random.Random(0).randbytes(300_000)
+    bodies = {"a": gzip.compress(b"a compressed page") + noise, "b": b"b", "c": b"c"}
+    crawl = [response(name, "http://x.test/", 1, body=body) for name, body in bodies.items()]
+    # The first byte is spoilt on purpose.
+    files = [b"?" + b"".join(parts)[1:] for parts in (crawl, map(gzip.compress, crawl))]
+    rows = sorted(records(parsed(spark, files)), key=lambda row: (row["path"], row["record_no"]))
+    assert [row["error"] or row["record_id"] for row in rows] == ["not_a_record", "b", "c", "bad_gzip", "b", "c"]
+
+
 def test_an_archive_gzipped_as_a_whole_and_padded_is_read(spark):
     crawl = b"".join(response(name, "http://x.test/", 1, body=b"page " * 600_000) for name in "abc")
     rows = records(parsed(spark, [gzip.compress(crawl) + bytes(9)]).selectExpr("record_id", "length(payload) AS size"))
@@ -172,17 +198,40 @@ def test_hand_worked_revisits(spark):
     ]
 
 
-def test_a_busy_url_matches_brute_force(spark, cluster_plans):
-    chance = random.Random(0)
-    visits = [(f"http://x.test/{chance.choice('aaabc')}", day, chance.random() < 0.02) for day in range(2000)]
-    latest, expected = {}, {}
-    for url, day, full in visits:
-        (latest if full else expected)[url if full else str(day)] = str(day) if full else latest.get(url)
-    crawl = [
-        (response if full else revisit)(str(day), url, day) for url, day, full in chance.sample(visits, len(visits))
-    ]
-    rows = records(resolve_revisits(parsed(spark, crawl)))
-    assert {row["record_id"]: row["original_record_id"] for row in rows} == expected
+def test_busy_urls_match_brute_force_in_choice_outcome_headers_and_payload(spark, cluster_plans):
+    chance, crawl, latest, expected = random.Random(0), [], {}, {}
+    choices = {"ETag": ['"1"', 'W/"1"', '"2"'], "Last-Modified": ["Mon", "Tue"], "Vary": "xy", "Set-Cookie": "pq"}
+    for day in range(2000):
+        url = f"http://x.test/{chance.choice('aaabc')}"
+        new = {name: chance.choice(values) for name, values in choices.items() if chance.random() < 0.6}
+        lines = list(map(": ".join, new.items()))
+        if chance.random() < 0.03:
+            latest[url] = str(day), new, chance.randbytes(50)
+            crawl.append(response(str(day), url, day, *lines, body=latest[url][2]))
+            continue
+        crawl.append(revisit(str(day), url, day, *lines))
+        name, old, body = latest.get(url, (None, {}, None))
+        stated = [validator for validator in ("ETag", "Last-Modified") if validator in old | new]
+        agreed = [new[one] in (old[one], f"W/{old[one]}") for one in stated if one in old and one in new]
+        if name and (agreed[0] if agreed else not stated):
+            expected[str(day)] = name, "resolved", old | {one: new[one] for one in new if one != "Set-Cookie"}, body
+        else:
+            why = "no_earlier_response" if not name else "validator_mismatch" if agreed else "no_common_validator"
+            expected[str(day)] = name, why, {}, None
+
+    def found(row):
+        headers = {field["name"]: field["value"] for field in row["http_headers"] or ()}
+        return row["original_record_id"], row["outcome"], headers, row["payload"]
+
+    rows = records(resolve_revisits(parsed(spark, chance.sample(crawl, len(crawl)))))
+    assert {row["record_id"]: found(row) for row in rows} == expected
+    assert len({outcome for _, outcome, _, _ in expected.values()}) == 4
+
+
+def test_a_very_long_payload_is_restored_whole(spark):
+    body = random.Random(0).randbytes(20 << 20)
+    crawl = [response("a", "http://x.test/", 1, body=body), revisit("b", "http://x.test/", 2)]
+    assert [row["payload"] == body for row in records(resolve_revisits(parsed(spark, crawl)))] == [True]
 
 
 def test_null_fields_and_empty_tables(spark):
