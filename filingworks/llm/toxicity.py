@@ -3,11 +3,10 @@
 One linear model per category reads a text's terms and the probabilities of the categories before
 it. In training those probabilities are out of fold: they come from models that neither saw the
 document nor chose their terms with it, so a later model trusts them no more than new texts deserve.
-No weight is negative, so there are no harmless words with which to offset abuse.
+No weight is negative and a text is as toxic as its worst passage, so harmless words cannot offset abuse.
 """
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -16,7 +15,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filingworks.functions.expressions import derive, named
 from filingworks.llm.batches import array_function, in_portions, text_of, with_fields
@@ -38,11 +36,8 @@ from filingworks.operators.keyed import spread, top_per_key
 # Besides whole words, their first and last bytes are terms, so that inflections and compounds share evidence.
 _AFFIX_BYTES = range(4, 9)
 
-# Common English words by which documents that are only labelled toxic can be sorted into kinds.
-SEED_TERMS = {
-    "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "dehumanizing": ("filth", "garbage", "parasite", "scum", "subhuman", "trash", "vermin", "worthless"),
-}
+# Passages start every half of this, so terms that are closer together than that always share one.
+PASSAGE_WORDS = 400
 
 
 def _word_terms(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,11 +73,12 @@ class _TermCounts(NamedTuple):
         runs = run_offsets(keys)
         return cls(keys[runs[:-1]] >> 32, keys[runs[:-1]] & 0xFFFFFFFF, np.diff(runs))
 
-    @classmethod
-    def of_known(cls, words: Words, vocabulary: pd.Index) -> Self:
-        terms, offsets = _word_terms(words.distinct)
-        numbers = vocabulary.get_indexer(terms)
-        return cls.of(words, numbers[numbers >= 0], offsets_of(numbers >= 0)[offsets])
+
+def _known_terms(distinct: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``vocabulary`` of each word's terms, as elements and offsets."""
+    terms, offsets = _word_terms(distinct)
+    numbers = vocabulary.get_indexer(terms)
+    return numbers[numbers >= 0], offsets_of(numbers >= 0)[offsets]
 
 
 class Link(NamedTuple):
@@ -150,18 +146,60 @@ def _telling_terms(sample: DataFrame, n_categories: int, n_folds: int, n_terms:
 
 def _describe(vocabulary: pd.Index, texts: pa.Array) -> pa.Array:
     words = Words.of(texts).plain()
-    found = _TermCounts.of_known(words, vocabulary)
+    found = _TermCounts.of(words, *_known_terms(words.distinct, vocabulary))
     offsets = offsets_of(np.bincount(found.texts, minlength=len(texts)))
     terms, counts = (as_lists(values.astype(np.int32), offsets) for values in (found.terms, found.counts))
     return as_structs(n_words=words.counts, terms=terms, counts=counts)
 
 
+def _passages(words: Words) -> tuple[Words, np.ndarray]:
+    """The overlapping passages of the texts, and the offsets of each text's. The last is moved back to be whole."""
+    stride, spare = PASSAGE_WORDS // 2, np.maximum(words.counts - PASSAGE_WORDS, 0)
+    offsets = offsets_of(1 - (-spare // stride))
+    text = owners_of(offsets)
+    starts = words.offsets[text] + np.minimum((np.arange(len(text)) - offsets[text]) * stride, spare[text])
+    sizes = np.minimum(words.counts, PASSAGE_WORDS)[text]
+    return Words(words.distinct, words.codes[ranges(starts, sizes)], offsets_of(sizes)), offsets
+
+
 def _score(vocabulary: pd.Index, links: Mapping[str, Link], texts: pa.Array) -> pa.Array:
-    words = Words.of(texts).plain()
-    found, context = _TermCounts.of_known(words, vocabulary), _first_context(words.counts)
+    passages, offsets = _passages(Words.of(texts).plain())
+    found = _TermCounts.of(passages, *_known_terms(passages.distinct, vocabulary))
+    context = _first_context(passages.counts)
     for link in links.values():
         context = np.column_stack([context, link.predict(found, context)])
-    return as_structs(**{f"{category}_score": context[:, number] for number, category in enumerate(links, 1)})
+    worst = np.maximum.reduceat(context, offsets[:-1])
+    return as_structs(**{f"{category}_score": worst[:, number] for number, category in enumerate(links, 1)})
+
+
+def _kinds(found: _TermCounts, is_toxic: np.ndarray, n_terms: int, n_kinds: int) -> np.ndarray:
+    """Per kind, a flag for each text: the toxic ones go by their strongest factor in a factorisation of their terms.
+
+    The factors are non-negative, and found by the multiplicative updates of Lee and Seung (2001).
+    """
+    matrix, own = np.zeros((is_toxic.sum(), n_terms)), is_toxic[found.texts]
+    matrix[offsets_of(is_toxic)[found.texts[own]], found.terms[own]] = np.log2(1 + found.counts[own])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True) + 1e-9
+    random = np.random.default_rng(0)
+    mix, factors = random.random((len(matrix), n_kinds)), random.random((n_kinds, n_terms))
+    for _ in range(100):
+        factors *= mix.T @ matrix / (mix.T @ mix @ factors + 1e-9)
+        mix *= matrix @ factors.T / (mix @ (factors @ factors.T) + 1e-9)
+    strengths, flags = mix * np.linalg.norm(factors, axis=1), np.zeros((n_kinds, len(is_toxic)), int)
+    flags[strengths.argmax(axis=1), np.flatnonzero(is_toxic)] = strengths.any(axis=1)
+    return flags
+
+
+@dataclass(frozen=True)
+class _Examples:
+    """A sample in memory: the terms ``found``, each text's fold and first context, and the ``labels`` by column."""
+
+    vocabulary: pd.Index
+    telling: pd.DataFrame
+    found: _TermCounts
+    folds: np.ndarray
+    context: np.ndarray
+    labels: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -174,7 +212,8 @@ class ToxicityChain:
     def apply(self, docs: DataFrame, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
         """Add, per category, the probability ``<category>_score`` and the flag ``<category>`` from ``threshold`` up.
 
-        Every word of the text counts. A null or empty text has no terms and gets the models' base rates.
+        The chain runs on every passage of a text of any length, and each score is the highest of any passage.
+        A null or empty text has no terms and gets the models' base rates. An empty table gives an empty one.
         """
         result_type = ", ".join(f"`{category}_score` double" for category in self.links)
         score = array_function(partial(_score, self.vocabulary, self.links), result_type)
@@ -199,31 +238,25 @@ class ChainTrainer:
 
     def fit(self, docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> ToxicityChain:
         """Learn the 0 or 1 columns ``categories`` of ``labels``, in that order."""
-        return self._fit(self._sample(docs, labels, categories), categories)
+        examples = self._examples(docs, labels, list(categories))
+        return self._chain(examples, categories, examples.labels, range(len(categories)))
 
     def fit_from_one_label(
-        self,
-        docs: DataFrame,
-        labels: DataFrame,
-        label_column: str = "toxic",
-        seed_terms: Mapping[str, Sequence[str]] = SEED_TERMS,
+        self, docs: DataFrame, labels: DataFrame, label_column: str = "toxic", n_kinds: int = 4
     ) -> ToxicityChain:
-        """Learn the categories of ``seed_terms`` and then ``label_column``, the only label there is.
+        """Where ``label_column`` is the only label, learn ``kind_1`` to ``kind_<n_kinds>`` and then that.
 
-        A training document has a category if it is labelled toxic and holds one of its seed terms.
+        The kinds are the vocabularies of abuse into which the documents labelled toxic fall by themselves.
         """
-        patterns = (rf"(?iU)\b(?:{'|'.join(map(re.escape, terms))})\b" for terms in seed_terms.values())
-        toxic = F.col("labels")[0]
-        kinds = (((toxic == 1) & F.col("text").rlike(pattern)).cast("int") for pattern in patterns)
-        sample = self._sample(docs, labels, [label_column]).withColumn("labels", F.array(*kinds, toxic))
-        return self._fit(sample, [*seed_terms, label_column])
-
-    def _sample(self, docs: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return labelled_sample(docs, labels, list(columns), self.sample_size, self.id_column, self.text_column)
+        examples = self._examples(docs, labels, [label_column])
+        kinds = _kinds(examples.found, examples.labels[0] == 1, len(examples.vocabulary), n_kinds)
+        categories = [*(f"kind_{number}" for number in range(1, n_kinds + 1)), label_column]
+        return self._chain(examples, categories, [*kinds, examples.labels[0]], [0] * len(categories))
 
-    def _fit(self, sample: DataFrame, categories: Sequence[str]) -> ToxicityChain:
+    def _examples(self, docs: DataFrame, labels: DataFrame, columns: list[str]) -> _Examples:
+        sample = labelled_sample(docs, labels, columns, self.sample_size, self.id_column, self.text_column)
         sample = derive(sample, fold=f"pmod(hash(text), {self.n_folds:d})")
-        telling = _telling_terms(sample, len(categories), self.n_folds, self.n_terms)
+        telling = _telling_terms(sample, len(columns), self.n_folds, self.n_terms)
         vocabulary = pd.Index(np.unique(telling["term"]))
         describe = array_function(partial(_describe, vocabulary), "n_words long, terms array<int>, counts array<int>")
         described = derive(with_fields(sample, describe("text")), draw="xxhash64(text)").drop("text")
@@ -231,16 +264,23 @@ class ChainTrainer:
         (terms, offsets), (counts, _), (flags, _) = (
             elements_of(table[name].combine_chunks()) for name in ("terms", "counts", "labels")
         )
-        found, folds = _TermCounts(owners_of(offsets), terms, counts), table["fold"].to_numpy()
-        context, links = _first_context(table["n_words"].to_numpy()), {}
-        for number, category in enumerate(categories):
-            labels, out_of_fold = flags[number :: len(categories)], np.zeros(len(folds))
+        found, context = _TermCounts(owners_of(offsets), terms, counts), _first_context(table["n_words"].to_numpy())
+        folds = table["fold"].to_numpy()
+        return _Examples(vocabulary, telling, found, folds, context, flags.reshape(-1, len(columns)).T)
+
+    def _chain(
+        self, examples: _Examples, categories: Sequence[str], labels: Iterable[np.ndarray], columns: Iterable[int]
+    ) -> ToxicityChain:
+        """Fit each category to its ``labels``, on the terms that tell most about one of the sample's ``columns``."""
+        telling, found, folds, context, links = examples.telling, examples.found, examples.folds, examples.context, {}
+        for category, flags, column in zip(categories, labels, columns):
+            out_of_fold = np.zeros(len(folds))
             for fold in range(self.n_folds + 1):
-                chosen = telling["term"][(telling["category"] == number) & (telling["left_out"] == fold)]
-                link = self._link(found, context, labels, folds != fold, vocabulary, chosen)
+                chosen = telling["term"][(telling["category"] == column) & (telling["left_out"] == fold)]
+                link = self._link(found, context, flags, folds != fold, examples.vocabulary, chosen)
                 out_of_fold[folds == fold] = link.predict(found, context)[folds == fold]
             links[category], context = link, np.column_stack([context, out_of_fold])
-        return ToxicityChain(vocabulary, links)
+        return ToxicityChain(examples.vocabulary, links)
 
     def _link(
         self,

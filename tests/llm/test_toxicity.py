@@ -1,11 +1,18 @@
+import math
 import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from filingworks.llm.corpus import Corpus
 from filingworks.llm.logistic import fit_logistic, sigmoid
 from filingworks.llm.queries import toxicity_scores
-from filingworks.llm.toxicity import ChainTrainer
+from filingworks.llm.samples import is_held_out
+from filingworks.llm.toxicity import PASSAGE_WORDS, ChainTrainer, _word_terms
 from tests.compare import records, table_records
 from tests.llm.texts import ODD_TEXTS, by_id, documents, label_table, words
 
@@ -49,6 +56,42 @@ def test_each_category_is_right_on_unseen_texts(spark, chain):
     assert np.mean(right) >= 0.99
 
 
+def test_scores_equal_a_plain_chain_over_every_passage(spark, chain):
+    numbers = {term: number for number, term in enumerate(chain.vocabulary)}
+    terms_of = cache(lambda word: [numbers[term] for term in _word_terms(pa.array([word]))[0] if term in numbers])
+
+    def plain_chain(passage):
+        counts = Counter(term for word in passage for term in terms_of(word))
+        context = [math.log(400 / (len(passage) + 100))]
+        for weights, context_weights, bias in chain.links.values():
+            evidence = sum(weights[term] * math.log2(1 + count) for term, count in counts.items())
+            context.append(1 / (1 + math.exp(-evidence - math.sumprod(context, context_weights) - bias)))
+        return context[1:]
+
+    texts = [" ".join(example(seed + 100 * part)[0] for part in range(seed % 12)) for seed in range(2000, 2024)]
+    for row in by_id(chain.apply(documents(spark, texts))):
+        text = row["text"].split()
+        last = max(len(text) - PASSAGE_WORDS, 0)
+        scores = [plain_chain(text[at : at + PASSAGE_WORDS]) for at in (*range(0, last, PASSAGE_WORDS // 2), last)]
+        assert [row[f"{category}_score"] for category in chain.links] == pytest.approx(np.max(scores, axis=0))
+
+
+def test_one_label_is_enough_to_tell_two_vocabularies_of_abuse_apart(spark):
+    texts, rude, menacing, toxic = zip(*(one for one in map(example, range(700)) if not (one[1] and one[2])))
+    docs = documents(spark, texts)
+    rows = by_id(ChainTrainer().fit_from_one_label(docs, label_table(spark, toxic=toxic[:500]), n_kinds=2).apply(docs))
+    kinds = np.array([[row["kind_1"], row["kind_2"]] for row in rows[500:]])
+    assert max(np.mean(kinds == np.transpose(truth)[500:]) for truth in ([rude, menacing], [menacing, rude])) >= 0.99
+
+
+def test_padding_does_not_hide_abuse(spark, large_dir):
+    corpus = Corpus(spark, large_dir)
+    chain = ChainTrainer().fit_from_one_label(corpus.documents, corpus.training_labels)
+    toxic = spark.read.parquet(f"{large_dir}/labels.parquet").where("toxic = 1 AND quality = 1").where(is_held_out())
+    padded = corpus.documents.join(toxic, "doc_id", "semi").withColumn("text", F.expr("text || repeat(' a', 20000)"))
+    assert chain.apply(padded).selectExpr("avg(int(toxic))").first()[0] >= 0.95
+
+
 def test_later_models_read_the_earlier_probabilities(chain):
     assert [len(link.context_weights) for link in chain.links.values()] == [1, 2, 3]
     assert (chain.links["toxic"].context_weights[1:] > 0).all()
