@@ -1,7 +1,7 @@
 """Telling random strings from ordinary identifiers by two character Markov models, in Spark SQL alone."""
 
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import log
@@ -18,8 +18,11 @@ ALPHABET = "".join(_CLASSES)
 # State 0 is the start of a string, and any character outside the alphabet.
 _CLASS_OF_STATE = ["?", *(members for members in _CLASSES for _ in members)]
 _N_STATES = len(_CLASS_OF_STATE)
-# The share of a transition's probability that goes by character classes, so that no unseen word looks random.
-_BACK_OFF = 0.3
+_N_TRANSITIONS = _N_STATES**2
+# Strings of lower-case letters alone have a second pair of models, since they lack all the usual signs of a key.
+_ONLY_LOWER_CASE = r"^[a-z]*+\z"
+# Per pair, the share of a transition's probability that goes by character classes, so that no unseen word looks random.
+_BACK_OFFS = (0.3, 0.15)
 
 # Words that identifiers in source code and settings are often made of.
 CODE_WORDS = """
@@ -46,6 +49,11 @@ def _states(text: Column) -> Column:
     return F.transform(F.split(text, ""), lambda character: F.position(character, F.lit(ALPHABET)))
 
 
+def _first_transition(token: Column) -> Column:
+    """Where the transitions of a token's pair of models begin among those of both pairs."""
+    return token.rlike(_ONLY_LOWER_CASE).cast("int") * _N_TRANSITIONS
+
+
 def _transitions(token: Column) -> Column:
     """One number per character of a token, made of its state and the state before it."""
 
@@ -55,7 +63,7 @@ def _transitions(token: Column) -> Column:
     return let(_states(token), paired)
 
 
-def _log_probabilities(counts: Counter) -> list[float]:
+def _log_probabilities(counts: Counter, back_off: float) -> list[float]:
     """The smoothed log probability of every transition, from the counts of those seen."""
     from_state, from_class, between_classes = Counter(), Counter(), Counter()
     for transition, count in counts.items():
@@ -68,9 +76,9 @@ def _log_probabilities(counts: Counter) -> list[float]:
         source, target = _CLASS_OF_STATE[before], _CLASS_OF_STATE[state]
         by_class = (between_classes[source, target] + 1) / (from_class[source] + len(_CLASSES) + 1) / len(target)
         by_character = (counts[before * _N_STATES + state] + by_class) / (from_state[before] + 1)
-        return _BACK_OFF * by_class + (1 - _BACK_OFF) * by_character
+        return back_off * by_class + (1 - back_off) * by_character
 
-    return [log(probability(*divmod(transition, _N_STATES))) for transition in range(_N_STATES**2)]
+    return [log(probability(*divmod(transition, _N_STATES))) for transition in range(_N_TRANSITIONS)]
 
 
 @dataclass(frozen=True)
@@ -83,39 +91,55 @@ class RandomnessModel:
     def fit(cls, samples: DataFrame) -> Self:
         """Count the transitions of all rows of ``sample`` and ``is_random``, leaving out null and empty ones.
 
-        Only the counts, two per pair of states at most, are collected. Without samples every ratio is 0.
+        Only the counts, four per pair of states at most, are collected. Without samples every ratio is 0.
         A repeated character, as in a ruled line or a placeholder, never speaks for randomness.
         """
         steps = samples.where("sample <> '' AND is_random IS NOT NULL").select(
-            F.col("is_random").cast("boolean"), F.explode(_transitions(F.col("sample"))).alias("transition")
+            F.col("is_random").cast("boolean"),
+            _first_transition(F.col("sample")).alias("first"),
+            F.explode(_transitions(F.col("sample"))).alias("transition"),
         )
-        counts = {True: Counter(), False: Counter()}
-        for is_random, transition, count in steps.groupBy("is_random", "transition").count().collect():
-            counts[is_random][transition] = count
-        pairs = zip(_log_probabilities(counts[True]), _log_probabilities(counts[False]))
-        ratios = [round(random - ordinary, 4) for random, ordinary in pairs]
-        ratios[:: _N_STATES + 1] = [min(ratio, 0) for ratio in ratios[:: _N_STATES + 1]]
-        return cls(tuple(ratios))
-
-    def log_likelihood_ratio(self, token: Column) -> Column:
-        """How much likelier, in nats, a token is as a random string than as an identifier."""
+        counts, log_ratios = defaultdict(Counter), []
+        for is_random, first, transition, count in steps.groupBy(*steps.columns).count().collect():
+            counts[first, is_random][transition] = count
+        for first, back_off in zip((0, _N_TRANSITIONS), _BACK_OFFS):
+            pairs = zip(*(_log_probabilities(counts[first, is_random], back_off) for is_random in (True, False)))
+            ratios = [round(random - ordinary, 4) for random, ordinary in pairs]
+            ratios[:: _N_STATES + 1] = [min(ratio, 0) for ratio in ratios[:: _N_STATES + 1]]
+            log_ratios += ratios
+        return cls(tuple(log_ratios))
+
+    def log_likelihood_ratios(self, token: Column, toll: float = 0.0) -> Column:
+        """How much likelier, in nats, a token is as a random string than as an identifier.
+
+        ``total`` is that of the whole token, and ``best`` the highest of any stretch of it, less ``toll`` a character.
+        """
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
-        def step(path: Column, state: Column) -> Column:
-            total = path["total"] + table[path["state"] * _N_STATES + state]
-            return F.struct(state.alias("state"), total.alias("total"))
+        def step(first: Column, path: Column, state: Column) -> Column:
+            ratio = table[first + path["state"] * _N_STATES + state]
+            ending_here = F.greatest(path["ending_here"] + ratio - toll, F.lit(0))
+            best = F.greatest(path["best"], ending_here)
+            fields = {"state": state, "total": path["total"] + ratio, "ending_here": ending_here, "best": best}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        def walk(first: Column) -> Column:
+            def through(path: Column, part: Column) -> Column:
+                return F.aggregate(_states(part), path, lambda so_far, state: step(first, so_far, state))
+
+            # A token may be a whole embedded file, so it is taken apart into characters a part at a time.
+            parts = F.regexp_extract_all(token, F.lit("(?s).{1,4096}"), 0)
+            return F.aggregate(parts, F.expr("struct(0 AS state, 0D AS total, 0D AS ending_here, 0D AS best)"), through)
 
-        # A token may be a whole embedded file, so it is taken apart into characters a stretch at a time.
-        stretches = F.regexp_extract_all(token, F.lit("(?s).{1,4096}"), 0)
-        start = F.expr("struct(0 AS state, 0D AS total)")
-        return F.aggregate(stretches, start, lambda path, stretch: F.aggregate(_states(stretch), path, step))["total"]
+        return let(_first_transition(token), walk)
 
 
 def sample_words(
     docs: DataFrame, n_documents: int = 1000, n_words: int = 4000, id_column: str = "doc_id", text_column: str = "text"
 ) -> list[str]:
-    """At most ``n_words`` lower-case ASCII words, drawn from at most ``n_documents`` documents."""
-    chosen = lowest_hashes(docs.select(id_column, text_column).toDF("id", "text"), "id", n_documents)
+    """At most ``n_words`` lower-case ASCII words, from the texts of at most ``n_documents`` ids, which stay put."""
+    texts = docs.select(id_column, text_column).toDF("id", "text")
+    chosen = texts.join(F.broadcast(lowest_hashes(texts.select("id"), "id", n_documents)), "id", "left_semi")
     words = chosen.select(F.explode(F.regexp_extract_all(text_of("text"), F.lit(r"\b[a-z]{2,15}\b"), 0)).alias("word"))
     return [row.word for row in words.distinct().orderBy(F.xxhash64("word"), "word").limit(n_words).collect()]
 
@@ -143,6 +167,7 @@ def labelled_samples(spark: SparkSession, words: Sequence[str] = (), n_per_style
             "translate(base64, '+/', '-_')",
             "base36",
             "lower(base36)",
+            "regexp_replace(lower(base64), '[^a-z]', '')",
         ),
         False: (
             "concat(a, b, c)",

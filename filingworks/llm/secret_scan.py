@@ -105,6 +105,8 @@ class SecretScanner:
 
     A token is a run of ``min_token_length`` or more letters, digits and ``+/_-``. It is random if
     its log-likelihood ratio reaches ``min_ratio`` in all and ``min_ratio_per_character`` on average.
+    So that a key is also found within a long path, it is enough that any stretch of the token reaches
+    ``min_ratio`` on top of that average. The span is then the whole token.
     """
 
     model: RandomnessModel
@@ -118,7 +120,8 @@ class SecretScanner:
 
         def is_random(token: Column) -> Column:
             needed = F.greatest(F.lit(self.min_ratio), self.min_ratio_per_character * F.length(token))
-            return self.model.log_likelihood_ratio(F.btrim(token, F.lit("="))) >= needed
+            ratios = self.model.log_likelihood_ratios(F.btrim(token, F.lit("=")), self.min_ratio_per_character)
+            return let(ratios, lambda ratio: (ratio["total"] >= needed) | (ratio["best"] >= self.min_ratio))
 
         tokens = SecretPattern(RANDOM_KIND, f"[A-Za-z0-9+/_-]{{{self.min_token_length:d},}}={{0,2}}")
         found = [_spans(text, pattern, rank, lambda _: F.lit(True)) for rank, pattern in enumerate(self.patterns)]
@@ -130,7 +133,7 @@ class SecretScanner:
 
         A span holds the secret itself, not the name it is assigned to. Spans are ordered by start and
         then by the order of the patterns, and those of different kinds may overlap. Texts are
-        scanned whole; a null or empty one has an empty array.
+        scanned whole; a null or empty one has an empty array. An empty table gives an empty one.
         """
         return with_fields(docs, F.struct(let(text_of(text_column), self.spans).alias("secrets")))
 

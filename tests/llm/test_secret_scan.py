@@ -2,10 +2,12 @@ import hashlib
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from filingworks.llm.markov import RandomnessModel, labelled_samples, sample_words
+from filingworks.llm.markov import ALPHABET, RandomnessModel, labelled_samples, sample_words
 from filingworks.llm.queries import secret_report
 from filingworks.llm.secret_scan import SecretScanner
 from tests.compare import final_plan, records, table_records
@@ -105,6 +107,30 @@ def test_unseen_keys_are_found_and_unseen_identifiers_are_not(spark, scanner):
     assert [text for text, spans in zip(ordinary, found[len(keys) :]) if spans] == []
 
 
+@pytest.mark.parametrize(
+    ("before", "alphabet", "length"),
+    [
+        ("https://hooks.example.com/services/incoming/notifications/", string.ascii_letters + string.digits, 24),
+        ("", string.ascii_lowercase, 32),
+    ],
+    ids=["at the end of a path", "lower case"],
+)
+def test_keys_without_the_usual_signs_are_found(spark, scanner, before, alphabet, length):
+    chance = random.Random(0)
+    found = scan(spark, scanner, [before + "".join(chance.choices(alphabet, k=length)) for _ in range(400)])
+    assert sum(map(bool, found)) >= 0.9 * 400
+
+
+def test_ratios_equal_plain_sums_over_all_stretches(spark, scanner):
+    tokens, n_states = [RANDOM, HEX, f"/some/path/{RANDOM}/more", "onlyletters", "é?a", "ab" * 30], len(ALPHABET) + 1
+    scored = documents(spark, tokens).withColumn("ratios", scanner.model.log_likelihood_ratios(F.col("text"), 0.3))
+    for token, row in zip(tokens, by_id(scored), strict=True):
+        table = scanner.model.log_ratios[n_states**2 * bool(re.fullmatch("[a-z]+", token)) :]
+        steps = [table[a * n_states + b] for a, b in pairwise([0, *(ALPHABET.find(one) + 1 for one in token)])]
+        stretches = (sum(steps[a:b]) - 0.3 * (b - a) for b in range(len(token) + 1) for a in range(b + 1))
+        assert (row["ratios"]["total"], row["ratios"]["best"]) == pytest.approx((sum(steps), max(stretches)))
+
+
 def test_the_labels_decide_what_is_random(spark):
     rows = [("ab" * 20, True), ("cd" * 20, False), (None, True), ("", False), ("é", True), ("ab", None)]
     scanner = SecretScanner(RandomnessModel.fit(spark.createDataFrame(rows, "sample string, is_random boolean")))
