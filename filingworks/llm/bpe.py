@@ -7,10 +7,11 @@ batch that its task has not met before are merged, all at once. Nothing is shuff
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cached_property, partial
+from itertools import count, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -27,8 +28,9 @@ from filingworks.llm.ragged import as_binaries, as_lists, as_structs, bytes_of,
 
 _EXTRAS = {"token_offsets": "array<int>", "decoded": "binary"}
 _NO_RANK = np.iinfo(np.int32).max
-# Merging in arrays takes one pass per merge, so longer pieces go through a heap.
+# Merging in arrays takes one pass per merge, so longer pieces go through a heap, a block at a time.
 _LONG_PIECE_BYTES = 128
+_HEAP_BLOCK_BYTES = 2048
 _CACHED_PIECE_BYTES = 2 << 20
 
 
@@ -72,7 +74,7 @@ class Vocabulary:
         ids = [
             as_lists(whole[single], np.arange(len(single) + 1)),
             self._merge_together(pieces.take(short)),
-            pa.array(map(self._merge_by_heap, pieces.take(long).to_pylist()), pa.list_(pa.int32())),
+            pa.array(map(self._merge_in_blocks, pieces.take(long).to_pylist()), pa.list_(pa.int32())),
         ]
         return pa.concat_arrays(ids).take(np.argsort(np.concatenate([single, short, long])))
 
@@ -102,28 +104,43 @@ class Vocabulary:
                 ranks[left] = self._ranks(ids[left], ids.take(left + 1, mode="wrap"))
         return as_lists(final_ids[ranges(offsets[:-1], final_sizes)], offsets_of(final_sizes))
 
+    def _merge_in_blocks(self, piece: bytes) -> np.ndarray:
+        """Merge a piece of any length in little more memory than its ids take.
+
+        Tokens are the merging of their bytes exactly if every two neighbours are. So each block is merged
+        together with the last few tokens before it, and with ever more of them until the seam passes that test.
+        """
+        ids, start = array("i"), 0
+        for stop in range(_HEAP_BLOCK_BYTES, len(piece) + _HEAP_BLOCK_BYTES, _HEAP_BLOCK_BYTES):
+            for n_reopened in (4 << doubling for doubling in count()):
+                start -= len(self._spelled(ids[-n_reopened:]))
+                del ids[-n_reopened:]
+                block = self._merge_by_heap(piece[start:stop])
+                if not ids or self._merge_by_heap(self._spelled(seam := [ids[-1], block[0]])) == seam:
+                    break
+            ids.extend(block)
+            start = stop
+        return np.frombuffer(ids, np.int32)
+
+    def _spelled(self, ids: Sequence[int]) -> bytes:
+        return b"".join(self.tokens[token].as_py() for token in ids)
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, len(self.tokens)): rank for pair, rank in zip(self.pairs, self.pair_ranks.tolist())}
+
     def _merge_by_heap(self, piece: bytes) -> list[int]:
         """Tokens form a linked list, and offers to merge that an earlier merge has spoilt are passed over."""
-        ids = [None, *self.byte_ranks[np.frombuffer(piece, np.uint8)].tolist(), None]
-        before, after, offers = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1)), []
-
-        def pair_at(left: int) -> int:
-            first, second = ids[left], ids[after[left]]
-            return -1 if first is None or second is None else first * len(self.tokens) + second
-
-        def offer(left: int) -> None:
-            if (pair := pair_at(left)) in self.pairs:
-                heapq.heappush(offers, (int(self.pair_ranks[self.pairs.get_loc(pair)]), left, pair))
-
-        for place in range(1, len(piece)):
-            offer(place)
+        ids, rank_of = [None, *self.byte_ranks[np.frombuffer(piece, np.uint8)].tolist(), None], self._rank_by_pair.get
+        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        offers = sorted((rank, left) for left, rank in enumerate(map(rank_of, pairwise(ids))) if rank is not None)
         while offers:
-            rank, left, pair = heapq.heappop(offers)
-            if pair_at(left) == pair:
-                right = after[left]
+            rank, left = heapq.heappop(offers)
+            if rank_of((ids[left], ids[right := after[left]])) == rank:
                 ids[left], ids[right], after[left], before[after[right]] = rank, None, after[right], left
-                offer(before[left])
-                offer(left)
+                for place in (before[left], left):
+                    if (rank := rank_of((ids[place], ids[after[place]]))) is not None:
+                        heapq.heappush(offers, (rank, place))
         return [token for token in ids if token is not None]
 
 
@@ -195,7 +212,7 @@ def encode(
     them into memory; :func:`id_list` makes an array of them. The offsets say at which byte of the
     UTF-8 text each token begins. ``decoded`` is what :func:`decode` would add, without its second
     pass. Strings that look like special tokens are ordinary text. A null or empty text has no
-    tokens, and a text of any length is encoded whole.
+    tokens, and a text of any length is encoded whole. An empty table gives an empty one.
     """
     encoder = _Encoder(vocabulary, pretokenizer(), extras)
     chosen = (f"{name} {kind}" for name, kind in _EXTRAS.items() if name in extras)

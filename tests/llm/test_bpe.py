@@ -2,6 +2,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -56,7 +57,9 @@ def test_every_code_point_has_the_class_that_tiktoken_gives_it(pattern, classes)
     assert list(map(ord, matched)) == np.flatnonzero(np.isin(pretokenizer().classes, classes)).tolist()
 
 
-def test_merging_breaks_ties_and_takes_whole_pieces_as_tiktoken_does():
+@pytest.mark.parametrize("block_bytes", [3, 50, 2048])
+def test_merging_breaks_ties_and_takes_whole_pieces_as_tiktoken_does(monkeypatch, block_bytes):
+    monkeypatch.setattr(bpe, "_HEAP_BLOCK_BYTES", block_bytes)
     chance = random.Random(1)
     tokens = dict.fromkeys(bytes(chance.choices(b"ab", k=chance.randint(2, 6))) for _ in range(40))
     ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *tokens])}
@@ -66,6 +69,24 @@ def test_merging_breaks_ties_and_takes_whole_pieces_as_tiktoken_does():
     assert merged.to_pylist() == [expected.encode_ordinary(piece.decode()) for piece in pieces]
 
 
+def test_a_later_block_can_change_all_tokens_before_it(monkeypatch):
+    monkeypatch.setattr(bpe, "_HEAP_BLOCK_BYTES", 51)
+    pairs_from_the_right = [bytes([byte - 1, byte]) for byte in range(255, 0, -1)]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *pairs_from_the_right])}
+    (ids,) = bpe.Vocabulary.of(ranks).merge(pa.array([bytes(range(256))], pa.large_binary())).to_pylist()
+    assert ids == [ranks[bytes([byte, byte + 1])] for byte in range(0, 256, 2)]
+
+
+def test_a_very_long_run_of_letters_takes_little_memory(vocabulary, expected_ids):
+    text = "".join(random.Random(0).choices("acgt", k=100_000))
+    vocabulary.merge(pa.array([b"warm" * 99], pa.large_binary()))
+    tracemalloc.start()
+    merged = vocabulary.merge(pa.array([text.encode()], pa.large_binary()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert merged.to_pylist() == [expected_ids(text)] and peak < 10 * len(text)
+
+
 def test_odd_texts_round_trip_with_their_offsets(spark, vocabulary, expected_ids):
     texts = [*ODD_TEXTS, "we'll  see\n\n <|endoftext|> 12", "x", " " * 5000 + "a", "漢字" * 2000]
     docs = documents(spark, texts, token_ids="clash", decoded="clash", note="kept")
