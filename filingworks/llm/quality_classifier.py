@@ -174,7 +174,8 @@ class QualityClassifier:
     def apply(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and ``attention``, each passage's weight.
 
-        The score depends on the text alone, and on all of it. A null text is scored as an empty one.
+        The score depends on the text alone, and on all of it. A null text, or one without words, has
+        nothing to go by and scores 0. An empty table gives an empty one.
         """
         score = partial(_score, self.network, self.centre, self.scale, self.passage_words)
         result_type = "score double, predicted int, attention array<float>"
@@ -185,6 +186,6 @@ def _score(network: Network, centre: np.ndarray, scale: np.ndarray, passage_word
     features, bags = passage_features(texts, passage_words)
     result = network.forward((features - centre) / scale, bags)
     # The last bits of a matrix product depend on the batch, which equal texts must not show.
-    scores = result.scores.round(9)
+    scores = np.where(features[bags[:-1], 0] > 0, result.scores.round(9), 0)
     attention = as_lists(result.attention.astype(np.float32), bags)
     return as_structs(score=scores, predicted=(scores >= 0.5).astype(np.int32), attention=attention)

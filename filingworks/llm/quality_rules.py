@@ -154,7 +154,8 @@ class DecisionList:
         """Add the text statistics, ``base_failed``, ``kept`` and ``rule_no``, the first learned rule that fits.
 
         A document is kept if neither the base rule nor a learned rule fits. A null or empty text
-        has no words and so fails the default base rule.
+        has no words and so fails the default base rule. Texts of any length are measured whole, and an
+        empty table gives an empty one.
         """
         judged = derive(with_statistics(docs, text_column), base_failed=self.base_rule, rule_no=self.sql)
         return derive(judged, kept="NOT base_failed AND rule_no IS NULL")

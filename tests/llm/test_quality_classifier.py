@@ -1,4 +1,5 @@
 import zlib
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +56,25 @@ def test_attention_finds_the_one_bad_passage_of_unseen_documents(spark, classifi
     assert [np.argmax(row["attention"]) for row in rows[:3]] == places[:3]
 
 
+def test_scores_equal_gated_attention_worked_out_passage_by_passage(spark, classifier):
+    texts, net = [with_junk(seed, 1 + seed, seed % 3 or None) for seed in range(8)], classifier.network
+    for text, row in zip(texts, by_id(classifier.apply(documents(spark, texts))), strict=True):
+        encodings, weights = [], []
+        for passage in batched(text.split(), 20):
+            (features,), _ = passage_features(pa.array([" ".join(passage)]), 20)
+            scaled = (features - classifier.centre) / classifier.scale
+            encodings.append(np.tanh(scaled @ net.encoder + net.encoder_bias))
+            gated = np.tanh(encodings[-1] @ net.content) / (1 + np.exp(-encodings[-1] @ net.gate))
+            weights.append(np.exp(gated @ net.attention))
+        logit = np.average(encodings, 0, weights) @ net.scorer + net.scorer_bias[0]
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-8)
+        assert row["attention"] == pytest.approx(np.divide(weights, sum(weights)), abs=1e-6)
+
+
 def test_odd_texts_get_scores_that_depend_on_the_text_alone(spark, classifier):
     rows = by_id(classifier.apply(documents(spark, ODD_TEXTS * 2, score="clash", attention="clash")))
     scores = [row["score"] for row in rows]
-    assert scores[: len(ODD_TEXTS)] == scores[len(ODD_TEXTS) :] and scores[0] == scores[1]
+    assert scores[: len(ODD_TEXTS)] == scores[len(ODD_TEXTS) :] and scores[:3] == [0, 0, 0]
     assert all(0 <= row["score"] <= 1 and sum(row["attention"]) == pytest.approx(1, abs=1e-4) for row in rows)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from filingworks.llm.corpus import Corpus
 from filingworks.llm.quality_rules import DecisionList, Threshold
 from filingworks.llm.queries import quality_verdicts
 from filingworks.llm.samples import SampleSize, is_held_out, labelled_sample
@@ -70,6 +71,18 @@ def test_the_first_rule_that_fits_is_named(spark):
     assert [(row["rule_no"], row["kept"]) for row in rows] == [(None, True), (2, False), (2, False), (1, False)]
 
 
+def test_learned_verdicts_equal_trying_each_threshold_in_turn(spark, sample_dir):
+    corpus = Corpus(spark, sample_dir)
+    learned = DecisionList.fit(corpus.documents, corpus.training_labels)
+    rows = records(learned.apply(corpus.documents))
+    for row in rows:
+        fits = [all((row[name] > bound) == above for name, above, bound in rule) for rule in learned.rules]
+        n_words, *_, n_repeat_words = counts(row["text"])
+        assert row["rule_no"] == (fits.index(True) + 1 if any(fits) else None)
+        assert row["kept"] == (n_words >= 10 and 5 * n_repeat_words <= n_words and not any(fits))
+    assert any(row["rule_no"] and not row["base_failed"] for row in rows)
+
+
 def test_rules_are_learned_from_odd_labels(spark):
     texts = [*(" | ".join(words(seed, 40)) for seed in range(20)), *(prose(seed, 79) for seed in range(60)), *ODD_TEXTS]
     labels = label_table(spark, quality=[0] * 20 + [1] * 60 + [None] * 7 + [1, 0])
