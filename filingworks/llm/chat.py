@@ -153,6 +153,7 @@ def format_conversations(
 
     Turns go by ``turn`` with nulls last, then by role and text, and repeated rows all stay. A null
     role or text is empty. Rows without a ``conv_id`` belong to no conversation and are left out.
+    A turn is never cut, however long. An empty table gives an empty one.
     """
     plain = turns.where("conv_id IS NOT NULL").select(
         "conv_id", F.isnull("turn"), F.coalesce("turn", F.lit(0)), text_of("role"), text_of("text")

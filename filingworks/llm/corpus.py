@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.llm.samples import is_held_out
 
+_FILE_FACTS = ("file_path", "file_size", "file_modification_time")
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -17,6 +19,11 @@ class Corpus:
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes when any file with rows of these tables is added, removed or written anew."""
+        files = (self._read(name).select(*(f"_metadata.{fact}" for fact in _FILE_FACTS)).distinct() for name in names)
+        return ",".join(str(table.selectExpr("bit_xor(xxhash64(*))").first()[0]) for table in files)
+
     @property
     def documents(self) -> DataFrame:
         """Texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""

@@ -96,6 +96,7 @@ class NearDuplicates:
 
         A null or wordless text has no shingles and is linked to nothing. Rows without an id are left
         out. An id that occurs in several rows counts once, with the text that has the most shingles.
+        Texts of any length are shingled whole, and an empty table gives an empty one.
         """
         texts = docs.select(F.col(self.id_column).cast("long"), self.text_column).toDF("id", "text").dropna(subset="id")
         sketched = _described(texts, partial(sketches, self.shingle_words, self.layout), SKETCH_TYPE)

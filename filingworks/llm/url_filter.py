@@ -76,6 +76,7 @@ def judge_urls(
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#`` and has A to Z lower-cased;
     the path runs on to ``?`` or ``#``. For a null URL, or one without ``://``, both are empty. Each
     different host and path is judged once. ``prefix_bytes``, up to 7, doesn't change the result.
+    URLs of any length are judged whole, and an empty table gives an empty one.
     """
     url = text_of(url_column)
     located = rows.select(

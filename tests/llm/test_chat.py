@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -6,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from filingworks.llm.chat import ChatTemplate, format_conversations, read_back
+from filingworks.llm.chat_digests import conversation_digests
 from tests.compare import records
 from tests.llm.texts import ODD_TEXTS, by_id, prose
 
@@ -86,3 +88,12 @@ def test_a_giant_conversation_comes_in_bounded_parts(spark, cluster_plans):
 
 def test_empty_table(spark):
     assert records(read_back(format_conversations(table(spark, [])))) == []
+
+
+def test_digests_of_a_conversation_in_many_parts_are_those_of_its_source(spark):
+    turns = [(("user", "assistant")[turn % 2], f"### {prose(turn, 9)} </turn>") for turn in range(200)]
+    formatted = format_conversations(table(spark, [(7, *row) for row in zip(range(200), *zip(*turns))]), part_chars=300)
+    source = "".join(f"{role}\n{text}\n" for role, text in turns)
+    loss = "".join(text for _, text in turns[1::2])
+    (row,) = conversation_digests(formatted).collect()
+    assert row[:5] == (7, 200, sha256(source.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
