@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns they were given, extra ones included. An empty table gives an
-empty table, and rows that are repeated, id and all, stay or go together.
+empty table, and rows that are repeated, id and all, stay or go together. Texts of any length are read whole.
 """
 
 import uuid
@@ -17,7 +17,7 @@ from filingworks.llm.near_duplicates import NearDuplicates
 from filingworks.llm.quality_rules import DecisionList
 from filingworks.llm.queries import corpus_scanner, token_digests
 from filingworks.scratch import scratch_path
-from filingworks.sources.folders import finished_subfolders
+from filingworks.sources.folders import exists, finished_subfolders, read_text, write_text
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +32,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold or quote a benchmark item, verbatim or edited. Null and empty texts stay."""
+    """Drop the documents that hold or quote a benchmark item, verbatim or edited.
+
+    Null and empty texts stay, and so do those with only what many items share, or an item too short to prove anything.
+    """
     benchmark = Corpus(spark, sf_dir).benchmark
     return rows_where(docs, lambda texts: find_contamination(texts, benchmark, ITEMS_AND_QUOTES), "NOT contaminated")
 
@@ -57,13 +60,24 @@ STAGES = [
 ]
 
 
+def _claim(spark: SparkSession, work_dir: str, sf_dir: str) -> None:
+    """Mark a work folder as belonging to these inputs and stages, or refuse it if it belongs to others."""
+    mark = " ".join([Corpus(spark, sf_dir).fingerprint("documents", "labels", "benchmark"), *dict(STAGES)])
+    if not exists(spark, f"{work_dir}/_inputs"):
+        write_text(spark, f"{work_dir}/_inputs", mark)
+    elif read_text(spark, f"{work_dir}/_inputs") != mark:
+        raise ValueError(f"{work_dir} holds the work of a run with other inputs or stages; name a new folder")
+
+
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the corpus's documents, storing each result as Parquet for the next to read.
 
     Results go under ``work_dir``, or else the shared scratch folder. A run that is given the folder of
-    an earlier one goes on after the stages that finished there, so a changed corpus needs a new
-    folder. Each attempt at a stage has a subfolder of its own, and nothing is overwritten.
+    an earlier one goes on after the stages that finished there, and is refused if the input files have
+    changed since. Each attempt at a stage has a subfolder of its own, and nothing is overwritten.
     """
+    if work_dir:
+        _claim(spark, work_dir, sf_dir)
     docs, work_dir = Corpus(spark, sf_dir).documents, work_dir or scratch_path(spark, "pipeline")
     for name, stage in STAGES:
         folder = f"{work_dir}/{name}"
