@@ -1,4 +1,5 @@
 import hashlib
+import shutil
 from functools import partial
 
 import pytest
@@ -49,6 +50,24 @@ def test_a_stopped_run_goes_on_after_its_finished_stages(spark, corpus_dir, tmp_
     assert started == ["low", "even", "even"]
 
 
+def test_a_work_folder_is_refused_once_an_input_has_changed(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, sf_dir: docs)])
+    corpus = str(shutil.copytree(corpus_dir, tmp_path / "corpus"))
+    corpus_pipeline.run(spark, corpus, f"{tmp_path}/work")
+    documents(spark, ["another item"]).toDF("item_id", "text").write.parquet(f"{corpus}/benchmark.parquet", "append")
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, corpus, f"{tmp_path}/work")
+
+
+def test_short_and_unspaced_items_drop_their_documents_but_a_shared_instruction_does_not(spark, tmp_path):
+    instruction = prose("instruction", 19)
+    leaks = ["天地玄黄宇宙洪荒日月盈昃辰宿列张", "photosynthesis chlorophyll mitochondria", ITEM.replace(" ", "\u00a0")]
+    items = [*leaks[:2], ITEM, "No", *(f"{instruction} {prose(seed, 20)}" for seed in range(50))]
+    documents(spark, items).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_contaminated(spark, documents(spark, [*leaks, instruction, "no way"]), str(tmp_path))
+    assert [row["text"] for row in by_id(kept)] == [instruction, "no way"]
+
+
 def test_a_document_that_quotes_part_of_an_item_goes(spark, corpus_dir):
     quoting = [f"{prose('host', 90)} {' '.join(ITEM.split()[5 : 5 + n_words])}" for n_words in (12, 16)]
     kept = corpus_pipeline.drop_contaminated(spark, documents(spark, quoting), corpus_dir)
