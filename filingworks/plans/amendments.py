@@ -69,9 +69,11 @@ class CurrentTrades:
 
         Only the reports that get a new filing are judged again, and only changed rows are written.
         The register is written last, so a merge that stopped halfway is finished by repeating it.
+        That also holds for one that another merge overtakes, which raises ``Overtaken``.
         """
-        arrivals = materialize(self.filings.absent(derive(ledger, report_key=_REPORT_KEY).select(*_FILING).distinct()))
-        stored = self.filings.read(near=arrivals, by=["report_key"])
+        trades, filings = self.trades.snapshot(), self.filings.snapshot()
+        arrivals = materialize(filings.absent(derive(ledger, report_key=_REPORT_KEY).select(*_FILING).distinct()))
+        stored = filings.read(near=arrivals, by=["report_key"])
         rivals = lookup(stored, arrivals.select("report_key").distinct(), ["report_key"], "left_semi")
         known = rivals.selectExpr(*_FILING, "false AS is_new", "n_replaced AS n_before")
         everything = derive(arrivals, is_new="true").unionByName(known, allowMissingColumns=True)
@@ -81,10 +83,10 @@ class CurrentTrades:
             return lookup(rows.select(*_TRADE), verdicts.select("accession_number", "n_replaced"), ["accession_number"])
 
         added = trades_of(ledger, changed.where("is_new AND n_replaced IS NOT NULL"))
-        rejudged = changed.where("NOT is_new")
-        revised = trades_of(self.trades.read(near=rejudged, by=["accession_number"]), rejudged)
-        self.trades.upsert(added.unionByName(revised), delete_where="n_replaced IS NULL")
-        self.filings.upsert(changed)
+        rejudged = changed.where("NOT is_new OR n_replaced IS NULL")
+        revised = trades_of(trades.read(near=rejudged, by=["accession_number"]), rejudged)
+        trades.upsert(added.unionByName(revised), delete_where="n_replaced IS NULL")
+        filings.upsert(changed)
 
 
 @job

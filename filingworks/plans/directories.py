@@ -48,7 +48,9 @@ class OwnerDirectory:
         """Fold owner lines into the directory. Neither the order of loads nor repeating one matters."""
         lines = owners.where(non_blank("rptownercik"))
         self.filings.insert_absent(lines.select(*self.filings.key).distinct())
+        self.records.update(lambda records: self._fold(lines, records))
 
+    def _fold(self, lines: DataFrame, records: StoredTable) -> None:
         offered = lines.groupBy("rptownercik").agg(
             *named(
                 name=latest_text("rptownername"),
@@ -59,7 +61,7 @@ class OwnerDirectory:
         )
         filings = self.filings.read(near=lines, by=["rptownercik"])
         counts = filings.groupBy("rptownercik").agg(*named(n_filings="count(*)"))
-        stored = self.records.read(near=lines).selectExpr("rptownercik", "struct(*) AS stored")
+        stored = records.read(near=lines).selectExpr("rptownercik", "struct(*) AS stored")
         merged = derive(
             offered.join(counts, "rptownercik").join(stored, "rptownercik", "left"),
             name="greatest(name, stored.name)",
@@ -67,7 +69,7 @@ class OwnerDirectory:
             first_quarter="least(first_quarter, stored.first_quarter)",
             last_quarter="greatest(last_quarter, stored.last_quarter)",
         )
-        self.records.upsert(merged.where(f"struct({', '.join(self.records.schema.names)}) IS DISTINCT FROM stored"))
+        records.upsert(merged.where(f"struct({', '.join(records.schema.names)}) IS DISTINCT FROM stored"))
 
     def read(self) -> DataFrame:
         """Each owner's latest name and title, first and last quarter, and number of distinct filings."""

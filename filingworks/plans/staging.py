@@ -6,10 +6,10 @@ the first with any line. The result doesn't depend on which archives came in whi
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from filingworks.functions.days import parse_day
 from filingworks.functions.expressions import derive, is_blank, named, non_blank
 from filingworks.operators.keyed import lookup
 from filingworks.operators.ordered import number_rows
+from filingworks.operators.overlap import side_by_side
 from filingworks.operators.steps import StepSize, in_steps
 from filingworks.plans.archive_rejects import (
     as_rejects,
@@ -81,6 +82,7 @@ class Staging:
         """Stage pending archives. Every step can be repeated, and only the last gives them their status."""
         with parsed(archives) as members:
             numbers = self._numbered(members.select("archive_id").distinct())
+            in_quarters = F.col("src_quarter").isin(members.agg(F.collect_set("src_quarter")).first()[0])
             lines = {name: full_lines(members, member) for name, member in _MEMBER_OF_TABLE.items()}
             records = {name: rows.where(non_blank("accession_number")) for name, rows in lines.items()}
             offers = _offers(records)
@@ -88,10 +90,10 @@ class Staging:
             chosen = self.sources.read(near=offers).selectExpr(*schemas.FILING_KEY, "archive_id AS source_id")
             with materialized(chosen) as sources:
                 judged = {name: lookup(rows, sources, schemas.FILING_KEY) for name, rows in records.items()}
-                for name, table in self.tables.items():
-                    self._withdraw_superseded(name, sources)
-                    kept = lookup(judged[name].where("archive_id = source_id"), numbers, ["archive_id"])
-                    table.insert_absent(derive(kept, src_pos="shiftleft(archive_no, 32) + line_no"), by=["archive_id"])
+                for name in self.tables:
+                    self._withdraw_superseded(name, sources, in_quarters)
+                stores = (partial(self._store, name, rows, numbers, in_quarters) for name, rows in judged.items())
+                side_by_side(archives.sparkSession, *stores)
 
                 left_out = [unsound_archives(members), short_lines(members)]
                 for name in self.tables:
@@ -105,11 +107,21 @@ class Staging:
 
     def _numbered(self, ids: DataFrame) -> DataFrame:
         """Give each archive a lasting ``archive_no``, from which its lines get their positions without a sort."""
-        start = self.archives.read().selectExpr("coalesce(max(archive_no), 0) + 1").first()[0]
-        new = number_rows(self.archives.absent(ids), ["archive_id"], "archive_no", start)
-        self.archives.append(derive(new, status="NULL", landed_at="NULL"))
+
+        def number_new(archives: StoredTable) -> None:
+            start = archives.read().selectExpr("coalesce(max(archive_no), 0) + 1").first()[0]
+            new = number_rows(archives.absent(ids), ["archive_id"], "archive_no", start)
+            archives.append(derive(new, status="NULL", landed_at="NULL"))
+
+        self.archives.update(number_new)
         return self.archives.read().select("archive_id", "archive_no")
 
+    def _store(self, name: str, judged: DataFrame, numbers: DataFrame, in_quarters: Column) -> None:
+        """Add the lines of the chosen archives to a table, of which only their own quarters are read."""
+        kept = lookup(judged.where("archive_id = source_id"), numbers, ["archive_id"])
+        placed = derive(kept, src_pos="shiftleft(archive_no, 32) + line_no")
+        self.tables[name].insert_absent(placed, by=["archive_id"], where=in_quarters)
+
     def _withdraw_rejections(self, members: DataFrame) -> None:
         """Forget that earlier files at the paths of these archives were unsound."""
         if "file_path" in members.columns and self.rejects.exists():
@@ -117,12 +129,12 @@ class Staging:
             if not outdated.isEmpty():
                 self.rejects.upsert(outdated, delete_where="true")
 
-    def _withdraw_superseded(self, name: str, sources: DataFrame) -> None:
+    def _withdraw_superseded(self, name: str, sources: DataFrame, in_quarters: Column) -> None:
         """Move the stored lines of filings that now come from another archive to the rejects."""
         table, member = self.tables[name], _MEMBER_OF_TABLE[name]
         if not table.exists():
             return
-        stored = lookup(table.read(near=sources, by=schemas.FILING_KEY), sources, schemas.FILING_KEY)
+        stored = lookup(table.read(in_quarters, near=sources, by=schemas.FILING_KEY), sources, schemas.FILING_KEY)
         with materialized(stored.where("archive_id <> source_id")) as outdated:
             if not outdated.isEmpty():
                 described = derive(outdated, member_name=f"'{member}'", line_text=tab_joined(PUBLISHED_FIELDS[member]))

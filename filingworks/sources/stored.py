@@ -6,7 +6,7 @@ from contextlib import suppress
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -87,7 +87,11 @@ class StoredTable:
         return bool(manifest.version or manifest.loads)
 
     def read(
-        self, where: str = "true", near: DataFrame | None = None, by: Sequence[str] = (), columns: Sequence[str] = ()
+        self,
+        where: str | Column = "true",
+        near: DataFrame | None = None,
+        by: Sequence[str] = (),
+        columns: Sequence[str] = (),
     ) -> DataFrame:
         """The current rows that meet ``where``, with the given ``columns`` or all; none before the first write.
 
@@ -111,19 +115,22 @@ class StoredTable:
             rows = rows.where("_deleted IS NOT TRUE")
         return rows.selectExpr(*columns)
 
-    def absent(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Those of ``rows`` whose key is not stored. ``by`` may name a part of the key that has far fewer values."""
+    def absent(self, rows: DataFrame, by: Sequence[str] = (), where: str | Column = "true") -> DataFrame:
+        """Those of ``rows`` whose key is not stored.
+
+        ``by`` may name a part of the key that has far fewer values, and ``where`` the partitions to look in.
+        """
         if not self.exists():
             return rows
-        return self._match(rows, self.read(near=rows, by=by, columns=self.key), "left_anti")
+        return self._match(rows, self.read(where, near=rows, by=by, columns=self.key), "left_anti")
 
     def append(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> None:
         """Store rows whose keys are distinct and known to be absent. ``notes`` replace those of the manifest."""
         self.update(lambda table: table._add(self._conform(rows), INSERT, notes))
 
-    def insert_absent(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
+    def insert_absent(self, rows: DataFrame, by: Sequence[str] = (), where: str | Column = "true") -> None:
         """Store those of ``rows``, one per key, that are :meth:`absent`. Stored rows always win."""
-        self.update(lambda table: table.append(table.absent(rows, by)))
+        self.update(lambda table: table.append(table.absent(rows, by, where)))
 
     def upsert(self, rows: DataFrame, delete_where: str = "false", notes: Mapping[str, object] | None = None) -> None:
         """Store ``rows``, one per key, over any stored ones; rows that meet ``delete_where`` remove their key."""
