@@ -437,6 +437,53 @@ def price_window_join():
     return Example(tables, "src_pos day_offset close_price", [(1, 0, None), (1, 8, 3.0)])
 
 
+@example
+def screen_parameter_sweep():
+    prices = [close(day(n), price) for n, price in ((0, 10.0), (2, 11.0), (3, 12.5), (15, 5.0), (16, 100.0))]
+    # Per interval: the trades screened, the acquisitions flagged at 9, 10 and 25 percent, and the disposals flagged.
+    counts = {1: (3, (2, 0, 0), 0), 2: (4, (2, 2, 0), 0), 13: (4, (3, 3, 0), 0), 14: (4, (3, 3, 0), 1)}
+    return Example(
+        filings(line(0), line(0), line(0, "S"), line(-3), prices=prices),
+        "interval_days threshold_pct n_screened n_flagged_acquired n_flagged_disposed",
+        [(days, pct, n, up, down) for days, (n, ups, down) in counts.items() for pct, up in zip((9, 10, 25), ups)],
+        "interval_days IN (1, 2, 13, 14) AND threshold_pct IN (9, 10, 25)",
+    )
+
+
+@example
+def filing_totals():
+    mixed = [trade("A"), trade("A", "300", "20"), trade("A", "-5"), trade("A", "7", trans_acquired_disp_cd="a")]
+    return Example(
+        completed(*mixed, trade("B", "50", "4", code="S"), trade("C", "-1", "-1")),
+        "accession_number n_trades shares_acquired dollars_acquired price_acquired dollars_disposed price_disposed",
+        [("A", 3, 400.0, 7000.0, 17.5, 0.0, None), ("B", 1, 0.0, 0.0, None, 200.0, 4.0)],
+    )
+
+
+@example
+def issuer_monthly_flow():
+    january = [line(0, by="A"), line(30, by="A"), line(30, by="B"), line(0, "A"), line(0, by="")]
+    return Example(
+        filings(*january, line(59, "S"), line(90, "S")),
+        "month_start dollars_bought dollars_sold n_buyers n_sellers buy_share_3m",
+        [(day(0), 3000.0, 0.0, 2, 0, 1.0), (day(59), 0.0, 1000.0, 0, 1, 0.75), (day(90), 0.0, 1000.0, 0, 1, 0.0)],
+    )
+
+
+@example
+def top_owners_per_issuer():
+    tables = filings(*(line(by=cik) for cik in "DDCBA"), line(code="S", by="C"))
+    rows = [("P", 1, "D", 2, 0.4), ("P", 2, "A", 1, 0.2), ("P", 3, "B", 1, 0.2), ("S", 1, "C", 1, 1.0)]
+    return Example(tables, "trans_code owner_rank rptownercik n_trades dollar_share", rows)
+
+
+@example
+def duplicate_trade_reports():
+    others = [trade("C", "5"), trade("C", "5"), trade("D", code="S"), trade("E", day="06-JAN-2025")]
+    tables = completed(trade("B"), trade("B"), trade("A", "1e2"), *others)
+    return Example(tables, "n_lines n_filings n_owners kept_accession excess_dollars", [(3, 2, 1, "A", 2000.0)])
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     """The selected jobs' rows, started side by side because small jobs spend most of their time planning."""
