@@ -18,7 +18,6 @@ from filingworks.catalog import job
 from filingworks.functions.days import parse_day
 from filingworks.functions.expressions import derive, is_blank, named, non_blank
 from filingworks.operators.keyed import lookup
-from filingworks.operators.ordered import number_rows
 from filingworks.operators.overlap import side_by_side
 from filingworks.operators.steps import StepSize, in_steps
 from filingworks.plans.archive_rejects import (
@@ -30,7 +29,7 @@ from filingworks.plans.archive_rejects import (
 )
 from filingworks.plans.cleaning import trade_lines
 from filingworks.plans.ledger import ledger_from
-from filingworks.scratch import materialized, scratch_path
+from filingworks.scratch import materialize, materialized, passing_scratch, scratch_path
 from filingworks.sources.archives import ORDER_TYPE, list_archives, openable, with_archive_order, write_archive_folder
 from filingworks.sources.folders import exists, make_folder
 from filingworks.sources.members import PUBLISHED_FIELDS, full_lines, parsed, tab_joined
@@ -64,23 +63,23 @@ class Staging:
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str, n_buckets: int = 0) -> Self:
         """The tables under ``data_dir``."""
-        source = StructType.fromDDL(_SOURCE)
+        source, archive = StructType.fromDDL(_SOURCE), StructType.fromDDL(_ARCHIVE)
         return cls(
             {name: staged_table(spark, data_dir, name, n_buckets) for name in schemas.LINE_TABLES},
             StoredTable(spark, f"{data_dir}/filing_sources", source, schemas.FILING_KEY, index=source.names),
-            StoredTable(spark, f"{data_dir}/staged_archives", StructType.fromDDL(_ARCHIVE), ["archive_id"]),
+            StoredTable(spark, f"{data_dir}/staged_archives", archive, ["archive_id"], index=archive.names),
             rejects_table(spark, f"{data_dir}/rejects"),
         )
 
     def pending(self, archives: DataFrame) -> DataFrame:
         """Those of ``archives`` that no run has finished, or that were unsound and have landed anew."""
-        done = self.archives.read().where("status IS NOT NULL").selectExpr("struct(*) AS done")
+        done = self.archives.read(near=archives).where("status IS NOT NULL").selectExpr("struct(*) AS done")
         same = f"archive_id = done.archive_id AND (done.status = '{SOUND}' OR landed_at = done.landed_at)"
         return archives.join(done, F.expr(same), "left_anti")
 
     def add(self, archives: DataFrame) -> None:
         """Stage pending archives. Every step can be repeated, and only the last gives them their status."""
-        with parsed(archives) as members:
+        with passing_scratch(archives.sparkSession), parsed(archives) as members:
             numbers = self._numbered(members.select("archive_id").distinct())
             in_quarters = F.col("src_quarter").isin(members.agg(F.collect_set("src_quarter")).first()[0])
             lines = {name: full_lines(members, member) for name, member in _MEMBER_OF_TABLE.items()}
@@ -107,14 +106,8 @@ class Staging:
 
     def _numbered(self, ids: DataFrame) -> DataFrame:
         """Give each archive a lasting ``archive_no``, from which its lines get their positions without a sort."""
-
-        def number_new(archives: StoredTable) -> None:
-            start = archives.read().selectExpr("coalesce(max(archive_no), 0) + 1").first()[0]
-            new = number_rows(archives.absent(ids), ["archive_id"], "archive_no", start)
-            archives.append(derive(new, status="NULL", landed_at="NULL"))
-
-        self.archives.update(number_new)
-        return self.archives.read().select("archive_id", "archive_no")
+        self.archives.insert_numbered(derive(ids, status="NULL", landed_at="NULL"), ["archive_id"], "archive_no")
+        return self.archives.read(near=ids, columns=["archive_id", "archive_no"])
 
     def _store(self, name: str, judged: DataFrame, numbers: DataFrame, in_quarters: Column) -> None:
         """Add the lines of the chosen archives to a table, of which only their own quarters are read."""
@@ -169,12 +162,13 @@ def stage_archives(
     staging = Staging.at(spark, data_dir, n_buckets)
     for table in staging.tables.values():
         make_folder(spark, table.location)
-    if isinstance(archives, str):
-        with materialized(staging.pending(list_archives(spark, archives))) as pending:
+    with passing_scratch(spark):
+        if isinstance(archives, str):
+            pending = materialize(staging.pending(list_archives(spark, archives)))
             for step in in_steps(pending, ["archive_order", "place"], step_size):
                 staging.add(openable(step, archives))
-    elif not (pending := staging.pending(with_archive_order(archives))).isEmpty():
-        staging.add(pending)
+        elif not (pending := staging.pending(with_archive_order(archives))).isEmpty():
+            staging.add(pending)
     return staging
 
 

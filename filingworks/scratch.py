@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,6 +17,7 @@ from filingworks.functions.expressions import named
 from filingworks.sources.folders import hadoop_path
 
 _RUN_FOLDER = f"filingworks-{uuid.uuid4().hex}"
+_CURRENT_FOLDER = ContextVar("scratch_folder", default=_RUN_FOLDER)
 
 
 @cache
@@ -36,7 +38,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_folder(spark)}/{_CURRENT_FOLDER.get()}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def _remove_own(spark: SparkSession, own_path: str) -> None:
@@ -50,6 +52,21 @@ def clear_scratch(spark: SparkSession) -> None:
         _remove_own(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what a ``with`` block writes under :func:`scratch_path` when it ends; other threads' tables stay.
+
+    A job that runs for months puts each batch or step into such a block, so that its scratch space stays level.
+    """
+    folder = f"{_CURRENT_FOLDER.get()}/step-{uuid.uuid4().hex[:12]}"
+    own_path, outer = f"{_shared_folder(spark)}/{folder}", _CURRENT_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _CURRENT_FOLDER.reset(outer)
+        _remove_own(spark, own_path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep its partitions, and the order within them, exactly as they are."""
     _shared_folder(rows.sparkSession)

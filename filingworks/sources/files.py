@@ -74,9 +74,13 @@ def _is_wanted(prefixes: Sequence[str], entry: tuple) -> bool:
     return any(place.startswith(prefix) or (is_subfolder and prefix.startswith(f"{place}/")) for prefix in prefixes)
 
 
-def _size_and_time(info: pyarrow.fs.FileInfo) -> tuple[int | None, int]:
+def _micros(nanoseconds: int | None) -> int:
     """Times are cut to the milliseconds that Hadoop has, so both ways of listing agree."""
-    return info.size, (info.mtime_ns or 0) // 10**6 * 1000
+    return (nanoseconds or 0) // 10**6 * 1000
+
+
+def _size_and_time(info: pyarrow.fs.FileInfo) -> tuple[int | None, int]:
+    return info.size, _micros(info.mtime_ns)
 
 
 def _pages(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -90,7 +94,9 @@ def _list_folders(address: str, prefixes: Sequence[str], batches: Iterator[pa.Re
     def entries(within: str) -> Iterator[tuple]:
         if isinstance(filesystem, pyarrow.fs.LocalFileSystem):
             with os.scandir(f"{root}/{within}") as names:
-                yield from ((within + entry.name, None, None, entry.is_dir()) for entry in names)
+                for entry in names:
+                    folder_time = _micros(entry.stat().st_mtime_ns) if entry.is_dir() else None
+                    yield within + entry.name, None, folder_time, entry.is_dir()
         else:
             for info in filesystem.get_file_info(pyarrow.fs.FileSelector(f"{root}/{within}", allow_not_found=True)):
                 yield within + info.base_name, *_size_and_time(info), not info.is_file
@@ -99,14 +105,15 @@ def _list_folders(address: str, prefixes: Sequence[str], batches: Iterator[pa.Re
     return _pages((entry for within in folders for entry in entries(within) if _is_wanted(prefixes, entry)), _ENTRY)
 
 
-def _describe(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look up the files that have no length yet, and drop those that are gone."""
+def _describe(address: str, are_folders: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look up the files or folders that have no length yet, and drop those that are gone."""
+    kind = pyarrow.fs.FileType.Directory if are_folders else pyarrow.fs.FileType.File
     filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
     for batch in batches:
         yield batch.filter(batch["length"].is_valid()).cast(_FILE)
         places = batch["place"].filter(batch["length"].is_null()).to_pylist()
-        infos = filesystem.get_file_info([f"{root}/{place}" for place in places])
-        yield from _pages(((place, *_size_and_time(info)) for place, info in zip(places, infos) if info.is_file), _FILE)
+        infos = zip(places, filesystem.get_file_info([f"{root}/{place}".rstrip("/") for place in places]))
+        yield from _pages(((place, *_size_and_time(info)) for place, info in infos if info.type == kind), _FILE)
 
 
 def _listed_through_hadoop(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> DataFrame:
@@ -133,23 +140,37 @@ def list_files(spark: SparkSession, folder: str, prefixes: Sequence[str] = ANY_P
         return spark.createDataFrame([], FILES).limit(0)
     if not is_reachable(spark, folder):
         return _listed_through_hadoop(spark, folder, prefixes)
+    return walk(spark.sql("SELECT '' AS within"), folder, prefixes)[0]
+
+
+def walk(
+    starts: DataFrame, folder: str, prefixes: Sequence[str], skipped: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``FILES`` below some subfolders, and the further subfolders met, with their ``modified_at`` before listing.
+
+    A subfolder is named by ``within``: its place and a slash, or nothing for the folder itself.
+    Those that are ``skipped`` are entered only if they are also among the ``starts``.
+    """
+    spark = starts.sparkSession
     address, n_tasks = arrow_address(spark, folder), spark.sparkContext.defaultParallelism
-    levels, folders, n_folders = [], spark.sql("SELECT '' AS within"), 1
+    levels, met, folders, n_folders = [], [], starts, 1
     while n_folders:
         shared_out = folders.repartition(min(n_folders, n_tasks)) if levels else folders
         entries = shared_out.mapInArrow(partial(_list_folders, address, prefixes), from_arrow_schema(_ENTRY))
         level, (n_folders,) = materialize_measured(entries, n_folders="count_if(is_folder)")
         levels.append(level.where("NOT is_folder").drop("is_folder"))
-        folders = level.where("is_folder").selectExpr("concat(place, '/') AS within")
-    return reduce(DataFrame.union, levels).repartition(n_tasks, "place").mapInArrow(partial(_describe, address), FILES)
+        folders = level.where("is_folder").selectExpr("concat(place, '/') AS within", "modified_at")
+        met.append(folders := folders if skipped is None else folders.join(skipped, "within", "left_anti"))
+    files = reduce(DataFrame.union, levels).repartition(n_tasks, "place")
+    return files.mapInArrow(partial(_describe, address, False), FILES), reduce(DataFrame.union, met)
 
 
-def as_they_are_now(files: DataFrame, folder: str) -> DataFrame:
+def as_they_are_now(files: DataFrame, folder: str, are_folders: bool = False) -> DataFrame:
     """``FILES`` that are still there, with their present length and time. Unchanged where Arrow has no access."""
     if not is_reachable(files.sparkSession, folder):
         return files
-    unknown = files.selectExpr("place", "bigint(NULL) AS length", "modified_at")
-    return unknown.mapInArrow(partial(_describe, arrow_address(files.sparkSession, folder)), FILES)
+    unknown = files.selectExpr("place", "bigint(NULL) AS length", "timestamp(NULL) AS modified_at")
+    return unknown.mapInArrow(partial(_describe, arrow_address(files.sparkSession, folder), are_folders), FILES)
 
 
 class _RangedFile(io.RawIOBase):

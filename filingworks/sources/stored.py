@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.operators.keyed import first_per_key, lookup
+from filingworks.operators.ordered import number_rows
 from filingworks.scratch import materialize, materialize_measured, materialized
 from filingworks.sources.buckets import scan_buckets, write_buckets
 from filingworks.sources.files import is_reachable
@@ -115,6 +116,12 @@ class StoredTable:
             rows = rows.where("_deleted IS NOT TRUE")
         return rows.selectExpr(*columns)
 
+    def highest(self, counter: str) -> int:
+        """The highest value of a column of serial numbers, or 0. A note of the column's name saves the scan."""
+        if (noted := self.manifest.notes.get(counter)) is not None:
+            return noted
+        return self.read().selectExpr(f"coalesce(max({counter}), 0)").first()[0] if self.exists() else 0
+
     def absent(self, rows: DataFrame, by: Sequence[str] = (), where: str | Column = "true") -> DataFrame:
         """Those of ``rows`` whose key is not stored.
 
@@ -128,6 +135,16 @@ class StoredTable:
         """Store rows whose keys are distinct and known to be absent. ``notes`` replace those of the manifest."""
         self.update(lambda table: table._add(self._conform(rows), INSERT, notes))
 
+    def insert_numbered(self, rows: DataFrame, order: Sequence[str], counter: str) -> None:
+        """Store the :meth:`absent` rows, numbered by ``order`` in the column ``counter``, on from the stored ones."""
+
+        def write(table: Self) -> None:
+            last = table.highest(counter)
+            numbered = number_rows(table.absent(rows), order, counter, last + 1)
+            table.append(numbered, {**table.manifest.notes, counter: last + numbered.count()})
+
+        self.update(write)
+
     def insert_absent(self, rows: DataFrame, by: Sequence[str] = (), where: str | Column = "true") -> None:
         """Store those of ``rows``, one per key, that are :meth:`absent`. Stored rows always win."""
         self.update(lambda table: table.append(table.absent(rows, by, where)))

@@ -13,12 +13,13 @@ from filingworks.operators.steps import StepSize
 from filingworks.plans.archive_register import RegisteredReport
 from filingworks.plans.listings import announcements
 from filingworks.schemas import PAGES
-from filingworks.scratch import materialized, scratch_path
+from filingworks.scratch import materialize, passing_scratch, scratch_path
 from filingworks.sources.archives import archives_among, list_archives, write_archive_folder
 from filingworks.sources.files import ANY_PLACE, FILES, as_they_are_now
 from filingworks.sources.folders import make_folder
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
+from filingworks.sources.watch import FolderWatch
 from filingworks.streaming.replay import ReplayedFeed, deliveries, replay
 from filingworks.streaming.runner import StreamJob
 
@@ -33,13 +34,15 @@ class IngestJob(StreamJob):
 
     Spark's own file stream would list the folder on the driver, remember every path there, and pass
     over files that are empty or were fetched again. So the stream is fed with notices of arrival
-    instead. Each run gives notice of what the executors find under ``prefixes``. A downloader can
-    :meth:`announce` its files itself, and with no prefixes the folder is then never listed.
+    instead. Each run gives notice of what the executors find under ``prefixes``, and with a ``watch``
+    they list only the subfolders that have changed. A downloader can :meth:`announce` its files itself,
+    and with no prefixes the folder is then never listed.
     """
 
     report: RegisteredReport
     landing_folder: str
     prefixes: Sequence[str]
+    watch: FolderWatch | None
 
     def announce(self, files: DataFrame) -> None:
         """Give notice of files, by ``place``, ``length`` and ``modified_at``. A repeated notice does no harm."""
@@ -55,13 +58,22 @@ class IngestJob(StreamJob):
             self._catch_up(spark)
 
     def _catch_up(self, spark: SparkSession) -> None:
-        if self.prefixes:
-            listed = list_archives(spark, self.landing_folder, prefixes=self.prefixes)
-            with materialized(self.report.pending(listed).select(*FILES.names).hint("rebalance")) as landed:
-                if not landed.isEmpty():
-                    self.announce(landed)
+        with passing_scratch(spark):
+            if self.prefixes and self.watch:
+                with self.watch.look(self._unloaded, self.prefixes) as archives:
+                    self._announce_pending(archives)
+            elif self.prefixes:
+                self._announce_pending(list_archives(spark, self.landing_folder, prefixes=self.prefixes))
         super().run()
 
+    def _unloaded(self, files: DataFrame) -> DataFrame:
+        return self.report.unloaded(archives_among(files, self.landing_folder)).select(*FILES.names)
+
+    def _announce_pending(self, archives: DataFrame) -> None:
+        landed = materialize(self.report.pending(archives).select(*FILES.names).hint("rebalance"))
+        if not landed.isEmpty():
+            self.announce(landed)
+
 
 def ingest_job(
     spark: SparkSession,
@@ -69,6 +81,7 @@ def ingest_job(
     table_location: str,
     step_size: StepSize = StepSize(),
     prefixes: Sequence[str] = ANY_PLACE,
+    skip_unchanged: bool = False,
 ) -> IngestJob:
     """Load each archive that lands in a folder into the report table, once. The first arrival of a filing wins.
 
@@ -76,6 +89,9 @@ def ingest_job(
     Stored filings are looked up in the table's key index rather than kept as stream state, because
     they never expire. Unsound archives and unusable lines go to the rejects table beside it, and an
     archive's rejection is withdrawn once a replacement under the same path has loaded.
+
+    ``skip_unchanged`` gives the same table without listing old subfolders again. It relies on their
+    modification times; :mod:`filingworks.sources.watch` says which stores keep those.
     """
     report = RegisteredReport.at(spark, table_location)
     notices = spark.readStream.schema(FILES).parquet(make_folder(spark, _arrivals_folder(table_location)))
@@ -84,7 +100,10 @@ def ingest_job(
     def load(archives: DataFrame) -> None:
         report.load(first_per_key(archives, ["place"], ["modified_at DESC"]), landing_folder, step_size)
 
-    return IngestJob(stream, report.table, load, report=report, landing_folder=landing_folder, prefixes=prefixes)
+    watch = FolderWatch.of(spark, landing_folder, f"{table_location}/_watched") if skip_unchanged else None
+    return IngestJob(
+        stream, report.table, load, report=report, landing_folder=landing_folder, prefixes=prefixes, watch=watch
+    )
 
 
 def listing_watch_job(pages: DataFrame, table_location: str) -> StreamJob:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from filingworks.scratch import passing_scratch
 from filingworks.sources.folders import ANY_FILE_AGE
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
@@ -69,7 +70,7 @@ class StreamJob:
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.location}/_checkpoint")
-            .foreachBatch(lambda batch, _: self.apply_batch(batch))
+            .foreachBatch(self._process)
         )
         with _STARTING, _briefly(spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -82,6 +83,10 @@ class StreamJob:
         with _briefly(spark, {} if is_chosen else {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
             self.start(every).awaitTermination()
 
+    def _process(self, batch: DataFrame, _: int) -> None:
+        with passing_scratch(self.table.spark):
+            self.apply_batch(batch)
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with a declared schema."""
