@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
-from filingworks.operators.keyed import first_per_key, salted_lookup, salts_in_use
+from filingworks.operators.keyed import first_per_key, lookup, salted_lookup, salts_in_use
 from filingworks.operators.ordered import OrderedGroups
 from filingworks.plans.cleaning import valued_trades
 from filingworks.sources.tables import RawTables
 
-_POSITIONS_PER_PIECE = 1 << 20
+_AMOUNT = ["transdollars", "src_quarter"]
+_POSITIONS_PER_PIECE = 1 << 16
 
 
 def with_first_seen(trades: DataFrame, batch: str = "src_quarter", position: str = "src_pos") -> DataFrame:
@@ -23,24 +24,38 @@ def with_first_seen(trades: DataFrame, batch: str = "src_quarter", position: str
     return salted_lookup(trades, firsts, amount, position)
 
 
+def _position_pieces(trades: DataFrame, span: int) -> DataFrame:
+    """Per amount and range of so many positions, its ``positions`` there in order, and the ``piece_start``."""
+    spelled = "array_join(CAST(sort_array(collect_list(src_pos)) AS ARRAY<STRING>), ',')"
+    in_ranges = trades.groupBy(*_AMOUNT, *named(range_no=f"src_pos DIV {span:d} - int(src_pos < 0)"))
+    return in_ranges.agg(*named(piece_start="min(src_pos)", positions=spelled)).drop("range_no")
+
+
+def _with_group_totals(trades: DataFrame, listed: DataFrame) -> DataFrame:
+    totals = {"first_pos": "min(src_pos)", "n_trades": "count(*)", "n_filings": "count(DISTINCT accession_number)"}
+    groups = OrderedGroups.of(trades.groupBy(*_AMOUNT).agg(*named(**totals)), ["src_quarter"], ["first_pos"])
+    numbered = lookup(listed.hint("merge"), groups.running_sum(group_no="1").rows, _AMOUNT)
+    return numbered.select("src_quarter", "group_no", "transdollars", *totals, *listed.drop(*_AMOUNT).columns)
+
+
 def amount_groups(trades: DataFrame) -> DataFrame:
     """One row per quarter and exact amount, numbered by first appearance, with its trades' positions.
 
-    Positions are sorted and spelled out in pieces of bounded size, so that for a very common
-    amount a single task only joins the finished pieces.
+    Positions are sorted and spelled out in pieces of bounded size, so that for a very common amount a
+    single task only joins the finished pieces. That text must still fit its memory; see :func:`amount_pieces`.
     """
-    amount = ["transdollars", "src_quarter"]
-    listed = (
-        derive(trades, piece=f"src_pos DIV {_POSITIONS_PER_PIECE}")
-        .groupBy(*amount, "piece")
-        .agg(*named(text="array_join(CAST(sort_array(collect_list(src_pos)) AS ARRAY<STRING>), ',')"))
-        .groupBy(*amount)
-        .agg(*named(positions="array_join(sort_array(collect_list(struct(piece, text))).text, ',')"))
-    )
-    totals = {"first_pos": "min(src_pos)", "n_trades": "count(*)", "n_filings": "count(DISTINCT accession_number)"}
-    groups = OrderedGroups.of(trades.groupBy(*amount).agg(*named(**totals)), ["src_quarter"], ["first_pos"])
-    numbered = groups.running_sum(group_no="1").rows.join(listed.hint("merge"), amount)
-    return numbered.select("src_quarter", "group_no", "transdollars", *totals, "positions")
+    joined = named(positions="array_join(sort_array(collect_list(struct(piece_start, positions))).positions, ',')")
+    return _with_group_totals(trades, _position_pieces(trades, _POSITIONS_PER_PIECE).groupBy(*_AMOUNT).agg(*joined))
+
+
+def amount_pieces(trades: DataFrame, positions_per_row: int = _POSITIONS_PER_PIECE) -> DataFrame:
+    """:func:`amount_groups` for groups of any size: each is cut into rows of at most so many positions.
+
+    Joining a group's rows by commas in the order of ``piece_start`` gives all its positions. No task holds a group.
+    """
+    if positions_per_row < 1:
+        raise ValueError("a row must have room for at least one position")
+    return _with_group_totals(trades, _position_pieces(trades, positions_per_row))
 
 
 def compare_keep_rules(trades: DataFrame) -> DataFrame:
@@ -65,9 +80,13 @@ def compare_keep_rules(trades: DataFrame) -> DataFrame:
 
 
 @job
-def group_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each quarter's trades by exact dollar amount, in the order in which amounts first appear."""
-    return amount_groups(valued_trades(RawTables(spark, data_dir).transactions))
+def group_by_amount(spark: SparkSession, data_dir: str, positions_per_row: int = 0) -> DataFrame:
+    """Group each quarter's trades by exact dollar amount, in the order in which amounts first appear.
+
+    With ``positions_per_row``, a group takes as many rows as it needs instead of one.
+    """
+    trades = valued_trades(RawTables(spark, data_dir).transactions)
+    return amount_pieces(trades, positions_per_row) if positions_per_row else amount_groups(trades)
 
 
 @job
