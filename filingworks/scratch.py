@@ -78,12 +78,12 @@ def _write_and_scan(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
     Unlike a checkpoint, the scan prunes columns and tells the planner its true size.
     """
-    return _write_and_scan(rows, scratch_path(rows.sparkSession, "rows"))
+    return _write_and_scan(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from filingworks.functions.expressions import derive, empty_for_null, named
 from filingworks.operators.keyed import first_per_key, lookup
 from filingworks.operators.ordered import number_rows
-from filingworks.scratch import materialize, materialize_measured, materialized
+from filingworks.scratch import materialize, materialize_measured, materialized, passing_scratch
 from filingworks.sources.buckets import scan_buckets, write_buckets
 from filingworks.sources.files import is_reachable
 from filingworks.sources.folders import literal_pattern, partition_sizes, partition_values, subfolders
@@ -147,7 +147,10 @@ class StoredTable:
 
     def insert_absent(self, rows: DataFrame, by: Sequence[str] = (), where: str | Column = "true") -> None:
         """Store those of ``rows``, one per key, that are :meth:`absent`. Stored rows always win."""
-        self.update(lambda table: table.append(table.absent(rows, by, where)))
+        with passing_scratch(self.spark):
+            # A large table is asked for the keys beforehand, which would compute the rows a second time.
+            offers = materialize(self._conform(rows)) if self.manifest.size > _MIN_BYTES_TO_INDEX else rows
+            self.update(lambda table: table.append(table.absent(offers, by, where)))
 
     def upsert(self, rows: DataFrame, delete_where: str = "false", notes: Mapping[str, object] | None = None) -> None:
         """Store ``rows``, one per key, over any stored ones; rows that meet ``delete_where`` remove their key."""

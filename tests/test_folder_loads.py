@@ -129,10 +129,10 @@ def test_staging_adds_quarters_and_better_archives_and_survives_a_stop(spark, tm
     land(folder, "5@2025q2@0@x.zip", b"", 0)
     append = StoredTable.append
 
-    def stop_before_owners(table, rows):
+    def stop_before_owners(table, *load):
         if "reporting_owners" in table.location:
             raise RuntimeError("power cut")
-        append(table, rows)
+        append(table, *load)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
         patch.setattr(StoredTable, "append", stop_before_owners)

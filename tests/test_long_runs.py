@@ -2,12 +2,13 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
-from filingworks.operators.overlap import side_by_side
+from filingworks.operators.overlap import in_turns, side_by_side
 from filingworks.plans.archive_loads import run_backfill
 from filingworks.plans.staging import stage_archives
 from filingworks.scratch import materialize, passing_scratch, scratch_path
@@ -43,6 +44,36 @@ def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
     assert len(scratch_tables(spark) - before) == 1 and (earlier.count(), of_another_job.count()) == (1, 2)
 
 
+def test_a_step_prepares_while_the_one_before_commits_and_none_commits_after_a_failure(spark):
+    prepared, committed = [Event() for _ in range(9)], []
+
+    def work(step, wait_for_turn):
+        prepared[step].set()
+        wait_for_turn()
+        assert prepared[step + 1].wait(30) and not prepared[step + 2].is_set()
+        if step == 3:
+            raise RuntimeError("power cut")
+        committed.append(step)
+
+    with pytest.raises(RuntimeError, match="power cut"):
+        in_turns(spark, range(9), work)
+    assert committed == [0, 1, 2] and sum(event.is_set() for event in prepared) == 5
+
+
+def test_a_load_into_a_large_table_is_computed_once(spark, tmp_path, large_tables):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table = StoredTable(spark, str(tmp_path), spark.range(0).schema, ["id"], index=())
+    table.append(spark.range(10))
+    table.insert_absent(spark.range(5, 15).mapInArrow(counted, "id long"))
+    assert (computed.value, table.read().count()) == (10, 15)
+
+
 def test_serial_numbers_go_on_from_a_note_or_else_from_the_rows(spark, tmp_path, monkeypatch):
     def rows(keys):
         return spark.createDataFrame([(key,) for key in keys], "key string")
