@@ -1,5 +1,7 @@
 """Reports that apply one operator, with its production settings, to a whole table of a corpus."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.functions.expressions import named
@@ -16,8 +18,16 @@ from filingworks.llm.samples import is_held_out
 from filingworks.llm.secret_scan import PATTERNS, RANDOM_KIND, SecretScanner
 from filingworks.llm.text_statistics import COUNTS
 from filingworks.llm.toxicity import ChainTrainer
+from filingworks.llm.url_filter import judge_urls, rule_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+# The default URL policy: a verdict, the host that it applies to, and the start of the path.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -83,6 +93,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.apply(corpus.documents).select("doc_id", "toxic", *scores, is_held_out().alias("held_out"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES) -> DataFrame:
+    """Per page, the rule that decides its URL and the verdict; a URL that no rule fits is allowed."""
+    pages = Corpus(spark, data_dir).pages.select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, rules)).drop("url")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text counts, whether the quality rules keep it, and the first learned rule against it."""
     corpus = Corpus(spark, data_dir)

@@ -3,15 +3,11 @@ import re
 
 import pytest
 
-from filingworks.llm.corpus import Corpus
+from filingworks.llm.queries import URL_RULES, url_verdicts
 from filingworks.llm.url_filter import judge_urls, rule_table
-from tests.compare import final_plan, records, table_records
+from tests.compare import assert_matches_spec, final_plan, records, table_records
 from tests.llm.texts import by_id, documents
 
-URL_RULES = [
-    ("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")
-]
-
 
 def brute_force(url, rules):
     host, path = found.groups() if (found := re.search("://([^/?#]*)([^?#]*)", url or "")) else ("", "")
@@ -90,8 +86,9 @@ def test_empty_tables(spark):
     assert records(judge_urls(documents(spark, []), rule_table(spark, URL_RULES), "text")) == []
 
 
-def test_sample_pages_match_brute_force_without_python(spark, sample_dir):
-    report = judge_urls(Corpus(spark, sample_dir).pages.drop("html"), rule_table(spark, URL_RULES)).drop("url")
+def test_sample_pages_match_brute_force_and_their_sql_without_python(spark, sample_dir):
+    report = url_verdicts(spark, sample_dir)
     expected = [(page["page_id"], *brute_force(page["url"], URL_RULES)) for page in table_records(sample_dir, "pages")]
     assert [tuple(row.values()) for row in by_id(report, "page_id")] == expected
     assert not re.search("Python|Arrow|ExistingRDD|NestedLoop", final_plan(report))
+    assert_matches_spec(report, sample_dir, "url_verdicts")
