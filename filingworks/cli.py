@@ -68,7 +68,7 @@ _OPTIONS = {
     "step-gib": {"type": int, "default": StepSize.n_bytes >> 30, "help": "commit after about so many GiB of archives"},
     "step-quarters": {"type": int, "default": 1, "help": "commit after at most so many quarters (default 1)"},
     "buckets": {"type": int, "help": "buckets of submissions and owners, fixed by the first run; 0 for none"},
-    "compact": {"action": "store_true", "help": "then rewrite the table as one load and list the folders to delete"},
+    "compact": {"action": "store_true", "help": "then merge each partition's loads and list the folders to delete"},
     "set": {"action": "append", "metavar": "NAME=VALUE", "help": "a parameter of the job; lists are written as JSON"},
 }
 
@@ -108,7 +108,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _legacy_report(spark: SparkSession, args: Namespace) -> None:
     """Load strictly and report with the legacy choice of trades, row order and date text."""
-    archive_loads.run_legacy_report(spark, args.archives, args.csv, args.table, args.quarter)
+    archive_loads.run_legacy_report(
+        spark, args.archives, args.csv, args.table, args.quarter, args.step_quarters, _step_size(args)
+    )
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -200,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("report", _report, "archives csv", "quarter first-day last-day table rejects pages title-prefix")
-    add("legacy-report", _legacy_report, "archives csv table", "quarter")
+    add("legacy-report", _legacy_report, "archives csv table", "quarter step-quarters step-files step-gib")
     add("backfill", _backfill, "archives table", "step-quarters step-files step-gib compact")
     add("ingest", _ingest, "archives table", "every prefix skip-unchanged step-files step-gib compact")
     add("stage", _stage, "archives data", "buckets step-files step-gib")

@@ -13,7 +13,14 @@ import pytest
 
 from filingworks.cli import run_command
 from filingworks.operators.steps import StepSize, in_steps
-from filingworks.plans.archive_loads import backfill_progress, report_table, run_backfill, run_quarter_report
+from filingworks.plans.archive_loads import (
+    backfill_progress,
+    legacy_report_table,
+    report_table,
+    run_backfill,
+    run_legacy_report,
+    run_quarter_report,
+)
 from filingworks.plans.archive_register import RegisteredReport, load_new_archives
 from filingworks.sources import files, unzip
 from filingworks.sources.files import FILES, StoreFailure, is_reachable, list_files
@@ -165,6 +172,24 @@ def test_a_backfill_from_a_table_in_any_steps_gives_the_same_rows(spark, tmp_pat
     assert shares(table.read()) == BACKFILLED and table.manifest.version == 2
 
 
+def numbered_filings(report):
+    return sorted(report.select("report_pos", "accession_number", "trans_shares").collect())
+
+
+@pytest.mark.parametrize("stopped_at", [legacy_report_table, backfill_progress])
+def test_a_stopped_strict_load_numbers_on_and_does_not_unzip_finished_quarters_again(spark, tmp_path, stopped_at):
+    for number, quarter in enumerate(QUARTERS):
+        land(tmp_path / "zips", f"{quarter}_form345.zip", quarter_archive(quarter), -number)
+    places = f"{tmp_path}/zips", f"{tmp_path}/csv", f"{tmp_path}/table"
+    with stopped_before_commit(stopped_at(spark, places[-1]), after=1):
+        run_legacy_report(spark, *places)
+
+    spoil(tmp_path / "zips" / "2024q3_form345.zip")
+    run = run_legacy_report(spark, *places, quarters_per_step=2)
+    assert numbered_filings(run.report) == [(place, *row) for place, row in enumerate(BACKFILLED, start=1)]
+    assert run.rejects.isEmpty()
+
+
 class SparseFile(io.FileIO):
     """Leaves holes, which take no room on disk, for long runs of zeros."""
 
