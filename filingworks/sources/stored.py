@@ -183,17 +183,33 @@ class StoredTable:
         self.update(lambda table: table._commit(self._conform(rows), SNAPSHOT, kept=[]))
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one load, and return the :meth:`unused_folders`."""
-        self.update(lambda table: table.replace(table.read()))
+        """Bring each partition into one load, and return the :meth:`unused_folders`.
+
+        A partition that already lies in one is neither read nor rewritten, so old quarters cost nothing.
+        """
+
+        def merge(table: Self) -> None:
+            merged, kept = table.manifest.scattered()
+            if merged:
+                table._merge(INSERT if any(load.sizes for load in kept) else SNAPSHOT, merged, kept)
+
+        self.update(merge)
         return self.unused_folders()
 
     def unused_folders(self) -> list[str]:
-        """The loads that were merged, replaced or abandoned. They may go once no earlier reader is running."""
+        """The loads, or their single partitions, that were merged, replaced or abandoned.
+
+        They may go once no earlier reader is running.
+        """
         manifest = self.manifest
         current = {load.name for load in manifest.loads}
         being_written = load_number(manifest.new_load_name(INSERT))
         names = (name for name in subfolders(self.spark, self.location, "load=*") if name not in current)
-        return [f"{self.location}/{name}" for name in names if load_number(name) < being_written]
+        unused = [name for name in names if load_number(name) < being_written]
+        for load in (load for load in manifest.loads if not load.is_whole):
+            written = partition_sizes(self.spark, f"{self.location}/{load.name}", len(self.partition_by))
+            unused += (f"{load.name}/{partition}" for partition in written if partition not in load.sizes)
+        return [f"{self.location}/{name}" for name in sorted(unused)]
 
     @property
     def _indexed_schema(self) -> StructType:
@@ -254,10 +270,13 @@ class StoredTable:
         # Whoever overtakes a merge will find the same loads waiting.
         with suppress(Overtaken):
             while merge := table.manifest.next_merge():
-                kind, merged, kept = merge
-                rows = table._newest(merged, table._scan).drop("load")
-                rows = rows if kind == UPSERT else rows.where("_deleted IS NOT TRUE").drop("_deleted")
-                table = table._commit(rows.hint("rebalance", *self.partition_by), kind, kept)
+                table = table._merge(*merge)
+
+    def _merge(self, kind: str, merged: Sequence[Load], kept: Sequence[Load]) -> Self:
+        """Commit one load in place of those ``merged``. Only an upsert keeps their deletions."""
+        rows = self._newest(merged, self._scan).drop("load")
+        rows = rows if kind == UPSERT else rows.where("_deleted IS NOT TRUE").drop("_deleted")
+        return self._commit(rows.hint("rebalance", *self.partition_by), kind, kept)
 
     def _commit(
         self, rows: DataFrame, kind: str, kept: Sequence[Load], notes: Mapping[str, object] | None = None

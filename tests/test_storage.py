@@ -78,6 +78,24 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(table, rows):
     assert all("snapshot" in file for file in table.read().inputFiles())
 
 
+def test_compaction_leaves_whole_partitions_alone_and_names_the_folders_of_the_others(spark, table):
+    table.insert_absent(spark.createDataFrame([("a", 1, "old"), ("b", 1, "a/b %"), ("c", 1, "")], SCHEMA))
+    old_files = {file for file in table.read().inputFiles() if "part=old" in file}
+    table.upsert(spark.createDataFrame([("b", 2, "a/b %"), ("c", 0, ""), ("d", 2, "new")], SCHEMA), "value = 0")
+    unused = table.compact()
+    assert sorted(Path(folder).name[:5] for folder in unused) == ["load=", "part=", "part="]
+    for folder in unused:
+        shutil.rmtree(folder)
+
+    assert old_files and old_files < set(table.read().inputFiles())
+    keys = spark.createDataFrame([(key,) for key in "abcd"], "key string")
+    looked_up = table.read(near=keys, columns=["key", "value"]).collect()
+    assert content(table) == sorted(looked_up) == [("a", 1), ("b", 2), ("d", 2)]
+    assert "Exchange" not in final_plan(table.read())
+    version = table.manifest.version
+    assert table.compact() == [] and table.manifest.version == version
+
+
 @pytest.fixture
 def eager_merges(monkeypatch):
     monkeypatch.setattr("filingworks.sources.manifest._TIER_RATIO", 3)
