@@ -36,39 +36,51 @@ DOCUMENT = (
 )
 
 
-def _line_parts(transactions: DataFrame, part_lines: int) -> DataFrame:
-    """Each filing's lines in lists of ``part_lines``. Only longer filings are numbered, and those across tasks."""
-    sizes = transactions.groupBy(*FILING_KEY).agg(*named(n_parts=f"ceil(count(*) / {part_lines:d})"))
+def _in_parts(rows: DataFrame, schema: StructType, name: str, size: int) -> DataFrame:
+    """Each filing's rows in lists, called ``name``, of ``size``. Only longer filings are numbered, across tasks."""
+    sizes = rows.groupBy(*FILING_KEY).agg(*named(n_parts=f"ceil(count(*) / {size:d})"))
     long = materialize(sizes.where("n_parts > 1"))
-    lines = transactions.select(*_LINE.names)
+    lines = rows.select(*schema.names)
     numbered = OrderedGroups.of(lookup(lines, long, FILING_KEY), FILING_KEY, ["src_pos"]).running_sum(line_no="1").rows
     parts = derive(lookup(lines, long, FILING_KEY, "left_anti"), part_no="1L", n_parts="1L").unionByName(
-        derive(numbered, part_no=f"1 + (line_no - 1) DIV {part_lines:d}").drop("line_no")
+        derive(numbered, part_no=f"1 + (line_no - 1) DIV {size:d}").drop("line_no")
     )
     return parts.groupBy(*FILING_KEY, "part_no", "n_parts").agg(
-        *named(lines=f"sort_array(collect_list({_packed(_LINE)}))")
+        *named(**{name: f"sort_array(collect_list({_packed(schema)}))"})
     )
 
 
-def build_documents(lines: FilingLines, part_lines: int = 1000) -> DataFrame:
+def _paired(line_parts: DataFrame, owner_parts: DataFrame) -> DataFrame:
+    """The lists of lines and of owners side by side, in as many parts as the longer of the two has."""
+    both = materialize(line_parts.drop("n_parts").join(owner_parts.drop("n_parts"), [*FILING_KEY, "part_no"], "full"))
+    return lookup(both, both.groupBy(*FILING_KEY).agg(*named(n_parts="max(part_no)")), FILING_KEY)
+
+
+def build_documents(lines: FilingLines, part_lines: int = 1000, part_owners: int = 0) -> DataFrame:
     """Rows of ``DOCUMENT`` for every filing of any of the three tables, one per ``part_lines`` transaction lines.
 
     Each part has the filing's last submission line, and the last line of each owner, all blank
     owner numbers being one owner. Text stays as it was published.
+
+    With ``part_owners``, the owners are dealt over the parts as the lines are, so many to each, instead
+    of being repeated in all. No document and no task then grows with the size of a filing.
     """
-    submissions = first_per_key(lines.submissions, FILING_KEY, ["src_pos DESC"]).selectExpr(
+    if part_lines < 1 or part_owners < 0:
+        raise ValueError("a part must have room for at least one line and one owner")
+    heads = first_per_key(lines.submissions, FILING_KEY, ["src_pos DESC"]).selectExpr(
         *FILING_KEY, f"{_packed(schemas.SUBMISSIONS)} AS submission"
     )
-    owners = (
-        first_per_key(lines.owners, [*FILING_KEY, "coalesce(rptownercik, '')"], ["src_pos DESC"])
-        .groupBy(*FILING_KEY)
-        .agg(*named(owners=f"sort_array(collect_list({_packed(schemas.OWNERS)}))"))
-    )
-    heads = materialize(submissions.join(owners, list(FILING_KEY), "full"))
-    with_lines = lookup(_line_parts(lines.transactions, part_lines), heads, FILING_KEY, "left")
-    without_lines = heads.join(lines.transactions.select(*FILING_KEY).distinct(), list(FILING_KEY), "left_anti")
+    owners = first_per_key(lines.owners, [*FILING_KEY, "coalesce(rptownercik, '')"], ["src_pos DESC"])
+    parts, in_parts = _in_parts(lines.transactions, _LINE, "lines", part_lines), lines.transactions
+    if part_owners:
+        parts = in_parts = _paired(parts, _in_parts(materialize(owners), schemas.OWNERS, "owners", part_owners))
+    else:
+        listed = named(owners=f"sort_array(collect_list({_packed(schemas.OWNERS)}))")
+        heads = heads.join(owners.groupBy(*FILING_KEY).agg(*listed), list(FILING_KEY), "full")
+    heads = materialize(heads)
+    without_parts = heads.join(in_parts.select(*FILING_KEY).distinct(), list(FILING_KEY), "left_anti")
     return derive(
-        with_lines.unionByName(without_lines, allowMissingColumns=True),
+        lookup(parts, heads, FILING_KEY, "left").unionByName(without_parts, allowMissingColumns=True),
         part_no="coalesce(part_no, 1)",
         n_parts="coalesce(n_parts, 1)",
         owners="coalesce(owners, array())",
@@ -83,11 +95,11 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
 
 @job
 def filing_documents(
-    spark: SparkSession, data_dir: str, part_lines: int = 1000, json_location: str | None = None
+    spark: SparkSession, data_dir: str, part_lines: int = 1000, json_location: str | None = None, part_owners: int = 0
 ) -> DataFrame:
     """Export every filing whole as nested JSON documents, and sum up each one as it reads back."""
     location = json_location or scratch_path(spark, "documents")
-    build_documents(RawTables(spark, data_dir).lines, part_lines).write.json(location)
+    build_documents(RawTables(spark, data_dir).lines, part_lines, part_owners).write.json(location)
     amounts = f"transform(lines, line -> {as_number('line.trans_shares')} * {as_number('line.trans_pricepershare')})"
     return read_documents(spark, location).selectExpr(
         *FILING_KEY,

@@ -16,6 +16,7 @@ from filingworks.operators.keyed import (
     bucketed_lookup,
     first_per_key,
     join_in_buckets,
+    lookup,
     salted_lookup,
     salts_in_use,
     with_key_hash,
@@ -24,6 +25,10 @@ from filingworks.plans.cleaning import valued_trades
 from filingworks.schemas import FILING_KEY, ISSUER_FIELDS, OWNER_FIELDS, SUBMISSION_FIELDS
 from filingworks.sources.tables import FilingLines, RawTables
 
+_HASHED_KEY = (KEY_HASH, *FILING_KEY)
+_OWNER_TOTALS = {"last": "max_by(last, last.src_pos)", "n_owners": "count_if(cik <> '')"}
+_OWNER_CIKS = "array_join(sort_array(collect_list(struct(first_pos, cik)) FILTER (WHERE cik <> '')).cik, ',')"
+
 
 def last_submissions(submissions: DataFrame) -> DataFrame:
     """The last submission line of each quarter and filing, typed."""
@@ -120,20 +125,33 @@ def resolve_submissions(submissions: DataFrame) -> DataFrame:
     return with_typed_fields(resolved.select(*FILING_KEY, "last.*", "n_lines", "n_versions"))
 
 
-def resolve_owners(owners: DataFrame) -> DataFrame:
-    """Each filing's last owner line, with all its distinct owner numbers in the order first listed."""
-    key = [KEY_HASH, *FILING_KEY]
-    hashed = with_key_hash(owners, FILING_KEY)
-    per_owner = hashed.groupBy(*key, "rptownercik").agg(
+def _distinct_owners(owners: DataFrame) -> DataFrame:
+    """Per filing and owner number, ``cik``, its ``first_pos`` and ``last`` line. All blank numbers are one."""
+    per_owner = with_key_hash(owners, FILING_KEY).groupBy(*_HASHED_KEY, *named(cik="coalesce(rptownercik, '')"))
+    return per_owner.agg(
         *named(first_pos="min(src_pos)", last=f"max_by(struct(src_pos, {', '.join(OWNER_FIELDS)}), src_pos)")
     )
-    listed = "collect_list(struct(first_pos, rptownercik)) FILTER (WHERE rptownercik <> '')"
-    resolved = per_owner.groupBy(*key).agg(
-        *named(last="max_by(last, last.src_pos)", ciks=f"sort_array({listed}).rptownercik")
-    )
-    return resolved.selectExpr(
-        *FILING_KEY, "last.*", "bigint(size(ciks)) AS n_owners", "array_join(ciks, ',') AS owner_ciks"
-    )
+
+
+def resolve_owners(owners: DataFrame) -> DataFrame:
+    """Each filing's last owner line, with all its distinct owner numbers in the order first listed."""
+    resolved = _distinct_owners(owners).groupBy(*_HASHED_KEY).agg(*named(**_OWNER_TOTALS, owner_ciks=_OWNER_CIKS))
+    return resolved.select(*FILING_KEY, "last.*", "n_owners", "owner_ciks")
+
+
+def owner_pieces(owners: DataFrame, owners_per_row: int) -> DataFrame:
+    """:func:`resolve_owners` for filings of any size: each is cut into rows of at most so many owner numbers.
+
+    Joining a filing's rows by commas in the order of ``piece_start`` gives all its numbers. No task holds a filing.
+    """
+    if owners_per_row < 1:
+        raise ValueError("a row must have room for at least one owner")
+    distinct = _distinct_owners(owners)
+    in_ranges = distinct.groupBy(*FILING_KEY, *named(range_no=f"first_pos DIV {owners_per_row:d} - int(first_pos < 0)"))
+    pieces = in_ranges.agg(*named(piece_start="min(first_pos)", owner_ciks=_OWNER_CIKS))
+    resolved = lookup(pieces.hint("merge"), distinct.groupBy(*FILING_KEY).agg(*named(**_OWNER_TOTALS)), FILING_KEY)
+    filled = resolved.where("owner_ciks <> '' OR n_owners = 0")
+    return filled.select(*FILING_KEY, "last.*", "n_owners", "piece_start", "owner_ciks")
 
 
 @job
@@ -143,9 +161,13 @@ def last_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def last_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each filing's last-listed owner, and list the joint filers whom that choice hides."""
-    return resolve_owners(RawTables(spark, data_dir).owners)
+def last_owner(spark: SparkSession, data_dir: str, owners_per_row: int = 0) -> DataFrame:
+    """Pick each filing's last-listed owner, and list the joint filers whom that choice hides.
+
+    With ``owners_per_row``, a filing takes as many rows as it needs instead of one.
+    """
+    owners = RawTables(spark, data_dir).owners
+    return owner_pieces(owners, owners_per_row) if owners_per_row else resolve_owners(owners)
 
 
 @job
