@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ _BLOCKS = HEADINGS | frozenset(
 )
 # Elements whose content a reader never sees as prose.
 _UNREAD = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+# Of these, the ones that cannot hold another of their kind, and so end at the first end tag.
+_UNNESTED = _UNREAD - {"svg", "template"}
 # Elements whose end tag may be left out, with the open elements that their start closes and those that shield these.
 _CLOSED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -26,11 +29,17 @@ _CLOSED_BY = {
 # Tags, ARIA roles and words in class names by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_SUSPECT_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright foot
+_ADVERT_WORDS = frozenset("ad ads advert advertisement".split())
+_SUSPECT_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright foot
     footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
     replies reply share side sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that say how a thing is laid out and not what it is about, as in ``related-posts`` against ``related-work``.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box container content heading left links list main page panel posts right section
+    site slot stories title top wrapper""".split()
+)
 # As in browsers, elements that are nested deeper than some limit become siblings. Their text is kept.
 _MAX_DEPTH = 64
 
@@ -39,9 +48,12 @@ _MARKUP = re.compile(
       | <(/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >?""",
     re.DOTALL | re.VERBOSE,
 )
-_UNREAD_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in _UNREAD}
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile("hidden|style|class", re.IGNORECASE)
+# A class like ``has-sidebar`` or ``tag-social`` says what an element has or is filed under, not what it is.
+_MODIFIER = re.compile(r"(?:category|has|no|tag|with|without)[-_A-Z]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -67,20 +79,56 @@ class Text(NamedTuple):
     link_chars: int
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _naming_words(names: str) -> set[str]:
+    return {word.lower() for name in names.split() if not _MODIFIER.match(name) for word in _NAME_WORD.findall(name)}
+
+
 def _opening(tag: str, attribute_text: str) -> Open:
-    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    role = attributes.get("role", "").lower()
-    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-    if is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+    attributes = _attributes(attribute_text)
+    classes, own_id, role = attributes.get("class", ""), attributes.get("id", ""), attributes.get("role", "").lower()
+    # The id of a heading or a section often just spells its title, such as ``side-effects``, for links to it.
+    is_anchor = (tag in HEADINGS or tag == "section") and not _naming_words(own_id) <= _SUSPECT_WORDS | _LAYOUT_WORDS
+    if _is_hidden(attributes) or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         hint = FURNITURE
-    elif tag == "form" or any(word.lower() in _SUSPECT_WORDS for word in _NAME_WORD.findall(" ".join(names))):
+    elif tag == "form" or _naming_words(classes if is_anchor else f"{classes} {own_id}") & _SUSPECT_WORDS:
         hint = SUSPECT
     else:
         hint = CONTENT if {tag, role} & {"article", "main"} or attributes.get("itemprop") == "articleBody" else ""
+    names = (classes if tag in HEADINGS else f"{classes} {own_id}").split()
     return Open(tag, re.sub(r"[-_][0-9]+|[0-9]{3,}", "", names[0]) if names else "", hint)
 
 
+def _is_unread(tag: str, attribute_text: str) -> bool:
+    """Whether an element within a block is no prose by its kind, or is hidden, or is an advert."""
+    if tag in _UNREAD or not _TELLING_ATTRIBUTE.search(attribute_text):
+        return tag in _UNREAD
+    attributes = _attributes(attribute_text)
+    return _is_hidden(attributes) or bool(_naming_words(attributes.get("class", "")) & _ADVERT_WORDS)
+
+
+@lru_cache(256)
+def _tags_named(tag: str) -> re.Pattern:
+    return re.compile(rf"<(/{'' if tag in _UNNESTED else '?'}){re.escape(tag)}(?![^\s/>])([^>]*+)>?", re.IGNORECASE)
+
+
+def _end_of(tag: str, html: str, start: int) -> int | None:
+    """The place after the end tag of the element whose content begins at ``start``, if it has one."""
+    depth = 1
+    for match in _tags_named(tag).finditer(html, start):
+        depth += -1 if match[1] else not _SELF_CLOSING.search(match[2])
+        if not depth:
+            return match.end()
+    return None
+
+
 _BARE_OPENINGS = {tag: _opening(tag, "") for tag in _BLOCKS}
 _CLOSINGS = {tag: Close(tag) for tag in _BLOCKS}
 
@@ -108,19 +156,19 @@ def _tags_and_texts(html: str) -> Iterator[Open | Close | Text]:
                 pieces, link_chars, in_link = [], 0, in_link and not is_end
             if tag in _BLOCKS:
                 yield _CLOSINGS[tag] if is_end else _opening(tag, attributes) if attributes else _BARE_OPENINGS[tag]
-        elif tag == "a":
-            in_link = not is_end and "href" in attributes.lower()
         elif tag == "br":
             pieces.append(" ")
             after_break = True
-        elif tag in _UNREAD and not (is_end or tag in never_closed or attributes.endswith("/")):
-            if end := _UNREAD_ENDS[tag].search(html, place):
-                place = end.end()
+        elif not (is_end or tag in never_closed) and _is_unread(tag, attributes):
+            if end := place if _SELF_CLOSING.search(attributes) else _end_of(tag, html, place):
+                place = end
             elif tag in ("script", "style"):
                 place = len(html)
             else:
                 never_closed.add(tag)
-    yield from _block([*pieces, html[place:]], link_chars)
+        elif tag == "a":
+            in_link = not is_end and "href" in attributes.lower()
+    yield from _block([*pieces, html[place:]], link_chars + (len(html) - place) * in_link)
 
 
 def _depth_after(token: Open | Close, stack: list[str]) -> int:

@@ -52,7 +52,7 @@ def _descendants(part: Part) -> Iterator[Part]:
 
 
 def _is_furniture(part: Part) -> bool:
-    """A name like ``has-sidebar``, or a form, may be on what wraps the whole page, so these need a second look."""
+    """A name like ``sidebar-layout``, or a form, may be on what wraps the whole page, so these need a second look."""
     if part.hint != SUSPECT:
         return part.hint == FURNITURE
     inside = {inner.tag for inner in _descendants(part)}
@@ -75,10 +75,14 @@ def _is_comment(part: Part) -> bool:
     return is_short and bool(opening.parts or opening.chars) and opening.tag not in ("h1", "h2", "h3")
 
 
+def _is_fixed(part: Part) -> bool:
+    return len(part.witnesses) == MIN_WITNESSES
+
+
 def _prose(part: Part) -> float:
     """The characters of changing text outside links that a part held in all pages."""
     if part.tag == TEXT:
-        return 0 if len(part.witnesses) == MIN_WITNESSES else part.chars - part.link_chars
+        return 0 if _is_fixed(part) else part.chars - part.link_chars
     return 0 if _is_furniture(part) else sum(map(_prose, part.members)) * (_COMMENT_WEIGHT if _is_comment(part) else 1)
 
 
@@ -116,19 +120,34 @@ def _article_parts(region: Part) -> list[Part]:
     return [*_headlines(before[titled[-1]]), *lead, *inner]
 
 
-def _kept_blocks(article: list[Part]) -> Iterator[int]:
-    """The page's texts in the parts of its article, without furniture, menus, comments and what most pages repeat."""
+def _is_one_story(article: list[Part]) -> bool:
+    """Whether the pages are near copies of one article: its headings and most of its text never change."""
+    parts = [inner for part in article for inner in _descendants(part)]
+    changing_titles = [_prose(part) for part in parts if part.tag in HEADINGS]
+    fixed_chars = sum(part.chars for part in parts if _is_fixed(part))
+    return bool(changing_titles) and not any(changing_titles) and fixed_chars > sum(map(_prose, article))
+
+
+def _kept_blocks(article: list[Part]) -> set[int]:
+    """The page's texts in the parts of its article, without furniture, menus, comments and what most pages repeat.
+
+    A heading that all pages have, such as "Ingredients", stays if the text below it does.
+    """
     prose, n_pages = sum(map(_prose, article)), max(part.pages for part in article)
-    waiting = list(article)
+    kept, repeated, titles, waiting = set(), set(), set(), list(article)
     while waiting:
         part = waiting.pop()
-        if not (prose and len(part.witnesses) == MIN_WITNESSES and 2 * part.pages >= n_pages):
-            yield from part.blocks
+        (repeated if prose and _is_fixed(part) and 2 * part.pages >= n_pages else kept).update(part.blocks)
         for member in (member for member in part.members if member.blocks is not None):
+            if part.tag in HEADINGS:
+                titles.update(member.blocks)
             if _is_furniture(member):
                 waiting += _headlines(member) if member.tag == "header" or member.hint == SUSPECT else []
             elif not (_is_menu(member) or (_is_comment(member) and 2 * _prose(member) < prose)):
                 waiting.append(member)
+    if repeated and _is_one_story(article):
+        return kept | repeated
+    return kept | {title for title in repeated & titles if title + 1 in kept and title > min(kept)}
 
 
 def page_text(html: str, wrapper: Part | None = None) -> str:

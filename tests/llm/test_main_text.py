@@ -109,16 +109,38 @@ def test_the_wrapper_finds_articles_that_no_page_reveals_alone(layout):
         ("<article><table><tr><td>a<td>b</table><ul><li>c<li>c</ul><p><a href=/>d</a>", "a\n\nb\n\nc\n\nc\n\nd"),
         ("</div></p>plain <i>text", "plain text"),
         ("<p>a<script>never closed <p>b", "a"),
+        ("<p>a</p><script src=/x/>'</script-x>' + y</script><script src='x'/><p>b", "a\n\nb"),
+        ("<p>a</p><svg><svg/><svg></svg><text>label</text></svg><p>b", "a\n\nb"),
+        ("<p>a<span hidden>x</span> <i style='display:none'>x<i>y</i>z</i>b <img hidden>c <a class=ad>x</a>", "a b c"),
+        ("<p>a</p><ad-box class=advert><p>Buy</p></ad-box><pre><span class=comment># b</span></pre>", "a\n\n# b"),
+        ("<p>a <span hidden>never <span>closed</span>", "a never closed"),
+        ("<div class='page with-sidebar'><article class='tag-social category-ads'><h2>T</h2><p>a", "T\n\na"),
+        ("<article><h2 id=side-effects>T</h2><section id=related-work>a</section><section id=related-posts>x", "T\n\na"),
     ],
 )
 def test_single_pages(page, text):
     assert page_text(page) == text
 
 
+def test_near_copies_of_one_story_keep_it_but_a_long_notice_under_short_stories_goes():
+    body = prose("story", 200)
+    copies = [f"<article><h1>Story</h1><p>{body}<p>Read {n} times</article>" for n in range(5)]
+    assert page_text(copies[0], inferred(*copies)) == f"Story\n\n{body}\n\nRead 0 times"
+    briefs = [f"<article><h1>Brief {n}</h1><p>News of day {n}<p>{body}</article>" for n in range(5)]
+    assert page_text(briefs[0], inferred(*briefs)) == "Brief 0\n\nNews of day 0"
+
+
+def test_a_heading_that_all_pages_have_stays_only_within_the_text():
+    layout = "<article><h4>Recipes</h4><h1>Dish {0}</h1><h2>Method</h2><p>Stir {0}<h3>More</h3><ul><li><a href=/>{0}"
+    pages = [layout.format(number) for number in range(5)]
+    assert page_text(pages[0], inferred(*pages)) == "Dish 0\n\nMethod\n\nStir 0"
+
+
 def test_deep_long_and_hostile_markup_loses_no_text():
     assert page_text("<article>" + "<div>x" * 5000).count("x") == 5000
     assert page_text("<p>x<h2>y</h2>" * 20_000).count("\n\n") == 39_999
     assert page_text("<p>x&#" + "9" * 5000 + ";" + "<button>" * 50_000 + "<a b='" * 50_000) == "x\ufffd"
+    assert page_text("<b hidden>x" * 50_000 + "</b>") == "x" * 50_000
 
 
 @pytest.fixture(scope="module")
