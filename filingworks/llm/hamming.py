@@ -24,6 +24,7 @@ from filingworks.operators.keyed import lookup, spread
 PairFilter = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 _CELL = ["bucket", "low_tile", "high_tile"]
+_RUN = [*_CELL, "tile", "home"]
 _PAIRS_AT_ONCE = 1 << 16
 
 
@@ -121,20 +122,26 @@ def _cells(postings: DataFrame, members: DataFrame, tile_size: int) -> DataFrame
         "explode(sequence(0, n_mixed - 1 + IF(group <=> main_group, 0, n_main))) AS other_tile",
     )
     placed = derive(tiled, low_tile="least(tile, other_tile)", high_tile="greatest(tile, other_tile)")
-    return spread(lookup(placed.drop("other_tile"), members, ["id"]), _CELL).sortWithinPartitions(*_CELL, "tile", "id")
+    return spread(lookup(placed.drop("other_tile"), members, ["id"]), _CELL).sortWithinPartitions(*_RUN, "id")
 
 
-def _row_pairs(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, the rows to compare: each with the later ones of a single tile, or with those of the other tile."""
+def _rows_and_runs(cells: pa.RecordBatch, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, each row with each of the ``runs`` in the other tile of its cell, or in the only one."""
     bucket, low, high, tile = (cells[name].to_numpy() for name in (*_CELL, "tile"))
     offsets = run_offsets(bucket, low, high)
     cell, rows = owners_of(offsets), np.arange(len(cells))
-    firsts = np.where(low == high, rows + 1, (offsets[:-1] + sums(tile == low, offsets))[cell])
-    counts = np.where(tile == low, offsets[cell + 1] - firsts, 0)
+    middles = (offsets[:-1] + sums(tile == low, offsets))[cell]
+    firsts = runs.searchsorted(np.where(tile == high, offsets[cell], middles))
+    counts = runs.searchsorted(np.where(tile == high, middles, offsets[cell + 1])) - firsts
     for some in portions(counts, _PAIRS_AT_ONCE):
         yield np.repeat(rows[some], counts[some]), ranges(firsts[some], counts[some])
 
 
+def _differences(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
+    return signatures[left] ^ signatures[right]
+
+
 @dataclass(frozen=True)
 class Closeness:
     """Two rows are close if their signatures differ in at most ``max_distance`` symbols and they are ``admissible``."""
@@ -143,29 +150,40 @@ class Closeness:
     max_distance: int
     admissible: PairFilter | None = None
 
-    def among(self, rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The close ones of these pairs of row numbers, and their XORed signatures."""
-        if self.admissible:
-            wanted = self.admissible(rows, left, right)
-            left, right = left[wanted], right[wanted]
-        signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
-        differences = signatures[left] ^ signatures[right]
-        close = self.layout.distances(differences) <= self.max_distance
-        return left[close], right[close], differences[close]
+    def holds(self, rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each of these pairs of row numbers is close."""
+        close = self.admissible(rows, left, right) if self.admissible else np.ones(len(left), bool)
+        close[close] = self.layout.distances(_differences(rows, left[close], right[close])) <= self.max_distance
+        return close
+
+
+def _first_partners(closeness: Closeness, cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, each row with its first partner in each home. In a crowd, that is one of the first tried."""
+    groups, probes = cells["group"].to_numpy(), cells["bucket"].to_numpy() & closeness.layout.probe_mask
+    runs = run_offsets(*(cells[name].to_numpy() for name in _RUN))
+    is_alone = (np.diff(runs) == 1)[owners_of(runs)]
+    for rows, run in _rows_and_runs(cells, runs):
+        tried, stops = runs[run], runs[run + 1]
+        while len(rows):
+            found = groups[rows] != groups[tried]
+            found[found] = closeness.holds(cells, rows[found], tried[found])
+            left, right = rows[found], tried[found]
+            # A pair may share many buckets. Unless it stands for further pairs, only the first reports it.
+            known = is_alone[left] & is_alone[right]
+            first_probes = closeness.layout.first_probes(_differences(cells, left[known], right[known]))
+            known[known] = first_probes != probes[left[known]]
+            yield left[~known], right[~known]
+            going_on = ~found & (tried + 1 < stops)
+            rows, tried, stops = rows[going_on], tried[going_on] + 1, stops[going_on]
 
 
 def _compare(closeness: Closeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cells in whole_groups(batches, _CELL):
-        ids, groups, buckets = (cells[name].to_numpy() for name in ("id", "group", "bucket"))
+        ids = cells["id"].to_numpy()
         homes, home_numbers = np.unique(cells["home"].to_numpy(), return_inverse=True)
-        visits = []
-        for left, right in _row_pairs(cells):
-            apart = groups[left] != groups[right]
-            left, right, differences = closeness.among(cells, left[apart], right[apart])
-            # A pair may share many buckets, and only the first reports it.
-            first = closeness.layout.first_probes(differences) == buckets[left] & closeness.layout.probe_mask
-            own, other = np.r_[left[first], right[first]], np.r_[right[first], left[first]]
-            visits.append(np.unique(own * len(homes) + home_numbers[other]))
+        visits = [own * len(homes) + home_numbers[other] for own, other in _first_partners(closeness, cells)]
+        if not visits:
+            continue
         rows, visited = np.divmod(np.unique(np.concatenate(visits)), len(homes))
         order = np.lexsort((visited, home_numbers[rows]))
         home, partner_home = homes[home_numbers[rows[order]]], homes[visited[order]]
@@ -183,7 +201,8 @@ def hamming_join(postings: DataFrame, members: DataFrame, closeness: Closeness,
 
     A row lists the ``ids`` of a ``home`` that have a partner in the ``partner_home``. If every member
     is its own home, that is each pair once from either side. With larger homes, the pairs within a
-    crowd are never written out. No task holds more than about two tiles of a bucket.
+    crowd are neither written out nor all compared, and an id may be listed more than once. No task
+    holds more than about two tiles of a bucket.
     """
     cells = _cells(postings, members, tile_size)
     return cells.mapInArrow(partial(_compare, closeness), "home long, partner_home long, ids array<long>")

@@ -28,12 +28,14 @@ from filingworks.llm.batches import array_function, text_of, whole_groups, with_
 from filingworks.llm.hamming import Closeness, SignatureLayout, hamming_join, shared_buckets
 from filingworks.llm.joins import join_narrow, without_ids
 from filingworks.llm.minhash import SET_TYPE, SKETCH_TYPE, distance_limit, full_sets, sketches
-from filingworks.llm.ragged import elements_of, offsets_of, ranges, run_offsets, sums
+from filingworks.llm.ragged import elements_of, owners_of, run_offsets
 from filingworks.operators.keyed import first_per_key, lookup, spread
 from filingworks.operators.traversal import connected_components
 from filingworks.scratch import materialize
 
 _MEETING = ["low_home", "high_home"]
+# Below 2^24, so that sums of so many single-precision ones are exact.
+_FLAGS_AT_ONCE = 1 << 21
 
 
 def _similar(percent: int, overlap: np.ndarray, total_size: np.ndarray) -> np.ndarray:
@@ -45,21 +47,37 @@ def _could_be_similar(percent: int, members: pa.RecordBatch, left: np.ndarray, r
     return _similar(percent, np.minimum(shared[left], shared[right]), sizes[left] + sizes[right])
 
 
+def _overlaps(sets: pa.Array, left: slice, right: slice) -> np.ndarray:
+    """How many shingles each of the ``left`` sets has in common with each of the ``right`` ones.
+
+    That is a product of two matrices of flags, taken in bands of the shingles that several sets have.
+    """
+    shingles, offsets = elements_of(sets)
+    codes = pd.factorize(shingles)[0]
+    is_shared = np.bincount(codes) > 1
+    wanted = is_shared[codes]
+    rows = owners_of(offsets)[wanted]
+    bands, columns = np.divmod((np.cumsum(is_shared) - 1)[codes[wanted]], _FLAGS_AT_ONCE // len(sets) + 1)
+    by_band, overlaps = np.argsort(bands, kind="stable"), 0
+    for band in np.split(by_band, run_offsets(bands[by_band])[1:-1]):
+        flags = np.zeros((len(sets), columns[band].max(initial=0) + 1), np.float32)
+        flags[rows[band], columns[band]] = 1
+        overlaps += (flags[left] @ flags[right].T).astype(np.int64)
+    return overlaps
+
+
 def _spanning_links(percent: int, closeness: Closeness, meeting: pa.RecordBatch) -> Iterator[tuple[int, int]]:
     """Confirm the close pairs within one home, or between two sorted ones, unless they are connected already."""
-    ids, homes = meeting["id"].to_numpy(), meeting["home"].to_numpy()
-    groups, (shingles, offsets) = meeting["group"].to_numpy().copy(), elements_of(meeting["shingles"])
-    codes, distinct = pd.factorize(shingles)
-    sizes, marked, n_first = np.diff(offsets), np.zeros(len(distinct), bool), (homes == homes[0]).sum()
-    for row in range(n_first):
-        others = np.arange(row + 1 if n_first == len(ids) else n_first, len(ids))
-        others = others[groups[others] != groups[row]]
-        _, others, _ = closeness.among(meeting, np.full(len(others), row), others)
-        own = codes[offsets[row] : offsets[row + 1]]
-        marked[own] = True
-        overlaps = sums(marked[codes[ranges(offsets[others], sizes[others])]], offsets_of(sizes[others]))
-        marked[own] = False
-        linked = others[_similar(percent, overlaps, sizes[row] + sizes[others])]
+    ids, homes, sizes = (meeting[name].to_numpy() for name in ("id", "home", "n_shingles"))
+    groups, n_first = meeting["group"].to_numpy().copy(), (homes == homes[0]).sum()
+    hosts, guests = slice(n_first), slice(n_first % len(ids), None)
+    similar = _similar(percent, _overlaps(meeting["shingles"], hosts, guests), sizes[hosts, None] + sizes[guests])
+    left, right = np.nonzero(similar & (groups[hosts, None] != groups[guests]))
+    close = closeness.holds(meeting, left, right + guests.start)
+    left, right = left[close], right[close] + guests.start
+    for start, stop in pairwise(run_offsets(left)):
+        row, partners = left[start], right[start:stop]
+        linked = partners[groups[partners] != groups[row]]
         joined, one_of_each = np.unique(groups[linked], return_index=True)
         yield from ((ids[row], partner) for partner in ids[linked[one_of_each]])
         groups[np.isin(groups, joined)] = groups[row]

@@ -9,7 +9,7 @@ import pytest
 
 from filingworks.llm.hamming import Closeness, SignatureLayout, hamming_join, shared_buckets
 from filingworks.llm.minhash import miss_probability, sketches
-from filingworks.llm.near_duplicates import NearDuplicates
+from filingworks.llm.near_duplicates import NearDuplicates, _overlaps
 from filingworks.llm.queries import near_duplicate_groups
 from tests.compare import assert_matches_spec, records, table_records
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words
@@ -90,6 +90,36 @@ def test_groups_match_brute_force_with_crowds_split_over_tiles(spark, cluster_pl
     assert by_id(NearDuplicates(tile_size=16, home_shingles=3000).groups(docs)) == brute_force(texts)
 
 
+def test_hamming_join_names_every_member_that_has_a_partner_in_a_home(spark):
+    layout, chance = SignatureLayout(), np.random.default_rng(0)
+    symbols = chance.integers(1024, size=(200, layout.n_symbols)) * (chance.random((200, layout.n_symbols)) < 0.23)
+    table = pa.table({"id": range(200), "signature": list(layout.pack(symbols))})
+    members = spark.createDataFrame(table).selectExpr("*", "id DIV 3 AS group", "IF(id < 30, id, id % 7) AS home")
+    rows = records(hamming_join(shared_buckets(members, layout), members, Closeness(layout, layout.radius), 32))
+    close = np.argwhere((symbols[:, None] != symbols).sum(axis=2) <= layout.radius)
+    want = {(a, b if b < 30 else b % 7) for a, b in close.tolist() if a // 3 != b // 3}
+    assert {(a, row["partner_home"]) for row in rows for a in row["ids"]} == want and 500 < len(want) < 2000
+
+
+def test_overlaps_are_exact_across_bands_of_shingles(monkeypatch):
+    monkeypatch.setattr("filingworks.llm.near_duplicates._FLAGS_AT_ONCE", 100)
+    sets = [random.Random(size).sample(range(300), size) for size in (1, 5, 90, 200, 300, 40)]
+    want = [[len({*one} & {*other}) for other in sets[2:]] for one in sets[:2]]
+    assert _overlaps(pa.array(sets), slice(2), slice(2, None)).tolist() == want
+    assert _overlaps(pa.array([[1], [2]]), slice(1), slice(1, None)).tolist() == [[0]]
+
+
+def test_pages_of_one_template_just_below_the_threshold_keep_their_few_links(spark):
+    chance, template = random.Random(0), words("template", 400)
+    texts = [
+        " ".join(f"slot{chance.randrange(8)}" if place % 20 == 10 else word for place, word in enumerate(template))
+        for _ in range(400)
+    ]
+    want = brute_force(texts)
+    assert 5 < sum(not row["kept"] for row in want) < 100
+    assert by_id(NearDuplicates(tile_size=100, home_documents=64).groups(documents(spark, texts))) == want
+
+
 def test_repeated_and_null_ids_and_other_columns_pass_deduplication(spark, monkeypatch):
     monkeypatch.setattr("filingworks.llm.joins.BROADCAST_CELLS", 0)
     long, other = prose(1, 60), prose(2, 60)
