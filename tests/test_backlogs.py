@@ -139,6 +139,20 @@ def test_announced_files_load_without_any_listing(spark, backlog, tmp_path, monk
     assert_backlog_is_loaded(job.report)
 
 
+def test_a_notice_of_a_file_that_has_gone_does_not_block_a_store_that_only_spark_can_open(
+    spark, tmp_path, only_for_spark
+):
+    for number, filing in enumerate("ABC"):
+        land(tmp_path, f"zips/{filing}.zip", complete_archive(trade(filing, "1")), number)
+    job = ingest_job(spark, f"{only_for_spark}/zips", f"{tmp_path}/table", StepSize(n_files=2), prefixes=())
+    job.announce(list_files(spark, job.landing_folder))
+    for filing in "BC":
+        (tmp_path / "zips" / f"{filing}.zip").unlink()
+    job.run()
+    assert shares(job.table.read()) == [("A", 1)]
+    assert job.report.register.read().select("place").collect() == [("A.zip",)]
+
+
 QUARTERS = {"2024q3": "AB", "2024q4": "BC", "2025q1": "ACD"}
 BACKFILLED = [("A", 3), ("B", 3), ("C", 4), ("D", 1)]
 
