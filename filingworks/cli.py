@@ -64,6 +64,7 @@ _OPTIONS = {
     "every": {"help": "keep running and look for files this often, e.g. '1 minute'; otherwise stop when caught up"},
     "prefix": {"action": "append", "help": "list only paths below the folder that start like this; may be repeated"},
     "skip-unchanged": {"action": "store_true", "help": "list only subfolders whose time has changed (disks, HDFS)"},
+    "inventory": {"help": "folder of the object store's Parquet inventories, which are read instead of listing"},
     "step-files": {"type": int, "default": StepSize.n_files, "help": "commit after at most so many archives"},
     "step-gib": {"type": int, "default": StepSize.n_bytes >> 30, "help": "commit after about so many GiB of archives"},
     "step-quarters": {"type": int, "default": 1, "help": "commit after at most so many quarters (default 1)"},
@@ -121,8 +122,15 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the archives that have landed, or were fetched again, since the last run into the report table."""
-    prefixes = args.prefix or ANY_PLACE
-    job = ingest.ingest_job(spark, args.archives, args.table, _step_size(args), prefixes, args.skip_unchanged)
+    job = ingest.ingest_job(
+        spark,
+        args.archives,
+        args.table,
+        _step_size(args),
+        prefixes=args.prefix or ANY_PLACE,
+        skip_unchanged=args.skip_unchanged,
+        inventory=args.inventory,
+    )
     job.run(args.every)
     _maybe_compact(job.table, args)
 
@@ -204,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, "archives csv", "quarter first-day last-day table rejects pages title-prefix")
     add("legacy-report", _legacy_report, "archives csv table", "quarter step-quarters step-files step-gib")
     add("backfill", _backfill, "archives table", "step-quarters step-files step-gib compact")
-    add("ingest", _ingest, "archives table", "every prefix skip-unchanged step-files step-gib compact")
+    add("ingest", _ingest, "archives table", "every prefix skip-unchanged inventory step-files step-gib compact")
     add("stage", _stage, "archives data", "buckets step-files step-gib")
     add("load-quarters", _load_quarters, "data table load first-quarter last-quarter")
     add("withdraw", _withdraw, "table load")

@@ -26,6 +26,8 @@ from filingworks.sources.folders import full_address, is_folder, make_folder, pa
 ship_with_tasks(__name__)
 
 ANY_PLACE = ("",)
+# The names of files and folders that Spark passes over.
+HIDDEN_NAME = r"\.[^/]*|_[^/=]*"
 
 _ARROW_SCHEMES = ("hdfs", "viewfs", "s3", "gs", "abfs", "abfss")
 _FILE = pa.schema({"place": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
@@ -69,7 +71,7 @@ def is_reachable(spark: SparkSession, folder: str) -> bool:
 def _is_wanted(prefixes: Sequence[str], entry: tuple) -> bool:
     """Whether an entry is on the way to one of the prefixes or past it, and not hidden as Spark sees it."""
     place, *_, is_subfolder = entry
-    if re.search(r"(^|/)(\.[^/]*|_[^/=]*)\Z", place):
+    if re.search(rf"(^|/)({HIDDEN_NAME})\Z", place):
         return False
     return any(place.startswith(prefix) or (is_subfolder and prefix.startswith(f"{place}/")) for prefix in prefixes)
 

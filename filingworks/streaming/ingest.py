@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import named
-from filingworks.operators.keyed import first_per_key
+from filingworks.operators.keyed import first_per_key, spread
 from filingworks.operators.steps import StepSize
 from filingworks.plans.archive_register import RegisteredReport
 from filingworks.plans.listings import announcements
@@ -17,6 +17,7 @@ from filingworks.scratch import materialize, passing_scratch, scratch_path
 from filingworks.sources.archives import archives_among, list_archives, write_archive_folder
 from filingworks.sources.files import ANY_PLACE, FILES, as_they_are_now
 from filingworks.sources.folders import make_folder
+from filingworks.sources.inventory import Inventory
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 from filingworks.sources.watch import FolderWatch
@@ -35,14 +36,15 @@ class IngestJob(StreamJob):
     Spark's own file stream would list the folder on the driver, remember every path there, and pass
     over files that are empty or were fetched again. So the stream is fed with notices of arrival
     instead. Each run gives notice of what the executors find under ``prefixes``, and with a ``watch``
-    they list only the subfolders that have changed. A downloader can :meth:`announce` its files itself,
-    and with no prefixes the folder is then never listed.
+    they list only the subfolders that have changed. With an ``inventory`` they read that and list nothing.
+    A downloader can :meth:`announce` its files itself, and with no prefixes only those are loaded.
     """
 
     report: RegisteredReport
     landing_folder: str
     prefixes: Sequence[str]
     watch: FolderWatch | None
+    inventory: Inventory | None
 
     def announce(self, files: DataFrame) -> None:
         """Give notice of files, by ``place``, ``length`` and ``modified_at``. A repeated notice does no harm."""
@@ -59,7 +61,9 @@ class IngestJob(StreamJob):
 
     def _catch_up(self, spark: SparkSession) -> None:
         with passing_scratch(spark):
-            if self.prefixes and self.watch:
+            if self.prefixes and self.inventory:
+                self.inventory.catch_up(self._announce_present, self.prefixes)
+            elif self.prefixes and self.watch:
                 with self.watch.look(self._unloaded, self.prefixes) as archives:
                     self._announce_pending(archives)
             elif self.prefixes:
@@ -69,6 +73,11 @@ class IngestJob(StreamJob):
     def _unloaded(self, files: DataFrame) -> DataFrame:
         return self.report.unloaded(archives_among(files, self.landing_folder)).select(*FILES.names)
 
+    def _announce_present(self, files: DataFrame) -> None:
+        """An inventory is hours old, so the store is asked about each of its files that has yet to load."""
+        present = as_they_are_now(spread(self._unloaded(files), ["place"]), self.landing_folder)
+        self._announce_pending(archives_among(materialize(present), self.landing_folder))
+
     def _announce_pending(self, archives: DataFrame) -> None:
         landed = materialize(self.report.pending(archives).select(*FILES.names).hint("rebalance"))
         if not landed.isEmpty():
@@ -82,6 +91,7 @@ def ingest_job(
     step_size: StepSize = StepSize(),
     prefixes: Sequence[str] = ANY_PLACE,
     skip_unchanged: bool = False,
+    inventory: str | None = None,
 ) -> IngestJob:
     """Load each archive that lands in a folder into the report table, once. The first arrival of a filing wins.
 
@@ -92,6 +102,10 @@ def ingest_job(
 
     ``skip_unchanged`` gives the same table without listing old subfolders again. It relies on their
     modification times; :mod:`filingworks.sources.watch` says which stores keep those.
+
+    On an object store, ``inventory`` may name the folder to which it delivers its Parquet inventories. An archive
+    is then loaded once one of them names it, and a run that finds no new inventory reads nothing. Arrivals are
+    put in order within a run, so don't start one in the middle of a delivery.
     """
     report = RegisteredReport.at(spark, table_location)
     notices = spark.readStream.schema(FILES).parquet(make_folder(spark, _arrivals_folder(table_location)))
@@ -102,7 +116,14 @@ def ingest_job(
 
     watch = FolderWatch.of(spark, landing_folder, f"{table_location}/_watched") if skip_unchanged else None
     return IngestJob(
-        stream, report.table, load, report=report, landing_folder=landing_folder, prefixes=prefixes, watch=watch
+        stream,
+        report.table,
+        load,
+        report=report,
+        landing_folder=landing_folder,
+        prefixes=prefixes,
+        watch=watch,
+        inventory=Inventory(spark, inventory, landing_folder, f"{table_location}/_inventoried") if inventory else None,
     )
 
 
