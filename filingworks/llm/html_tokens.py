@@ -28,18 +28,24 @@ _CLOSED_BY = {
 }
 # Tags, ARIA roles and words in class names by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_ADVERT_WORDS = frozenset("ad ads advert advertisement".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar tooltip".split()
+)
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement".split())
 _SUSPECT_WORDS = _ADVERT_WORDS | frozenset(
     """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright foot
     footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share side sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    replies reply respond share side sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 # Words that say how a thing is laid out and not what it is about, as in ``related-posts`` against ``related-work``.
 _LAYOUT_WORDS = frozenset(
     """area articles bar block bottom box container content heading left links list main page panel posts right section
     site slot stories title top wrapper""".split()
 )
+# Names are also written without a break, as in ``commentlist`` and ``topnav``.
+_SUSPECT_NAMES = _SUSPECT_WORDS | {
+    name for word in _SUSPECT_WORDS for layout in _LAYOUT_WORDS for name in (word + layout, layout + word)
+}
 # As in browsers, elements that are nested deeper than some limit become siblings. Their text is kept.
 _MAX_DEPTH = 64
 
@@ -52,8 +58,8 @@ _SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TELLING_ATTRIBUTE = re.compile("hidden|style|class", re.IGNORECASE)
-# A class like ``has-sidebar`` or ``tag-social`` says what an element has or is filed under, not what it is.
-_MODIFIER = re.compile(r"(?:category|has|no|tag|with|without)[-_A-Z]")
+# A class like ``has-sidebar``, ``tag-social`` or ``comments-open`` says something about an element, not what it is.
+_MODIFIER = re.compile(r"(?:category|has|no|tag|with|without)[-_A-Z]|.*[-_](?:closed|disabled|enabled|free|open)\Z")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -96,9 +102,11 @@ def _opening(tag: str, attribute_text: str) -> Open:
     classes, own_id, role = attributes.get("class", ""), attributes.get("id", ""), attributes.get("role", "").lower()
     # The id of a heading or a section often just spells its title, such as ``side-effects``, for links to it.
     is_anchor = (tag in HEADINGS or tag == "section") and not _naming_words(own_id) <= _SUSPECT_WORDS | _LAYOUT_WORDS
-    if _is_hidden(attributes) or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+    words = _naming_words(f"{classes} {'' if is_anchor else own_id} {attributes.get('itemprop', '')}")
+    is_advert = attributes.get("aria-label", "").lower() in _ADVERT_WORDS
+    if _is_hidden(attributes) or is_advert or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         hint = FURNITURE
-    elif tag == "form" or _naming_words(classes if is_anchor else f"{classes} {own_id}") & _SUSPECT_WORDS:
+    elif tag in ("form", "fieldset") or words & _SUSPECT_NAMES:
         hint = SUSPECT
     else:
         hint = CONTENT if {tag, role} & {"article", "main"} or attributes.get("itemprop") == "articleBody" else ""
@@ -186,26 +194,46 @@ def _depth_after(token: Open | Close, stack: list[str]) -> int:
     return otherwise
 
 
+def _unclosed_furniture(written: list[Open | Close | Text]) -> set[int]:
+    """The places of the menus, headers and the like for which no end tag follows."""
+    opened = {tag: [] for tag in _FURNITURE_TAGS}
+    for place, token in enumerate(written):
+        if isinstance(token, Open) and token.tag in opened:
+            opened[token.tag].append(place)
+        elif isinstance(token, Close) and opened.get(token.tag):
+            opened[token.tag].pop()
+    return {place for places in opened.values() for place in places}
+
+
 def tokens_of(html: str) -> list[Open | Close | Text]:
     """The tokens of a page, however broken: end tags that were left out are supplied, and stray ones are dropped.
 
     Furniture is left out with all that is in it, but for headers, one of which may hold the article's title.
+    If it lacks its end tag, it ends where an article or a headline begins.
     """
-    tokens, stack, furniture_depth = [], [], None
+    written = list(_tags_and_texts(html))
+    unclosed = _unclosed_furniture(written)
+    tokens, stack, furniture_depth, unclosed_depth = [], [], None, None
 
     def close_down_to(depth: int) -> None:
-        nonlocal furniture_depth
+        nonlocal furniture_depth, unclosed_depth
         while len(stack) > depth:
             tag = stack.pop()
+            if unclosed_depth == len(stack):
+                unclosed_depth = None
             if furniture_depth is None and len(stack) < _MAX_DEPTH:
                 tokens.append(_CLOSINGS[tag])
             elif furniture_depth == len(stack):
                 furniture_depth = None
 
-    for token in _tags_and_texts(html):
+    for place, token in enumerate(written):
         if stack and not isinstance(token, Text):
             close_down_to(_depth_after(token, stack))
         if isinstance(token, Open):
+            if unclosed_depth is None:
+                unclosed_depth = len(stack) if place in unclosed else None
+            elif token.hint == CONTENT or token.tag == "h1":
+                close_down_to(unclosed_depth)
             if furniture_depth is None and token.hint == FURNITURE and token.tag != "header":
                 furniture_depth = len(stack)
             if furniture_depth is None and len(stack) < _MAX_DEPTH:

@@ -8,7 +8,7 @@ among tasks. The order of the merges depends on the shapes alone, not on how the
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial, reduce
-from itertools import batched, groupby, takewhile
+from itertools import batched, groupby, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,7 +40,11 @@ _MERGE_GROUPS = (65_536, 256, 1)
 _SHAPES_PER_FLUSH = 256
 
 _PROSE_TAGS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
+_TITLE_TAGS = ("h1", "h2", "h3")
 _MENU_LINK_SHARE = 0.8
+# Lower than for a list, since the separators between the links of one line count as text.
+_LINK_LINE_SHARE = 0.7
+_FAR_MORE = 2
 _BYLINE_CHARS = 60
 _COMMENT_WEIGHT = 0.05
 
@@ -51,6 +55,10 @@ def _descendants(part: Part) -> Iterator[Part]:
         yield from _descendants(member)
 
 
+def _present(part: Part) -> list[Part]:
+    return [member for member in part.members if member.blocks is not None]
+
+
 def _is_furniture(part: Part) -> bool:
     """A name like ``sidebar-layout``, or a form, may be on what wraps the whole page, so these need a second look."""
     if part.hint != SUSPECT:
@@ -72,7 +80,7 @@ def _is_comment(part: Part) -> bool:
         return False
     opening = members[0]
     is_short = sum(slot.chars for slot in _descendants(opening)) <= _BYLINE_CHARS * opening.count
-    return is_short and bool(opening.parts or opening.chars) and opening.tag not in ("h1", "h2", "h3")
+    return is_short and bool(opening.parts or opening.chars) and opening.tag not in _TITLE_TAGS
 
 
 def _is_fixed(part: Part) -> bool:
@@ -94,17 +102,41 @@ def _headlines(part: Part) -> list[Part]:
     return [inner for inner in _descendants(part) if inner.tag == "h1" and inner.blocks is not None and _prose(inner)]
 
 
+def _is_title(part: Part) -> bool:
+    """Whether a part is a heading of this page that other pages don't just repeat."""
+    return part.tag in HEADINGS and any(slot.blocks and not _is_fixed(slot) for slot in _descendants(part))
+
+
 def _holds_marked_content(part: Part) -> bool:
     is_marked = part.hint == CONTENT or any(map(_holds_marked_content, part.members))
     return is_marked and part.count == part.pages and not _is_furniture(part)
 
 
+def _are_teasers(marked: list[Part], siblings: list[Part]) -> bool:
+    """Whether the articles that markup names lack the headline, and a sibling has it over far more prose."""
+    if len(marked) == len(siblings) or any(map(_headlines, marked)):
+        return False
+    articles = (inner for part in marked for inner in _descendants(part) if inner.hint == CONTENT)
+    longest = max(map(_usual_prose, articles))
+    under_headlines = (_usual_prose(part) - _usual_prose(title) for part in siblings for title in _headlines(part))
+    return any(prose > _FAR_MORE * longest for prose in under_headlines)
+
+
+def _is_title_of(before: list[Part], body: Part) -> bool:
+    """Whether a lesser heading stands right before a body that doesn't begin with one of its own."""
+    if not before or before[-1].tag not in _TITLE_TAGS or body.hint == CONTENT:
+        return False
+    return _is_title(before[-1]) and not any(map(_is_title, _present(body)[:1]))
+
+
 def _article_parts(region: Part) -> list[Part]:
     """Descend, among the parts that the page has, to where the host's pages keep their prose."""
-    present = [part for part in region.members if part.blocks is not None and not _is_furniture(part)]
+    present = [part for part in _present(region) if not _is_furniture(part)]
     if region.tag == "article" or not present:
         return [region]
     marked = [part for part in present if _holds_marked_content(part)]
+    if marked and _are_teasers(marked, present):
+        marked = [part for part in present if _headlines(part)]
     best = marked[0] if len(marked) == 1 else max(marked or present, key=_usual_prose)
     if not marked:
         beside = sum(_usual_prose(part) for part in present if part.tag in _PROSE_TAGS)
@@ -114,7 +146,9 @@ def _article_parts(region: Part) -> list[Part]:
             return [region]
     inner, before = _article_parts(best), list(takewhile(lambda part: part is not best, present))
     titled = [place for place, part in enumerate(before) if _headlines(part)]
-    if not titled or any(map(_headlines, inner)):
+    if not titled:
+        return [*before[-1:], best] if inner[0] is best and _is_title_of(before, best) else inner
+    if any(map(_headlines, inner)):
         return inner
     lead = [part for part in before[titled[-1] + 1 :] if part.tag in _PROSE_TAGS]
     return [*_headlines(before[titled[-1]]), *lead, *inner]
@@ -128,34 +162,107 @@ def _is_one_story(article: list[Part]) -> bool:
     return bool(changing_titles) and not any(changing_titles) and fixed_chars > sum(map(_prose, article))
 
 
-def _kept_blocks(article: list[Part]) -> set[int]:
+def _has_own_text(part: Part) -> bool:
+    """Whether the page has text in a part besides its headings, its furniture and the articles within it."""
+    others = (inner for inner in _present(part) if inner.tag not in (*HEADINGS, "article") and not _is_furniture(inner))
+    return part.tag == TEXT or any(map(_has_own_text, others))
+
+
+def _is_untitled_article(part: Part) -> bool:
+    return part.tag == "article" and not any(inner.tag in _TITLE_TAGS for inner in _descendants(part))
+
+
+def _titles_in(furniture: Part, parent: Part) -> list[Part]:
+    """What stays of furniture: a headline, or in an article's own header its highest heading, even if a link."""
+    if furniture.tag == "header" and parent.tag == "article":
+        return _headlines(furniture) or sorted(filter(_is_title, _descendants(furniture)), key=lambda one: one.tag)[:1]
+    return _headlines(furniture) if furniture.tag == "header" or furniture.hint == SUSPECT else []
+
+
+def _trimmed(blocks: set[int], leading: set[int], trailing: set[int]) -> set[int]:
+    """``blocks`` without the ``leading`` ones at their start and the ``trailing`` ones at their end, unless all are."""
+    first, last = min(blocks - leading, default=0), max(blocks - trailing, default=-1)
+    return {block for block in blocks if first <= block <= last} or blocks
+
+
+def _kept_blocks(article: list[Part], link_lines: set[int]) -> set[int]:
     """The page's texts in the parts of its article, without furniture, menus, comments and what most pages repeat.
 
-    A heading that all pages have, such as "Ingredients", stays if the text below it does.
+    A heading that all pages have, such as "Ingredients", stays if the text below it does. One at the end goes
+    if on all pages it stands over something that goes, such as comments. Unless markup says where the article
+    begins and ends, so do the ``link_lines`` around it.
     """
     prose, n_pages = sum(map(_prose, article)), max(part.pages for part in article)
-    kept, repeated, titles, waiting = set(), set(), set(), list(article)
+    is_marked = any(part.tag == "article" and _has_own_text(part) for part in article)
+
+    def is_extra(part: Part) -> bool:
+        is_comment = (_is_comment(part) and 2 * _prose(part) < prose) or (is_marked and _is_untitled_article(part))
+        return is_comment or _is_menu(part)
+
+    kept, repeated, titles, captions, waiting = set(), set(), set(), set(), list(article)
     while waiting:
         part = waiting.pop()
         (repeated if prose and _is_fixed(part) and 2 * part.pages >= n_pages else kept).update(part.blocks)
-        for member in (member for member in part.members if member.blocks is not None):
+        for member in _present(part):
             if part.tag in HEADINGS:
                 titles.update(member.blocks)
             if _is_furniture(member):
-                waiting += _headlines(member) if member.tag == "header" or member.hint == SUSPECT else []
-            elif not (_is_menu(member) or (_is_comment(member) and 2 * _prose(member) < prose)):
+                waiting += _titles_in(member, part)
+            elif not is_extra(member):
                 waiting.append(member)
+        for heading, below in pairwise(part.members):
+            is_regular = heading.tag in HEADINGS and heading.count == heading.pages >= MIN_WITNESSES
+            if is_regular and 2 * heading.pages >= n_pages and (_is_furniture(below) or is_extra(below)):
+                captions.update(block for slot in _present(heading) for block in slot.blocks)
     if repeated and _is_one_story(article):
         return kept | repeated
+    menus = set() if is_marked else link_lines - titles
+    kept = _trimmed(kept, menus, menus | captions)
     return kept | {title for title in repeated & titles if title + 1 in kept and title > min(kept)}
 
 
+def _suspects(part: Part) -> Iterator[Part]:
+    """The outermost elements that count as furniture only by their name, or for being a form, but for comments."""
+    for member in _present(part):
+        if not _is_furniture(member):
+            yield from _suspects(member)
+        elif member.hint == SUSPECT and "comment" not in member.name.lower():
+            yield member
+
+
+def _misjudged(page: Part) -> Part | None:
+    """The suspect element, if any, that has a title and usually far more changing text than all that is not suspect."""
+
+    def usual_chars(part: Part) -> float:
+        return sum(_prose(slot) for slot in _descendants(part) if slot.tag == TEXT) / part.pages
+
+    titled = (part for part in _suspects(page) if any(map(_is_title, _descendants(part))))
+    best = max(titled, key=usual_chars, default=None)
+    return best if best and usual_chars(best) > _FAR_MORE * _usual_prose(page) else None
+
+
+def _cleared(part: Part, suspect: Part) -> Part:
+    if part is suspect:
+        return part._replace(hint="")
+    return part._replace(parts=tuple(_cleared(inner, suspect) for inner in part.parts))
+
+
+def _article_blocks(page: Part, link_lines: set[int]) -> set[int]:
+    """Where names and forms leave no more than a stray line of a page, one of them may have wrapped its article."""
+    kept = _kept_blocks(article := _article_parts(page), link_lines)
+    is_found = any(_prose(part) and (len(kept) > 1 or part.hint == CONTENT) for part in article)
+    if is_found or not (suspect := _misjudged(page)):
+        return kept
+    return _article_blocks(_cleared(page, suspect), link_lines)
+
+
 def page_text(html: str, wrapper: Part | None = None) -> str:
     """A page's main text. What the ``wrapper`` doesn't foresee is aligned into it, so any page can be read."""
     tokens = tokens_of(html)
-    texts, page = [token.text for token in tokens if isinstance(token, Text)], wrapper_of(tokens)
-    article = _article_parts(page if wrapper is None else generalized(wrapper, page))
-    return "\n\n".join(texts[block] for block in sorted(_kept_blocks(article)))
+    texts, page = [token for token in tokens if isinstance(token, Text)], wrapper_of(tokens)
+    link_lines = {block for block, (text, n_linked) in enumerate(texts) if n_linked > _LINK_LINE_SHARE * len(text)}
+    blocks = _article_blocks(page if wrapper is None else generalized(wrapper, page), link_lines)
+    return "\n\n".join(texts[block].text for block in sorted(blocks))
 
 
 def host_of(url: str) -> Column:

@@ -24,8 +24,8 @@ TEXT, GROUP = "#text", "#group"
 MIN_WITNESSES = 3
 # Within a single page, so many like siblings are already taken for a repetition.
 _OBVIOUS_REPEAT = 8
-# These tags say nothing by themselves, so their elements are told apart by the tokens up to their first text.
-_NONDESCRIPT = frozenset("center div section table td tr".split())
+# These tags say little by themselves, so their elements are told apart by the tokens up to their first text.
+_NONDESCRIPT = frozenset("article center div section table td tr".split())
 
 
 class Part(NamedTuple):

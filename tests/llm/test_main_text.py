@@ -122,6 +122,69 @@ def test_single_pages(page, text):
     assert page_text(page) == text
 
 
+def blog_page(layout, number):
+    """A page of a layout in which ``aside`` is a changing line that is no part of the article, and the article."""
+    chance = random.Random(number)
+
+    def text(low, high):
+        return prose(chance.random(), chance.randint(low, high))
+
+    def some(template, low, high):
+        return "".join(template.format(text(1, 3), text(10, 25)) for _ in range(chance.randint(low, high)))
+
+    title, paragraphs = text(3, 8), [text(30, 80) for _ in range(chance.randint(2, 7))]
+    page = layout.format(
+        title=title,
+        body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        lines="<br><br>".join(paragraphs),
+        aside=text(4, 12),
+        comments=some("<div><div>{}</div><p>{}</p></div>", 0, 5),
+        replies=some("<article><p>{} {}</p></article>", 0, 5),
+        teasers=some("<article><h3><a href=/>{}</a></h3><p>{}</p></article>", 2, 4),
+    )
+    return page, "\n\n".join([title, *paragraphs])
+
+
+PLAIN_FROM_ONE_PAGE = {
+    "unclosed menu": "<nav><ul><li><a href=/>Home</a></ul><main><h1>{title}</h1>{body}</main><footer>c</footer>",
+    "unclosed header": "<header><a href=/>Site</a><div><h1>{title}</h1>{body}</div><footer>c</footer>",
+    "unclosed sidebar": "<div><aside>{aside}<article><h2>{title}</h2>{body}</article></div><aside>{teasers}</aside>",
+    "glued names": "<article><h1>{title}</h1>{body}<div class=sharebar>{aside}</div><div id=relatedposts>{aside}</div>",
+    "teasers after": "<main><article><h1>{title}</h1>{body}</article>{teasers}</main>",
+    "teasers before": "<main><section>{teasers}</section><div><h1>{title}</h1>{body}</div></main>",
+    "linked title": "<article><header><h4>{aside}</h4><h2><a href=/>{title}</a></h2>{aside}</header>{body}</article>",
+    "lines of links": "<div><a href=/>{aside}</a><h1>{title}</h1>{body}<p><a href=/>{aside}</a> | <a href=/>Next</a>",
+    "labels": "<article><h1>{title}</h1>{body}<p aria-label=Advertisement>{aside}<p itemprop=comment>{aside}",
+    "loose form": "<article><h1>{title}</h1>{body}<fieldset><label>{aside}<input></label></fieldset></article>",
+    "nested replies": "<article><h1>{title}</h1>{body}<section>{replies}</section></article>",
+    "nested body": "<article><h1>{title}</h1><article>{body}</article></article>",
+    "state in a name": "<article class='post comments-open'><h2>{title}</h2>{body}</article><div>{aside}</div>",
+    "misleading name": "<div class=content-sidebar-wrap><div><h2>{title}</h2>{body}</div><div class=sidebar>{aside}",
+    "widgets": "<div class=widget><div class=post><h3>{title}</h3><div>{lines}</div></div></div><p class=widget>{aside}",
+    "one big form": "<form><div><a href=/>Home</a></div><div class=sidebar-layout><h2>{title}</h2>{body}</div></form>",
+}
+PLAIN_FROM_MANY_PAGES = {
+    "counted comments": "<div><h1>{title}</h1>{body}<h3>{aside}</h3><div class=commentlist>{comments}</div></div>",
+    "unnamed comments": "<div><h1>{title}</h1>{body}<h3>{aside}</h3>{comments}</div>",
+    "flat page": "<a href=/>Home</a> | <a href=/>{aside}</a><h1>{title}</h1>{body}<hr>Made by hand",
+}
+
+
+@pytest.mark.parametrize("name", PLAIN_FROM_ONE_PAGE | PLAIN_FROM_MANY_PAGES)
+def test_common_layouts_give_exactly_their_article(name):
+    pages = [blog_page((PLAIN_FROM_ONE_PAGE | PLAIN_FROM_MANY_PAGES)[name], number) for number in range(40)]
+    learned = inferred(*(page for page, _ in pages[:20]))
+    for wrapper in (learned, None) if name in PLAIN_FROM_ONE_PAGE else (learned,):
+        assert [page_text(page, wrapper) for page, _ in pages] == [article for _, article in pages]
+
+
+@pytest.mark.parametrize(
+    ("article", "text"), [("<p>a</p>", "a"), ("<h1>T</h1><div>a</div>", "T\n\na"), ("<article>a</article>", "a")]
+)
+def test_long_comments_never_replace_a_short_article(article, text):
+    assert page_text(f"{article}<div id=comments><h3>Nine replies</h3><p>{prose(0, 500)}</div>") == text
+
+
 def test_near_copies_of_one_story_keep_it_but_a_long_notice_under_short_stories_goes():
     body = prose("story", 200)
     copies = [f"<article><h1>Story</h1><p>{body}<p>Read {n} times</article>" for n in range(5)]
