@@ -24,6 +24,7 @@ from filingworks.plans.withdrawals import LoggedReport, withdraw_load
 from filingworks.scratch import clear_scratch
 from filingworks.session import build_session
 from filingworks.sources.archives import parse_quarter
+from filingworks.sources.csv_files import refuse_existing, write_csv
 from filingworks.sources.files import ANY_PLACE
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
@@ -44,7 +45,7 @@ _LIVE_JOBS: dict[str, Callable[[RawFeeds, RawTables, str], StreamJob]] = {
 _OPTIONS = {
     "archives": {"help": "folder of quarterly zip files"},
     "csv": {"help": "new folder for the CSV report"},
-    "table": {"help": "folder of the stored table, created if absent"},
+    "table": {"help": "folder of the stored table, which a load creates if it is absent"},
     "rejects": {"help": "folder of a table for what the load leaves out; by default beside --table, or not kept"},
     "data": {"help": "folder of the raw Parquet tables"},
     "feeds": {"help": "folder of raw tables that receive new Parquet files"},
@@ -56,6 +57,7 @@ _OPTIONS = {
     "last-quarter": {"type": parse_quarter, "help": "last quarter to include, as YYYYQn"},
     "load": {"type": int, "help": "a number of your choice by which the load is known"},
     "after": {"type": int, "default": 0, "help": "the last commit that you have seen"},
+    "version": {"type": int, "help": "the table as it was after this commit; by default as it is now"},
     "first-day": {"type": parse_day, "help": "first day to include, as YYYY-MM-DD"},
     "last-day": {"type": parse_day, "help": "last day to include, as YYYY-MM-DD"},
     "days": {"type": int, "default": 7, "help": "length of the lookup if there is no last day (default 7)"},
@@ -156,6 +158,27 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
     _deliver(LoggedReport.at(spark, args.table).changes(args.after), args)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write any stored table as CSV in the order of its key, as it is now or as it once was."""
+    table = StoredTable.open(spark, args.table, args.version)
+    refuse_existing(spark, args.csv)
+    write_csv(table.read().orderBy(*table.key), args.csv)
+
+
+def _describe(spark: SparkSession, args: Namespace) -> None:
+    """Print a stored table's version and definition, and the loads and bytes of each partition, without reading it."""
+    manifest = StoredTable.open(spark, args.table, args.version).manifest
+    partitions = {
+        partition: {"loads": len(sizes), "bytes": sum(sizes)} for partition, sizes in manifest.load_sizes.items()
+    }
+    print(json.dumps({"version": manifest.version, **manifest.definition, "partitions": partitions}, indent=2))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the loads of each partition of any stored table, and list the folders that may then be deleted."""
+    print(*StoredTable.open(spark, args.table).compact(), sep="\n")
+
+
 def _load_prices(spark: SparkSession, args: Namespace) -> None:
     """Add downloaded prices to the price table; stored days never change."""
     downloads = spark.read.schema(schemas.PRICES).parquet(args.downloads)
@@ -217,6 +240,9 @@ def _parser() -> argparse.ArgumentParser:
     add("load-quarters", _load_quarters, "data table load first-quarter last-quarter")
     add("withdraw", _withdraw, "table load")
     add("changes", _changes, "table", "after out")
+    add("export", _export, "table csv", "version")
+    add("describe", _describe, "table", "version")
+    add("compact", _compact, "table")
     add("load-prices", _load_prices, "downloads table", "ticker compact")
     add("show-prices", _show_prices, "table ticker first-day", "last-day days")
     add("follow", _follow, "feeds table", "data every compact").add_argument("name", choices=_LIVE_JOBS)

@@ -1,7 +1,7 @@
 """Fully quoted CSV that reads back without loss."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DateType, MapType, StructField, StructType
 
 from filingworks.functions.fields import legacy_date_text
 from filingworks.sources.folders import exists
@@ -25,16 +25,25 @@ def refuse_existing(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"{location} exists already; reports are never overwritten")
 
 
+def _flat(field: StructField, legacy_dates: bool) -> str:
+    match field.dataType:
+        case DateType() if legacy_dates:
+            return legacy_date_text(field.name)
+        case StructType() | ArrayType() | MapType():
+            return f"to_json({field.name})"
+        case BinaryType():
+            return f"hex({field.name})"
+    return field.name
+
+
 def write_csv(rows: DataFrame, location: str, legacy_dates: bool = False) -> None:
     """Write a new folder of CSV files, each with an upper-case header and every field quoted.
 
     Sorted rows keep their order across the files, taken by part number. ``legacy_dates``
-    writes dates as older exports did instead of in ISO form. An existing folder is refused.
+    writes dates as older exports did instead of in ISO form. Nested values are written as JSON
+    and bytes in hexadecimal. An existing folder is refused.
     """
-    columns = []
-    for field in rows.schema:
-        value = legacy_date_text(field.name) if legacy_dates and field.dataType == DateType() else field.name
-        columns.append(f"{value} AS {field.name.upper()}")
+    columns = (f"{_flat(field, legacy_dates)} AS {field.name.upper()}" for field in rows.schema)
     rows.selectExpr(*columns).write.options(quoteAll=True, **_DIALECT).csv(location)
 
 

@@ -42,6 +42,7 @@ class StoredTable:
     Readers therefore never see half a write, a stopped job can simply run again, and nothing is
     overwritten or deleted. A writer that another overtakes starts again from the table as it then is.
     As loads pile up in a partition, those of like size are merged; other partitions are left alone.
+    A location that holds a table with other columns, another key or other partitions is refused.
 
     The other fields choose the layout, which every write and merge keeps:
 
@@ -63,10 +64,27 @@ class StoredTable:
     n_buckets: int = 0
     pinned: Manifest | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, version: int | None = None) -> Self:
+        """Whatever table is stored at ``location``, or with ``version`` a :meth:`snapshot` of how it once was.
+
+        Every commit is a version, and stays readable for as long as its :meth:`unused_folders` are kept.
+        """
+        past = None if version is None else Manifest.numbered(spark, location, version)
+        if not (definition := (past or Manifest.latest(spark, location, 0)).definition):
+            raise FileNotFoundError(f"no table is defined at {location}")
+        return cls(spark, location, **{**definition, "schema": StructType.fromDDL(definition["schema"])}, pinned=past)
+
     @property
     def manifest(self) -> Manifest:
         """The version that this table reads."""
-        return self.pinned or Manifest.latest(self.spark, self.location, len(self.partition_by))
+        if self.pinned:
+            return self.pinned
+        manifest, ours = Manifest.latest(self.spark, self.location, len(self.partition_by)), self._definition
+        for name in ("key", "partition_by", "schema"):
+            if (theirs := manifest.definition.get(name, ours[name])) != ours[name]:
+                raise ValueError(f"{self.location} holds another table: its {name} is {theirs}, not {ours[name]}")
+        return manifest
 
     def snapshot(self) -> Self:
         """The table as it is now, for good. Writing to it raises :class:`Overtaken` once it is outdated."""
@@ -211,6 +229,15 @@ class StoredTable:
             unused += (f"{load.name}/{partition}" for partition in written if partition not in load.sizes)
         return [f"{self.location}/{name}" for name in sorted(unused)]
 
+    @property
+    def _definition(self) -> dict[str, object]:
+        return {
+            "schema": ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema),
+            **{name: list(getattr(self, name)) for name in ("key", "partition_by", "sort_by")},
+            "index": None if self.index is None else list(self.index),
+            "bucket_by": self.bucket_by,
+        }
+
     @property
     def _indexed_schema(self) -> StructType:
         names = {*self.key, *self.partition_by, *(self.index or ())}
@@ -284,7 +311,7 @@ class StoredTable:
         """Make the loads ``kept`` and a new one of ``rows`` the next version, and return a snapshot of that."""
         base = self.manifest
         n_buckets = base.n_buckets if self.exists() else self.n_buckets
-        draft = Manifest(base.version + 1, (), n_buckets, base.notes if notes is None else notes)
+        draft = Manifest(base.version + 1, (), n_buckets, base.notes if notes is None else notes, self._definition)
         load = replace(self, pinned=draft)._write(rows, base.new_load_name(kind))
         manifest = replace(draft, loads=[load for load in (*kept, load) if load.sizes])
         manifest.publish(self.spark, self.location)
