@@ -26,6 +26,7 @@ from filingworks.plans.archive_rejects import (
     short_lines,
     unsound_archives,
     warn_of_skipped,
+    withdraw_rejections,
 )
 from filingworks.plans.cleaning import trade_lines
 from filingworks.plans.ledger import ledger_from
@@ -98,7 +99,7 @@ class Staging:
                 for name in self.tables:
                     left_out.append(_rejects(lines[name].where(is_blank("accession_number")), "blank_accession"))
                     left_out.append(_rejects(judged[name].where("archive_id <> source_id"), "superseded"))
-                self._withdraw_rejections(members)
+                withdraw_rejections(self.rejects, members)
                 self.rejects.insert_absent(reduce(DataFrame.union, left_out))
             warn_of_skipped(unsound_archives(members))
             statuses = members.select("archive_id", "status", "landed_at").distinct()
@@ -115,13 +116,6 @@ class Staging:
         placed = derive(kept, src_pos="shiftleft(archive_no, 32) + line_no")
         self.tables[name].insert_absent(placed, by=["archive_id"], where=in_quarters)
 
-    def _withdraw_rejections(self, members: DataFrame) -> None:
-        """Forget that earlier files at the paths of these archives were unsound."""
-        if "file_path" in members.columns and self.rejects.exists():
-            outdated = self.rejects.read("line_no IS NULL").join(members.select("file_path").distinct(), "file_path")
-            if not outdated.isEmpty():
-                self.rejects.upsert(outdated, delete_where="true")
-
     def _withdraw_superseded(self, name: str, sources: DataFrame, in_quarters: Column) -> None:
         """Move the stored lines of filings that now come from another archive to the rejects."""
         table, member = self.tables[name], _MEMBER_OF_TABLE[name]

@@ -24,6 +24,7 @@ from filingworks.plans.archive_loads import (
 from filingworks.plans.archive_register import RegisteredReport, load_new_archives
 from filingworks.sources import files, unzip
 from filingworks.sources.files import FILES, StoreFailure, is_reachable, list_files
+from filingworks.sources.stored import StoredTable
 from filingworks.streaming.ingest import ingest_job
 from tests.builders import archive_row, complete_archive, members_of, owner, submission, trade, write_tables
 from tests.faults import stopped_before_commit
@@ -186,6 +187,18 @@ def test_a_backfill_from_a_table_in_any_steps_gives_the_same_rows(spark, tmp_pat
     assert shares(table.read()) == BACKFILLED and table.manifest.version == 2
 
 
+@pytest.mark.parametrize("command", ["backfill", "legacy-report", "report"])
+def test_a_broken_file_that_is_fetched_again_under_its_labels_loads_and_is_no_longer_rejected(spark, tmp_path, command):
+    content, table = complete_archive(trade("A", "1")), f"{tmp_path}/table"
+    land(tmp_path / "zips", "8@2025q1@100@2025q1_form345.zip", b"never mended", 0)
+    for number, download in enumerate((bytes(len(content)), content)):
+        land(tmp_path / "zips", "7@2025q1@100@2025q1_form345.zip", download, number)
+        csv = [] if command == "backfill" else ["--csv", f"{tmp_path}/csv{number}"]
+        run_command(spark, [command, "--archives", f"{tmp_path}/zips", "--table", table, *csv])
+    assert shares(StoredTable.open(spark, table).read()) == [("A", 1)]
+    assert StoredTable.open(spark, f"{table}_rejects").read().select("archive_id").collect() == [(8,)]
+
+
 def numbered_filings(report):
     return sorted(report.select("report_pos", "accession_number", "trans_shares").collect())
 
