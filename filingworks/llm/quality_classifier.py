@@ -15,22 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingworks.llm.batches import array_function, text_of, with_fields
+from filingworks.llm.lexicon import N_BUCKETS, N_DIMENSIONS, Lexicon, buckets_of
 from filingworks.llm.logistic import sigmoid
 from filingworks.llm.ragged import as_lists, as_structs, elements_of, offsets_of, owners_of, ranges, sums
 from filingworks.llm.samples import SampleSize, labelled_sample
 from filingworks.llm.text_statistics import word_measures
-from filingworks.llm.words import Words, hash_strings
+from filingworks.llm.words import Words
 
 _N_SHAPE_FEATURES = 10
-_N_WORD_BUCKETS = 32
-N_FEATURES = _N_SHAPE_FEATURES + _N_WORD_BUCKETS
+N_FEATURES = _N_SHAPE_FEATURES + N_DIMENSIONS
+_DOCUMENTS_PER_DECOY = 4
+# Fewer unfamiliar words, such as a name, are no sign of noise.
+_MIN_DECOY_WORDS = 10
 
 
-def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+def passage_features(
+    texts: pa.Array, passage_words: int, lexicon: Lexicon, own_label: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per passage, and the offsets of each text's rows.
 
     A text is cut into the fewest equal passages of at most ``passage_words`` words; one without
-    words is one empty passage. The features are the passage's shape and a hashed bag of its words.
+    words is one empty passage. The features are the passage's shape and the mean embedding of its words.
     """
     words = Words.of(texts)
     n_passages = np.maximum(-(-words.counts // passage_words), 1)
@@ -40,20 +45,36 @@ def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, n
     passages = Words(words.distinct, words.codes, np.append(starts, len(words.codes)))
 
     totals = [sums(values, passages.offsets) for values in word_measures(words).values()]
-    buckets = (hash_strings(words.distinct) % _N_WORD_BUCKETS).astype(np.int64)[words.codes]
-    bag_of_words = np.bincount(
-        owners_of(passages.offsets) * _N_WORD_BUCKETS + buckets, minlength=len(text) * _N_WORD_BUCKETS
-    )
-    counts = np.column_stack([*totals, passages.n_distinct(), bag_of_words.reshape(-1, _N_WORD_BUCKETS)])
-    shares = counts / np.maximum(passages.counts, 1)[:, None]
-    return np.log1p(np.column_stack([passages.counts, shares])).astype(np.float32), bags
+    passage, embedding = owners_of(passages.offsets), lexicon.embedding(buckets_of(words.distinct), own_label)
+    embedded = [np.bincount(passage, dimension[words.codes], len(text)) for dimension in embedding.T]
+    sizes = np.maximum(passages.counts, 1)
+    shape = np.log1p([passages.counts, *(total / sizes for total in (*totals, passages.n_distinct()))])
+    return np.column_stack([*shape, *(total / sizes for total in embedded)]).astype(np.float32), bags
 
 
-def _feature_lists(passage_words: int, texts: pa.Array) -> pa.Array:
-    features, bags = passage_features(texts, passage_words)
+def _feature_lists(passage_words: int, lexicon: Lexicon, label: int, texts: pa.Array) -> pa.Array:
+    features, bags = passage_features(texts, passage_words, lexicon, label)
     return as_lists(features.ravel(), bags * N_FEATURES)
 
 
+def _with_decoys(
+    features: np.ndarray, bags: np.ndarray, labels: np.ndarray, lexicon: Lexicon
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add poor bags of words drawn at random, since labels seldom cover such noise.
+
+    Each is one passage with the shape of a good one. Half have that shape distorted, so that no shape redeems them.
+    """
+    random, in_good_bag = np.random.default_rng(0), labels[owners_of(bags)] == 1
+    models = features[in_good_bag & (np.expm1(features[:, 0]) >= _MIN_DECOY_WORDS)]
+    decoys = random.permutation(models)[: len(labels) // _DOCUMENTS_PER_DECOY]
+    draws = random.integers(N_BUCKETS, size=(_MIN_DECOY_WORDS, len(decoys)))
+    decoys[:, _N_SHAPE_FEATURES:] = np.mean([lexicon.embedding(buckets) for buckets in draws], axis=0)
+    distorted = decoys[::2, 1:_N_SHAPE_FEATURES]
+    distorted *= random.uniform(0.5, 2, distorted.shape)
+    more_bags = bags[-1] + 1 + np.arange(len(decoys))
+    return np.vstack([features, decoys]), np.append(bags, more_bags), np.pad(labels, (0, len(decoys)))
+
+
 class _Activations(NamedTuple):
     encoded: np.ndarray
     content: np.ndarray
@@ -137,9 +158,10 @@ class Network(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted network, with the centre and scale of its inputs."""
+    """A fitted network, with the lexicon and the centre and scale of its inputs."""
 
     network: Network
+    lexicon: Lexicon
     centre: np.ndarray
     scale: np.ndarray
     passage_words: int
@@ -158,33 +180,36 @@ class QualityClassifier:
     ) -> Self:
         """Learn from the whole texts of a sample of at most ``sample_size``. Without labels, every score is 0.5."""
         sample = labelled_sample(docs, labels, [label_column], sample_size, id_column, text_column)
-        describe = array_function(partial(_feature_lists, passage_words), "array<float>")
-        described = sample.select(F.xxhash64("text"), F.col("labels")[0], describe("text"))
-        table = described.toDF("draw", "label", "features").toArrow().sort_by("draw")
+        lexicon = Lexicon.of(sample := sample.selectExpr("text", "labels[0] AS label"))
+
+        def described(label: int) -> DataFrame:
+            describe = array_function(partial(_feature_lists, passage_words, lexicon, label), "array<float>")
+            return sample.where(f"label = {label}").select(F.xxhash64("text"), "label", describe("text"))
+
+        table = described(0).union(described(1)).toDF("draw", "label", "features").toArrow().sort_by("draw")
         values, offsets = elements_of(table["features"].combine_chunks())
-        features = values.reshape(-1, N_FEATURES)
+        examples = values.reshape(-1, N_FEATURES), offsets // N_FEATURES, table["label"].to_numpy()
+        features, bags, flags = _with_decoys(*examples, lexicon)
         centre, scale = np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32)
         if len(features):
-            # Word buckets keep their small natural scale, so that they count only on strong evidence.
-            centre = features.mean(axis=0)
-            scale[:_N_SHAPE_FEATURES] = np.maximum(features[:, :_N_SHAPE_FEATURES].std(axis=0), 0.1)
-        network = Network.trained((features - centre) / scale, offsets // N_FEATURES, table["label"].to_numpy(), steps)
-        return cls(network, centre, scale, passage_words)
+            centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
+        network = Network.trained((features - centre) / scale, bags, flags, steps)
+        return cls(network, lexicon, centre, scale, passage_words)
 
     def apply(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and ``attention``, each passage's weight.
 
         The score depends on the text alone, and on all of it. A null text, or one without words, has
-        nothing to go by and scores 0. An empty table gives an empty one.
+        nothing to go by and scores 0. A language that no good document of the sample has looks like noise.
+        An empty table gives an empty one.
         """
-        score = partial(_score, self.network, self.centre, self.scale, self.passage_words)
         result_type = "score double, predicted int, attention array<float>"
-        return with_fields(docs, array_function(score, result_type)(text_of(text_column)))
+        return with_fields(docs, array_function(partial(_score, self), result_type)(text_of(text_column)))
 
 
-def _score(network: Network, centre: np.ndarray, scale: np.ndarray, passage_words: int, texts: pa.Array) -> pa.Array:
-    features, bags = passage_features(texts, passage_words)
-    result = network.forward((features - centre) / scale, bags)
+def _score(classifier: QualityClassifier, texts: pa.Array) -> pa.Array:
+    features, bags = passage_features(texts, classifier.passage_words, classifier.lexicon)
+    result = classifier.network.forward((features - classifier.centre) / classifier.scale, bags)
     # The last bits of a matrix product depend on the batch, which equal texts must not show.
     scores = np.where(features[bags[:-1], 0] > 0, result.scores.round(9), 0)
     attention = as_lists(result.attention.astype(np.float32), bags)

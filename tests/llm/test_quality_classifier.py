@@ -1,3 +1,6 @@
+import base64
+import random
+import string
 import zlib
 from itertools import batched
 
@@ -6,10 +9,11 @@ import pyarrow as pa
 import pytest
 
 from filingworks.llm.corpus import Corpus
+from filingworks.llm.lexicon import Lexicon, buckets_of
 from filingworks.llm.quality_classifier import Network, QualityClassifier, passage_features
 from filingworks.llm.queries import quality_scores
 from tests.compare import records, table_records
-from tests.llm.texts import ODD_TEXTS, by_id, documents, label_table, words
+from tests.llm.texts import ODD_TEXTS, by_id, documents, label_table, prose, words
 
 
 def with_junk(seed, n_passages, junk_at):
@@ -40,8 +44,8 @@ def test_the_gradient_matches_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], abs=1e-4)
 
 
-def test_passages_cover_every_word_once():
-    features, bags = passage_features(pa.array(["", "a " * 64, "a " * 65, "a " * 1000]), 64)
+def test_passages_cover_every_word_once(classifier):
+    features, bags = passage_features(pa.array(["", "a " * 64, "a " * 65, "a " * 1000]), 64, classifier.lexicon)
     sizes = np.expm1(features[:, 0]).round()
     assert np.diff(bags).tolist() == [1, 1, 2, 16] and sizes.max() == 64
     assert np.add.reduceat(sizes, bags[:-1]).tolist() == [0, 64, 65, 1000]
@@ -61,7 +65,7 @@ def test_scores_equal_gated_attention_worked_out_passage_by_passage(spark, class
     for text, row in zip(texts, by_id(classifier.apply(documents(spark, texts))), strict=True):
         encodings, weights = [], []
         for passage in batched(text.split(), 20):
-            (features,), _ = passage_features(pa.array([" ".join(passage)]), 20)
+            (features,), _ = passage_features(pa.array([" ".join(passage)]), 20, classifier.lexicon)
             scaled = (features - classifier.centre) / classifier.scale
             encodings.append(np.tanh(scaled @ net.encoder + net.encoder_bias))
             gated = np.tanh(encodings[-1] @ net.content) / (1 + np.exp(-encodings[-1] @ net.gate))
@@ -71,6 +75,29 @@ def test_scores_equal_gated_attention_worked_out_passage_by_passage(spark, class
         assert row["attention"] == pytest.approx(np.divide(weights, sum(weights)), abs=1e-6)
 
 
+def test_the_lexicon_counts_documents_and_can_leave_one_out(spark):
+    rows = [("Tea, tea and cake", 1), ("tea", 1), ("spam and tea", 0), ("", 0)]
+    whole, rest = (Lexicon.of(spark.createDataFrame(some, "text string, label int")) for some in (rows, rows[1:]))
+    buckets = buckets_of(pa.array(["TEA!", "and", "cake", "spam", "unheard"]))
+    assert whole.counts[buckets].tolist() == [[1, 2], [1, 1], [0, 1], [1, 0], [0, 0]]
+    assert whole.embedding(buckets)[[0, 3, 4]] == pytest.approx(np.array([[1, 0.5 / 13], [0, -0.5 / 11], [0, 0]]))
+    assert whole.embedding(buckets[:3], own_label=1) == pytest.approx(rest.embedding(buckets[:3]))
+
+
+def test_well_shaped_noise_is_poor_although_no_label_says_so(spark, classifier):
+    chance = random.Random(0)
+    noise = [" ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(n)) for n in (40, 300, 3000)]
+    texts = [*noise, base64.encodebytes(chance.randbytes(3000)).decode(), prose("fresh", 300)]
+    assert [row["predicted"] for row in by_id(classifier.apply(documents(spark, texts)))] == [0, 0, 0, 0, 1]
+
+
+def test_quality_that_lies_in_the_vocabulary_alone_is_learned(spark):
+    texts = [prose(seed, 60)[:: 1 if seed % 2 else -1] for seed in range(200)]
+    docs = documents(spark, texts)
+    classifier = QualityClassifier.fit(docs, label_table(spark, quality=[0, 1] * 50), steps=300)
+    assert [row["predicted"] for row in by_id(classifier.apply(docs))[100:]] == [0, 1] * 50
+
+
 def test_odd_texts_get_scores_that_depend_on_the_text_alone(spark, classifier):
     rows = by_id(classifier.apply(documents(spark, ODD_TEXTS * 2, score="clash", attention="clash")))
     scores = [row["score"] for row in rows]
