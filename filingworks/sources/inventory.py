@@ -79,7 +79,7 @@ def inventoried_files(objects: DataFrame, address: str, prefixes: Sequence[str]
 
 @dataclass(frozen=True)
 class Inventory:
-    """The ``location`` under which a store delivers inventories that cover ``folder``, and a folder for ``progress``."""
+    """The ``location`` to which a store delivers inventories that cover ``folder``, and a folder for ``progress``."""
 
     spark: SparkSession
     location: str
