@@ -19,12 +19,16 @@ RANDOM_KIND = "random"
 
 
 class SecretPattern(NamedTuple):
-    """A match of ``regex`` is a secret if its ``group``, which must end the match, has ``min_length`` characters."""
+    """A match of ``regex`` is a secret if its ``group``, which must end the match, has ``min_length`` characters.
+
+    Its span is that group, or with ``whole_match`` all of the match, such as a value with the name it is assigned to.
+    """
 
     kind: str
     regex: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
@@ -54,7 +58,8 @@ def _spans(text: Column, pattern: SecretPattern, rank: int, accept: Callable[[Co
 
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        fields = {"start": end - F.length(secret), "rank": F.lit(rank), "end": end, "kind": F.lit(pattern.kind)}
+        start = end - F.length(match if pattern.whole_match else secret)
+        fields = {"start": start, "rank": F.lit(rank), "end": end, "kind": F.lit(pattern.kind)}
         found = F.struct(*(value.alias(name) for name, value in fields.items()))
         return F.when((F.length(secret) >= pattern.min_length) & accept(secret), found)
 
@@ -131,8 +136,8 @@ class SecretScanner:
     def scan(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``secrets``: per secret its ``kind``, and its ``start`` and exclusive ``end`` in code points from 0.
 
-        A span holds the secret itself, not the name it is assigned to. Spans are ordered by start and
-        then by the order of the patterns, and those of different kinds may overlap. Texts are
+        A span holds the secret alone, unless its pattern asks for the ``whole_match``. Spans are ordered by
+        start and then by the order of the patterns, and those of different kinds may overlap. Texts are
         scanned whole; a null or empty one has an empty array. An empty table gives an empty one.
         """
         return with_fields(docs, F.struct(let(text_of(text_column), self.spans).alias("secrets")))

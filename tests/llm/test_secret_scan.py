@@ -24,9 +24,9 @@ RULES = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_match=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_match else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -143,11 +143,23 @@ def test_empty_tables(spark, scanner):
     assert set(RandomnessModel.fit(labelled_samples(spark, n_per_style=0)).log_ratios) == {0}
 
 
+def test_the_report_places_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f'😀 token = "{HEX}"': "assign:2:43,hex:11:43",
+        "PassWD:1234567 secret'= 'abcdefgh": "assign:15:33",
+        None: "",
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [(row["spans"], row["base_sha256"]) for row in by_id(secret_report(spark, str(tmp_path)))] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in cases.values()
+    ]
+
+
 def test_report_matches_brute_force_without_python_or_shuffle(spark, sample_dir):
     report = secret_report(spark, sample_dir)
     rows = by_id(report)
     for row, doc in zip(rows, table_records(sample_dir, "documents"), strict=True):
-        spans = [":".join(map(str, span)) for span in pattern_spans(doc["text"])]
+        spans = [":".join(map(str, span)) for span in pattern_spans(doc["text"], whole_match=True)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [span for span in row["spans"].split(",") if span and not span.startswith("random")] == spans
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind, *_ in RULES)
