@@ -25,15 +25,19 @@ def similar_owners(names: DataFrame, links: DataFrame) -> DataFrame:
     inserted before, one letter of each. Owners meet only under such a pattern, so the owners of
     a large issuer are never compared all against all, and no match is missed. Patterns and names
     meet as hashes, so a long name adds rows but no wide ones, and the texts confirm each match.
+
+    Every join is a merge join. Spark sizes a side by the compressed files that it comes from, however
+    many patterns a name makes, and would otherwise gather them all on the driver to broadcast them.
     """
-    listed = materialize(derive(lookup(links, names, ["rptownercik"]), name_id="xxhash64(name)"))
+    named_links = lookup(links, names.hint("merge"), ["rptownercik"])
+    listed = materialize(derive(named_links, name_id="xxhash64(name)")).hint("merge")
     distinct_names = listed.select("name_id", "name").distinct()
     # Even edits insert the wildcard and odd edits overwrite a letter with it.
     patterns = distinct_names.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS edit").selectExpr(
         "name_id", "xxhash64(left(name, int(edit / 2)) || ' ' || substr(name, int((edit + 1) / 2) + 1)) AS pattern"
     )
-    meetings = lookup(listed.select("issuercik", "name_id").distinct(), patterns, ["name_id"])
-    spellings = member_pairs(materialize(meetings), ["pattern", "issuercik"], "name_id").drop("pattern").distinct()
+    meetings = materialize(lookup(listed.select("issuercik", "name_id").distinct(), patterns, ["name_id"]))
+    spellings = member_pairs(meetings.hint("merge"), ["pattern", "issuercik"], "name_id").drop("pattern").distinct()
     for side in ("a", "b"):
         holders = listed.select("issuercik", "name_id", "name", "rptownercik")
         holders = holders.toDF("issuercik", f"member_{side}", f"name_{side}", f"cik_{side}")
