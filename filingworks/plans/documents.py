@@ -7,7 +7,7 @@ from filingworks import schemas
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive, named
 from filingworks.functions.fields import as_number
-from filingworks.operators.keyed import first_per_key, lookup
+from filingworks.operators.keyed import KEY_HASH, first_per_key, lookup, with_key_hash
 from filingworks.operators.ordered import OrderedGroups
 from filingworks.plans.cleaning import IS_TRADE
 from filingworks.schemas import FILING_KEY
@@ -16,6 +16,9 @@ from filingworks.sources.tables import FilingLines, RawTables
 
 _LINE = schemas.raw_line_schema(schemas.TRANSACTION_FIELDS)
 
+# A null quarter or accession number matches nothing, so such lines, submissions and owners share no document.
+_UNMATCHED_KIND = "IF(src_quarter IS NULL OR accession_number IS NULL, nvl2(line, 1, nvl2(owner, 2, 3)), 0)"
+
 
 def _nested(schema: StructType) -> StructType:
     """A line as a document holds it: the document itself names the filing."""
@@ -36,8 +39,11 @@ DOCUMENT = (
 )
 
 
-def _in_parts(rows: DataFrame, schema: StructType, name: str, size: int) -> DataFrame:
-    """Each filing's rows in lists, called ``name``, of ``size``. Only longer filings are numbered, across tasks."""
+def _in_parts(rows: DataFrame, schema: StructType, name: str, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each row as a struct ``name`` with its place in parts of ``size``, and the filings that have several parts.
+
+    Only the rows of those filings are numbered, across tasks.
+    """
     sizes = rows.groupBy(*FILING_KEY).agg(*named(n_parts=f"ceil(count(*) / {size:d})"))
     long = materialize(sizes.where("n_parts > 1"))
     lines = rows.select(*schema.names)
@@ -45,15 +51,7 @@ def _in_parts(rows: DataFrame, schema: StructType, name: str, size: int) -> Data
     parts = derive(lookup(lines, long, FILING_KEY, "left_anti"), part_no="1L", n_parts="1L").unionByName(
         derive(numbered, part_no=f"1 + (line_no - 1) DIV {size:d}").drop("line_no")
     )
-    return parts.groupBy(*FILING_KEY, "part_no", "n_parts").agg(
-        *named(**{name: f"sort_array(collect_list({_packed(schema)}))"})
-    )
-
-
-def _paired(line_parts: DataFrame, owner_parts: DataFrame) -> DataFrame:
-    """The lists of lines and of owners side by side, in as many parts as the longer of the two has."""
-    both = materialize(line_parts.drop("n_parts").join(owner_parts.drop("n_parts"), [*FILING_KEY, "part_no"], "full"))
-    return lookup(both, both.groupBy(*FILING_KEY).agg(*named(n_parts="max(part_no)")), FILING_KEY)
+    return parts.selectExpr(*FILING_KEY, "part_no", "n_parts", f"{_packed(schema)} AS {name}"), long
 
 
 def build_documents(lines: FilingLines, part_lines: int = 1000, part_owners: int = 0) -> DataFrame:
@@ -71,35 +69,49 @@ def build_documents(lines: FilingLines, part_lines: int = 1000, part_owners: int
         *FILING_KEY, f"{_packed(schemas.SUBMISSIONS)} AS submission"
     )
     owners = first_per_key(lines.owners, [*FILING_KEY, "coalesce(rptownercik, '')"], ["src_pos DESC"])
-    parts, in_parts = _in_parts(lines.transactions, _LINE, "lines", part_lines), lines.transactions
+    dealt, long = _in_parts(lines.transactions, _LINE, "line", part_lines)
     if part_owners:
-        parts = in_parts = _paired(parts, _in_parts(materialize(owners), schemas.OWNERS, "owners", part_owners))
+        dealt_owners, crowded = _in_parts(materialize(owners), schemas.OWNERS, "owner", part_owners)
+        dealt = dealt.unionByName(dealt_owners, allowMissingColumns=True)
+        long = materialize(long.union(crowded).groupBy(*FILING_KEY).agg(*named(n_parts="max(n_parts)")))
     else:
-        listed = named(owners=f"sort_array(collect_list({_packed(schemas.OWNERS)}))")
-        heads = heads.join(owners.groupBy(*FILING_KEY).agg(*listed), list(FILING_KEY), "full")
-    heads = materialize(heads)
-    without_parts = heads.join(in_parts.select(*FILING_KEY).distinct(), list(FILING_KEY), "left_anti")
-    return derive(
-        lookup(parts, heads, FILING_KEY, "left").unionByName(without_parts, allowMissingColumns=True),
-        part_no="coalesce(part_no, 1)",
-        n_parts="coalesce(n_parts, 1)",
-        owners="coalesce(owners, array())",
-        lines="coalesce(lines, array())",
+        listed = owners.selectExpr(*FILING_KEY, f"{_packed(schemas.OWNERS)} AS owner")
+        heads = heads.unionByName(listed, allowMissingColumns=True)
+    repeated = derive(lookup(heads, long, FILING_KEY, "left"), part_no="explode(sequence(1L, coalesce(n_parts, 1L)))")
+    # All that a document holds meets in one shuffle, so finished lists are never moved again.
+    contents = with_key_hash(dealt.unionByName(repeated, allowMissingColumns=True), FILING_KEY)
+    documents = contents.groupBy(KEY_HASH, *FILING_KEY, "part_no", *named(unmatched=_UNMATCHED_KIND))
+    return documents.agg(
+        *named(
+            n_parts="coalesce(max(n_parts), 1L)",
+            submission="first(submission, true)",
+            owners="sort_array(collect_list(owner))",
+            lines="sort_array(collect_list(line))",
+        )
     ).select(*DOCUMENT.names)
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
-    """The documents in a folder of JSON lines."""
+    """The documents in a folder of JSON lines, compressed or not."""
     return spark.read.schema(DOCUMENT).json(location, mode="FAILFAST")
 
 
 @job
 def filing_documents(
-    spark: SparkSession, data_dir: str, part_lines: int = 1000, json_location: str | None = None, part_owners: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    part_lines: int = 1000,
+    json_location: str | None = None,
+    part_owners: int = 0,
+    compression: str = "gzip",
 ) -> DataFrame:
-    """Export every filing whole as nested JSON documents, and sum up each one as it reads back."""
+    """Export every filing whole as nested JSON documents, and sum up each one as it reads back.
+
+    Field names make up most of the text, so the files are compressed unless ``compression`` is ``none``.
+    """
     location = json_location or scratch_path(spark, "documents")
-    build_documents(RawTables(spark, data_dir).lines, part_lines, part_owners).write.json(location)
+    documents = build_documents(RawTables(spark, data_dir).lines, part_lines, part_owners)
+    documents.write.json(location, compression=compression)
     amounts = f"transform(lines, line -> {as_number('line.trans_shares')} * {as_number('line.trans_pricepershare')})"
     return read_documents(spark, location).selectExpr(
         *FILING_KEY,
