@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filingworks.analytics.prices import TRADE_DAY, following_prices, last_offset, usable_closes
+from filingworks.analytics.prices import TRADE_DAY, last_offset, usable_closes
 from filingworks.analytics.screens import HAS_DIRECTION, Screen, moves_in_favour
 from filingworks.catalog import job
-from filingworks.functions.expressions import derive, named, non_blank
+from filingworks.functions.expressions import derive, named, non_blank, once
 from filingworks.operators.keyed import lookup
 from filingworks.plans.cleaning import valued_trades
 from filingworks.plans.filings import last_submissions
@@ -20,6 +20,7 @@ from filingworks.streaming.runner import StreamJob
 
 _LARGE_TRADE = (*FILING_KEY, "nonderiv_trans_sk", "trans_date", "transdollars")
 _ISSUER = ("issuercik", "issuertradingsymbol")
+_TRADE_MONTH = ("issuertradingsymbol", "month")
 _MOVE_ALERT = """
     src_pos BIGINT, accession_number STRING, base_close DOUBLE, alert_date DATE, alert_close DOUBLE, month STRING"""
 
@@ -42,26 +43,44 @@ def large_trade_job(
     return StreamJob(trades.where(trades.transdollars >= min_dollars).select(*_LARGE_TRADE), table, raise_alerts)
 
 
-def first_crossings(trade_days: DataFrame, closes: DataFrame, screen: Screen) -> DataFrame:
-    """For distinct rows of ``TRADE_DAY`` and direction that the screen flags: the base and the first close past it."""
-    path = "sort_array(collect_list(struct(price_date AS alert_date, close_price AS alert_close)))"
-    spans = following_prices(trade_days, closes, screen.interval_days)
-    paths = spans.groupBy(*trade_days.columns).agg(*named(path=path))
-    crosses = moves_in_favour("close.alert_close", "close.alert_close", screen.threshold_pct)
-    based = derive(paths, base_close="path[0].alert_close")
-    return based.selectExpr("* EXCEPT (path)", f"inline(slice(filter(path, close -> {crosses}), 1, 1))")
-
-
 def _month(day: str) -> str:
     return f"date_format({day}, 'yyyy-MM')"
 
 
+def _in_span(day: str, reach: int) -> str:
+    return f"{day} >= trans_date AND datediff({day}, trans_date) <= {reach:d}"
+
+
+def _per_trade_month(prices: DataFrame, reach: int, **lists: str) -> DataFrame:
+    """Aggregate, per ``_TRADE_MONTH``, the prices that its trades' spans can reach. A span is shorter than a month."""
+    months = f"array_distinct(array({_month('price_date')}, {_month(f'date_sub(price_date, {reach:d})')}))"
+    reached = derive(prices, issuertradingsymbol="symbol", month=f"explode({months})")
+    return reached.groupBy(*_TRADE_MONTH).agg(*named(**lists))
+
+
+def first_crossings(trades: DataFrame, touched: DataFrame, closes: DataFrame, screen: Screen) -> DataFrame:
+    """The trades whose span has one of the ``days`` of ``touched``, with the base and the first close past it, if any.
+
+    A symbol's closes travel as one list a month, which the calendar bounds, so each trade is shuffled only once.
+    """
+    reach, listed = last_offset(screen.interval_days), "struct(price_date AS alert_date, close_price AS alert_close)"
+    paths = _per_trade_month(closes, reach, path=f"sort_array(collect_list({listed}))")
+    months = touched.join(paths.hint("merge"), list(_TRADE_MONTH), "left")
+    is_touched = f"exists(days, day -> {_in_span('day', reach)})"
+    affected = lookup(trades, months.hint("merge"), _TRADE_MONTH).where(is_touched)
+    spans = derive(affected, path=once(f"filter(path, close -> {_in_span('close.alert_date', reach)})"))
+    crosses = moves_in_favour("close.alert_close", "close.alert_close", screen.threshold_pct)
+    first = f"inline_outer(slice(filter(path, close -> {crosses}), 1, 1))"
+    return derive(spans, base_close="get(path, 0).alert_close").selectExpr(*trades.columns, "base_close", first)
+
+
 def _in_months_near(prices: DataFrame, reach: int) -> str:
     """Condition that ``month`` has a day within ``reach`` of any ``price_date``. The calendar bounds its length."""
     near = f"sequence(date_sub(price_date, {reach:d}), date_add(price_date, {reach:d}))"
     days = prices.select("price_date").distinct().selectExpr(f"explode({near}) AS day")
     months = days.selectExpr(f"collect_set({_month('day')})").first()[0]
-    return f"month IN ({', '.join(map(repr, months)) or 'NULL'})"
+    # Prices without a date are stored under the empty month.
+    return f"month IN ({', '.join(map(repr, ['', *months]))})"
 
 
 def price_move_job(prices: DataFrame, ledger: DataFrame, location: str, screen: Screen = Screen()) -> StreamJob:
@@ -84,18 +103,16 @@ def price_move_job(prices: DataFrame, ledger: DataFrame, location: str, screen:
     trades.append(dated.hint("rebalance", "month").sortWithinPartitions("month"))
 
     def screen_again(downloads: DataFrame) -> None:
-        with materialized(downloads.select(*day).distinct()) as touched:
-            months = _in_months_near(touched, reach)
+        with materialized(_per_trade_month(downloads, reach, days="collect_set(price_date)")) as touched:
+            months = _in_months_near(touched.selectExpr("explode(days) AS price_date"), reach)
             history.upsert_if_ahead(derive(downloads, month=_month("price_date")), ["src_pos"], months)
-            reached = derive(touched, trans_date=f"explode(sequence(date_sub(price_date, {reach:d}), price_date))")
-            trade_days = reached.selectExpr("symbol AS issuertradingsymbol", "trans_date").distinct()
-            nearby = trades.read(months, near=trade_days, by=TRADE_DAY)
-            with materialized(lookup(nearby, trade_days, TRADE_DAY, "left_semi")) as affected:
-                closes = usable_closes(history.read(months, near=touched, by=["symbol"]))
-                crossings = first_crossings(affected.select(*direction).distinct(), closes, screen)
+            nearby = trades.read(months, near=touched, by=_TRADE_MONTH)
+            symbols = touched.selectExpr("issuertradingsymbol AS symbol")
+            closes = usable_closes(history.read(months, near=symbols, by=["symbol"]))
+            with materialized(first_crossings(nearby, touched, closes, screen).select(*table.schema.names)) as affected:
                 alert = "IF(alert_date IS NULL, NULL, struct(base_close, alert_date, alert_close))"
                 stored = table.read(months, near=affected).selectExpr("src_pos", f"{alert} AS stored")
-                compared = lookup(affected, crossings, direction, "left").join(stored, "src_pos", "left")
+                compared = affected.join(stored, "src_pos", "left")
                 table.upsert(compared.where(f"{alert} IS DISTINCT FROM stored"), delete_where="alert_date IS NULL")
 
     return StreamJob(prices, table, screen_again)
