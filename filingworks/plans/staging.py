@@ -28,9 +28,9 @@ from filingworks.plans.archive_rejects import (
     warn_of_skipped,
     withdraw_rejections,
 )
-from filingworks.plans.cleaning import trade_lines
+from filingworks.plans.cleaning import IS_TRADE, with_amounts
 from filingworks.plans.ledger import ledger_from
-from filingworks.scratch import materialize, materialized, passing_scratch, scratch_path
+from filingworks.scratch import materialize, materialize_measured, passing_scratch, scratch_path
 from filingworks.sources.archives import ORDER_TYPE, list_archives, openable, with_archive_order, write_archive_folder
 from filingworks.sources.folders import exists, make_folder
 from filingworks.sources.members import PUBLISHED_FIELDS, full_lines, parsed, tab_joined
@@ -42,14 +42,28 @@ _MEMBER_OF_TABLE = dict(zip(schemas.LINE_TABLES, MEMBERS))
 _SOURCE = f"""
     src_quarter STRING, accession_number STRING, archive_id BIGINT, archive_order {ORDER_TYPE}, is_complete BOOLEAN"""
 _ARCHIVE = "archive_id BIGINT, archive_no BIGINT, status STRING, landed_at TIMESTAMP"
+_ARCHIVE_FACTS = ("archive_id", "src_quarter", "status", "landed_at", "file_path")
+_BEST_FIRST = ("is_complete DESC", "archive_order")
+
+# A line's position is its archive's number, followed by so many bits for its own.
+_LINE_BITS = 32
+_MAX_BROADCAST_ROWS = 250_000
 
 
 def _offers(records: dict[str, DataFrame]) -> DataFrame:
     """Per archive and filing with any line, whether it has all that a ledger needs."""
     key = ["archive_id", "archive_order", *schemas.FILING_KEY]
-    kinds = {**records, "trade": trade_lines(records["nonderiv_trans"])}
-    mentions = reduce(DataFrame.union, (rows.selectExpr(*key, f"'{kind}' AS kind") for kind, rows in kinds.items()))
-    return mentions.groupBy(*key).agg(*named(is_complete=" AND ".join(f"bool_or(kind = '{kind}')" for kind in kinds)))
+    marked = {kind: derive(rows, counts="true") for kind, rows in records.items()}
+    marked["nonderiv_trans"] = derive(with_amounts(records["nonderiv_trans"]), counts=f"({IS_TRADE}) IS TRUE")
+    mentions = (rows.selectExpr(*key, "counts", f"'{kind}' AS kind") for kind, rows in marked.items())
+    is_complete = " AND ".join(f"bool_or(counts AND kind = '{kind}')" for kind in marked)
+    return reduce(DataFrame.union, mentions).groupBy(*key).agg(*named(is_complete=is_complete))
+
+
+def _join_side(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows``, computed once, and broadcast if they are few, so that the lines that they meet stay put."""
+    stored, size = materialize_measured(rows, n="count(*)")
+    return stored.hint("broadcast" if size["n"] <= _MAX_BROADCAST_ROWS else "merge")
 
 
 @dataclass(frozen=True)
@@ -80,53 +94,88 @@ class Staging:
 
     def add(self, archives: DataFrame) -> None:
         """Stage pending archives. Every step can be repeated, and only the last gives them their status."""
-        with passing_scratch(archives.sparkSession), parsed(archives) as members:
-            numbers = self._numbered(members.select("archive_id").distinct())
-            in_quarters = F.col("src_quarter").isin(members.agg(F.collect_set("src_quarter")).first()[0])
+        spark = archives.sparkSession
+        with passing_scratch(spark), parsed(archives) as members:
             lines = {name: full_lines(members, member) for name, member in _MEMBER_OF_TABLE.items()}
-            records = {name: rows.where(non_blank("accession_number")) for name, rows in lines.items()}
-            offers = _offers(records)
-            self.sources.upsert_if_ahead(offers, ["is_complete DESC", "archive_order"])
-            chosen = self.sources.read(near=offers).selectExpr(*schemas.FILING_KEY, "archive_id AS source_id")
-            with materialized(chosen) as sources:
-                judged = {name: lookup(rows, sources, schemas.FILING_KEY) for name, rows in records.items()}
-                for name in self.tables:
-                    self._withdraw_superseded(name, sources, in_quarters)
-                stores = (partial(self._store, name, rows, numbers, in_quarters) for name, rows in judged.items())
-                side_by_side(archives.sparkSession, *stores)
-
-                left_out = [unsound_archives(members), short_lines(members)]
-                for name in self.tables:
-                    left_out.append(_rejects(lines[name].where(is_blank("accession_number")), "blank_accession"))
-                    left_out.append(_rejects(judged[name].where("archive_id <> source_id"), "superseded"))
-                withdraw_rejections(self.rejects, members)
-                self.rejects.insert_absent(reduce(DataFrame.union, left_out))
+            has_filing = f"src_quarter IS NOT NULL AND {non_blank('accession_number')}"
+            records = {name: rows.where(has_filing) for name, rows in lines.items()}
+            seen = materialize(members.select(*(name for name in _ARCHIVE_FACTS if name in members.columns)).distinct())
+            in_quarters = F.col("src_quarter").isin(seen.agg(F.collect_set("src_quarter")).first()[0])
+            numbers, superseded = side_by_side(
+                spark,
+                partial(self._numbered, seen.select("archive_id").distinct()),
+                partial(self._settle_sources, _offers(records), in_quarters),
+            )
+
+            left_out, stores = [unsound_archives(members), short_lines(members)], []
+            first_pos = numbers.selectExpr(f"shiftleft(min(archive_no), {_LINE_BITS})").first()[0]
+            within = in_quarters & (F.col("src_pos") >= first_pos)
+            for name, rows in records.items():
+                left_out.append(_rejects(lines[name].where(is_blank("accession_number")), "blank_accession"))
+                left_out.append(_rejects(lookup(rows, superseded, superseded.columns, "left_semi"), "superseded"))
+                kept = lookup(rows, superseded, superseded.columns, "left_anti")
+                stores.append(partial(self._store, name, kept, numbers, within))
+            side_by_side(spark, *stores, partial(self._reject, seen, reduce(DataFrame.union, left_out)))
             warn_of_skipped(unsound_archives(members))
-            statuses = members.select("archive_id", "status", "landed_at").distinct()
+            statuses = seen.select("archive_id", "status", "landed_at").distinct()
             self.archives.upsert(statuses.join(numbers, "archive_id"))
 
     def _numbered(self, ids: DataFrame) -> DataFrame:
         """Give each archive a lasting ``archive_no``, from which its lines get their positions without a sort."""
         self.archives.insert_numbered(derive(ids, status="NULL", landed_at="NULL"), ["archive_id"], "archive_no")
-        return self.archives.read(near=ids, columns=["archive_id", "archive_no"])
-
-    def _store(self, name: str, judged: DataFrame, numbers: DataFrame, in_quarters: Column) -> None:
-        """Add the lines of the chosen archives to a table, of which only their own quarters are read."""
-        kept = lookup(judged.where("archive_id = source_id"), numbers, ["archive_id"])
-        placed = derive(kept, src_pos="shiftleft(archive_no, 32) + line_no")
-        self.tables[name].insert_absent(placed, by=["archive_id"], where=in_quarters)
-
-    def _withdraw_superseded(self, name: str, sources: DataFrame, in_quarters: Column) -> None:
-        """Move the stored lines of filings that now come from another archive to the rejects."""
-        table, member = self.tables[name], _MEMBER_OF_TABLE[name]
-        if not table.exists():
-            return
-        stored = lookup(table.read(in_quarters, near=sources, by=schemas.FILING_KEY), sources, schemas.FILING_KEY)
-        with materialized(stored.where("archive_id <> source_id")) as outdated:
+        known = self.archives.read(near=ids, columns=["archive_id", "archive_no"])
+        return _join_side(known.join(ids, "archive_id", "left_semi"))
+
+    def _settle_sources(self, offers: DataFrame, in_quarters: Column) -> DataFrame:
+        """Record the best archive of each filing on offer, and return the archives and filings that lost.
+
+        Stored lines are withdrawn before their filing's source changes, so that a rerun still finds which are due.
+        """
+        offers, key = materialize(offers), ", ".join(schemas.FILING_KEY)
+        staged = lookup(self.sources.read(in_quarters, near=offers), offers.hint("merge"), schemas.FILING_KEY, "semi")
+        rivals = derive(offers, is_new="true").unionByName(derive(staged, is_new="false"))
+        best = f"first(archive_id) OVER (PARTITION BY xxhash64({key}), {key} ORDER BY {', '.join(_BEST_FIRST)}, is_new)"
+        beaten = derive(rivals, source_id=best).where("archive_id <> source_id")
+        losers = materialize(beaten.select("archive_id", *schemas.FILING_KEY, "is_new"))
+        if not (displaced := losers.where("NOT is_new").drop("is_new")).isEmpty():
+            self._withdraw_superseded(_join_side(displaced), in_quarters)
+        self.sources.upsert_if_ahead(offers, _BEST_FIRST)
+        return _join_side(losers.where("is_new").drop("is_new"))
+
+    def _store(self, name: str, kept: DataFrame, numbers: DataFrame, within: Column) -> None:
+        """Add lines to a table. They are compared with stored ones only if any lie ``within`` their range."""
+        placed = derive(lookup(kept, numbers, ["archive_id"]), src_pos=f"shiftleft(archive_no, {_LINE_BITS}) + line_no")
+
+        def write(table: StoredTable) -> None:
+            if table.exists() and not table.read(within, columns=table.key).isEmpty():
+                table.insert_absent(placed, by=["archive_id"], where=within)
+            else:
+                table.append(placed)
+
+        self.tables[name].update(write)
+
+    def _reject(self, archives: DataFrame, left_out: DataFrame) -> None:
+        withdraw_rejections(self.rejects, archives)
+        self.rejects.insert_absent(left_out)
+
+    def _withdraw_superseded(self, displaced: DataFrame, in_quarters: Column) -> None:
+        """Move the stored lines of the ``displaced`` archives and filings to the rejects."""
+
+        def find(table: StoredTable) -> DataFrame:
+            stored = table.read(in_quarters, near=displaced, by=displaced.columns)
+            return materialize(lookup(stored, displaced, displaced.columns, "left_semi"))
+
+        spark, rejects, deletions = displaced.sparkSession, [], []
+        found = side_by_side(spark, *(partial(find, table) for table in self.tables.values()))
+        for (name, table), outdated in zip(self.tables.items(), found):
             if not outdated.isEmpty():
+                member = _MEMBER_OF_TABLE[name]
                 described = derive(outdated, member_name=f"'{member}'", line_text=tab_joined(PUBLISHED_FIELDS[member]))
-                self.rejects.insert_absent(_rejects(described, "superseded"))
-                table.upsert(outdated, delete_where="true")
+                rejects.append(_rejects(described, "superseded"))
+                deletions.append(partial(table.upsert, outdated, delete_where="true"))
+        if rejects:
+            self.rejects.insert_absent(reduce(DataFrame.union, rejects))
+            side_by_side(spark, *deletions)
 
 
 def _rejects(lines: DataFrame, reason: str) -> DataFrame:
