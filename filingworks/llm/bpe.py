@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingworks.llm.batches import PORTION_BYTES, array_function, text_of, with_fields
+from filingworks.llm.batches import PORTION_BYTES, array_function, limit_batch_bytes, text_of, with_fields
 from filingworks.llm.pretokenizer import Pretokenizer, pretokenizer, safe_cuts
 from filingworks.llm.ragged import as_binaries, as_lists, as_structs, bytes_of, offsets_of, ranges
 
@@ -214,6 +214,7 @@ def encode(
     pass. Strings that look like special tokens are ordinary text. A null or empty text has no
     tokens, and a text of any length is encoded whole. An empty table gives an empty one.
     """
+    limit_batch_bytes(docs.sparkSession)
     encoder = _Encoder(vocabulary, pretokenizer(), extras)
     chosen = (f"{name} {kind}" for name, kind in _EXTRAS.items() if name in extras)
     result_type = ", ".join(["n_tokens long", "token_ids binary", *chosen])
@@ -222,6 +223,7 @@ def encode(
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes of the packed ids. Null decodes as empty, and an unknown id as U+FFFD."""
+    limit_batch_bytes(encoded.sparkSession)
     decoded = array_function(partial(_decode, vocabulary.tokens), "binary")
     return encoded.withColumn("decoded", decoded(F.coalesce(ids_column, F.lit(b""))))
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingworks.functions.expressions import derive, named
-from filingworks.llm.batches import PORTION_BYTES, text_of
+from filingworks.llm.batches import PORTION_BYTES, limit_batch_bytes, text_of
 from filingworks.llm.benchmark_index import ITEM, MAX_PIECE, QUOTE, BenchmarkIndex, Matching, PieceFilter, window_hashes
 from filingworks.llm.ragged import as_lists, as_structs, offsets_of, portions, ranges, run_offsets
 from filingworks.llm.words import hash_strings
@@ -145,6 +145,7 @@ def find_contamination(
     no documents give no rows. Up to ``BROADCAST_MATCHES`` matches are broadcast back to the documents;
     beyond that the two are joined by a hash of the text, and a much-copied text is split.
     """
+    limit_batch_bytes(docs.sparkSession)
     text = text_of(text_column)
     by_text = _matches_by_text(docs, BenchmarkIndex.of(benchmark, matching), text)
     found, size = materialize_measured(by_text, n="coalesce(sum(size(matches)), 0)")

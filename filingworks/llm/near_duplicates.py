@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingworks.functions.expressions import derive, named, once
-from filingworks.llm.batches import array_function, text_of, whole_groups, with_fields
+from filingworks.llm.batches import array_function, limit_batch_bytes, text_of, whole_groups, with_fields
 from filingworks.llm.hamming import Closeness, SignatureLayout, hamming_join, shared_buckets
 from filingworks.llm.joins import join_narrow, without_ids
 from filingworks.llm.minhash import SET_TYPE, SKETCH_TYPE, distance_limit, full_sets, sketches
@@ -116,6 +116,7 @@ class NearDuplicates:
         out. An id that occurs in several rows counts once, with the text that has the most shingles.
         Texts of any length are shingled whole, and an empty table gives an empty one.
         """
+        limit_batch_bytes(docs.sparkSession)
         texts = docs.select(F.col(self.id_column).cast("long"), self.text_column).toDF("id", "text").dropna(subset="id")
         sketched = _described(texts, partial(sketches, self.shingle_words, self.layout), SKETCH_TYPE)
         distinct = materialize(first_per_key(sketched.where("n_shingles > 0"), ["digest"], ["id"]))

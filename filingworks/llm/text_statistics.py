@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from filingworks.llm.batches import array_function, text_of, with_fields
+from filingworks.llm.batches import array_function, limit_batch_bytes, text_of, with_fields
 from filingworks.llm.ragged import as_structs, bytes_of, owners_of, sums
 from filingworks.llm.words import Words, scramble
 
@@ -93,5 +93,6 @@ def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     and equal an earlier line. ``n_repeat_words`` counts the words in runs of five that the text has
     twice or more, the first time included.
     """
+    limit_batch_bytes(docs.sparkSession)
     result_type = ", ".join([*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in RATIOS)])
     return with_fields(docs, array_function(_statistics, result_type)(text_of(text_column)))
