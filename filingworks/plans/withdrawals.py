@@ -20,12 +20,11 @@ from pyspark.sql.types import StructType
 
 from filingworks.catalog import job
 from filingworks.functions.expressions import derive
-from filingworks.operators.keyed import first_per_key
+from filingworks.operators.keyed import KEY_HASH, first_per_key, with_key_hash
 from filingworks.operators.overlap import side_by_side
 from filingworks.plans.report import loaded_report_table, offers_of
 from filingworks.scratch import materialize, scratch_path
 from filingworks.sources.folders import literal_pattern
-from filingworks.sources.manifest import Overtaken
 from filingworks.sources.stored import StoredTable
 from filingworks.sources.tables import RawTables
 
@@ -45,6 +44,21 @@ class Commit:
     journal: str
 
 
+def _rows_to_store(trades: DataFrame) -> DataFrame:
+    """Each filing's ``new`` row, if any, and a row marked ``is_gone`` unless that overrules the ``old`` one.
+
+    An heir from another quarter lies in another partition, so the old row needs a deletion of its own.
+    """
+    both = trades.selectExpr("*", "explode(array(false, true)) AS is_gone")
+    due = both.where("IF(is_gone, new.src_quarter IS DISTINCT FROM old.src_quarter, new IS NOT NULL)")
+    return due.selectExpr(
+        _FILING,
+        "IF(is_gone, old.src_quarter, new.src_quarter) AS src_quarter",
+        f"new.* EXCEPT ({_FILING}, src_quarter)",
+        "is_gone",
+    )
+
+
 @dataclass(frozen=True)
 class LoggedReport:
     """The report ``table`` with its history. Its loads and withdrawals must all go through this class."""
@@ -72,20 +86,23 @@ class LoggedReport:
         self.prepare_load(load_no, offers)()
 
     def prepare_load(self, load_no: int, offers: DataFrame) -> Callable[[], None]:
-        """Compare ``offers`` with the table as it is now, and return the function that commits the outcome.
+        """Look ``offers`` up in the table as it is now, and return the function that commits the outcome.
 
-        If another run has committed by then, that function notices and compares them again.
+        If another run has committed by then, that function notices before it writes, and looks them up again.
         """
+        seen = LoggedReport(self.table.snapshot())
+        if load_no in seen._standing_loads():
+            return lambda: None
         offers = materialize(derive(offers, load_no=f"{load_no:d}").select(*self.table.schema.names))
-        first_attempt = LoggedReport(self.table.snapshot())._planned_load(load_no, offers)
+        first_attempt = seen._planned_load(load_no, offers)
 
-        def commit() -> None:
-            try:
+        def commit(now: StoredTable) -> None:
+            if now.manifest.version == seen.table.manifest.version:
                 first_attempt()
-            except Overtaken:
-                self.table.update(lambda now: LoggedReport(now)._planned_load(load_no, offers)())
+            elif load_no not in LoggedReport(now)._standing_loads():
+                LoggedReport(now)._planned_load(load_no, offers)()
 
-        return commit
+        return partial(self.table.update, commit)
 
     def withdraw(self, load_no: int) -> None:
         """Take a load out and let in what it blocked. Doing so again changes nothing; an unknown load is refused."""
@@ -98,28 +115,33 @@ class LoggedReport:
         return {load_no: commit for load_no, commit in latest.items() if not commit.is_withdrawal}
 
     def _planned_load(self, load_no: int, offers: DataFrame) -> Callable[[], None]:
-        if load_no in self._standing_loads():
-            return lambda: None
-        stored = derive(self.table.read(near=offers, columns=[_FILING]), is_blocked="true")
-        judged = materialize(offers.join(stored, _FILING, "left"))
-        added, blocked = judged.where("is_blocked IS NULL"), judged.where("is_blocked").drop("is_blocked")
+        """Read only the stored keys now. Whole rows wait for the commit, which another run may yet forestall."""
+        stored = materialize(self.table.read(near=offers, columns=[_FILING])) if self.table.exists() else None
+        return partial(self._store, load_no, offers, stored)
+
+    def _store(self, load_no: int, offers: DataFrame, stored: DataFrame | None) -> None:
+        if stored is None:
+            added, blocked = offers, offers.limit(0)
+        else:
+            judged = materialize(offers.join(derive(stored, is_blocked="true"), _FILING, "left"))
+            added, blocked = judged.where("is_blocked IS NULL"), judged.where("is_blocked").drop("is_blocked")
         trades = added.selectExpr(_FILING, "struct(src_pos, transdollars) AS new", "IF(false, new, NULL) AS old")
-        return partial(self.table.append, added, self._write_journal(load_no, trades, blocked))
+        self.table.append(added, self._write_journal(load_no, trades, blocked))
 
     def _withdraw(self, load_no: int) -> None:
         others = self._standing_loads()
         if not others.pop(load_no, None):
             return
-        row = F.struct(*self.table.schema.names)
-        leaving = self.table.read().where(f"load_no = {load_no:d}").select(_FILING, row.alias("old"))
+        stored = self.table.read().where(f"load_no = {load_no:d}")
+        leaving = stored.selectExpr(_FILING, "struct(src_quarter, src_pos, transdollars) AS old")
         offer = StructType([*self.table.schema]).add("commit_no", "integer")
         offers = self._journals(list(others.values()), "blocked", offer)
-        heirs = first_per_key(offers.join(leaving, _FILING, "left_semi"), [_FILING], ["commit_no"])
-        trades = materialize(leaving.join(heirs.select(_FILING, row.alias("new")), _FILING, "left"))
-        # An heir from another quarter lies in another partition, so the old row needs a deletion of its own.
-        gone = trades.where("new.src_quarter IS DISTINCT FROM old.src_quarter").selectExpr("old.*", "true AS is_gone")
-        rows = gone.union(trades.where("new IS NOT NULL").selectExpr("new.*", "false"))
-        self.table.upsert(rows, delete_where="is_gone", notes=self._write_journal(load_no, trades))
+        # Choosing the heirs and joining them share one shuffle and one sort, by the hashed key.
+        key = [KEY_HASH, _FILING]
+        heirs = first_per_key(with_key_hash(offers, [_FILING]), key, ["commit_no"])
+        arriving = heirs.select(*key, F.struct(*self.table.schema.names).alias("new")).hint("merge")
+        trades = materialize(with_key_hash(leaving, [_FILING]).join(arriving, key, "left").drop(KEY_HASH))
+        self.table.upsert(_rows_to_store(trades), delete_where="is_gone", notes=self._write_journal(load_no, trades))
 
     def _write_journal(self, load_no: int, trades: DataFrame, blocked: DataFrame | None = None) -> dict:
         """Record each filing's ``old`` and ``new`` trade, and return the notes that will make this the next commit."""

@@ -1,5 +1,7 @@
 """Withdrawing loads from a report table, against replaying the other loads on a dict."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +83,36 @@ def test_runs_that_all_read_before_any_commits_end_as_if_they_had_taken_turns(sp
     assert_as_if_only(report, *order)
 
 
+def test_an_overtaken_load_writes_its_rows_and_its_journal_once(report, offers):
+    for commit in [report.prepare_load(load_no, offers(load_no)) for load_no in (2, 3)]:
+        commit()
+    assert_as_if_only(report, 2, 3)
+    assert report.table.unused_folders() == []
+    assert len(list(Path(report.table.location).glob("_journals/*"))) == 2
+
+
+def test_null_and_repeated_filings_and_an_empty_load(spark, report):
+    def load(load_no, *rows):
+        given = spark.createDataFrame(rows, "accession_number string, src_quarter string, src_pos bigint")
+        report.load(load_no, given.unionByName(report.table.read().limit(0), allowMissingColumns=True))
+
+    load(1, (None, "2025q1", 1), ("A", None, 2), ("B", "2025q1", 3), ("B", "2025q1", 3), ("C", "2025q1", 4))
+    load(2)
+    load(3, (None, "2025q2", 5), ("A", None, 6), ("A", None, 6), ("C", "2025q1", 4))
+    report.withdraw(2)
+    report.withdraw(1)
+    changes = report.changes(after=1).select("commit_no", "accession_number", "change_kind", "old_pos", "new_pos")
+    assert changes.orderBy("commit_no", "old_pos").collect() == [
+        (3, None, "added", None, 5),
+        (5, None, "removed", 1, None),
+        (5, "A", "replaced", 2, 6),
+        (5, "B", "removed", 3, None),
+        (5, "B", "removed", 3, None),
+    ]
+    stored = report.table.read().select("src_pos", "accession_number", "src_quarter", "load_no")
+    assert sorted(stored.collect()) == [(4, "C", "2025q1", 3), (5, None, "2025q2", 3), (6, "A", "", 3)]
+
+
 def test_the_command_line_loads_withdraws_and_tells_what_changed(spark, data_dir, report, tmp_path):
     table = ["--table", report.table.location]
     for n in "12":
