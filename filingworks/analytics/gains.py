fifo_realized_gains: sort each block of trades once, while it is narrow

Symptom: Matching sales with lots spills to disk once a task's share of the trades grows.
Evidence: The running sum and the running maximum each sorted the block in the same task, after carries and window inputs had widened its rows, and held 185 MB. All blocks were sorted once more just to get one carry each.
Fix: OrderedGroups sorts a block before it adds any column, lets all windows share that order, and works out carries from each block's last key alone. Share counts that are no longer needed are dropped before the sorts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1352 -> 1132 s, shuffle 3.93 -> 3.39 GB, spill 0.06 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 805 -> 403 MB; at 6 GB of input CPU 5128 -> 4787 s, shuffle 24.01 -> 20.84 GB, spill 2.60 -> 1.11 GB, read 6.49 -> 6.49 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 1208 -> 872 MB; with hot keys, at 1 GB of input CPU 1194 -> 1222 s, shuffle 3.95 -> 3.41 GB, spill 0.06 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 940 -> 403 MB.

@@ -56,7 +56,8 @@ def _share_ranges(trades: DataFrame, exact: Decimals) -> DataFrame:
     The shares sold without cover so far are the highest excess that sales have ever had over
     purchases. The rest of the shares sold so far are matched, and they end the sale's range.
     """
-    groups = OrderedGroups.of(derive(trades, shares=exact.of("trans_shares")), _POSITION, ["trans_date", "src_pos"])
+    counted = derive(trades, shares=exact.of("trans_shares")).drop("trans_shares")
+    groups = OrderedGroups.of(counted, _POSITION, ["trans_date", "src_pos"])
     totals = exact.running_sum(
         groups, bought=f"IF(trans_code = 'P', shares, {exact.zero})", sold=f"IF(trans_code = 'S', shares, {exact.zero})"
     )
@@ -69,10 +70,11 @@ def _share_ranges(trades: DataFrame, exact: Decimals) -> DataFrame:
 
 
 def _matched_sales(trades: DataFrame, exact: Decimals) -> DataFrame:
-    ranges = OrderedGroups.of(_share_ranges(trades, exact), _POSITION, ["range_start", "range_end", "src_pos"])
-    matched = exact.as_double(exact.combined("{range_end} - {range_start}"))
     unmatched = exact.as_double(exact.combined("{shares} - {range_end} + {range_start}"))
-    outcome = f"{matched} AS matched_shares, {unmatched} AS unmatched_shares"
+    settled = derive(_share_ranges(trades, exact), unmatched_shares=unmatched).drop("shares")
+    ranges = OrderedGroups.of(settled, _POSITION, ["range_start", "range_end", "src_pos"])
+    matched = exact.as_double(exact.combined("{range_end} - {range_start}"))
+    outcome = f"{matched} AS matched_shares, unmatched_shares"
     stretches = ranges.fill_forward(
         lot="IF(trans_code = 'P', struct(range_end, trans_pricepershare), NULL)",
         sale=f"IF(trans_code = 'S', struct(range_end, trans_pricepershare, src_pos, {outcome}), NULL)",

@@ -6,7 +6,7 @@ In both, values compare and sort as the numbers they stand for.
 """
 
 import re
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from filingworks.functions.expressions import derive
@@ -76,7 +76,7 @@ class WideDecimals(Decimals):
         columns = {column: limb for own in limbs.values() for column, limb in own.items()}
         summed = groups.running_sum(**columns)
         totals = {name: self._carried(f"array({', '.join(own)})") for name, own in limbs.items()}
-        return replace(summed, blocks=derive(summed.blocks, **totals).drop(*columns))
+        return summed.transform(lambda rows: derive(rows, **totals).drop(*columns))
 
     def _per_limb(self, value: str) -> str:
         return f"transform(sequence(0, {self.n_limbs - 1}), limb -> CAST({value} AS {_LIMB}))"

@@ -5,9 +5,11 @@ of about equal size over the key and the order together, so that a large key spa
 Each block is windowed alone and then corrected by what the earlier blocks carry into it. Only
 the key at a boundary has anything to carry, so there is at most one carry per shuffle partition,
 whatever the size of the data, and the carries are safe to broadcast.
+
+A sort holds a whole block. So each is sorted just once, before any window or carry widens its rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -40,12 +42,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``key`` and ordered by ``order``. Neither may hold nulls, nor the order ties."""
+    """Rows grouped by ``key`` and ordered by ``order``. Neither may hold nulls, nor the order ties.
+
+    ``endings`` are the rows of each block's last key, which suffice to work out the carries.
+    """
 
     blocks: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    last_keys: DataFrame
+    endings: DataFrame
     partitioned_by_block: bool = False
 
     @classmethod
@@ -57,12 +62,17 @@ class OrderedGroups:
         """
         blocks = checkpoint(derive(rows.repartitionByRange(*key, *order), _block="spark_partition_id()"))
         last_keys = blocks.groupBy("_block").agg(*named(_last=f"max(struct({', '.join(key)}))"))
-        return cls(blocks, key, order, last_keys.select("_block", "_last.*"))
+        endings = blocks.join(F.broadcast(last_keys.select("_block", "_last.*")), ["_block", *key], "left_semi")
+        return cls(blocks, key, order, endings)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all the columns added so far."""
-        return self.blocks.drop("_block")
+        return self.blocks.drop("_block", "_group_hash")
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a ``step`` that adds or drops columns, and keeps the rows, their key and their order."""
+        return replace(self, blocks=step(self.blocks), endings=step(self.endings))
 
     def running_sum(self, **values: str) -> Self:
         """Add, per keyword, the sum of a non-null expression up to and including each row."""
@@ -99,35 +109,47 @@ class OrderedGroups:
         carries = tails.selectExpr("_block + 1 AS _block", *self.key, f"{last_n(so_far)} AS _carried")
         in_block = f"collect_list({value}) {self._over_rows(f'ROWS BETWEEN {n:d} PRECEDING AND 1 PRECEDING')}"
         whole = f"IF(_carried IS NULL, _own, {last_n('concat(_carried, _own)')})"
-        blocks = derive(derive(self._with_carries(carries), _own=in_block), **{name: whole})
-        return replace(self, blocks=blocks.drop("_carried", "_own"), partitioned_by_block=True)
+        return self._windowed({"_own": in_block}, carries, {name: whole})
 
     def _running(self, values: dict[str, str], running: str, per_block: str, merge: str) -> Self:
         """Takes SQL templates: the window aggregate, the summary of a whole block, and how a carry is merged in."""
-        ending = self.blocks.join(F.broadcast(self.last_keys), ["_block", *self.key], "left_semi")
-        summaries = ending.groupBy("_block", *self.key).agg(
+        summaries = self.endings.groupBy("_block", *self.key).agg(
             *named(**{name: per_block.format(value=value) for name, value in values.items()})
         )
         earlier = {f"_{name}": f"{running.format(value=name)} {self._over_blocks(_SO_FAR)}" for name in values}
         carries = derive(derive(summaries, **earlier), _block="_block + 1")
-        whole = {
-            name: merge.format(own=f"{running.format(value=value)} {self._over_rows(_SO_FAR)}", carried=f"_{name}")
-            for name, value in values.items()
-        }
-        blocks = derive(self._with_carries(carries.select("_block", *self.key, *earlier)), **whole)
-        return replace(self, blocks=blocks.drop(*earlier), partitioned_by_block=True)
-
-    def _with_carries(self, carries: DataFrame) -> DataFrame:
-        blocks = self.blocks
-        if not self.partitioned_by_block:
+        over_rows = self._over_rows(_SO_FAR)
+        own = {f"_own_{name}": f"{running.format(value=value)} {over_rows}" for name, value in values.items()}
+        whole = {name: merge.format(own=f"_own_{name}", carried=f"_{name}") for name in values}
+        return self._windowed(own, carries.select("_block", *self.key, *earlier), whole)
+
+    def _windowed(self, own: dict[str, str], carries: DataFrame, whole: dict[str, str]) -> Self:
+        """Add the columns ``whole``, which merge the windows ``own`` over a single block with its ``carries``."""
+        group = ["_block", *self.key]
+        carried = [name for name in carries.columns if name not in group]
+
+        def add_columns(rows: DataFrame) -> DataFrame:
+            joined = derive(rows, **own).join(F.broadcast(carries), group, "left")
+            return derive(joined.selectExpr(*rows.columns, *own, *carried), **whole).drop(*own, *carried)
+
+        return self._sorted().transform(add_columns)
+
+    def _sorted(self) -> Self:
+        """Each block in a task of its own and in the order of the windows, which they and the carries' joins keep."""
+        if self.partitioned_by_block:
+            return self
+        n_blocks = max(self.blocks.rdd.getNumPartitions(), 1)
+
+        def sort(rows: DataFrame) -> DataFrame:
             # A window's own shuffle would hash the blocks, and so put several of a large key into one task.
-            blocks = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
-        joined = blocks.join(F.broadcast(carries), ["_block", *self.key], "left")
-        return joined.selectExpr(*dict.fromkeys([*self.blocks.columns, *carries.columns]))
+            placed = derive(rows.repartitionById(n_blocks, "_block"), _group_hash=f"xxhash64({', '.join(self.key)})")
+            return placed.sortWithinPartitions("_group_hash", "_block", *self.key, *self.order)
+
+        return replace(self.transform(sort), partitioned_by_block=True)
 
     def _over_rows(self, frame: str) -> str:
         key = ", ".join(self.key)
-        return f"OVER (PARTITION BY xxhash64({key}), _block, {key} ORDER BY {', '.join(self.order)} {frame})"
+        return f"OVER (PARTITION BY _group_hash, _block, {key} ORDER BY {', '.join(self.order)} {frame})"
 
     def _over_blocks(self, frame: str = "") -> str:
         return f"OVER (PARTITION BY {', '.join(self.key)} ORDER BY _block {frame})"
