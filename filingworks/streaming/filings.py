@@ -89,7 +89,7 @@ def filing_counts_job(submissions: DataFrame, table_location: str, weeks: int =
         .groupBy(*period)
         .agg(*named(n_filings="count_if(NOT as_amendment)", n_amendments="count_if(as_amendment)"))
     )
-    table = StoredTable(counts.sparkSession, table_location, counts.schema, period)
+    table = StoredTable(counts.sparkSession, table_location, counts.schema, period, is_narrow=True)
     return StreamJob(counts, table, table.upsert)
 
 
